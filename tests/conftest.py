@@ -34,3 +34,17 @@ def data_dir(request):
 @pytest.fixture
 def output_dir(tmp_path):
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def setting(spark):
+    """Change session settings for one test."""
+    changed = []
+
+    def change(name, value):
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)

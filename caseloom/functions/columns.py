@@ -1,5 +1,6 @@
 """Small conveniences for building and naming columns."""
 
+import json
 from collections.abc import Iterable
 from functools import reduce
 
@@ -46,7 +47,7 @@ def or_empty_list(values: ColumnOrName) -> Column:
 
 def text_list(values: Iterable[str]) -> Column:
     """A constant array of strings, typed even when it is empty."""
-    return F.lit(list(values)).cast("array<string>")
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
 def collect_in_order(value: ColumnOrName, *order_by: ColumnOrName) -> Column:

@@ -1,6 +1,7 @@
 """Joins that enrich rows without multiplying them.
 
-No broadcast is forced: Spark broadcasts a side whose measured size is under its threshold and shuffles otherwise.
+A side is broadcast only after its size has been checked, by Spark or by ``broadcast_if_small``, and is shuffled
+otherwise.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,6 +13,18 @@ from caseloom.functions.columns import ColumnOrName, as_column, or_zero, quoted
 from caseloom.functions.text import is_blank
 from caseloom.operators.keyed import first_per_key
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure ``df`` and mark it for broadcast if it is small.
+
+    This is for a few rows picked from a large table, whose size Spark overestimates. Left alone, it would
+    shuffle the other side of the join before it found that out.
+    """
+    (size,) = df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(df) if (size or 0) <= max_bytes else df
+
 
 def skew_join(facts: DataFrame, per_key: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is able to split a hot key of ``facts`` over many tasks.

@@ -7,6 +7,7 @@ taken out and what remains is cut again, until each text meets only a few others
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from caseloom.operators.joins import skew_join
 from caseloom.operators.shape import union_by_name
 from caseloom.session import concurrently, materialize
 
-MAX_BUCKET = 128
+MAX_BUCKET = 64
 _ROWS_PER_TILE = 512
 
 
@@ -31,15 +32,18 @@ def _placements(max_distance: int) -> list[tuple[int, int, int]]:
 
 
 def _take_segments(texts: DataFrame, placements: Sequence[tuple[int, int, int]], segments: int) -> DataFrame:
-    """For each placement, move that segment of ``_rest`` into the row's ``_bucket``."""
-    options = ", ".join(f"named_struct('_by', {by}, '_segment', {no}, '_shift', {shift})" for by, no, shift in placements)
+    """For each placement, move that segment of ``_rest`` into the row's ``_bucket``.
+
+    Taking the same segment out of two texts keeps their difference in length, so ``_extra`` is chosen only once.
+    """
+    options = F.expr(f"array({', '.join(map(str, placements))})")
     length = F.length("_rest") - F.col("_by")
     start, end = (
         F.floor((F.col("_segment") + step) * length / segments).cast("int") + F.col("_shift") for step in (0, 1)
     )
     fits = (length >= 0) & (start >= 0) & (end <= F.length("_rest"))
     return (
-        texts.select("*", F.inline(F.expr(f"array({options})")))
+        texts.select("*", F.inline(options).alias("_by", "_segment", "_shift"))
         .where(fits & (F.coalesce("_extra", "_by") == F.col("_by")))
         .withColumns(
             {
@@ -52,44 +56,57 @@ def _take_segments(texts: DataFrame, placements: Sequence[tuple[int, int, int]],
     )
 
 
-def similar_texts(
-    left: DataFrame, right: DataFrame, text: str, max_distance: int, on: Sequence[str] = (), max_bucket: int = MAX_BUCKET
-) -> DataFrame:
-    """Every ``(*on, left_text, right_text, distance)`` within ``max_distance`` edits, once.
-
-    Each side must hold a text once per value of ``on``. ``max_bucket`` affects only the speed.
-    """
-
-    def whole(df: DataFrame, name: str) -> DataFrame:
-        return df.select(
-            *on,
-            F.col(text).alias(name),
-            F.xxhash64(F.lit(0), *on).alias("_bucket"),
-            F.col(text).alias("_rest"),
-            F.lit(None).cast("int").alias("_extra"),
-        )
+def _uncut(texts: DataFrame, text: str, on: Sequence[str], name: str) -> DataFrame:
+    return texts.select(
+        *on,
+        F.col(text).alias(name),
+        F.xxhash64(F.lit(0), *on).alias("_bucket"),
+        F.col(text).alias("_rest"),
+        F.lit(None).cast("int").alias("_extra"),
+    )
 
-    def meet(probes: DataFrame, index: DataFrame) -> DataFrame:
-        return probes.join(index, ["_bucket", *on]).select(*on, "left_text", "right_text")
 
-    segments = max_distance + 1
-    probes, index, candidates = whole(left, "left_text"), whole(right, "right_text"), []
+def _candidates(
+    probes: DataFrame, index: DataFrame, on: Sequence[str], placements: Sequence[tuple[int, int, int]], max_bucket: int
+) -> DataFrame:
+    """Pairs that include every match. A probe meets at most ``max_bucket`` texts that may fail to match it."""
+    segments = 1 + max(segment for _, segment, _ in placements)
+    found = []
     while True:
-        probes = _take_segments(probes, _placements(max_distance), segments)
+        probes = _take_segments(probes, placements, segments)
         index = _take_segments(index, [(0, segment, 0) for segment in range(segments)], segments)
-        # Once no more than max_distance characters remain, a further cut could not tell texts apart.
-        divisible = index.where(F.length("_rest") > max_distance)
-        crowded = divisible.groupBy("_bucket").count().where(F.col("count") > max_bucket).drop("count")
+        # With fewer characters left than segments, a further cut could not tell texts apart.
+        divisible = index.where(F.length("_rest") >= segments)
+        crowded = materialize(divisible.groupBy("_bucket").count().where(F.col("count") > max_bucket).drop("count"))
         if crowded.isEmpty():
-            candidates.append(meet(probes, index))
-            break
-        crowded = materialize(crowded)
-        candidates.append(meet(probes, skew_join(index, crowded, ["_bucket"], "left_anti")))
+            found.append(probes.join(index, ["_bucket", *on]))
+            return union_by_name(pairs.select(*on, "left_text", "right_text") for pairs in found)
+        found.append(probes.join(skew_join(index, crowded, ["_bucket"], "left_anti"), ["_bucket", *on]))
         remaining = [skew_join(side, crowded, ["_bucket"], "left_semi").distinct() for side in (probes, index)]
-        probes, index = concurrently(left.sparkSession, *[lambda side=side: materialize(side) for side in remaining])
+        probes, index = concurrently(index.sparkSession, *[partial(materialize, side) for side in remaining])
+
+
+def similar_texts(
+    left: DataFrame,
+    right: DataFrame | None,
+    text: str,
+    max_distance: int,
+    on: Sequence[str] = (),
+    max_bucket: int = MAX_BUCKET,
+) -> DataFrame:
+    """Every ``(*on, left_text, right_text, distance)`` within ``max_distance`` edits, once.
 
-    distance = F.levenshtein("left_text", "right_text", max_distance)
-    return union_by_name(candidates).withColumn("distance", distance).where(F.col("distance") >= 0).distinct()
+    Each side must hold a text once per value of ``on``. Without ``right``, the texts of ``left`` are matched with
+    themselves and each other, every pair in one order only. ``max_bucket`` affects only the speed.
+    """
+    placements, wanted = _placements(max_distance), F.lit(True)
+    if right is None:
+        right, placements = left, [placement for placement in placements if placement[0] >= 0]
+        wanted = (F.col("left_text") <= F.col("right_text")) | (F.length("left_text") > F.length("right_text"))
+    probes, index = _uncut(left, text, on, "left_text"), _uncut(right, text, on, "right_text")
+    distance = F.when(wanted, F.levenshtein("left_text", "right_text", max_distance))
+    measured = _candidates(probes, index, on, placements, max_bucket).withColumn("distance", distance)
+    return measured.where(F.col("distance") >= 0).distinct()
 
 
 def _every_tile(tiles: str) -> Column:
@@ -108,7 +125,7 @@ def near_duplicates(df: DataFrame, id_column: str, text: str, max_distance: int,
     texts = materialize(rows.groupBy(*on, text).agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("tiles")))
     tiled = skew_join(rows, texts, [*on, text]).withColumn("tile", F.pmod(F.xxhash64(id_column), F.col("tiles")))
 
-    pairs = similar_texts(texts, texts, text, max_distance, on).where(F.col("left_text") <= F.col("right_text"))
+    pairs = similar_texts(texts, None, text, max_distance, on)
     for side in ("left", "right"):
         key = [*on, f"{side}_text"]
         renamed = {text: f"{side}_text", id_column: f"{side}_id"}

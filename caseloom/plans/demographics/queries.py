@@ -29,13 +29,8 @@ def contact_demographics(spark: SparkSession, data_dir: str, *, as_of: dt.date =
 
 def monthly_exposed_cohort(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF) -> DataFrame:
     """The exposed contacts whose intake was completed in the month before ``as_of``, with their testing answer."""
-    return cohort.exposed_cohort(
-        contact_demographics(spark, data_dir, as_of=as_of),
-        load(spark, data_dir, "contact_results"),
-        load(spark, data_dir, "interactions"),
-        load(spark, data_dir, "contact_races"),
-        as_of,
-    )
+    names = ("contacts", "contact_results", "interactions", "contact_races", "lookup_lists")
+    return cohort.exposed_cohort(*[load(spark, data_dir, name) for name in names], as_of)
 
 
 def borough_missingness_funnel(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF) -> DataFrame:

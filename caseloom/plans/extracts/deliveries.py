@@ -17,7 +17,7 @@ from caseloom.plans.extracts.files import NO_KEY, NOT_CSV, TOO_MANY_FIELDS, Extr
 def file_manifest(extracts: Extracts) -> DataFrame:
     """Per file, its good and bad lines. Counts that need a key are null for a file that belongs to no feed."""
     reason = F.col("reason")
-    counts = extracts.lines.groupBy("file_path").agg(
+    counts = extracts.lines().groupBy("file_path").agg(
         F.count("*").alias("data_lines"),
         F.count_if(reason.isin(NOT_CSV, TOO_MANY_FIELDS)).alias("malformed_lines"),
         F.count_if(reason == NO_KEY).alias("keyless_lines"),
@@ -59,23 +59,16 @@ def delivery_gaps(extracts: Extracts, first: dt.date, last: dt.date) -> DataFram
 
 def completeness_drops(extracts: Extracts, baseline_days: int = 7) -> DataFrame:
     """Per root, field and day, its populated lines; ``dropped`` if their share is under half of the baseline's."""
-    # A marker in front of the fields counts the line itself, under a null field name, in the same pass.
-    values = extracts.accepted.select("root", "file_date", "header", F.posexplode(F.array_prepend("fields", "line")))
-    name = F.get("header", F.col("pos") - 1)
-    counts = (
-        values.where(is_populated("col") & (or_zero(F.array_position("header", name)) == F.col("pos")))
-        .groupBy("root", "file_date", name.alias("field"))
-        .count()
-    )
-    is_line = F.col("field").isNull()
-    days = counts.groupBy("root", "file_date").agg(
-        F.max(F.when(is_line, F.col("count"))).alias("line_count"),
-        F.map_from_entries(F.collect_list(F.when(~is_line, F.struct("field", "count")))).alias("by_field"),
-    )
-    fields = extracts.headers.select("root", F.explode("header").alias("field")).distinct()
-    daily = days.join(fields, "root").select(
-        "root", "field", "file_date", "line_count", or_zero(F.try_element_at("by_field", "field")).alias("populated")
+    fields = list(dict.fromkeys(name for names in extracts.column_names().values() for name in names))
+    counts = [F.count_if(is_populated(F.get("values", index))) for index in range(len(fields))]
+    days = (
+        extracts.accepted(fields)
+        .groupBy("root", "file_date")
+        .agg(F.count("*").alias("line_count"), F.array(*counts).cast("array<long>").alias("counts"))
     )
+    by_field = F.explode(F.map_from_arrays(text_list(fields), "counts")).alias("field", "populated")
+    own_fields = extracts.headers.select("root", F.explode("header").alias("field")).distinct()
+    daily = days.select("root", "file_date", "line_count", by_field).join(own_fields, ["root", "field"])
 
     before = Window.partitionBy("root", "field").orderBy(F.unix_date("file_date")).rangeBetween(-baseline_days, -1)
     compared = daily.withColumns(

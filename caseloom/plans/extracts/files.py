@@ -8,13 +8,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.columns import or_empty_list
+from caseloom.functions.columns import or_empty_list, or_zero, text_list
 from caseloom.functions.csv_records import csv_fields, is_csv_record
 from caseloom.functions.dates import iso_date
 from caseloom.functions.recode import code_map, first_that_applies
 from caseloom.functions.text import blank_to_null
-from caseloom.operators.joins import skew_join
+from caseloom.operators.joins import broadcast_if_small, skew_join
 from caseloom.operators.shape import computed_once
+from caseloom.session import materialize
 from caseloom.sources.archive import restore_lines
 from caseloom.sources.csv_files import all_records, first_records
 
@@ -70,11 +71,6 @@ class Selection:
         return dated.where(wanted | F.col("file_date").isNull() if self.strays else wanted)
 
 
-def field(name: Column | str) -> Column:
-    """On a parsed line, the field under the first header with exactly this name; null if empty or absent."""
-    return blank_to_null(F.get("fields", F.array_position("header", name).cast("int") - 1))
-
-
 @dataclass(frozen=True)
 class Extracts:
     """The selected files, as their ``paths``, their ``first_lines`` and their ``data_lines``."""
@@ -87,18 +83,20 @@ class Extracts:
     @classmethod
     def from_lines(cls, lines: DataFrame, selection: Selection) -> "Extracts":
         """From an archive table of ``(file_path, line_no, line_text)``."""
+        selected = selection.apply(lines)
         return cls(
             selection.feeds,
             selection.apply(lines.select("file_path").distinct()),
-            selection.apply(lines.where(F.col("line_no") == 1)),
-            selection.apply(lines.where(F.col("line_no") > 1)),
+            selected.where(F.col("line_no") == 1),
+            selected.where(F.col("line_no") > 1),
         )
 
     @classmethod
     def from_files(cls, listing: DataFrame, selection: Selection) -> "Extracts":
         """From the listing of a folder. Files that are not selected are never opened."""
         first_line = F.col("first_line") if "first_line" in listing.columns else F.lit(1)
-        files = selection.apply(listing.select("file_path", "location", "size_bytes", first_line.alias("first_line")))
+        files = listing.select("file_path", "location", "size_bytes", first_line.alias("first_line"))
+        files = materialize(selection.apply(files))
         lines = all_records(files).withColumn("line_no", F.col("line_no") + F.col("first_line") - 1)
         return cls(
             selection.feeds,
@@ -111,34 +109,54 @@ class Extracts:
     def headers(self) -> DataFrame:
         """The ``header`` of each file that has a first line; empty if that line is not valid."""
         header = or_empty_list(csv_fields("line_text"))
-        return self.first_lines.select("file_path", "root", "file_date", header.alias("header"))
+        return materialize(self.first_lines.select("file_path", "root", "file_date", header.alias("header")))
 
-    @cached_property
+    @property
     def files(self) -> DataFrame:
         """One row per file, with its ``header``; a file without a valid first line has no columns."""
-        return self._with_header(self.paths)
+        joined = self.paths.join(self.headers.select("file_path", "header"), "file_path", "left")
+        return joined.withColumn("header", or_empty_list("header"))
 
-    @cached_property
-    def lines(self) -> DataFrame:
-        """Each data line with its ``header``, ``fields``, ``record_id`` and, if it is rejected, the ``reason``."""
-        parsed = self._with_header(computed_once(self.data_lines, fields=csv_fields("line_text")))
-        keyed = parsed.withColumn("record_id", field(code_map("root", {feed.root: feed.key for feed in self.feeds})))
+    def lines(self, fields: Sequence[str] = ()) -> DataFrame:
+        """Each data line with its ``record_id``, the ``reason`` if it is rejected, and its ``values`` of ``fields``.
+
+        A value is null if it is empty, cut off or has no column in its file. Of a repeated name the first counts.
+        """
+
+        def index_of(name: Column) -> Column:
+            return F.array_position("header", name).cast("int") - 1
+
+        def text_at(index: Column) -> Column:
+            return blank_to_null(F.get("texts", index))
+
+        # Names are looked up once per file, which leaves only indexing to each line.
+        layouts = self._joinable_headers.select(
+            "file_path",
+            F.array_size("header").alias("width"),
+            index_of(code_map("root", {feed.root: feed.key for feed in self.feeds})).alias("key_index"),
+            F.transform(text_list(fields), index_of).alias("indexes"),
+        )
+        split = computed_once(skew_join(self.data_lines, layouts, ["file_path"], "left"), texts=csv_fields("line_text"))
+        record_id = text_at(F.col("key_index"))
         reasons = [
-            (F.col("fields").isNull(), NOT_CSV),
-            (F.array_size("fields") > F.array_size("header"), TOO_MANY_FIELDS),
-            (F.col("record_id").isNull(), NO_KEY),
+            (F.col("texts").isNull(), NOT_CSV),
+            (F.array_size("texts") > or_zero("width"), TOO_MANY_FIELDS),
+            (record_id.isNull(), NO_KEY),
         ]
-        return keyed.withColumn("reason", first_that_applies(reasons))
+        return split.select(
+            *self.data_lines.columns,
+            record_id.alias("record_id"),
+            first_that_applies(reasons).alias("reason"),
+            F.transform("indexes", text_at).alias("values"),
+        )
 
-    @property
-    def accepted(self) -> DataFrame:
-        """The well-formed lines that have a key."""
-        return self.lines.where(F.col("reason").isNull())
+    def accepted(self, fields: Sequence[str] = ()) -> DataFrame:
+        """The well-formed lines that have a key, with their ``values`` of ``fields``."""
+        return self.lines(fields).where(F.col("reason").isNull()).select("root", "record_id", *FOLD_ORDER, "values")
 
-    @property
     def rejected(self) -> DataFrame:
         """The other lines, with where they stand and why they were rejected."""
-        return self.lines.where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line_text")
+        return self.lines().where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line_text")
 
     def column_names(self) -> dict[str, list[str]]:
         """Per root, every name in any header, in the order of their first delivery."""
@@ -149,9 +167,9 @@ class Extracts:
             raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; choose the fields to read")
         return {feed.root: [row["name"] for row in found if row["root"] == feed.root] for feed in self.feeds}
 
-    def _with_header(self, df: DataFrame) -> DataFrame:
-        joined = skew_join(df, self.headers.select("file_path", "header"), ["file_path"], "left")
-        return joined.withColumn("header", or_empty_list("header"))
+    @cached_property
+    def _joinable_headers(self) -> DataFrame:
+        return broadcast_if_small(self.headers)
 
 
 def restore_extracts(lines: DataFrame, folder: str, selection: Selection) -> DataFrame:

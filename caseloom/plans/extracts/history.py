@@ -8,21 +8,19 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.dates import leading_time
 from caseloom.operators.keyed import latest_per_key
-from caseloom.plans.extracts.files import FOLD_ORDER, MODIFIED, Extracts, field
+from caseloom.plans.extracts.files import FOLD_ORDER, MODIFIED, Extracts
 
 
 def versions(extracts: Extracts, tracked: Sequence[str]) -> DataFrame:
     """One row per stretch of days in which a record's ``tracked`` fields stayed the same."""
-    state = F.struct(*[field(name).alias(name) for name in tracked])
-    lines = extracts.accepted.select("record_id", *FOLD_ORDER, state.alias("state"))
     # One line per record and day remains, so a record's window is as short as the calendar.
-    daily = latest_per_key(lines, ["record_id", "file_date"], FOLD_ORDER)
+    daily = latest_per_key(extracts.accepted(tracked).drop("root"), ["record_id", "file_date"], FOLD_ORDER)
     by_date = Window.partitionBy("record_id").orderBy("file_date")
-    changes = daily.withColumn("same", F.col("state").eqNullSafe(F.lag("state").over(by_date))).where(~F.col("same"))
+    changes = daily.withColumn("same", F.col("values").eqNullSafe(F.lag("values").over(by_date))).where(~F.col("same"))
     return changes.select(
         "record_id",
         F.row_number().over(by_date).alias("version_no"),
-        "state.*",
+        *[F.get("values", index).alias(name) for index, name in enumerate(tracked)],
         F.col("file_date").alias("valid_from"),
         F.lead("file_date").over(by_date).alias("valid_to"),
     )
@@ -35,7 +33,7 @@ def as_of_day(history: DataFrame, day: dt.date) -> DataFrame:
 
 def stale_overwrites(extracts: Extracts) -> DataFrame:
     """Records whose last delivered line is older than one that was delivered before it."""
-    lines = extracts.accepted.withColumn("modified", leading_time(field(MODIFIED)))
+    lines = extracts.accepted([MODIFIED]).withColumn("modified", leading_time(F.get("values", 0)))
     per_record = lines.groupBy("root", "record_id").agg(
         F.max(F.struct(*FOLD_ORDER, "modified")).alias("winner"),
         F.max("modified").alias("newest_modified"),

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseloom.functions.columns import exact_column, unique_names
+from caseloom.functions.columns import quoted, unique_names
 from caseloom.functions.dates import leading_date
 from caseloom.operators.joins import count_by, overlay_counts
 from caseloom.operators.keyed import latest_per_key
 from caseloom.operators.shape import union_by_name
-from caseloom.plans.extracts.files import FOLD_ORDER, MODIFIED, Extracts, field
+from caseloom.plans.extracts.files import FOLD_ORDER, MODIFIED, Extracts
 from caseloom.session import concurrently, materialize
 from caseloom.sources.store import Append, Merge, Replace, Store
 
@@ -24,15 +24,20 @@ def snapshot_columns(fields: Sequence[str]) -> dict[str, str]:
     return unique_names(fields, taken=BOOKKEEPING)
 
 
-def records(lines: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Parsed lines as rows with one text column per field, whatever each file's column order."""
-    values = [field(name).alias(column) for name, column in snapshot_columns(fields).items()]
-    return lines.select("record_id", *FOLD_ORDER, *values, leading_date(field(MODIFIED)).alias("modified_date"))
+def _field_columns(fields: Sequence[str], in_values: Sequence[str]) -> list[str]:
+    """Expressions that spread ``values``, which holds the fields ``in_values``, into the columns of ``fields``."""
+    return [f"`values`[{in_values.index(name)}] AS {quoted(to)}" for name, to in snapshot_columns(fields).items()]
 
 
 def fold(extracts: Extracts, fields: Sequence[str]) -> DataFrame:
-    """One feed's snapshot. A record's last delivered line wins whole, even with an older modification time."""
-    return latest_per_key(records(extracts.accepted, fields), ["record_id"], FOLD_ORDER)
+    """One feed's snapshot, with a text column per field.
+
+    A record's last delivered line wins whole, even with an older modification time or more nulls.
+    """
+    read = list(dict.fromkeys([MODIFIED, *fields]))
+    winners = latest_per_key(extracts.accepted(read).drop("root"), ["record_id"], FOLD_ORDER)
+    dated = winners.withColumn("modified_date", leading_date(F.get("values", 0)))
+    return dated.selectExpr(*BOOKKEEPING, *_field_columns(fields, read))
 
 
 def delivered_fields(extracts: Extracts, first: Sequence[str] = ()) -> list[str]:
@@ -45,7 +50,7 @@ def publish_snapshot(
     extracts: Extracts, store: Store, first: Sequence[str] = (), also_rejected: DataFrame | None = None
 ) -> DataFrame:
     """Write one feed's ``snapshot``, with every delivered column, and the ``quarantine`` of its rejected lines."""
-    rejected = extracts.rejected if also_rejected is None else extracts.rejected.unionByName(also_rejected)
+    rejected = extracts.rejected() if also_rejected is None else extracts.rejected().unionByName(also_rejected)
     snapshot = fold(extracts, delivered_fields(extracts, first))
     store.commit({"snapshot": Replace(snapshot), "quarantine": Replace(rejected)})
     return store.read("snapshot")
@@ -54,7 +59,7 @@ def publish_snapshot(
 def _stored_values(store: Store, root: str, names: Sequence[str]) -> DataFrame:
     """A stored snapshot with its fields as one array in the order of ``names``."""
     columns = snapshot_columns(store.note("fields")[root])
-    values = [exact_column(columns[name]) if name in columns else F.lit(None) for name in names]
+    values = [quoted(columns[name]) if name in columns else F.lit(None) for name in names]
     return store.read(root).select(
         F.lit(root).alias("root"),
         "record_id",
@@ -95,9 +100,7 @@ def merge_days(extracts: Extracts, store: Store) -> None:
     roots = [feed.root for feed in extracts.feeds]
     names = list(dict.fromkeys(name for root in roots for name in fields[root]))
 
-    lines = store.unseen(extracts.accepted, "applied_dates", _DAY).select(
-        "root", "record_id", *FOLD_ORDER, F.array(*map(field, names)).cast("array<string>").alias("values")
-    )
+    lines = store.unseen(extracts.accepted(names), "applied_dates", _DAY)
     days, deltas = concurrently(
         store.spark,
         lambda: materialize(store.unseen(extracts.paths.select(*_DAY).distinct(), "applied_dates", _DAY)),
@@ -108,9 +111,8 @@ def merge_days(extracts: Extracts, store: Store) -> None:
 
     def upsert(root: str) -> Merge:
         newest = latest_per_key(deltas.where(F.col("root") == root), ["record_id"], FOLD_ORDER)
-        columns = snapshot_columns(fields[root])
-        values = [F.col("values")[names.index(name)].alias(column) for name, column in columns.items()]
-        return Merge(newest.select("record_id", *FOLD_ORDER, *values), ["record_id"], FOLD_ORDER)
+        rows = newest.selectExpr("record_id", *FOLD_ORDER, *_field_columns(fields[root], names))
+        return Merge(rows, ["record_id"], FOLD_ORDER)
 
     effects = _daily_effects(deltas, [_stored_values(store, root, names) for root in roots if root in store])
     changes = {root: upsert(root) for root in roots} | {"applied_dates": Append(overlay_counts(days, effects, _DAY))}

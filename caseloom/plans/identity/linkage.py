@@ -5,6 +5,8 @@ name, birth date, phone and ZIP is worth, and the model then judges each unmatch
 """
 
 import datetime as dt
+from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +25,8 @@ from caseloom.sources.store import Replace, Store
 
 MAX_NAME_DISTANCE = 2
 DETAILS = ("birth_date", "phone", "zip")
-# Candidates have similar names and agree in one of these sets of details, or have any names and agree in all.
-BLOCKS = (
-    ("birth_date", "phone", "zip"),
-    ("birth_date", "phone"),
-    ("birth_date", "zip"),
-    ("phone", "zip"),
-    ("birth_date",),
-    ("phone",),
-)
+# A candidate has a similar name and agrees in one of the anchors, or has any name and agrees in all details.
+ANCHORS = ("birth_date", "phone")
 FEATURES = ("name_agreement", *(f"{detail}_agreement" for detail in DETAILS))
 
 
@@ -49,9 +44,34 @@ def profiles(contacts: DataFrame, person_matches: DataFrame) -> DataFrame:
     return cleaned.join(persons, "contact_id", "left")
 
 
-def _block_entry(number: int, details: tuple[str, ...], name: Column) -> Column:
-    block = F.when(F.concat(*details).isNotNull(), F.xxhash64(F.lit(number), *details))
-    return F.struct(block.alias("block"), name.alias("left_text"))
+def _agreement_key(details: Sequence[str], name: Column) -> Column:
+    """Equal for contacts that agree in ``details`` and ``name``; null if any is missing."""
+    return F.when(F.concat(name, *details).isNotNull(), F.xxhash64(F.lit(",".join(details)), name, *details))
+
+
+def _agreement_keys(name: str) -> Column:
+    """One key for each way in which a candidate called ``name`` can agree with the contact."""
+    subsets = [details for size in range(1, len(DETAILS) + 1) for details in combinations(DETAILS, size)]
+    keys = [_agreement_key(details, F.col(name)) for details in subsets if set(details) & set(ANCHORS)]
+    return F.explode(F.array(*keys, _agreement_key(DETAILS, F.lit("")))).alias("key")
+
+
+def _with_similar_names(people: DataFrame) -> DataFrame:
+    """Each contact once with its own name as ``other_name``, and once with each similar one that shares an anchor."""
+    anchors = F.array(*[_agreement_key([detail], F.lit("")) for detail in ANCHORS])
+    anchored = people.withColumn("anchor", F.explode(anchors)).dropna(subset=["anchor", "name"])
+    names = anchored.select("anchor", "name").distinct()
+    shared = names.groupBy("anchor").count().where(F.col("count") > 1).drop("count")
+    names = materialize(skew_join(names, shared, ["anchor"], "left_semi"))
+    both_ways = F.array(F.array("left_text", "right_text"), F.array("right_text", "left_text"))
+    similar = (
+        similar_texts(names, None, "name", MAX_NAME_DISTANCE, ["anchor"])
+        .where(F.col("distance") > 0)
+        .select("anchor", F.explode(both_ways).alias("pair"))
+        .select("anchor", F.get("pair", 0).alias("name"), F.get("pair", 1).alias("other_name"))
+    )
+    misspelt = skew_join(anchored, similar, ["anchor", "name"]).drop("anchor")
+    return people.withColumn("other_name", F.col("name")).unionByName(misspelt)
 
 
 def _with_agreement(pairs: DataFrame) -> DataFrame:
@@ -67,28 +87,24 @@ def _with_agreement(pairs: DataFrame) -> DataFrame:
 def candidate_pairs(people: DataFrame) -> DataFrame:
     """Each contact (``own``) with the matched contacts (``other``) that it may be a copy of, and their agreement.
 
-    The matched contacts with one name in one block all offer that block's evidence, so two of them stand for the
-    rest; two, so that each can be compared with one other than itself. A closer candidate is never hidden by
-    that, because it also stands in the stricter block. Copies therefore never multiply pairs.
+    Matched contacts that share a key all offer that key's evidence, so two of them stand for the rest; two, so
+    that each can be compared with one other than itself. A candidate that agrees in more is never hidden by that,
+    because it has a stricter key too. Copies therefore never multiply pairs.
     """
-    entries = [_block_entry(number, details, F.col("name")) for number, details in enumerate(BLOCKS)]
-    entries.append(_block_entry(len(BLOCKS), DETAILS, F.lit("")))
-    blocked = people.select(F.struct("*").alias("own"), F.inline(F.array(*entries))).dropna()
-    shared = blocked.groupBy("block").count().where(F.col("count") > 1).drop("count")
-    blocked = materialize(skew_join(blocked, shared, ["block"], "left_semi"))
-
-    matched = F.when(F.col("own.person_id").isNotNull(), F.col("own"))
-    groups = materialize(
-        blocked.groupBy("block", F.col("left_text").alias("name")).agg(
-            F.array_distinct(F.array_compact(F.array(F.min(matched), F.max(matched)))).alias("others")
-        )
-    )
-    known = groups.where(F.array_size("others") > 0)
-    near = similar_texts(groups, known, "name", MAX_NAME_DISTANCE, ["block"]).join(
-        known.withColumnRenamed("name", "right_text"), ["block", "right_text"]
+    people = materialize(people)
+    offered = people.dropna(subset=["person_id"]).select("contact_id", _agreement_keys("name")).dropna()
+    stand_ins = offered.groupBy("key").agg(F.array(F.min("contact_id"), F.max("contact_id")).alias("others"))
+    sought = _with_similar_names(people).select("contact_id", _agreement_keys("other_name"))
+    ids = (
+        skew_join(sought, stand_ins, ["key"])
+        .select(F.col("contact_id").alias("own_id"), F.explode("others").alias("other_id"))
+        .where(F.col("own_id") != F.col("other_id"))
+        .distinct()
     )
-    pairs = skew_join(blocked, near, ["block", "left_text"]).select("own", F.explode("others").alias("other"))
-    return _with_agreement(pairs.where(F.col("own.contact_id") != F.col("other.contact_id")).distinct())
+    for side in ("own", "other"):
+        whole = people.select(F.col("contact_id").alias(f"{side}_id"), F.struct("*").alias(side))
+        ids = skew_join(ids, whole, [f"{side}_id"])
+    return _with_agreement(ids.select("own", "other"))
 
 
 def propose_persons(

@@ -56,7 +56,7 @@ def upsert_extracts(
     def upsert(arrived: DataFrame, store: Store) -> None:
         extracts = Extracts.from_files(arrived, Selection.to_fold(feed))
         winners = Merge(fold(extracts, fields), ["record_id"], FOLD_ORDER)
-        store.commit({"snapshot": winners, "quarantine": Append(extracts.rejected)})
+        store.commit({"snapshot": winners, "quarantine": Append(extracts.rejected())})
 
     return start_job(files.drop("file_bytes"), upsert, output_dir, every)
 

@@ -16,7 +16,7 @@ from caseloom.plans.extracts.files import RESULTS, Selection, restore_extracts
 from caseloom.plans.outreach.lifecycle import STATE_SCHEMA
 from caseloom.plans.sms.responses import RESPONSES_SCHEMA
 from caseloom.plans.training.rosters import SLOTS_SCHEMA
-from caseloom.session import work_folder
+from caseloom.session import bulk_listing, work_folder
 from caseloom.sources.archive import original_names, restore_files
 from caseloom.sources.folders import watch_folder
 from caseloom.sources.store import Append, Store
@@ -87,7 +87,8 @@ def stream_sms_ingest(spark: SparkSession, data_dir: str, *, batches: int = BATC
     person_matches = load(spark, data_dir, "person_matches")
     for files in deliveries(load(spark, data_dir, "sms_files"), _by_day("arrived_at"), batches):
         restore_files(files, inbox)
-        jobs.watch_sms_inbox(inbox, person_matches, output_dir, naming=original_names).awaitTermination()
+        with bulk_listing(spark):
+            jobs.watch_sms_inbox(inbox, person_matches, output_dir, naming=original_names).awaitTermination()
     return Store(spark, output_dir).read("responses", RESPONSES_SCHEMA)
 
 
@@ -98,7 +99,8 @@ def stream_extract_upsert(spark: SparkSession, data_dir: str, *, batches: int =
     for lines in deliveries(load(spark, data_dir, "extract_lines"), F.hash("file_path"), batches):
         left_out.append(restore_extracts(lines, inbox, Selection.to_fold(RESULTS)))
         files = original_names(watch_folder(spark, inbox))
-        jobs.upsert_extracts(files, RESULTS, RESULT_FIELDS, output_dir).awaitTermination()
+        with bulk_listing(spark):
+            jobs.upsert_extracts(files, RESULTS, RESULT_FIELDS, output_dir).awaitTermination()
     store = Store(spark, output_dir)
     store.commit({"quarantine": Append(union_by_name(left_out))})
     empty = ", ".join(f"{name} STRING" for name in RESULT_FIELDS) + ", file_date DATE"

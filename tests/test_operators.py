@@ -116,6 +116,10 @@ def test_similar_texts_equal_comparing_all_pairs(spark, max_distance, max_bucket
     found = similar_texts(left, right, "text", max_distance, max_bucket=max_bucket)
     assert_rows(found, [pair for pair in distances if pair[2] <= max_distance])
 
+    among_left = similar_texts(left, None, "text", max_distance, max_bucket=max_bucket)
+    unordered = among_left.select(F.least("left_text", "right_text"), F.greatest("left_text", "right_text"), "distance")
+    assert_rows(unordered, [(a, b, n) for a, b, n in distances if n <= max_distance and a <= b and b in texts[::2]])
+
 
 def test_many_copies_give_each_pair_once(spark):
     rows = spark.range(700).select("id", F.lit(1).alias("block"), F.when(F.col("id") < 650, "ann").otherwise("an").alias("name"))

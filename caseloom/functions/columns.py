@@ -30,11 +30,6 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions, F.lit(True))
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """The disjunction of ``conditions``; false if there are none."""
-    return reduce(lambda left, right: left | right, conditions, F.lit(False))
-
-
 def or_zero(count: ColumnOrName) -> Column:
     """A count with null read as 0."""
     return F.coalesce(count, F.lit(0))

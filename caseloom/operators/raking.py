@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.columns import text_list
@@ -19,7 +19,7 @@ def rake(cells: DataFrame, row: str, column: str, levels: Sequence[str], sweeps:
     if sweeps < 1:
         raise ValueError("raking needs at least one sweep")
 
-    def per_level(count: str):
+    def per_level(count: str) -> Column:
         return F.array(*[F.sum(F.when(F.col(column) == level, F.col(count)).otherwise(0)) for level in levels])
 
     rows = materialize(

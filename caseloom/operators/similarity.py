@@ -37,13 +37,14 @@ def _take_segments(texts: DataFrame, placements: Sequence[tuple[int, int, int]],
     Taking the same segment out of two texts keeps their difference in length, so ``_extra`` is chosen only once.
     """
     options = F.expr(f"array({', '.join(map(str, placements))})")
-    length = F.length("_rest") - F.col("_by")
+    length = F.col("_size") - F.col("_by")
     start, end = (
         F.floor((F.col("_segment") + step) * length / segments).cast("int") + F.col("_shift") for step in (0, 1)
     )
-    fits = (length >= 0) & (start >= 0) & (end <= F.length("_rest"))
+    fits = (length >= 0) & (start >= 0) & (end <= F.col("_size"))
     return (
-        texts.select("*", F.inline(options).alias("_by", "_segment", "_shift"))
+        texts.withColumn("_size", F.length("_rest"))
+        .select("*", F.inline(options).alias("_by", "_segment", "_shift"))
         .where(fits & (F.coalesce("_extra", "_by") == F.col("_by")))
         .withColumns(
             {
@@ -52,14 +53,22 @@ def _take_segments(texts: DataFrame, placements: Sequence[tuple[int, int, int]],
                 "_extra": F.col("_by"),
             }
         )
-        .drop("_by", "_segment", "_shift")
+        .drop("_size", "_by", "_segment", "_shift")
     )
 
 
-def _uncut(texts: DataFrame, text: str, on: Sequence[str], name: str) -> DataFrame:
+def _letter_set(text: str) -> Column:
+    """The characters of a text as bits of one number. An edit flips two bits at most."""
+    one = F.lit(1).cast("long")
+    bits = F.transform(F.split(text, ""), lambda letter: F.call_function("shiftleft", one, F.ascii(letter) % 64))
+    return F.aggregate(bits, F.lit(0).cast("long"), lambda seen, bit: seen.bitwiseOR(bit))
+
+
+def _uncut(texts: DataFrame, text: str, on: Sequence[str], side: str) -> DataFrame:
     return texts.select(
         *on,
-        F.col(text).alias(name),
+        F.col(text).alias(f"{side}_text"),
+        _letter_set(text).alias(f"{side}_letters"),
         F.xxhash64(F.lit(0), *on).alias("_bucket"),
         F.col(text).alias("_rest"),
         F.lit(None).cast("int").alias("_extra"),
@@ -80,7 +89,7 @@ def _candidates(
         crowded = materialize(divisible.groupBy("_bucket").count().where(F.col("count") > max_bucket).drop("count"))
         if crowded.isEmpty():
             found.append(probes.join(index, ["_bucket", *on]))
-            return union_by_name(pairs.select(*on, "left_text", "right_text") for pairs in found)
+            return union_by_name(pairs.drop("_bucket", "_rest", "_extra") for pairs in found)
         found.append(probes.join(skew_join(index, crowded, ["_bucket"], "left_anti"), ["_bucket", *on]))
         remaining = [skew_join(side, crowded, ["_bucket"], "left_semi").distinct() for side in (probes, index)]
         probes, index = concurrently(index.sparkSession, *[partial(materialize, side) for side in remaining])
@@ -99,14 +108,15 @@ def similar_texts(
     Each side must hold a text once per value of ``on``. Without ``right``, the texts of ``left`` are matched with
     themselves and each other, every pair in one order only. ``max_bucket`` affects only the speed.
     """
-    placements, wanted = _placements(max_distance), F.lit(True)
+    placements = _placements(max_distance)
+    wanted = F.bit_count(F.col("left_letters").bitwiseXOR(F.col("right_letters"))) <= 2 * max_distance
     if right is None:
         right, placements = left, [placement for placement in placements if placement[0] >= 0]
-        wanted = (F.col("left_text") <= F.col("right_text")) | (F.length("left_text") > F.length("right_text"))
-    probes, index = _uncut(left, text, on, "left_text"), _uncut(right, text, on, "right_text")
+        wanted &= (F.col("left_text") <= F.col("right_text")) | (F.length("left_text") > F.length("right_text"))
+    probes, index = _uncut(left, text, on, "left"), _uncut(right, text, on, "right")
     distance = F.when(wanted, F.levenshtein("left_text", "right_text", max_distance))
     measured = _candidates(probes, index, on, placements, max_bucket).withColumn("distance", distance)
-    return measured.where(F.col("distance") >= 0).distinct()
+    return measured.where(F.col("distance") >= 0).select(*on, "left_text", "right_text", "distance").distinct()
 
 
 def _every_tile(tiles: str) -> Column:

@@ -1,6 +1,7 @@
 """Entry points of the account workflow."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,7 @@ from caseloom.plans.accounts.intake import Intake
 from caseloom.plans.accounts.replies import REPLY_TO, TEMPLATES, log_rows
 from caseloom.session import work_folder
 from caseloom.sources.event_log import append_events
+from caseloom.sources.folders import scan_folder
 from caseloom.sources.forms import answer_rows, parse_submissions
 from caseloom.sources.store import Replace, Store
 from caseloom.sources.tables import load
@@ -49,6 +51,11 @@ def upload_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.upload_verdicts(_forms(spark, data_dir), load(spark, data_dir, "lookup_lists"))
 
 
+def upload_row_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows to correct in each rejected upload, so that a sender need not search a long sheet."""
+    return requests.row_errors(_forms(spark, data_dir), load(spark, data_dir, "lookup_lists"))
+
+
 def organization_name_suggestions(spark: SparkSession, data_dir: str, *, max_distance: int = 3) -> DataFrame:
     """The approved organization that each misspelt name in a request most likely means."""
     lookup_lists = load(spark, data_dir, "lookup_lists")
@@ -61,10 +68,17 @@ def account_intake(
     *,
     templates: Mapping[str, Template] = TEMPLATES,
     reply_to: str = REPLY_TO,
+    upload_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Process the account forms that ``output_dir`` has not seen, and return the whole registry."""
+    """Process the account forms that ``output_dir`` has not seen, and return the whole registry.
+
+    Uploads that the forms do not carry themselves are read from the workbooks under ``upload_dir``.
+    """
     intake = _intake(spark, data_dir, output_dir, templates=templates, reply_to=reply_to)
+    if upload_dir:
+        with_uploads = requests.attach_uploads(intake.submissions, scan_folder(spark, upload_dir))
+        intake = replace(intake, submissions=with_uploads)
     intake.commit()
     return intake.store.read("registry", registry.REGISTRY_SCHEMA)
 

@@ -9,13 +9,15 @@ from caseloom.functions.columns import collect_in_order, or_empty_list
 from caseloom.functions.dates import business_date
 from caseloom.functions.forms import answer, answer_text, last_position
 from caseloom.functions.recode import all_that_apply, code_map
-from caseloom.functions.text import EMAIL_PATTERN, comparable, compose, or_empty
+from caseloom.functions.text import EMAIL_PATTERN, comparable, compose, or_empty, percent_decode
 from caseloom.operators.joins import list_keys, skew_join
 from caseloom.operators.keyed import first_per_key
+from caseloom.operators.rules import Rule, rule_failures
 from caseloom.operators.shape import computed_once
 from caseloom.operators.similarity import similar_texts
 from caseloom.session import materialize
 from caseloom.sources.forms import of_form
+from caseloom.sources.workbooks import first_sheets
 
 BULK, SELF, OTHER, NONE = "bulk", "self", "other", "none"
 USER_FIELDS = ("first_name", "last_name", "email", "org")
@@ -46,6 +48,14 @@ def full_name(user: Column) -> Column:
     return compose(user["first_name"], user["last_name"], separator=" ")
 
 
+def attach_uploads(submissions: DataFrame, files: DataFrame) -> DataFrame:
+    """Give forms without ``upload_cells`` those of the workbook whose ``file_path`` is the path of their upload URL."""
+    url_path = percent_decode(F.regexp_replace(answer(UPLOAD_QUESTION), r"\A\w+://[^/]*/", ""))
+    grids = first_sheets(files.select("file_path", "file_bytes"))
+    joined = skew_join(submissions.withColumn("file_path", url_path), grids, ["file_path"], "left")
+    return joined.withColumn("upload_cells", F.coalesce("upload_cells", "grid")).drop("file_path", "grid")
+
+
 def account_forms(submissions: DataFrame) -> DataFrame:
     """One row per account form: its ``respondent``, ``request_kind`` and the ``users`` it asks for.
 
@@ -123,6 +133,19 @@ def upload_verdicts(forms: DataFrame, lookup_lists: DataFrame) -> DataFrame:
     )
 
 
+def row_errors(forms: DataFrame, lookup_lists: DataFrame) -> DataFrame:
+    """Every uploaded row and rule that it breaks, with the offending value. An absent column reads as empty."""
+    approved = list_keys(lookup_lists, "approved_orgs", name="org").withColumn("is_approved", F.lit(True))
+    rows = skew_join(requested_users(forms.where(F.col("request_kind") == BULK)), approved, ["org"], "left")
+    rules = [
+        Rule("first_name_present", "first_name", F.col("first_name") != ""),
+        Rule("last_name_present", "last_name", F.col("last_name") != ""),
+        Rule("email_format", "email", F.col("email").rlike(EMAIL_PATTERN)),
+        Rule("org_approved", "org", F.col("is_approved") & (F.col("org") != "")),
+    ]
+    return rule_failures(rows, rules, ["seq", "row_no"])
+
+
 def suggest_organizations(users: DataFrame, lookup_lists: DataFrame, max_distance: int = 3) -> DataFrame:
     """For each requested organization that is not approved, the nearest approved name within ``max_distance``."""
     approved = list_keys(lookup_lists, "approved_orgs", name="org")

@@ -84,6 +84,16 @@ ACCOUNT_REQUESTS = f"WITH {ACCOUNT_STAGES} FROM requests"
 
 UPLOAD_VALIDATION = f"WITH {ACCOUNT_STAGES} FROM verdicts"
 
+UPLOAD_ROW_ERRORS = f"""
+WITH {ACCOUNT_STAGES}
+SELECT * EXCLUDE (fails) FROM (
+    SELECT seq, row_no, unnest(['first_name_present', 'last_name_present', 'email_format', 'org_approved']) rule_name,
+        unnest([first_name, last_name, email, org]) AS bad_value,
+        unnest([first_name = '', last_name = '', bad_email, unknown OR org = '']) AS fails
+    FROM marked WHERE request_kind = 'bulk'
+) WHERE fails
+"""
+
 ACCOUNT_INTAKE = f"WITH {ACCOUNT_STAGES} FROM registry"
 
 ACCOUNT_DAY_INDEX = f"""

@@ -5,9 +5,9 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.functions.display import BLANK, percent
+from caseloom.functions.display import BLANK, percent, show_number
 from caseloom.functions.text import label_missing
-from caseloom.operators.crosstab import Measure, crosstab
+from caseloom.operators.crosstab import Measure, crosstab, outline
 from caseloom.operators.rules import Rule
 from caseloom.plans.demographics import audits, cohort, report
 from caseloom.plans.demographics.contacts import recode_contacts
@@ -22,6 +22,11 @@ OUTCOME_MEASURES: Mapping[str, Measure] = {
 }
 
 
+def _labelled_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    labels = {name: label_missing(name, BLANK) for name in ("record_type", "channel", "outcome")}
+    return load(spark, data_dir, "interactions").withColumns(labels)
+
+
 def contact_demographics(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF) -> DataFrame:
     """Every contact's gender, ethnicity, age, ZIP and borough, as reports show them."""
     return recode_contacts(load(spark, data_dir, "contacts"), load(spark, data_dir, "lookup_lists"), as_of)
@@ -73,9 +78,16 @@ def crosstab_custom_measure(
     spark: SparkSession, data_dir: str, *, measures: Mapping[str, Measure] = OUTCOME_MEASURES
 ) -> DataFrame:
     """Interactions by type and outcome, with totals (shown as null) and the caller's ``measures``."""
-    keys = ["record_type", "outcome"]
-    labelled = load(spark, data_dir, "interactions").select(*[label_missing(key, BLANK).alias(key) for key in keys])
-    return crosstab(labelled, ["record_type"], "outcome", measures).drop("level", "all_columns")
+    cells = crosstab(_labelled_interactions(spark, data_dir), ["record_type"], "outcome", measures)
+    return cells.drop("level", "all_columns")
+
+
+def outcome_lift_outline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A print-ready table of how much likelier than usual each outcome is, by interaction type and channel."""
+    rows = ["record_type", "channel"]
+    shown = {"text": lambda cell: show_number(OUTCOME_MEASURES["lift"](cell), "%.2f")}
+    cells = crosstab(_labelled_interactions(spark, data_dir), rows, "outcome", shown)
+    return outline(cells, rows, "outcome", "text")
 
 
 def zip_borough_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

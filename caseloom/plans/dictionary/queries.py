@@ -10,13 +10,17 @@ from caseloom.plans.dictionary.records import Extraction, property_catalog, publ
 from caseloom.plans.dictionary.segments import locate, summarize_segments
 from caseloom.plans.extracts.files import Selection
 from caseloom.plans.extracts.queries import open_extracts
-from caseloom.sources.html_elements import html_elements
+from caseloom.session import materialize
+from caseloom.sources.html_elements import html_elements, read_documents
 from caseloom.sources.store import Replace, Store
 from caseloom.sources.tables import load
 
 
-def _extraction(spark: SparkSession, data_dir: str, resume: Mapping[int, int] | None = None) -> Extraction:
-    return Extraction.of(load(spark, data_dir, "doc_elements"), load(spark, data_dir, "lookup_lists"), resume)
+def _extraction(
+    spark: SparkSession, data_dir: str, html_dir: str | None = None, resume: Mapping[int, int] | None = None
+) -> Extraction:
+    elements = materialize(read_documents(spark, html_dir)) if html_dir else load(spark, data_dir, "doc_elements")
+    return Extraction.of(elements, load(spark, data_dir, "lookup_lists"), resume)
 
 
 def document_element_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,20 +44,31 @@ def dictionary_property_catalog(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def data_dictionary(
-    spark: SparkSession, data_dir: str, *, resume: Mapping[int, int] | None = None, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    html_dir: str | None = None,
+    resume: Mapping[int, int] | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store one record per described field, and the property catalog.
 
-    ``resume`` maps document ids to the segment from which to extract them again; all else stays as stored.
+    The documents are the HTML files under ``html_dir``, or else the table of elements. ``resume`` maps document
+    ids to the segment from which to extract them again; all else stays as stored.
     """
-    return publish_dictionary(_extraction(spark, data_dir, resume), Store.at(spark, output_dir))
+    return publish_dictionary(_extraction(spark, data_dir, html_dir, resume), Store.at(spark, output_dir))
 
 
 def dictionary_wide_export(
-    spark: SparkSession, data_dir: str, *, max_columns: int = uses.MAX_DISCOVERED_COLUMNS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    html_dir: str | None = None,
+    max_columns: int = uses.MAX_DISCOVERED_COLUMNS,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the dictionary as one wide table that gains a column for each newly discovered property."""
-    extraction, store = _extraction(spark, data_dir), Store.at(spark, output_dir)
+    extraction, store = _extraction(spark, data_dir, html_dir), Store.at(spark, output_dir)
     wide = uses.widen(extraction.records(), property_catalog(extraction.properties), max_columns)
     store.commit({"wide_dictionary": Replace(wide)})
     return store.read("wide_dictionary")

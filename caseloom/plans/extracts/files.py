@@ -44,6 +44,14 @@ NOT_CSV, TOO_MANY_FIELDS, NO_KEY = "not valid CSV", "more fields than the header
 _DATED_NAME = r"(?:\A|/)([^/]+)_(\d{4}-\d\d-\d\d)\.csv\z"
 
 
+def feed_of(table: str, key: str | None = None) -> Feed:
+    """The feed of a table. One that is not in ``FEEDS`` needs its ``key``, and its files are named after it."""
+    known = next((feed for feed in FEEDS if feed.table == table), None)
+    if known is None and key is None:
+        raise ValueError(f"name the key column of {table}")
+    return Feed(known.root if known else table, table, key or known.key)
+
+
 @dataclass(frozen=True)
 class Selection:
     """Which files to read: those of ``feeds`` dated ``start`` through ``end``, and with ``strays`` all others too."""

@@ -1,10 +1,10 @@
 """Comparing a feed's extracts with the database table that they export."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.columns import exact_column, text_list
@@ -75,7 +75,7 @@ def reconcile_records(
     Null, empty and all-space values are equal to each other.
     """
 
-    def values(columns: Sequence[str]):
+    def values(columns: Iterable[str]) -> Column:
         texts = [exact_column(name).cast("string") for name in columns]
         return F.array(*[F.when(is_populated(text), text) for text in texts])
 
@@ -83,9 +83,12 @@ def reconcile_records(
         "record_id", "file_date", "modified_date", values(snapshot_columns(compared).values()).alias("delivered")
     )
     stored = table.select(
-        F.col(feed.key).alias("record_id"), F.col(MODIFIED).cast("date").alias("stored_date"), values(compared).alias("stored")
+        F.col(feed.key).alias("record_id"),
+        F.col(MODIFIED).cast("date").alias("stored_date"),
+        values(compared).alias("stored"),
     ).distinct()
-    both = delivered.join(stored, "record_id", "full").where(F.greatest("modified_date", "stored_date") >= modified_start)
+    in_scope = F.greatest("modified_date", "stored_date") >= modified_start
+    both = delivered.join(stored, "record_id", "full").where(in_scope)
 
     left, right = F.col("delivered"), F.col("stored")
     status = first_that_applies(

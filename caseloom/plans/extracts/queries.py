@@ -5,7 +5,6 @@ Each reads the CSV files under ``extract_dir`` if that is given, and otherwise t
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,8 @@ from caseloom.plans.extracts.files import (
     MODIFIED,
     RESULTS,
     Extracts,
-    Feed,
     Selection,
+    feed_of,
     restore_extracts,
 )
 from caseloom.session import materialize, work_folder
@@ -67,6 +66,23 @@ def _published_as_csv(summary: DataFrame, table: str, output_dir: str | None) ->
     return summary
 
 
+def csv_string_scan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    table: str = INTERACTIONS.table,
+    key: str | None = None,
+    fields: Sequence[str] = INTERACTION_FIELDS,
+    missing_tokens: Sequence[str] = ("NA",),
+    start: dt.date | None = None,
+    end: dt.date | None = None,
+    extract_dir: str | None = None,
+) -> DataFrame:
+    """Every delivered row of a table's daily files as text, with ``fields`` matched by name in each file."""
+    extracts = open_extracts(spark, data_dir, extract_dir, Selection([feed_of(table, key)], start, end))
+    return snapshot.delivered_rows(extracts, fields, missing_tokens)
+
+
 def extract_snapshot(
     spark: SparkSession,
     data_dir: str,
@@ -119,10 +135,7 @@ def field_qc_report(
 
     ``quality.check_fields`` also returns the snapshot behind the counts.
     """
-    feed = next((feed for feed in FEEDS if feed.table == table), Feed(table, table, key))
-    feed = replace(feed, key=key or feed.key)
-    if feed.key is None:
-        raise ValueError(f"name the key column of {table}")
+    feed = feed_of(table, key)
     selection = Selection.to_fold(feed, start=file_start)
     extracts = open_extracts(spark, data_dir, extract_dir, selection) if check_extracts else None
     stored = discover(spark, data_dir, table) if check_database else None
@@ -142,7 +155,8 @@ def extract_field_completeness(
 ) -> DataFrame:
     """Populated values per month in the contacts extracts, counting ``missing_tokens`` as missing too."""
     extracts = open_extracts(spark, data_dir, extract_dir, Selection.to_fold(CONTACTS, start=file_start))
-    profile = field_completeness(snapshot.fold(extracts, fields), fields, "modified_date", modified_start, missing_tokens)
+    folded = snapshot.fold(extracts, fields)
+    profile = field_completeness(folded, fields, "modified_date", modified_start, missing_tokens)
     return profile.select("field", "period", "row_count", "populated")
 
 
@@ -228,6 +242,15 @@ def extract_version_history(
     return store.read("result_history")
 
 
+def results_as_of_day(
+    spark: SparkSession, data_dir: str, *, day: dt.date = dt.date(2021, 9, 15), extract_dir: str | None = None
+) -> DataFrame:
+    """Each result as it was known on ``day``, and for how long that version held, to explain a past report."""
+    extracts = open_extracts(spark, data_dir, extract_dir, Selection.to_fold(RESULTS))
+    versions = history.versions(extracts, TRACKED_RESULT_FIELDS)
+    return history.as_of_day(versions, day).withColumnRenamed("record_id", RESULTS.key)
+
+
 def extract_stale_overwrites(spark: SparkSession, data_dir: str, *, extract_dir: str | None = None) -> DataFrame:
     """Records whose snapshot row is out of date because an old version was delivered after a new one."""
     return history.stale_overwrites(open_extracts(spark, data_dir, extract_dir, Selection.to_fold(*FEEDS)))

@@ -29,6 +29,13 @@ def _field_columns(fields: Sequence[str], in_values: Sequence[str]) -> list[str]
     return [f"`values`[{in_values.index(name)}] AS {quoted(to)}" for name, to in snapshot_columns(fields).items()]
 
 
+def delivered_rows(extracts: Extracts, fields: Sequence[str], missing_tokens: Sequence[str] = ()) -> DataFrame:
+    """Every accepted line, unfolded, with a text column per field; ``missing_tokens`` read as null."""
+    values = F.transform("values", lambda text: F.when(~text.isin(*missing_tokens), text))
+    lines = extracts.accepted(fields).withColumn("values", values)
+    return lines.selectExpr(*FOLD_ORDER, *_field_columns(fields, list(fields)))
+
+
 def fold(extracts: Extracts, fields: Sequence[str]) -> DataFrame:
     """One feed's snapshot, with a text column per field.
 

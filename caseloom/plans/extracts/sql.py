@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from caseloom.plans.extracts.queries import INTERACTION_FIELDS
 from caseloom.plans.sql import real_date
 
 _CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
@@ -60,12 +61,16 @@ split_lines AS (
 ), accepted AS (FROM lines WHERE NOT malformed AND record_id IS NOT NULL)
 """
 
+CSV_STRING_SCAN = f"""
+WITH {PARSED_EXTRACTS}
+SELECT file_date, file_path, line_no,
+    {", ".join(f"nullif({field(repr(name))}, 'NA') AS {name}" for name in INTERACTION_FIELDS)}
+FROM accepted WHERE root = 'interactions'
+"""
+
 EXTRACT_SNAPSHOT = f"""
 WITH {PARSED_EXTRACTS}
-SELECT {named_fields(["interaction_id", "contact_id", "record_type", "channel", "agent_id", "started_at", "outcome"])},
-    {named_fields(["duration_seconds", "symptoms", "referral", "notes", "vaccine_status", "modified_at"])},
-    modified_date, file_date
-FROM {folded("interactions", "2021-08-24")}
+SELECT {named_fields(INTERACTION_FIELDS)}, modified_date, file_date FROM {folded("interactions", "2021-08-24")}
 """
 
 SNAPSHOT_PREVIEW = f"""
@@ -214,6 +219,11 @@ SELECT result_id, (row_number() OVER by_date)::INT AS version_no, contact_id, re
 FROM changes WINDOW by_date AS (PARTITION BY result_id ORDER BY file_date)
 """
 
+RESULTS_AS_OF_DAY = f"""
+FROM ({EXTRACT_VERSION_HISTORY}) WHERE valid_from <= DATE '2021-09-15'
+QUALIFY version_no = max(version_no) OVER (PARTITION BY result_id)
+"""
+
 EXTRACT_STALE_OVERWRITES = rf"""
 WITH {PARSED_EXTRACTS}, timed AS (
     SELECT *, left({field("'modified_at'")}, 19) AS stamp,

@@ -40,17 +40,20 @@ def with_calendar(forms: DataFrame, lookup_lists: DataFrame) -> DataFrame:
     return with_lookup(forms, lookup_lists, "calendars", "borough", "calendar")
 
 
-def with_guests(forms: DataFrame, lookup_lists: DataFrame) -> DataFrame:
-    """Add ``guests``: the respondent, then the addresses of the chosen staff in directory order, each once."""
-    directory = list_entries(lookup_lists, "staff_directory").select(
+def _directory(lookup_lists: DataFrame) -> DataFrame:
+    return list_entries(lookup_lists, "staff_directory").select(
         F.col("seq").alias("listed_at"),
         squeeze_white_space("entry_key").alias("staff_name"),
         squeeze_white_space("entry_value").alias("staff_email"),
     )
+
+
+def with_guests(forms: DataFrame, lookup_lists: DataFrame) -> DataFrame:
+    """Add ``guests``: the respondent, then the addresses of the chosen staff in directory order, each once."""
     # A form matches each directory row at most once, which bounds its group.
     invited = (
         forms.select("seq", F.explode(F.array_distinct("staff")).alias("staff_name"))
-        .join(directory, "staff_name")
+        .join(_directory(lookup_lists), "staff_name")
         .groupBy("seq")
         .agg(collect_in_order("staff_email", "listed_at").alias("staff_emails"))
     )
@@ -65,6 +68,13 @@ def guest_rows(current: DataFrame, lookup_lists: DataFrame) -> DataFrame:
     return guests.select("response_id", (F.col("pos") + 1).alias("guest_no"), "email")
 
 
+def uninvited_staff(current: DataFrame, lookup_lists: DataFrame) -> DataFrame:
+    """The staff names on events for which the directory has no address, with the number of their events."""
+    named = current.select(F.explode(F.array_distinct("staff")).alias("staff_name"))
+    reachable = _directory(lookup_lists).where(F.col("staff_email") != "")
+    return named.groupBy("staff_name").agg(F.count("*").alias("event_count")).join(reachable, "staff_name", "left_anti")
+
+
 def partner_rows(current: DataFrame) -> DataFrame:
     """One numbered row per event and community partner, with the event's main attributes."""
     partners = current.select("response_id", *PARTNER_ATTRIBUTES, F.posexplode("partners").alias("pos", "partner"))

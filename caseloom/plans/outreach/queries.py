@@ -53,6 +53,11 @@ def outreach_guest_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.guest_rows(_current_forms(spark, data_dir), load(spark, data_dir, "lookup_lists"))
 
 
+def outreach_uninvited_staff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff who are booked on current events but get no invitation, because the directory lacks their address."""
+    return events.uninvited_staff(_current_forms(spark, data_dir), load(spark, data_dir, "lookup_lists"))
+
+
 def outreach_event_partners(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the forms into the stored table of current events by community partner."""
     return lifecycle.merge_partners(load(spark, data_dir, "form_submissions"), Store.at(spark, output_dir))

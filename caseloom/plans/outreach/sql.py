@@ -61,6 +61,16 @@ WITH {_STAGES} SELECT seq, response_id, event_date, duration_minutes, start_utc,
 
 OUTREACH_GUEST_LISTS = f"WITH {_STAGES} FROM guests"
 
+OUTREACH_UNINVITED_STAFF = f"""
+WITH {_STAGES}
+SELECT staff_name, count(DISTINCT response_id) AS event_count
+FROM (SELECT response_id, unnest(staff) AS staff_name FROM current)
+WHERE NOT EXISTS (
+    FROM lookup_lists
+    WHERE list_name = 'staff_directory' AND {squeezed("entry_key")} = staff_name AND {squeezed("entry_value")} <> ''
+) GROUP BY staff_name
+"""
+
 CURRENT_EVENTS = f"""
 WITH {_STAGES}
 SELECT response_id, seq, title, status, zip, borough, calendar,

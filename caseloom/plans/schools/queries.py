@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.plans.schools import monitoring, report
+from caseloom.plans.schools.inputs import cases_from_workbooks, roster_from_workbook
 from caseloom.plans.schools.report import CASE_COLUMNS, CUTOFF
 from caseloom.sources.store import Store
 from caseloom.sources.tables import load
@@ -12,21 +13,42 @@ from caseloom.sources.tables import load
 AS_OF = dt.date(2020, 12, 21)
 
 
-def _tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [load(spark, data_dir, name) for name in ("school_cases", "school_roster", "lookup_lists")]
+def _tables(
+    spark: SparkSession, data_dir: str, case_path: str | None = None, roster_path: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (
+        cases_from_workbooks(spark, case_path) if case_path else load(spark, data_dir, "school_cases"),
+        roster_from_workbook(spark, roster_path) if roster_path else load(spark, data_dir, "school_roster"),
+        load(spark, data_dir, "lookup_lists"),
+    )
 
 
 def daily_school_report(
-    spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF, cutoff: dt.time = CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: dt.date = AS_OF,
+    cutoff: dt.time = CUTOFF,
+    case_workbooks: str | None = None,
+    roster_workbook: str | None = None,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Fill the state's roster with the day's student and employee cases, and store it with its audit subsets."""
-    cases, roster, lookup_lists = _tables(spark, data_dir)
+    """Fill the state's roster with the day's student and employee cases, and store it with its audit subsets.
+
+    ``case_workbooks`` (a file or folder) and ``roster_workbook`` take the place of the two tables.
+    """
+    cases, roster, lookup_lists = _tables(spark, data_dir, case_workbooks, roster_workbook)
     day_cases = report.cases_of_day(cases, lookup_lists, as_of, cutoff)
     return report.publish_day(roster, day_cases, as_of, Store.at(spark, output_dir))
 
 
 def school_case_audit_subsets(
-    spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF, cutoff: dt.time = CUTOFF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: dt.date = AS_OF,
+    cutoff: dt.time = CUTOFF,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Store the cases behind a day's report: all of them, those with a state code, its students and employees."""
     cases, _, lookup_lists = _tables(spark, data_dir)

@@ -36,7 +36,7 @@ def reportable(coded_cases: DataFrame) -> DataFrame:
 def case_counts(coded_cases: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Student and employee cases per key. Every row counts, so a case that is listed twice counts twice."""
     by_type = {column: F.col("person_type") == person_type for person_type, column in CASE_COLUMNS.items()}
-    return count_by(reportable(coded_cases), keys, by_type)
+    return count_by(coded_cases, keys, by_type)
 
 
 def cases_of_day(cases: DataFrame, lookup_lists: DataFrame, as_of: dt.date, cutoff: dt.time = CUTOFF) -> DataFrame:
@@ -93,9 +93,8 @@ def publish_all_days(
     roster: DataFrame, cases: DataFrame, lookup_lists: DataFrame, store: Store, cutoff: dt.time = CUTOFF
 ) -> DataFrame:
     """Store the report of every day that has cases, from one pass over them."""
-    by_type = {column: F.col("person_type") == person_type for person_type, column in CASE_COLUMNS.items()}
     coded = with_state_code(with_report_date(cases, cutoff), lookup_lists)
-    counts = materialize(count_by(coded, ["report_date", "state_code"], by_type))
+    counts = materialize(case_counts(coded, ["report_date", "state_code"]))
     # The list of report days is as long as the calendar at most.
     days = counts.agg(F.collect_set("report_date")).scalar()
     templates = roster.withColumn("days", days).withColumn("report_date", F.explode("days")).drop("days")

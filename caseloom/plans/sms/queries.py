@@ -18,9 +18,13 @@ def _archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(load(spark, data_dir, "sms_files").select("file_name", "file_bytes"))
 
 
-def _archived_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+def _archived_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     files = inbox.response_files(_archived_files(spark, data_dir))
-    return responses.loaded_responses(responses.judge_rows(files, load(spark, data_dir, "person_matches")))
+    return responses.judge_rows(files, load(spark, data_dir, "person_matches"))
+
+
+def _archived_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return responses.loaded_responses(_archived_rows(spark, data_dir))
 
 
 def sms_response_ingest(
@@ -46,9 +50,13 @@ def sms_header_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sms_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every response file and row: what loads, and why the rest does not."""
-    files = inbox.response_files(_archived_files(spark, data_dir))
-    judged = responses.judge_rows(files, load(spark, data_dir, "person_matches"))
-    return responses.load_audit(files, judged).drop("reason")
+    files = inbox.response_files(load(spark, data_dir, "sms_files"))
+    return responses.load_audit(files, _archived_rows(spark, data_dir)).drop("reason")
+
+
+def sms_unmatched_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids whose replies are dropped for want of a registry match: the work list for the crosswalk's keepers."""
+    return reports.unmatched_senders(_archived_rows(spark, data_dir), load(spark, data_dir, "contacts"))
 
 
 def sms_latest_response(spark: SparkSession, data_dir: str) -> DataFrame:

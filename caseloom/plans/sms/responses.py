@@ -56,7 +56,8 @@ def loaded_responses(judged: DataFrame) -> DataFrame:
 
 def load_audit(files: DataFrame, judged: DataFrame) -> DataFrame:
     """Per response file: its ``status``, the ``reason`` if it is not loaded, and what became of its rows."""
-    unbound = F.array_join(all_that_apply({names[0]: F.col(column).isNull() for column, names in HEADERS.items()}), ", ")
+    lacks = {names[0]: F.col(column).isNull() for column, names in HEADERS.items()}
+    unbound = F.array_join(all_that_apply(lacks), ", ")
     per_file = judged.groupBy("file_name").agg(
         F.max("error").alias("error"),
         F.max(F.when((F.col("row_no") == HEADER_ROW) & ~F.col("complete"), unbound)).alias("unbound"),

@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caseloom.operators.ordered import number_rows
 from caseloom.operators.outbox import Template
 from caseloom.plans.accounts.requests import account_forms, with_upload_verdicts
 from caseloom.plans.training import messages, rosters
@@ -57,6 +58,13 @@ def training_followup_mailing(
     return store.read("follow_up_outbox", messages.FOLLOW_UPS_SCHEMA)
 
 
+def distinct_recipients(spark: SparkSession, data_dir: str, *, coordinator: str = COORDINATOR) -> DataFrame:
+    """Each training day's follow-up recipients as numbered rows, for lists too long for a single message."""
+    recipients = materialize(messages.follow_up_recipients(_sign_ups(spark, data_dir), coordinator=coordinator))
+    numbered = number_rows(recipients, "recipient_no", ["slot_start", "seq"], ["training_day"])
+    return numbered.select("training_day", "recipient_no", "email")
+
+
 def trained_without_account(spark: SparkSession, data_dir: str, *, as_of: dt.date = dt.date(2021, 10, 1)) -> DataFrame:
     """People who were trained before ``as_of`` and still have no account."""
     forms = account_forms(load(spark, data_dir, "form_submissions"))

@@ -39,8 +39,8 @@ FROM ({TRAINING_ROSTERS}) WHERE slot_start IS NOT NULL
 _LINKS = ", ".join(
     f"coalesce({lookup('settings', repr(name))}, '')" for name in ("video", "slides", "script", "faq", "roles")
 )
-FOLLOW_UP_RECIPIENTS = f"""
-WITH days AS (
+_ADDRESSED = f"""
+days AS (
     SELECT slot_start::DATE AS training_day,
         ['coordinator@training.example'] || list(email ORDER BY slot_start, seq) AS given
     FROM ({TRAINING_ROSTERS}) WHERE slot_start IS NOT NULL GROUP BY ALL
@@ -48,6 +48,15 @@ WITH days AS (
     SELECT *, list_filter(given, lambda email, place: email <> '' AND list_position(given, email) = place) AS emails
     FROM days
 )
+"""
+
+DISTINCT_RECIPIENTS = f"""
+WITH {_ADDRESSED}
+SELECT training_day, generate_subscripts(emails, 1) AS recipient_no, unnest(emails) AS email FROM addressed
+"""
+
+FOLLOW_UP_RECIPIENTS = f"""
+WITH {_ADDRESSED}
 SELECT training_day, strftime(training_day, '%a %-m/%-d/%y') AS day_label, array_to_string(emails, ',') AS bcc,
     len(emails) AS recipient_count, [{_LINKS}] AS links, 'pending' AS status
 FROM addressed

@@ -5,12 +5,13 @@ from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import number_in
 from caseloom.functions.recode import code_map
 from caseloom.sources.decoding import decode_rows
+from caseloom.sources.folders import scan_folder
 
 _PARAGRAPH_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 _HIDDEN_TAGS = {"script", "style"}
@@ -116,3 +117,11 @@ def html_elements(documents: DataFrame, id_column: str, html_column: str) -> Dat
         _as_displayed(F.col("text")).alias("element_text"),
         F.transform("cells", lambda row: F.transform(row, _as_displayed)).alias("cells"),
     )
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of HTML files in the shape of ``doc_elements``. A file's ``doc_id`` follows from its path."""
+    html = F.make_valid_utf8(F.col("file_bytes").cast("string"))
+    documents = scan_folder(spark, folder).select(F.xxhash64("file_path").alias("doc_id"), html.alias("html"))
+    elements = html_elements(documents, "doc_id", "html")
+    return elements.withColumns({"pos": F.col("pos").cast("long"), "font_size": F.lit(None).cast("double")})

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.columns import collect_in_order
 from caseloom.sources.decoding import decode_rows
 from caseloom.sources.xlsx import BROKEN, MAGIC, Workbook, column_number
 
@@ -45,6 +46,14 @@ def cells_of(scan: DataFrame) -> DataFrame:
     return scan.select("*", F.explode("cells").alias("column_no", "cell_text")).drop("error", "cells")
 
 
+def first_sheets(files: DataFrame) -> DataFrame:
+    """One row per readable workbook, whose ``grid`` holds the non-empty rows of its first sheet as arrays."""
+    columns = F.sequence(F.lit(1), F.array_max(F.map_keys("cells")))
+    row = F.transform(columns, lambda column_no: F.try_element_at("cells", column_no))
+    rows = scan_workbooks(files, 1).where(F.col("error").isNull())
+    return rows.groupBy(*files.drop("file_bytes").columns).agg(collect_in_order(row, "row_no").alias("grid"))
+
+
 def read_range(
     files: DataFrame, sheet: str | int, columns: str, names: Sequence[str] | None = None, skip_rows: int = 0
 ) -> DataFrame:

@@ -12,7 +12,9 @@ from xml.etree import ElementTree
 
 MAGIC = b"PK"
 # What a damaged or foreign archive can raise.
-BROKEN = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError, OSError)
+BROKEN = (
+    zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError, EOFError, RuntimeError, OSError
+)
 
 # The built-in number formats that show a date or time (ECMA-376).
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}

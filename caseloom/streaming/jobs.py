@@ -17,7 +17,7 @@ from caseloom.plans.accounts.requests import DAY_SHIFT_MINUTES, account_forms, w
 from caseloom.plans.extracts.files import FOLD_ORDER, Extracts, Feed, Selection
 from caseloom.plans.extracts.snapshot import fold
 from caseloom.plans.outreach.lifecycle import track_lifecycle
-from caseloom.plans.schools.report import CUTOFF, case_counts, with_report_date, with_state_code
+from caseloom.plans.schools.report import CUTOFF, case_counts, reportable, with_report_date, with_state_code
 from caseloom.plans.sms.responses import ingest
 from caseloom.plans.training.rosters import file_sign_ups
 from caseloom.session import materialize
@@ -115,7 +115,7 @@ def count_school_cases(
 ) -> StreamingQuery:
     """Keep ``school_counts`` per report date current. The state is one row per school and day."""
     keys = ["report_date", "state_code"]
-    counts = case_counts(with_state_code(with_report_date(cases, cutoff), lookup_lists), keys)
+    counts = case_counts(reportable(with_state_code(with_report_date(cases, cutoff), lookup_lists)), keys)
 
     def upsert(changed: DataFrame, store: Store) -> None:
         store.commit({"school_counts": Merge(materialize(changed), keys)})

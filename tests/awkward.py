@@ -14,7 +14,9 @@ from tests.support import extract, lists, sheet_xml, workbook
 NAMES = ["Ana", "ana ", " ANA", "Anna", "Áña", "An", "Bo", "Bob", "𝒜na", "", " ", None]
 ZIPS = ["00001", "00001", "00002", "00003", "00004", "00005", "1", "00001-1234", "00001\n", " ", "", None]
 EMAILS = ["a@x.example", "A@x.example", " a@x.example", "b@x.example\n", "c\xa0@x.example", "d@host", "", None]
-ORGS = ["North Clinic", "North Clinic", "Food & Care", "north clinic ", "Nort Clinik", "Süd", "Elsewhere", "", " ", None]
+ORGS = [
+    "North Clinic", "North Clinic", "Food & Care", "north clinic ", "Nort Clinik", "Süd", "Elsewhere", "", " ", None
+]
 CONTACT_IDS = [f"c{number:03d}" for number in range(150)]
 ANY_CONTACT = [*CONTACT_IDS, *["c000"] * 70, "nobody", "", None]
 
@@ -254,7 +256,9 @@ def _form_submissions(rng):
             {"title": title, "vals": rng.choices([*questions[name].get(title, "?"), None], k=rng.choice([1, 2, 3]))}
             for title in titles
         ]
-        answers += rng.choice([[]] * 6 + [[None], [{"title": titles[0], "vals": None}], [{"title": titles[1], "vals": []}]])
+        answers += rng.choice(
+            [[]] * 6 + [[None], [{"title": titles[0], "vals": None}], [{"title": titles[1], "vals": []}]]
+        )
         submissions.append(
             {
                 "seq": seq,

@@ -111,7 +111,9 @@ def lists(**entries):
 def form(seq, form_name, answers, at=NOON, **columns):
     """A row of ``form_submissions``; an answer is one value or a list of them."""
     items = [{"title": title, "vals": vals if isinstance(vals, list) else [vals]} for title, vals in answers.items()]
-    return {"seq": seq, "form_name": form_name, "submitted_at": at, "response_id": f"r{seq}", "answers": items} | columns
+    return {
+        "seq": seq, "form_name": form_name, "submitted_at": at, "response_id": f"r{seq}", "answers": items
+    } | columns
 
 
 def extract(file_path, *lines):
@@ -141,7 +143,9 @@ def workbook(sheets, shared="", styles="", properties=""):
     tabs = "".join(f'<sheet name="{name}" sheetId="{no}" r:id="s{no}"/>' for name, no in numbers.items())
     links = [(f"s{no}", "worksheet", f"worksheets/sheet{no}.xml") for no in numbers.values()]
     links += [("t", "sharedStrings", "/xl/sharedStrings.xml"), ("u", "styles", "styles.xml")]
-    relationships = "".join(f'<Relationship Id="{key}" Type="{kinds}/{kind}" Target="{to}"/>' for key, kind, to in links)
+    relationships = "".join(
+        f'<Relationship Id="{key}" Type="{kinds}/{kind}" Target="{to}"/>' for key, kind, to in links
+    )
     parts = {
         "xl/workbook.xml": f'<workbook {main} xmlns:r="{kinds}">{properties}<sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": f"<Relationships>{relationships}</Relationships>",

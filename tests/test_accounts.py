@@ -7,15 +7,31 @@ from collections import Counter
 from caseloom.operators.outbox import Template
 from caseloom.plans.accounts import queries, sql
 from caseloom.plans.accounts.replies import TEMPLATES
-from caseloom.plans.accounts.requests import KIND_QUESTION, KINDS, UPLOAD_HEADERS
+from caseloom.plans.accounts.requests import KIND_QUESTION, KINDS, UPLOAD_HEADERS, UPLOAD_QUESTION
 from caseloom.sources.store import Store
-from tests.support import assert_matches_sql, assert_rows, edit_distance, form, lists, records, sql_dicts, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    edit_distance,
+    form,
+    lists,
+    records,
+    sheet_xml,
+    sql_dicts,
+    workbook,
+    write_tables,
+)
 
 BULK, SELF, NONE = KINDS
 
 
 def _request(hour, kind, *emails, minute=0, header=UPLOAD_HEADERS):
-    answers = {KIND_QUESTION: kind, "First Name": f"Asker{hour}", "Email Address": list(emails), "User Email Address": list(emails)}
+    answers = {
+        KIND_QUESTION: kind,
+        "First Name": f"Asker{hour}",
+        "Email Address": list(emails),
+        "User Email Address": list(emails),
+    }
     upload = [list(header), *(["Ana", "Bo", email, "Clinic"] for email in emails)]
     return form(hour, "account", answers, dt.datetime(2021, 4, 5, hour, minute), upload_cells=upload)
 
@@ -35,7 +51,9 @@ def test_later_runs_continue_both_sequences_and_repeat_nothing(spark, tmp_path,
     templates = TEMPLATES | {"duplicate": Template("Again", "{original_uid} by {requested_by_name}")}
     for run, seen in enumerate([2, 8, 8]):
         data_dir = write_tables(tmp_path / str(run), form_submissions=day[:seen], lookup_lists=lookup_lists)
-        registry = queries.account_intake(spark, data_dir, templates=templates, reply_to="r@x.example", output_dir=output_dir)
+        registry = queries.account_intake(
+            spark, data_dir, templates=templates, reply_to="r@x.example", output_dir=output_dir
+        )
 
     assert_rows(
         registry.select("uid", "batch_id", "email", "org_id"),
@@ -58,13 +76,29 @@ def test_later_runs_continue_both_sequences_and_repeat_nothing(spark, tmp_path,
     assert_rows(store.read("processing_log").select("seq", "message"), outbox.select("seq", "body").collect())
 
 
+def test_uploads_are_read_from_the_workbooks_that_their_urls_name(spark, tmp_path):
+    uploads = tmp_path / "uploads"
+    uploads.mkdir()
+    sheet = sheet_xml([[None, *UPLOAD_HEADERS], [], [None, "Ana", "Bo", "a@x.example", "Clinic"]])
+    (uploads / "our team.xlsx").write_bytes(workbook({"Users": sheet}))
+    forms = [
+        form(seq, "account", {KIND_QUESTION: BULK, UPLOAD_QUESTION: f"https://uploads.example/{name}.xlsx"})
+        for seq, name in enumerate(["absent", "our%20team"])
+    ]
+    data_dir = write_tables(tmp_path, form_submissions=forms, lookup_lists=lists(approved_orgs=[("Clinic", None)]))
+    registry = queries.account_intake(spark, data_dir, upload_dir=str(uploads))
+    assert_rows(registry.select("uid", "seq", "email"), [("N-00001", 1, "a@x.example")])
+
+
 def _by_seq(data_dir, statement):
     return {row["seq"]: row for row in sql_dicts(data_dir, statement)}
 
 
 def test_processing_log(spark, data_dir):
     verdicts = _by_seq(data_dir, sql.UPLOAD_VALIDATION)
-    for row in assert_matches_sql(queries.account_processing_log(spark, data_dir), data_dir, sql.LOGGED_REQUESTS, ["detail"]):
+    for row in assert_matches_sql(
+        queries.account_processing_log(spark, data_dir), data_dir, sql.LOGGED_REQUESTS, ["detail"]
+    ):
         if verdict := verdicts.get(row["seq"]):
             offenders = {name: verdict[name] for name in ("missing_columns", "bad_email_names", "unknown_orgs")}
             assert json.loads(row["detail"]) == offenders
@@ -75,8 +109,12 @@ def test_processing_log(spark, data_dir):
 def test_replies_say_what_happened(spark, data_dir):
     verdicts, requests = _by_seq(data_dir, sql.UPLOAD_VALIDATION), _by_seq(data_dir, sql.ACCOUNT_REQUESTS)
     duplicates = _by_seq(data_dir, sql.ACCOUNT_DUPLICATE_REQUESTS)
-    replies = assert_matches_sql(queries.account_reply_outbox(spark, data_dir), data_dir, sql.REPLY_OUTCOMES, ["subject", "body"])
-    assert len({reply["subject"] for reply in replies}) == len({(reply["outcome"], reply["subject"]) for reply in replies})
+    replies = assert_matches_sql(
+        queries.account_reply_outbox(spark, data_dir), data_dir, sql.REPLY_OUTCOMES, ["subject", "body"]
+    )
+    assert len({reply["subject"] for reply in replies}) == len(
+        {(reply["outcome"], reply["subject"]) for reply in replies}
+    )
     for reply in replies:
         if verdict := verdicts.get(reply["seq"]):
             mentions = [reply["file_name"], reply["submitted_text"]]
@@ -89,10 +127,14 @@ def test_replies_say_what_happened(spark, data_dir):
 
 
 def test_suggestions_equal_trying_every_approved_name(spark, data_dir):
-    approved = {row["entry_key"] for row in records(data_dir, "lookup_lists") if row["list_name"] == "approved_orgs"} - {None}
+    approved = {
+        row["entry_key"] for row in records(data_dir, "lookup_lists") if row["list_name"] == "approved_orgs"
+    } - {None}
     expected = []
     for org, count in Counter(row["org"] for row in sql_dicts(data_dir, sql.ACCOUNT_REQUESTS)).items():
         if org and org not in approved:
-            distance, name = min((edit_distance(org.strip(" ").lower(), name.strip(" ").lower()), name) for name in approved)
+            distance, name = min(
+                (edit_distance(org.strip(" ").lower(), name.strip(" ").lower()), name) for name in approved
+            )
             expected.append((org, count, name, distance) if distance <= 3 else (org, count, None, None))
     assert_rows(queries.organization_name_suggestions(spark, data_dir), expected)

@@ -31,8 +31,12 @@ def test_rule_checks_write_every_failure(spark, data_dir, output_dir):
 
 def test_callers_define_rules_and_measures(spark, awkward_dir):
     summary = queries.contact_rule_checks(spark, awkward_dir, rules=[Rule("has_phone", "phone", F.col("phone") != "")])
-    assert sum(row["failed"] for row in dicts(summary)) == sum(not row["phone"] for row in records(awkward_dir, "contacts"))
-    cells = queries.crosstab_custom_measure(spark, awkward_dir, measures={"rest": lambda cell: cell.grand_total - cell.n})
+    assert sum(row["failed"] for row in dicts(summary)) == sum(
+        not row["phone"] for row in records(awkward_dir, "contacts")
+    )
+    cells = queries.crosstab_custom_measure(
+        spark, awkward_dir, measures={"rest": lambda cell: cell.grand_total - cell.n}
+    )
     assert {row["n"] + row["rest"] for row in dicts(cells)} == {len(records(awkward_dir, "interactions"))}
 
 
@@ -56,8 +60,26 @@ def test_raking_equals_scaling_each_respondent(spark, data_dir):
             totals[cell[margin]] += weights[cell]
         weights = {cell: weight * targets[cell[margin]] / totals[cell[margin]] for cell, weight in weights.items()}
 
-    found = {(row.pop("borough"), row.pop("age_group")): row for row in dicts(queries.testing_uptake_raking(spark, data_dir))}
+    found = {
+        (row.pop("borough"), row.pop("age_group")): row for row in dicts(queries.testing_uptake_raking(spark, data_dir))
+    }
     assert found.keys() == weights.keys()
     for cell, weight in weights.items():
         expected = [respondents.count(cell), weight, weight * population.count((cell, "Yes"))]
         assert list(found[cell].values()) == pytest.approx(expected, rel=1e-9)
+
+
+def test_lift_outline_equals_counting_by_hand(spark, data_dir):
+    names = ("record_type", "channel", "outcome")
+    calls = Counter(tuple(row[name] or "(blank)" for name in names) for row in records(data_dir, "interactions"))
+
+    def count(prefix, header):
+        return sum(n for call, n in calls.items() if call[: len(prefix)] == prefix and header in ("Total", call[2]))
+
+    rows = sorted(dicts(queries.outcome_lift_outline(spark, data_dir)), key=lambda row: row["row_no"])
+    prefixes = [(row["record_type"], row["channel"])[: row["level"]] for row in rows]
+    assert prefixes == [*sorted({call[:level] for call in calls for level in (1, 2)}), ()]
+    for row, prefix in zip(rows, prefixes):
+        for header, text in zip(row["headers"], row["cells"], strict=True):
+            lift = count(prefix, header) / count(prefix, "Total") / (count((), header) / calls.total())
+            assert (float(text) == pytest.approx(lift, abs=0.00501)) if lift else text == "-"

@@ -10,7 +10,9 @@ from tests.support import assert_matches_sql, assert_rows, records, sql_dicts, w
 
 def test_a_resumed_document_ends_up_as_if_read_at_once(spark, awkward_dir, tmp_path, output_dir):
     (segment,) = sql_dicts(awkward_dir, f"FROM ({sql.DICTIONARY_SEGMENTS}) WHERE doc_id = 5 AND segment = 40")
-    so_far = [row for row in records(awkward_dir, "doc_elements") if row["doc_id"] != 5 or row["pos"] < segment["start_pos"]]
+    so_far = [
+        row for row in records(awkward_dir, "doc_elements") if row["doc_id"] != 5 or row["pos"] < segment["start_pos"]
+    ]
     begun = write_tables(tmp_path / "begun", doc_elements=so_far, lookup_lists=records(awkward_dir, "lookup_lists"))
     queries.data_dictionary(spark, begun, output_dir=output_dir)
 
@@ -37,5 +39,23 @@ def test_sample_pages_equal_a_plain_search_for_paragraphs(spark, sample_dir):
         visible = re.sub(r"(?s)<!--.*?-->|<(script|style)>.*?</\1>", "", page["html"] or "")
         for pos, (tag, inner) in enumerate(re.findall(r"(?s)<(p|h1)>(.*?)(?=</?(?:p|h1|article)>|\Z)", visible)):
             text = html.unescape(re.sub("<[^>]*>", "", inner.replace("<br>", " ")))
-            expected.append((page["page_id"], pos, "paragraph", 1 if tag == "h1" else None, " ".join(text.split()), None))
+            expected.append(
+                (page["page_id"], pos, "paragraph", 1 if tag == "h1" else None, " ".join(text.split()), None)
+            )
     assert_rows(queries.document_element_scan(spark, sample_dir), expected)
+
+
+def test_a_dictionary_straight_from_html(spark, awkward_dir, tmp_path):
+    (tmp_path / "fields.html").write_text(
+        """<h1>Intake</h1><hr><p>Feild Name: Age<p>Notes: at 10:30<p>*skip: me<h1>Calls</h1><hr><p></p>
+        <hr><p>Notes: ignored<table><tr><th>Object<tr><td>Call<td>Result<td>result_c<td>Text</table>
+        <hr><p>API Name: x<p>Values: 1<p>Values: 2"""
+    )
+    assert_rows(
+        queries.data_dictionary(spark, awkward_dir, html_dir=str(tmp_path)).drop("doc_id", "row_no"),
+        [
+            (1, "Intake", ".", "Age", None, None, "at 10:30", []),
+            (3, "Calls", "result_c", "Result", "Text", "Call", "", []),
+            (4, "Calls", "x", None, None, None, None, [{"property": "Values", "property_value": "2"}]),
+        ],
+    )

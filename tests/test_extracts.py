@@ -25,10 +25,15 @@ def test_field_check_on_a_folder_of_files(spark, tmp_path):
     (tmp_path / "contacts_2021-02-16.csv").write_text("contact_id,before_the_floor\nz,1")
     selection = Selection.to_fold(CONTACTS, start=dt.date(2020, 1, 1))
     extracts = Extracts.from_files(scan_folder(spark, str(tmp_path)), selection)
-    stored = table(spark, "contacts", [{"contact_id": key, "phone": "1", "modified_at": dt.datetime(2021, 8, 24)} for key in "ab"])
+    stored = table(
+        spark, "contacts", [{"contact_id": key, "phone": "1", "modified_at": dt.datetime(2021, 8, 24)} for key in "ab"]
+    )
 
     snapshot, summary = check_fields(CONTACTS, extracts, stored, START, ["2021-08", "2021-09"])
-    assert_rows(snapshot.select("contact_id", "phone", "note"), [("a", "1", None), ("b", None, "x"), ("c", "3", None), ("d", "4", None)])
+    assert_rows(
+        snapshot.select("contact_id", "phone", "note"),
+        [("a", "1", None), ("b", None, "x"), ("c", "3", None), ("d", "4", None)],
+    )
     assert_rows(
         summary.select("field", "overall_extract", "overall_variance", "aug_variance", "sep_variance"),
         [("contact_id", 3, 1, -1, 2), ("modified_at", 3, 1, -1, 2), ("phone", 2, 0, -1, 1), ("note", 1, 1, 0, 1)],
@@ -71,7 +76,11 @@ def test_merging_adds_columns_skips_applied_dates_and_keeps_newer_versions(spark
 
 
 def test_history_gives_the_snapshot_of_any_day(spark):
-    extracts = _contacts_extracts(spark, extract("contacts_2021-08-24.csv", *BASE), extract("contacts_2021-09-02.csv", *DELTA))
+    extracts = _contacts_extracts(
+        spark, extract("contacts_2021-08-24.csv", *BASE), extract("contacts_2021-09-02.csv", *DELTA)
+    )
     versions = history.versions(extracts, ["phone"])
     for day, phones in [(1, ["1", "2", "3"]), (2, ["1", None, "3", "4"])]:
-        assert_rows(history.as_of_day(versions, dt.date(2021, 9, day)).select("record_id", "phone"), zip("abcd", phones))
+        assert_rows(
+            history.as_of_day(versions, dt.date(2021, 9, day)).select("record_id", "phone"), zip("abcd", phones)
+        )

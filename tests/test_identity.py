@@ -14,7 +14,9 @@ from tests.support import NOON, assert_rows, dicts, edit_distance, sql_dicts, ta
 
 def test_near_duplicates_equal_comparing_all_pairs(spark, data_dir):
     groups = defaultdict(list)
-    for contact in sql_dicts(data_dir, f"FROM contacts WHERE {real_date('birth_date')} IS NOT NULL ORDER BY contact_id"):
+    for contact in sql_dicts(
+        data_dir, f"FROM contacts WHERE {real_date('birth_date')} IS NOT NULL ORDER BY contact_id"
+    ):
         names = [(contact[part] or "").strip(" ").lower() for part in ("first_name", "last_name")]
         if all(names) and contact["permanent_zip"]:
             groups[contact["birth_date"], contact["permanent_zip"]].append((contact["contact_id"], " ".join(names)))
@@ -41,7 +43,9 @@ def test_linkage_recovers_withheld_matches_and_tells_relatives_apart(spark, tmp_
         }
         misspelt = person | {"first_name": person["first_name"][1:], "phone": rng.choice([person["phone"], None])}
         namesake_child = person | {"birth_date": f"2010-01-{rng.randint(10, 28)}"}
-        for role, contact, person_id in [("a", person, f"p{number}"), ("b", misspelt, f"p{number}"), ("c", namesake_child, f"q{number}")]:
+        for role, contact, person_id in [
+            ("a", person, f"p{number}"), ("b", misspelt, f"p{number}"), ("c", namesake_child, f"q{number}")
+        ]:
             contacts.append(contact | {"contact_id": f"{role}{number}"})
             if role == "a" or number < 150:
                 matches.append({"seq": len(matches), "source_id": f"{role}{number}", "person_id": person_id})

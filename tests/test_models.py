@@ -45,7 +45,10 @@ def _scores(df, expected_labels):
 
 @pytest.mark.parametrize(
     ("query", "later", "least_area", "most_bias"),
-    [(queries.testing_uptake_model, _later_results, 0.62, 0.08), (queries.call_completion_model, _later_calls, 0.66, 0.05)],
+    [
+        (queries.testing_uptake_model, _later_results, 0.62, 0.08),
+        (queries.call_completion_model, _later_calls, 0.66, 0.05),
+    ],
 )
 def test_scores_rank_later_rows_well(spark, sample_dir, output_dir, query, later, least_area, most_bias):
     rows = _scores(query(spark, sample_dir, output_dir=output_dir), later(sample_dir))
@@ -61,7 +64,9 @@ def test_later_outcomes_do_not_reach_the_scores(spark, awkward_dir, tmp_path):
     before = _scores(queries.call_completion_model(spark, awkward_dir), _later_calls(awkward_dir))
     later = _later_calls(awkward_dir)
     after_the_call = {"outcome": "Completed", "duration_seconds": 999, "symptoms": "changed"}
-    changed = [row | after_the_call if row["interaction_id"] in later else row for row in records(awkward_dir, "interactions")]
+    changed = [
+        row | after_the_call if row["interaction_id"] in later else row for row in records(awkward_dir, "interactions")
+    ]
     others = {name: records(awkward_dir, name) for name in ("contacts", "lookup_lists")}
     changed_dir = write_tables(tmp_path, interactions=changed, **others)
     after = _scores(queries.call_completion_model(spark, changed_dir), dict.fromkeys(later, 1))
@@ -75,7 +80,9 @@ def test_unknown_contacts_and_several_races_give_one_score_each(spark, awkward_d
 def test_boroughs_of_later_contacts_are_mostly_right(spark, sample_dir, output_dir):
     rows = dicts(queries.borough_imputation_model(spark, sample_dir, output_dir=output_dir))
     assert all(row["predicted_borough"] and 0 < row["confidence"] <= 1 for row in rows)
-    accuracy = mean(row["known_borough"] == row["predicted_borough"] for row in rows if row["known_borough"] is not None)
+    accuracy = mean(
+        row["known_borough"] == row["predicted_borough"] for row in rows if row["known_borough"] is not None
+    )
     assert accuracy >= 0.62
     assert Store(spark, output_dir).read("accuracy").first().accuracy == pytest.approx(accuracy)
 
@@ -83,5 +90,7 @@ def test_boroughs_of_later_contacts_are_mostly_right(spark, sample_dir, output_d
 @pytest.mark.parametrize(("listed", "guess"), [([], (None, None)), ([("1", "North")], ("North", 1.0))])
 def test_boroughs_with_little_to_learn_from(spark, tmp_path, listed, guess):
     contacts = [{"contact_id": code, "permanent_zip": code, "modified_at": dt.datetime(2021, 1, 1)} for code in "12"]
-    rows = queries.borough_imputation_model(spark, write_tables(tmp_path, contacts=contacts, lookup_lists=lists(zip_main=listed)))
+    rows = queries.borough_imputation_model(
+        spark, write_tables(tmp_path, contacts=contacts, lookup_lists=lists(zip_main=listed))
+    )
     assert tuple(rows.where("contact_id = '2'").first()) == ("2", None, *guess)

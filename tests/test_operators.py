@@ -55,7 +55,9 @@ def test_texts_are_joined_in_order_across_chunks(spark):
 
 
 def test_head_and_tail_may_share_rows(spark):
-    assert_rows(head_and_tail(spark.range(3), ["id"], 2), [("head", 1, 0), ("head", 2, 1), ("tail", 1, 1), ("tail", 2, 2)])
+    assert_rows(
+        head_and_tail(spark.range(3), ["id"], 2), [("head", 1, 0), ("head", 2, 1), ("tail", 1, 1), ("tail", 2, 2)]
+    )
 
 
 def test_a_winning_row_keeps_its_nulls(spark):
@@ -75,9 +77,13 @@ def test_reshaping(spark):
 
 
 def test_crosstab_shares_are_of_the_whole_column_and_null_is_a_category(spark):
-    given = [("Yes", "F", "North"), ("Yes", None, "North"), ("No", "F", "North"), ("No", "F", "North"), ("Yes", "F", "South")]
+    given = [
+        ("Yes", "F", "North"), ("Yes", None, "North"), ("No", "F", "North"), ("No", "F", "North"), ("Yes", "F", "South")
+    ]
     rows = local_rows(spark, given, "answer STRING, gender STRING, area STRING")
-    cells = crosstab(rows, ["answer", "gender"], "area", {"share": lambda cell: percent_label(cell.n, cell.column_total)})
+    cells = crosstab(
+        rows, ["answer", "gender"], "area", {"share": lambda cell: percent_label(cell.n, cell.column_total)}
+    )
     assert_rows(
         outline(cells, ["answer", "gender"], "area", "share").drop("headers"),
         [
@@ -100,7 +106,9 @@ def test_completeness_always_has_an_overall_row(spark):
 def test_rules_fail_on_null(spark):
     rows = local_rows(spark, [(1, 5), (2, -1), (3, -1), (4, None)], "id INT, n INT")
     rules = [Rule("positive", "n", F.col("n") > 0), Rule("has_id", "id", F.col("id").isNotNull())]
-    assert_rows(rule_failures(rows, rules, ["id"]), [(2, "positive", "-1"), (3, "positive", "-1"), (4, "positive", None)])
+    assert_rows(
+        rule_failures(rows, rules, ["id"]), [(2, "positive", "-1"), (3, "positive", "-1"), (4, "positive", None)]
+    )
     summary = [("positive", 4, 3, 2, False, "3 of 4 rows fail"), ("has_id", 4, 0, 0, True, None)]
     assert_rows(rule_summary(rows, rules, []), summary)
     with pytest.raises(ValueError, match="name of its own"):
@@ -122,9 +130,13 @@ def test_similar_texts_equal_comparing_all_pairs(spark, max_distance, max_bucket
 
 
 def test_many_copies_give_each_pair_once(spark):
-    rows = spark.range(700).select("id", F.lit(1).alias("block"), F.when(F.col("id") < 650, "ann").otherwise("an").alias("name"))
+    rows = spark.range(700).select(
+        "id", F.lit(1).alias("block"), F.when(F.col("id") < 650, "ann").otherwise("an").alias("name")
+    )
     pairs = near_duplicates(rows, "id", "name", 2, ["block"])
-    counts = pairs.where(F.col("id_a") < F.col("id_b")).agg(F.count("*"), F.count_distinct("id_a", "id_b"), F.sum("distance"))
+    counts = pairs.where(F.col("id_a") < F.col("id_b")).agg(
+        F.count("*"), F.count_distinct("id_a", "id_b"), F.sum("distance")
+    )
     assert tuple(counts.first()) == (700 * 699 // 2, 700 * 699 // 2, 650 * 50)
 
 
@@ -138,7 +150,11 @@ def test_components_follow_long_chains_across_partitions(spark, setting):
 
 def test_overlaps_equal_comparing_all_pairs(spark):
     rng = Random(3)
-    spans = [(rng.choice("aab"), number, start, start + rng.randint(1, 4)) for number in range(300) for start in [rng.randrange(99)]]
+    spans = [
+        (rng.choice("aab"), number, start, start + rng.randint(1, 4))
+        for number in range(300)
+        for start in [rng.randrange(99)]
+    ]
     overlaps = Counter()
     for one, other in combinations(spans, 2):
         if one[0] == other[0] and one[2] < other[3] and other[2] < one[3]:

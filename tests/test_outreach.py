@@ -12,7 +12,12 @@ def _edit(seq, borough, partners, status="Confirmed"):
     return form(seq, "outreach", answers, response_id="r")
 
 
-EDITS = [_edit(1, "North", ["p", "q"]), _edit(2, "North", ["r"]), _edit(3, "South", ["q"]), _edit(4, "North", ["q"], "Canceled")]
+EDITS = [
+    _edit(1, "North", ["p", "q"]),
+    _edit(2, "North", ["r"]),
+    _edit(3, "South", ["q"]),
+    _edit(4, "North", ["q"], "Canceled"),
+]
 
 
 def _assert_one_id_per_response(rows):
@@ -21,9 +26,13 @@ def _assert_one_id_per_response(rows):
 
 
 def test_events_and_their_payloads(spark, data_dir):
-    _assert_one_id_per_response(assert_matches_sql(queries.outreach_events(spark, data_dir), data_dir, sql.CURRENT_EVENTS, ["event_id"]))
+    _assert_one_id_per_response(
+        assert_matches_sql(queries.outreach_events(spark, data_dir), data_dir, sql.CURRENT_EVENTS, ["event_id"])
+    )
     events = {event["response_id"]: event for event in sql_dicts(data_dir, sql.CURRENT_EVENTS)}
-    for row in assert_matches_sql(queries.outreach_calendar_payloads(spark, data_dir), data_dir, sql.CALENDAR_TEXTS, ["payload"]):
+    for row in assert_matches_sql(
+        queries.outreach_calendar_payloads(spark, data_dir), data_dir, sql.CALENDAR_TEXTS, ["payload"]
+    ):
         event = events[row.pop("response_id")]
         assert json.loads(row.pop("payload")) == row | {
             "start": {"dateTime": event["start_utc"]},
@@ -58,8 +67,12 @@ def test_runs_build_on_the_stored_state_and_ignore_overtaken_edits(spark, output
         assert_rows(store.read("events").select("calendar"), zip(calendars))
         assert_rows(store.read("event_partners").select("partner"), zip(partners))
 
-    borough = [(1, "borough", "insert", "n", None), (3, "borough", "move", "s", "n"), (4, "borough", "delete", "s", None)]
-    citywide = [(seq, "citywide", action, "cal-citywide", None) for seq, action in [(1, "insert"), (3, "update"), (4, "delete")]]
+    borough = [
+        (1, "borough", "insert", "n", None), (3, "borough", "move", "s", "n"), (4, "borough", "delete", "s", None)
+    ]
+    citywide = [
+        (seq, "citywide", action, "cal-citywide", None) for seq, action in [(1, "insert"), (3, "update"), (4, "delete")]
+    ]
     assert_rows(store.read("change_feed").drop("response_id", "event_id", "is_new"), borough + citywide)
     assert_rows(store.read("responses").select("last_seq", "submission_count", "is_live"), [(4, 4, False)])
 

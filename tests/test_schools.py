@@ -1,9 +1,12 @@
 import datetime as dt
 
+import pytest
+
 from caseloom.plans.schools import queries
 from caseloom.plans.schools.report import audit_table
+from caseloom.sources.lookups import read_lookup_list
 from caseloom.sources.store import Store
-from tests.support import assert_rows, lists, write_tables
+from tests.support import assert_rows, lists, sheet_xml, workbook, write_tables
 
 MONDAY, TUESDAY = dt.date(2020, 12, 21), dt.date(2020, 12, 22)
 
@@ -35,5 +38,23 @@ def test_a_rerun_replaces_only_its_own_date(spark, tmp_path, output_dir):
 
 
 def test_the_cutoff_is_a_parameter(spark, tmp_path):
-    report = queries.daily_school_report(spark, _tables(tmp_path, (21, "Student", "A")), as_of=TUESDAY, cutoff=dt.time(11))
+    report = queries.daily_school_report(
+        spark, _tables(tmp_path, (21, "Student", "A")), as_of=TUESDAY, cutoff=dt.time(11)
+    )
     assert report.first().student_cases == 1
+
+
+def test_a_report_straight_from_workbooks_and_a_csv_of_codes(spark, tmp_path):
+    case = [None] * 3 + ["7", "Confirmed", "2020-12-21 09:00:00", "not a time", "Student", None, None, "A"]
+    (tmp_path / "cases.xlsx").write_bytes(workbook({"Any name": sheet_xml([["Headers"], case, case])}))
+    template = sheet_xml([["Title"], ["Code", "School"], ["007", "First"], ["7", "Second"]])
+    (tmp_path / "roster.xlsx").write_bytes(workbook({"Overview": "", "State template": template}))
+    (tmp_path / "codes.csv").write_text("State,City\n007,A\n7,A\n")
+    codes = read_lookup_list(spark, str(tmp_path / "codes.csv"), "school_codes", "City", "State")
+    codes.write.parquet(str(tmp_path / "lookup_lists.parquet"))
+
+    inputs = {"case_workbooks": str(tmp_path / "cases.xlsx"), "roster_workbook": str(tmp_path / "roster.xlsx")}
+    report = queries.daily_school_report(spark, str(tmp_path), as_of=MONDAY, **inputs)
+    assert_rows(report.select("row_no", "school_name", "student_cases"), [(3, "First", 2), (4, "Second", 0)])
+    with pytest.raises(ValueError, match="not one readable file"):
+        read_lookup_list(spark, str(tmp_path / "codes.csv"), "school_codes", "City", "Absent")

@@ -63,13 +63,15 @@ def _name_date(name):
 def expected(data_dir):
     matches = sorted(records(data_dir, "person_matches"), key=lambda match: match["seq"])
     persons = {match["source_id"]: match["person_id"] for match in matches} | {None: None}
-    found = {"bindings": [], "audit": [], "responses": []}
+    found = {"bindings": [], "audit": [], "responses": [], "unmatched": defaultdict(list)}
     for file in sorted(records(data_dir, "sms_files"), key=lambda file: file["file_name"]):
         name, rows = file["file_name"], _first_table(file["file_bytes"])
         columns = {text.lower(): at for at, text in reversed((rows or {}).get(1, {}).items())}
         bound = [next((header for header in headers if header in columns), None) for headers in HEADERS.values()]
         file_format = "workbook" if file["file_bytes"][:2] == b"PK" else "csv"
-        found["bindings"].append((name, file_format, rows is not None, *bound[:3], None if rows is None else all(bound)))
+        found["bindings"].append(
+            (name, file_format, rows is not None, *bound[:3], None if rows is None else all(bound))
+        )
         if not name.lower().startswith("aftercare sms"):
             continue
         problems = {"bad_name": not _name_date(name), "unreadable": rows is None, "missing_column": not all(bound)}
@@ -79,9 +81,13 @@ def expected(data_dir):
             person = persons.get(source_id)
             fate = [result in (None, "Duplicate"), day is None, person is None, True].index(True)
             fates[fate] += 1
+            if fate == 2:
+                found["unmatched"][source_id].append(_name_date(name))
             code = "NA" if reply is None else reply.replace(" ", "").lower()
             code = {"yes": "1", "y": "1", "no": "2", "n": "2"}.get(code, code)
-            found["responses"] += [(name, _name_date(name), day, person, code, invalid or "NA", source_id)] * (fate == 3)
+            found["responses"] += [
+                (name, _name_date(name), day, person, code, invalid or "NA", source_id)
+            ] * (fate == 3)
         found["audit"].append((name, status, sum(fates), *fates))
     assert found["responses"]
     return found
@@ -100,6 +106,12 @@ def test_load_audit(spark, data_dir, expected):
     assert_rows(queries.sms_load_audit(spark, data_dir), expected["audit"])
 
 
+def test_unmatched_senders(spark, data_dir, expected):
+    contacts = {contact["contact_id"] for contact in records(data_dir, "contacts")}
+    senders = [(sender, len(days), max(days), sender in contacts) for sender, days in expected["unmatched"].items()]
+    assert_rows(queries.sms_unmatched_senders(spark, data_dir), senders)
+
+
 def test_latest_response(spark, data_dir, expected):
     codes, latest = defaultdict(Counter), {}
     for _, day, _, person, code, *_ in sorted(expected["responses"], key=lambda row: row[1]):
@@ -143,7 +155,9 @@ def test_workbook_scans(spark, data_dir, output_dir):
 
 
 def test_manifest_orders_the_new_files_by_date(spark):
-    names = ["Aftercare SMS 10-1-2021.a", "aftercare sms 9-30-2021.b", "Aftercare SMS 1-1-2021.c", "Aftercare SMS 1-1-2021"]
+    names = [
+        "Aftercare SMS 10-1-2021.a", "aftercare sms 9-30-2021.b", "Aftercare SMS 1-1-2021.c", "Aftercare SMS 1-1-2021"
+    ]
     files = local_rows(spark, [(name, 1) for name in [*names, "notes.csv"]], "file_name STRING, size_bytes BIGINT")
     listed = manifest(files, local_rows(spark, [(names[2],)] * 2, "file_name STRING"))
     expected = zip(names, ["new", "new", "loaded", "bad_name"], [2, 1, None, None])
@@ -163,7 +177,9 @@ def test_later_runs_load_only_new_and_repaired_files(spark, tmp_path, output_dir
         return Store(spark, output_dir)
 
     store = run(long="Sent,3/5,c,y,\n" * 20_001, no_rows="Duplicate,3/5,c,y,", empty="")
-    assert_rows(store.read("set_aside"), [("Aftercare SMS 3-5-2021.empty", "unreadable", "ValueError: the file is empty")])
+    assert_rows(
+        store.read("set_aside"), [("Aftercare SMS 3-5-2021.empty", "unreadable", "ValueError: the file is empty")]
+    )
     store = run(no_rows="Sent,3/5,c,changed,", empty="Sent,3/5,c,n,")
     assert_rows(store.read("last_run").select("q_1a"), [("2",)])
     assert store.read("set_aside").isEmpty()

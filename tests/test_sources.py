@@ -57,7 +57,9 @@ def test_restored_files_keep_any_name_and_stay_in_their_folder(spark, tmp_path):
 
 def test_a_long_file_is_restored_in_pieces(spark, tmp_path):
     lines = [("site/a.csv", number, f'"line\n{number}"') for number in range(1, 26)]
-    archive.restore_lines(local_rows(spark, lines, "file_path STRING, line_no BIGINT, line_text STRING"), str(tmp_path), 10)
+    archive.restore_lines(
+        local_rows(spark, lines, "file_path STRING, line_no BIGINT, line_text STRING"), str(tmp_path), 10
+    )
     pieces = archive.original_names(_listing(spark, tmp_path))
     assert_rows(pieces.select("first_line"), [(1,), (11,), (21,)])
     assert_rows(all_records(pieces).select("file_path", F.expr("first_line + line_no - 1"), "line_text"), lines)
@@ -129,7 +131,9 @@ def test_events_come_back_from_the_log_unchanged(spark, awkward_dir, tmp_path):
     (tmp_path / "damaged.json").write_text('{"seq": 1, "form\n\n{"seq": "one"}\n{"seq": 2}\n')
     events, set_aside = parse_submissions(spark.read.text(str(tmp_path)))
     assert_same(dicts(events), records(awkward_dir, "form_submissions"))
-    reasons = [('{"seq": 1, "form', "does not parse"), ('{"seq": "one"}', "does not parse"), ('{"seq": 2}', "no form_name")]
+    reasons = [
+        ('{"seq": 1, "form', "does not parse"), ('{"seq": "one"}', "does not parse"), ('{"seq": 2}', "no form_name")
+    ]
     assert_rows(set_aside, reasons)
 
 

@@ -39,7 +39,9 @@ def test_merges_replace_remove_and_compare(spark, rows, output_dir, monkeypatch,
     store = Store(spark, output_dir)
     first, second = rows(("x", 5), ("y", 1), ("z", 1)), rows(("x", 3)).withColumn("added", F.lit("new"))
     store.commit({"children": Merge(first.union(first), ["key"]), "greatest": Merge(first, ["key"], ["n"])})
-    store.commit({"children": Merge(second, ["key"], also_remove=rows(("y", 0))), "greatest": Merge(second, ["key"], ["n"])})
+    store.commit(
+        {"children": Merge(second, ["key"], also_remove=rows(("y", 0))), "greatest": Merge(second, ["key"], ["n"])}
+    )
     assert_rows(store.read("children"), [("x", 3, "new"), ("z", 1, None), ("z", 1, None)])
     assert_rows(store.read("greatest"), [("x", 5, None), ("y", 1, None), ("z", 1, None)])
     assert len(store.folders("children")) == min(max_folders, 2)

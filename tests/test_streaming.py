@@ -41,7 +41,9 @@ def stop_after_commit(monkeypatch):
         (jobs.count_account_days, "daily_counters", ["received_count", "user_count"], [(3, 2)]),
     ],
 )
-def test_a_replayed_batch_of_forms_counts_once(spark, tmp_path, output_dir, stop_after_commit, job, name, columns, expected):
+def test_a_replayed_batch_of_forms_counts_once(
+    spark, tmp_path, output_dir, stop_after_commit, job, name, columns, expected
+):
     log = str(tmp_path / "log")
 
     def deliver(*requests):
@@ -68,7 +70,9 @@ def test_school_counts_survive_a_replay_and_take_late_cases(spark, tmp_path, out
         table(spark, "school_cases", cases).write.parquet(inbox, mode="append")
 
     def start():
-        return jobs.count_school_cases(spark.readStream.schema(SCHEMAS["school_cases"]).parquet(inbox), lookup_lists, output_dir)
+        return jobs.count_school_cases(
+            spark.readStream.schema(SCHEMAS["school_cases"]).parquet(inbox), lookup_lists, output_dir
+        )
 
     deliver(0, 364)
     stop_after_commit(start)
@@ -81,7 +85,9 @@ def test_school_counts_survive_a_replay_and_take_late_cases(spark, tmp_path, out
 def test_a_late_extract_never_overwrites_a_newer_one(spark, tmp_path, output_dir):
     inbox = tmp_path / "extracts"
     inbox.mkdir()
-    for day, text in [("2021-09-02", "result_id,note\na,new"), ("2021-09-01", "note,result_id\nold,a\nonly,b\nkeyless")]:
+    for day, text in [
+        ("2021-09-02", "result_id,note\na,new"), ("2021-09-01", "note,result_id\nold,a\nonly,b\nkeyless")
+    ]:
         (inbox / f"results_{day}.csv").write_text(text)
         running = jobs.upsert_extracts(watch_folder(spark, str(inbox)), RESULTS, ["note"], output_dir, every="1 second")
         running.processAllAvailable()

@@ -22,7 +22,9 @@ def test_later_runs_continue_ids_and_rosters(spark, tmp_path, output_dir):
     assert_rows(log.select("uid", "roster_position"), [("N-00001", 1), ("N-00002", 1), ("N-00003", 2), ("N-00004", 3)])
     store = Store(spark, output_dir)
     assert_rows(store.read("slots").select("slot_label", "emails"), [(MORNING, "a; b; a"), (AFTERNOON, "b")])
-    assert_rows(store.read("rosters").groupBy("slot", "slot_label").count().drop("slot"), [(MORNING, 3), (AFTERNOON, 1)])
+    assert_rows(
+        store.read("rosters").groupBy("slot", "slot_label").count().drop("slot"), [(MORNING, 3), (AFTERNOON, 1)]
+    )
     assert store.read("confirmation_outbox").count() == 4
 
 

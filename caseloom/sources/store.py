@@ -36,6 +36,7 @@ CSV_OPTIONS = {
 }
 # A merged table is rewritten whole once it has this many folders, which keeps reading it cheap.
 MAX_MERGE_FOLDERS = 16
+_SMALL_TABLE_ROWS = 100_000
 _COMMIT, _REMOVED = "commit", "_removed"
 
 
@@ -179,9 +180,7 @@ class Store:
                 markers = change.also_remove.select(*keys).distinct().withColumn(_REMOVED, F.lit(True))
                 rows = union_by_name([rows, markers])
 
-        # Rebalancing gives each partition few files, and splits a large partition over several tasks.
-        arranged = rows.hint("rebalance", *change.partition_by) if change.partition_by else rows
-        arranged.write.partitionBy(*change.partition_by).save(
+        _arranged(rows, change.partition_by).write.partitionBy(*change.partition_by).save(
             f"{self.root}/{table}/{_COMMIT}={commit}", change.file_format, **_options(change.file_format)
         )
 
@@ -198,3 +197,13 @@ class Store:
 
 def _options(file_format: str) -> dict[str, str]:
     return CSV_OPTIONS if file_format == "csv" else {}
+
+
+def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Distribute rows so that each partition gets few files and no task writes a large partition alone."""
+    if not partition_by:
+        return rows
+    if rows.count() > _SMALL_TABLE_ROWS:
+        return rows.hint("rebalance", *partition_by)
+    # Creating files is then the main cost, and rebalancing by size would leave all of it to one task.
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)

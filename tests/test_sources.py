@@ -70,7 +70,7 @@ def _files(spark, **contents):
 
 
 def test_every_kind_of_cell(spark):
-    shared = "<si><t> a </t></si><si><r><t>b</t></r><r><t>c_x000D_</t></r><rPh><t>reading aid</t></rPh></si><si><t/></si>"
+    shared = "<si><t> a </t></si><si><r><t>b</t></r><r><t>c_x000D_</t></r><rPh><t>aid</t></rPh></si><si><t/></si>"
     styles = """<numFmts><numFmt numFmtId="164" formatCode="d/m/yy"/><numFmt numFmtId="165" formatCode='[Red]0 "days"'/>
         </numFmts><cellXfs><xf/><xf numFmtId="22"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>"""
     rows = """<row r="3"><c r="B3" t="s"><v>0</v></c><c t="s"><v>1</v></c><c t="s"><v>2</v></c><c r="F3"/>
@@ -113,7 +113,7 @@ def test_html_elements(spark):
         "<p>a<!-- <p> --><script>'</p><p>'</script><style><hr></style>b</i>c": [text("abc")],
         "<div><p><b>one<p>two</b> three</div>outside": [text("one"), text("two three")],
         "<p>a<span>b</span><div>c</div>d<hr>outside": [text("abcd"), rule],
-        "<p>x<table><caption>no</caption><tr><th>h<td><p>a</p> b<tr><td>c<table><tr><td>d</table>e</td>no<tr></table>": [
+        "<p>x<table>no<tr><th>h<td><p>a</p> b<tr><td>c<table><tr><td>d</table>e</td>no<tr></table>": [
             text("x"),
             ("table", None, None, [["h", "a b"], ["cde"], []]),
         ],

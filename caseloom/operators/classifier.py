@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.shape import union_by_name
-from caseloom.session import materialize
+from caseloom.session import checkpoint
 
 _HASH_SLOTS = 2**14
 _PRIOR_WEIGHT = 0.5
@@ -46,7 +46,7 @@ class Classifier:
         prior = examples.sparkSession.range(classes, numPartitions=1).select(
             F.col("id").alias("label"), F.lit(_PRIOR_WEIGHT).alias("weight")
         )
-        training = materialize(union_by_name([combinations, prior]))
+        training = checkpoint(union_by_name([combinations, prior]))
         (total,) = training.agg(F.sum("weight")).first()
         learner = LogisticRegression(
             weightCol="weight",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.operators.joins import skew_join
-from caseloom.session import materialize
+from caseloom.session import checkpoint
 
 
 def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     while True:
         # Contracting before the shuffle leaves a node one link per partition, however many it had.
         combined = links.mapInArrow(_contract_partition, schema)
-        links = materialize(combined.repartition("node").mapInArrow(_contract_partition, schema))
+        links = checkpoint(combined.repartition("node").mapInArrow(_contract_partition, schema))
         if _is_settled(links):
             return links.withColumnRenamed("parent", "component")
         upward = links.toDF("parent", "grandparent").groupBy("parent").agg(F.min("grandparent").alias("grandparent"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.columns import text_list
-from caseloom.session import materialize
+from caseloom.session import checkpoint
 
 
 def rake(cells: DataFrame, row: str, column: str, levels: Sequence[str], sweeps: int) -> DataFrame:
@@ -22,7 +22,7 @@ def rake(cells: DataFrame, row: str, column: str, levels: Sequence[str], sweeps:
     def per_level(count: str) -> Column:
         return F.array(*[F.sum(F.when(F.col(column) == level, F.col(count)).otherwise(0)) for level in levels])
 
-    rows = materialize(
+    rows = checkpoint(
         cells.groupBy(row).agg(
             F.sum("population").alias("row_population"),
             per_level("population").alias("population"),

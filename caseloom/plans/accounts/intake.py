@@ -10,10 +10,12 @@ from caseloom.operators.outbox import Template
 from caseloom.plans.accounts import registry, replies
 from caseloom.plans.accounts.requests import USER_FIELDS, account_forms, with_upload_verdicts
 from caseloom.session import materialize
-from caseloom.sources.store import Append, Replace, Store
+from caseloom.sources.forms import of_form
+from caseloom.sources.store import Append, Merge, Store
 
 # What later runs need to know of a processed form.
 _REMEMBERED = ("seq", "submitted_at", "business_date", "respondent", "accepted", "user_count")
+_DAILY_FILE = (*USER_FIELDS, "org_id")
 
 
 @dataclass(frozen=True)
@@ -26,17 +28,28 @@ class Intake:
     templates: Mapping[str, Template] = field(default_factory=replies.TEMPLATES.copy)
     reply_to: str = replies.REPLY_TO
 
+    @cached_property
+    def checked(self) -> DataFrame:
+        """The new forms, with their upload verdicts."""
+        new = self.store.unseen(of_form(self.submissions, "account"), "forms", ["seq"])
+        return materialize(with_upload_verdicts(account_forms(new), self.lookup_lists))
+
+    @cached_property
+    def registered(self) -> DataFrame:
+        """The accounts of earlier runs that have an email which the new forms ask for."""
+        known = self.store.read("registry", registry.REGISTRY_SCHEMA, only=registry.emails_of(self.checked))
+        return materialize(known) if "registry" in self.store else known
+
     @cached_property
     def decided(self) -> DataFrame:
-        """The new forms, with their upload verdicts and whether they are accepted."""
-        forms = account_forms(self._unseen(self.submissions, "forms"))
-        checked = materialize(with_upload_verdicts(forms, self.lookup_lists))
-        return materialize(registry.decide(checked, self._stored("registry")))
+        """The new forms, with whether they are accepted."""
+        return materialize(registry.decide(self.checked, self.registered))
 
     @cached_property
     def issued(self) -> DataFrame:
         """The decided forms with their ids."""
-        return materialize(registry.issue_ids(self.decided, self._stored("day_index")))
+        days_so_far = self.store.read("day_index") if "day_index" in self.store else None
+        return materialize(registry.issue_ids(self.decided, days_so_far))
 
     @cached_property
     def users(self) -> DataFrame:
@@ -46,8 +59,8 @@ class Intake:
     @cached_property
     def originals(self) -> DataFrame:
         """The refused individual requests, each with the account of this or an earlier run that it repeats."""
-        all_users = self.store.after("registry", Append(self.users))
-        return registry.originals(self.decided, all_users, self.store.after("forms", self._forms))
+        forms = self.store.after("forms", self._remembered, only=self.registered.select("seq"))
+        return registry.originals(self.decided, self.registered.unionByName(self.users), forms)
 
     @cached_property
     def outbox(self) -> DataFrame:
@@ -56,27 +69,21 @@ class Intake:
 
     def commit(self) -> None:
         """Store the registry, the files of new users, the day index, the log and the replies together."""
-        if self.decided.isEmpty():
+        if self.checked.isEmpty():
             return
         outbox = materialize(self.outbox)
-        daily_files = self.users.select("business_date", *USER_FIELDS, "org_id")
+        on_touched_days = self.store.after("forms", self._remembered, only=self.decided.select("business_date"))
         self.store.commit(
             {
-                "forms": self._forms,
+                "forms": self._remembered,
                 "registry": Append(self.users),
-                "new_users": Append(daily_files, ["business_date"], "csv"),
-                "day_index": Replace(registry.day_index(self.store.after("forms", self._forms))),
-                "processing_log": Append(self._unseen(replies.log_rows(self.issued, outbox), "processing_log")),
-                "reply_outbox": Append(self._unseen(outbox, "reply_outbox")),
+                "new_users": Append(self.users.select("business_date", *_DAILY_FILE), ["business_date"], "csv"),
+                "day_index": Merge(registry.day_index(on_touched_days), ["business_date"]),
+                "processing_log": Append(replies.log_rows(self.issued, outbox)),
+                "reply_outbox": Append(outbox),
             }
         )
 
     @property
-    def _forms(self) -> Append:
+    def _remembered(self) -> Append:
         return Append(self.decided.select(*_REMEMBERED))
-
-    def _stored(self, table: str) -> DataFrame | None:
-        return self.store.read(table) if table in self.store else None
-
-    def _unseen(self, rows: DataFrame, table: str) -> DataFrame:
-        return self.store.unseen(rows, table, ["seq"])

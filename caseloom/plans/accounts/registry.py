@@ -29,12 +29,19 @@ def can_register() -> Column:
     return _is_individual() | F.col("all_ok")
 
 
-def decide(checked: DataFrame, registered: DataFrame | None = None) -> DataFrame:
+def emails_of(forms: DataFrame, *keep: str) -> DataFrame:
+    """The ``email`` of each user on the forms."""
+    return forms.select(*keep, F.explode("users.email").alias("email"))
+
+
+def decide(checked: DataFrame, registered: DataFrame) -> DataFrame:
     """Add ``accepted`` and the ``user_count`` that the form adds. ``registered`` has the emails of earlier runs."""
-    claims = checked.where(can_register()).select("seq", F.explode("users.email").alias("email"))
-    first_claims = claims.groupBy("email").agg(F.min("seq").alias("seq"))
-    if registered is not None:
-        first_claims = first_claims.join(registered.select("email").distinct(), "email", "left_anti")
+    first_claims = (
+        emails_of(checked.where(can_register()), "seq")
+        .groupBy("email")
+        .agg(F.min("seq").alias("seq"))
+        .join(registered.select("email").distinct(), "email", "left_anti")
+    )
     own_email = F.when(_is_individual(), F.get("users.email", 0))
     accepted = F.when(F.col("request_kind") == BULK, F.col("all_ok")).otherwise(F.col("is_first").isNotNull())
     return (
@@ -106,7 +113,7 @@ def originals(decided: DataFrame, registry: DataFrame, all_forms: DataFrame) ->
 
 def match_counts(decided: DataFrame) -> DataFrame:
     """For each refused individual request, how many accounts its email had by then."""
-    added = decided.where("accepted").select("seq", F.explode("users.email").alias("email"))
+    added = emails_of(decided.where("accepted"), "seq")
     timeline = added.groupBy("seq", "email").count().unionByName(_refused(decided), allowMissingColumns=True)
     running = with_running(timeline, ["email"], ["seq"], totals={"match_count": F.col("count")})
     return running.where(F.col("count").isNull()).select("seq", "email", "match_count")

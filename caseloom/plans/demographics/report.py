@@ -11,7 +11,7 @@ from caseloom.functions.text import label_missing
 from caseloom.operators.crosstab import TOTAL, breakdowns, outline
 from caseloom.plans.demographics.cohort import borough_funnel
 from caseloom.plans.demographics.contacts import age_group, placed_in_boroughs
-from caseloom.session import materialize
+from caseloom.session import checkpoint
 from caseloom.sources.store import Replace, Store
 
 # The report's five tables and the column that breaks each one down.
@@ -54,8 +54,8 @@ def report_outline(cells: DataFrame) -> DataFrame:
 def publish_report(cohort: DataFrame, lookup_lists: DataFrame, as_of: dt.date, store: Store) -> DataFrame:
     """Write the cross-tabs and the count of missing boroughs as CSV, under the month reported on."""
     month = f"{as_of.replace(day=1) - dt.timedelta(days=1):%Y-%m}"
-    cohort = materialize(cohort.drop("person_key", "ethnicity", "intake_completed"))
-    cells = materialize(report_cells(cohort, lookup_lists))
+    cohort = checkpoint(cohort.drop("person_key", "ethnicity", "intake_completed"))
+    cells = checkpoint(report_cells(cohort, lookup_lists))
     store.commit(
         {
             f"{month}/crosstabs": Replace(cells, ["dimension"], "csv"),

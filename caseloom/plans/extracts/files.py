@@ -15,7 +15,7 @@ from caseloom.functions.recode import code_map, first_that_applies
 from caseloom.functions.text import blank_to_null
 from caseloom.operators.joins import broadcast_if_small, skew_join
 from caseloom.operators.shape import computed_once
-from caseloom.session import materialize
+from caseloom.session import checkpoint
 from caseloom.sources.archive import restore_lines
 from caseloom.sources.csv_files import all_records, first_records
 
@@ -104,7 +104,7 @@ class Extracts:
         """From the listing of a folder. Files that are not selected are never opened."""
         first_line = F.col("first_line") if "first_line" in listing.columns else F.lit(1)
         files = listing.select("file_path", "location", "size_bytes", first_line.alias("first_line"))
-        files = materialize(selection.apply(files))
+        files = checkpoint(selection.apply(files))
         lines = all_records(files).withColumn("line_no", F.col("line_no") + F.col("first_line") - 1)
         return cls(
             selection.feeds,
@@ -117,7 +117,7 @@ class Extracts:
     def headers(self) -> DataFrame:
         """The ``header`` of each file that has a first line; empty if that line is not valid."""
         header = or_empty_list(csv_fields("line_text"))
-        return materialize(self.first_lines.select("file_path", "root", "file_date", header.alias("header")))
+        return checkpoint(self.first_lines.select("file_path", "root", "file_date", header.alias("header")))
 
     @property
     def files(self) -> DataFrame:

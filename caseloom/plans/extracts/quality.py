@@ -62,7 +62,7 @@ def check_fields(
         profiles["sql"] = field_completeness(table, fields, MODIFIED, modified_start, missing_tokens)
 
     name = F.get(text_list(fields), F.col("field_position") - 1)
-    wide = side_by_side(profiles, _period_prefixes(months)).repartition(1).sortWithinPartitions("field_position")
+    wide = side_by_side(profiles, _period_prefixes(months)).orderBy("field_position")
     summary = wide.select(F.lit(feed.table).alias("table_name"), name.alias("field"), "*").drop("field_position")
     return FieldCheck(snapshot, summary)
 

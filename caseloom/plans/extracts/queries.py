@@ -25,7 +25,7 @@ from caseloom.plans.extracts.files import (
     feed_of,
     restore_extracts,
 )
-from caseloom.session import materialize, work_folder
+from caseloom.session import checkpoint, work_folder
 from caseloom.sources.archive import original_names
 from caseloom.sources.folders import scan_folder
 from caseloom.sources.store import Replace, Store
@@ -61,7 +61,7 @@ def open_extracts(spark: SparkSession, data_dir: str, extract_dir: str | None, s
 
 
 def _published_as_csv(summary: DataFrame, table: str, output_dir: str | None) -> DataFrame:
-    summary = materialize(summary)
+    summary = checkpoint(summary)
     Store.at(summary.sparkSession, output_dir).commit({table: Replace(summary, file_format="csv")})
     return summary
 

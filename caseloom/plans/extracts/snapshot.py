@@ -17,6 +17,7 @@ from caseloom.sources.store import Append, Merge, Replace, Store
 # What a snapshot row says about itself, beside the delivered fields.
 BOOKKEEPING = ("record_id", *FOLD_ORDER, "modified_date")
 _DAY = ["root", "file_date"]
+_APPLIED_SCHEMA = "root STRING, file_date DATE, inserted BIGINT, updated BIGINT, unchanged BIGINT"
 
 
 def snapshot_columns(fields: Sequence[str]) -> dict[str, str]:
@@ -107,10 +108,11 @@ def merge_days(extracts: Extracts, store: Store) -> None:
     roots = [feed.root for feed in extracts.feeds]
     names = list(dict.fromkeys(name for root in roots for name in fields[root]))
 
-    lines = store.unseen(extracts.accepted(names), "applied_dates", _DAY)
+    applied = store.read("applied_dates", _APPLIED_SCHEMA)
+    lines = extracts.accepted(names).join(applied, _DAY, "left_anti")
     days, deltas = concurrently(
         store.spark,
-        lambda: materialize(store.unseen(extracts.paths.select(*_DAY).distinct(), "applied_dates", _DAY)),
+        lambda: materialize(extracts.paths.select(*_DAY).distinct().join(applied, _DAY, "left_anti")),
         lambda: materialize(latest_per_key(lines, [*_DAY, "record_id"], FOLD_ORDER)),
     )
     if days.isEmpty():
@@ -128,5 +130,5 @@ def merge_days(extracts: Extracts, store: Store) -> None:
 
 def merge_history(store: Store) -> DataFrame:
     """What each applied date did, and how many records its root had afterwards."""
-    applied = store.read("applied_dates", "root STRING, file_date DATE, inserted LONG, updated LONG, unchanged LONG")
+    applied = store.read("applied_dates", _APPLIED_SCHEMA)
     return applied.withColumn("snapshot_rows", F.sum("inserted").over(Window.partitionBy("root").orderBy("file_date")))

@@ -25,7 +25,7 @@ from caseloom.sources.store import Replace, Store
 
 MAX_NAME_DISTANCE = 2
 DETAILS = ("birth_date", "phone", "zip")
-# A candidate has a similar name and agrees in one of the anchors, or has any name and agrees in all details.
+# A candidate has the same name, or a similar name and one of these details, or any name and all details.
 ANCHORS = ("birth_date", "phone")
 FEATURES = ("name_agreement", *(f"{detail}_agreement" for detail in DETAILS))
 
@@ -51,8 +51,8 @@ def _agreement_key(details: Sequence[str], name: Column) -> Column:
 
 def _agreement_keys(name: str) -> Column:
     """One key for each way in which a candidate called ``name`` can agree with the contact."""
-    subsets = [details for size in range(1, len(DETAILS) + 1) for details in combinations(DETAILS, size)]
-    keys = [_agreement_key(details, F.col(name)) for details in subsets if set(details) & set(ANCHORS)]
+    subsets = [details for size in range(len(DETAILS) + 1) for details in combinations(DETAILS, size)]
+    keys = [_agreement_key(details, F.col(name)) for details in subsets]
     return F.explode(F.array(*keys, _agreement_key(DETAILS, F.lit("")))).alias("key")
 
 

@@ -10,7 +10,7 @@ from caseloom.functions.dates import wall_clock
 from caseloom.functions.text import comparable, digits_of
 from caseloom.operators.classifier import Classifier
 from caseloom.operators.joins import with_lookup
-from caseloom.session import materialize
+from caseloom.session import checkpoint
 from caseloom.sources.store import Replace, Store
 
 FEATURES = ("phone_exchange", "language", "ethnicity")
@@ -50,7 +50,7 @@ def impute_boroughs(examples: DataFrame, test_from: dt.date, store: Store) -> Da
     confidence = F.array_max("probabilities")
     likeliest = F.try_element_at(boroughs, F.array_position("probabilities", confidence).cast("int"))
     guess = [likeliest.alias("predicted_borough"), confidence.alias("confidence")]
-    predictions = materialize(scored.select("contact_id", "known_borough", *guess))
+    predictions = checkpoint(scored.select("contact_id", "known_borough", *guess))
     is_right = (F.col("known_borough") == F.col("predicted_borough")).cast("int")
     accuracy = predictions.agg(F.count("known_borough").alias("test_rows"), F.avg(is_right).alias("accuracy"))
     store.commit({"predictions": Replace(predictions), "accuracy": Replace(accuracy)})

@@ -13,7 +13,7 @@ from caseloom.operators.classifier import Classifier, binary_quality
 from caseloom.operators.joins import skew_join
 from caseloom.plans.demographics.cohort import exposures
 from caseloom.plans.demographics.contacts import age_group, backfill_boroughs
-from caseloom.session import materialize
+from caseloom.session import checkpoint
 from caseloom.sources.store import Replace, Store
 
 UPTAKE_FEATURES = ("age_group", "gender", "language", "borough", "race")
@@ -64,6 +64,6 @@ def learn_and_score(
     is_past = F.col("at") < wall_clock(score_from)
     path = Classifier.fit(examples.where(is_past), features).save(f"{store.root}/models")
     scored = Classifier.load(path, features).score(examples.where(~is_past))
-    scores = materialize(scored.select(key, "label", F.col("probabilities")[1].alias(probability)))
+    scores = checkpoint(scored.select(key, "label", F.col("probabilities")[1].alias(probability)))
     store.commit({"scores": Replace(scores), "quality": Replace(binary_quality(scores, probability))}, {"model": path})
     return scores

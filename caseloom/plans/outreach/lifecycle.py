@@ -11,6 +11,7 @@ from caseloom.operators.ordered import with_running
 from caseloom.plans.outreach.events import calendar_events, partner_rows, with_calendar
 from caseloom.plans.outreach.forms import ZONE, event_forms, event_id, latest_forms
 from caseloom.session import materialize
+from caseloom.sources.forms import of_form
 from caseloom.sources.store import Append, Change, Merge, Store
 
 CITYWIDE_CALENDAR = "cal-citywide"
@@ -26,8 +27,10 @@ def arriving_forms(submissions: DataFrame, lookup_lists: DataFrame, store: Store
 
     A form ``is_stale`` if a later edit has been applied already.
     """
-    forms = with_calendar(event_forms(store.unseen(submissions, "applied_forms", ["seq"])), lookup_lists)
-    state = store.read("responses", STATE_SCHEMA).select("response_id", F.struct("*").alias("stored"))
+    new = store.unseen(of_form(submissions, "outreach"), "applied_forms", ["seq"])
+    forms = with_calendar(event_forms(new), lookup_lists)
+    stored = store.read("responses", STATE_SCHEMA, only=new.select("response_id"))
+    state = stored.select("response_id", F.struct("*").alias("stored"))
     is_stale = (F.col("seq") < F.col("stored.last_seq")).eqNullSafe(True)
     return skew_join(forms, state, ["response_id"], "left").withColumn("is_stale", is_stale)
 
@@ -90,11 +93,11 @@ def _partner_change(latest: DataFrame) -> Merge:
     return Merge(partner_rows(latest.where("is_live")), ["response_id"], also_remove=latest)
 
 
-def _lifecycle_changes(arriving: DataFrame, store: Store) -> dict[str, Change]:
+def _lifecycle_changes(arriving: DataFrame) -> dict[str, Change]:
     return {
         "applied_forms": Append(arriving.select("seq")),
         "responses": Merge(response_states(arriving), ["response_id"]),
-        "change_feed": Append(store.unseen(change_feed(arriving), "change_feed", ["seq"])),
+        "change_feed": Append(change_feed(arriving)),
     }
 
 
@@ -103,7 +106,7 @@ def track_lifecycle(submissions: DataFrame, lookup_lists: DataFrame, store: Stor
     needed = ["seq", "response_id", *_FROM_LATEST, "stored", "is_stale"]
     arriving = materialize(arriving_forms(submissions, lookup_lists, store).select(*needed))
     if not arriving.isEmpty():
-        store.commit(_lifecycle_changes(arriving, store))
+        store.commit(_lifecycle_changes(arriving))
 
 
 def apply_forms(submissions: DataFrame, lookup_lists: DataFrame, store: Store, zone: str = ZONE) -> None:
@@ -114,7 +117,7 @@ def apply_forms(submissions: DataFrame, lookup_lists: DataFrame, store: Store, z
     fresh = arriving.where(~F.col("is_stale")).drop("stored", "calendar")
     latest = materialize(latest_per_key(fresh, ["response_id"], ["seq"]))
     events = Merge(calendar_events(latest.where("is_live"), lookup_lists, zone), ["response_id"], also_remove=latest)
-    store.commit(_lifecycle_changes(arriving, store) | {"events": events, "event_partners": _partner_change(latest)})
+    store.commit(_lifecycle_changes(arriving) | {"events": events, "event_partners": _partner_change(latest)})
 
 
 def merge_partners(submissions: DataFrame, store: Store) -> DataFrame:

@@ -9,7 +9,7 @@ from caseloom.plans.sms import inbox, reports, responses
 from caseloom.session import materialize, work_folder
 from caseloom.sources import workbooks
 from caseloom.sources.archive import original_names, restore_files
-from caseloom.sources.folders import empty_files, scan_folder
+from caseloom.sources.folders import list_folder
 from caseloom.sources.store import Replace, Store
 from caseloom.sources.tables import load
 
@@ -37,12 +37,18 @@ def sms_response_ingest(
     folder = inbox_dir or work_folder(spark, "inbox")
     if not inbox_dir:
         restore_files(load(spark, data_dir, "sms_files"), folder)
-    listing = scan_folder(spark, folder).unionByName(empty_files(spark, folder))
+    listing = list_folder(spark, folder)
     store = Store.at(spark, output_dir)
     responses.ingest(listing if inbox_dir else original_names(listing), load(spark, data_dir, "person_matches"), store)
     return store.read("responses", responses.RESPONSES_SCHEMA)
 
 
+def sms_inbox_status(spark: SparkSession, inbox_dir: str, output_dir: str) -> DataFrame:
+    """Which files of an inbox the ingest into ``output_dir`` has loaded, and in what order the new ones are due."""
+    files = list_folder(spark, inbox_dir).withColumnRenamed("file_path", "file_name")
+    return inbox.manifest(files, Store(spark, output_dir).read("ledger", "file_name STRING"))
+
+
 def sms_header_bindings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's real format, and which of the drifting headers supplies each column."""
     return inbox.header_bindings(_archived_files(spark, data_dir))

@@ -12,6 +12,7 @@ from caseloom.operators.outbox import Template
 from caseloom.plans.training.messages import CONFIRMATION, confirmations
 from caseloom.plans.training.sign_ups import address_lists, sign_ups, slot_clock
 from caseloom.session import materialize
+from caseloom.sources.forms import of_form
 from caseloom.sources.store import Append, Merge, Store
 
 LOG_SCHEMA = """
@@ -57,21 +58,17 @@ def file_sign_ups(
     submissions: DataFrame, lookup_lists: DataFrame, store: Store, template: Template = CONFIRMATION
 ) -> None:
     """Log, roster and confirm the sign-ups that the store has not seen, and refresh the slots that they touch."""
-    new = materialize(store.unseen(sign_ups(submissions), "sign_up_log", ["seq"]))
+    new = materialize(sign_ups(store.unseen(of_form(submissions, "training"), "sign_up_log", ["seq"])))
     if new.isEmpty():
         return
     entries = materialize(log_entries(new, store.read("slots") if "slots" in store else None))
-    on_touched_slots = entries
-    if "sign_up_log" in store:
-        touched = entries.select("slot_label").distinct()
-        on_touched_slots = skew_join(store.after("sign_up_log", Append(entries)), touched, ["slot_label"], "left_semi")
+    on_touched_slots = store.after("sign_up_log", Append(entries), only=entries.select("slot_label"))
     slots = with_lookup(address_lists(on_touched_slots), lookup_lists, "slot_url", slot_clock(), "url")
-    unconfirmed = store.unseen(new, "confirmation_outbox", ["seq"])
     store.commit(
         {
             "sign_up_log": Append(entries),
             "rosters": Append(entries.drop("seq", "uid").withColumn("slot", _slot_folder()), ["slot"], "csv"),
             "slots": Merge(slots, ["slot_label"]),
-            "confirmation_outbox": Append(confirmations(unconfirmed, lookup_lists, template)),
+            "confirmation_outbox": Append(confirmations(new, lookup_lists, template)),
         }
     )

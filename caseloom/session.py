@@ -63,7 +63,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it survives the loss of any executor."""
+    """Compute ``df`` once into a table in the shared folder, where it survives the loss of any executor.
+
+    Later steps read only the columns that they need, and Spark plans their joins from the table's true size.
+    """
+    folder = work_folder(df.sparkSession, "step")
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """As ``materialize``, but cheaper for rows that are only read back whole, as in the passes of an iteration."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 

@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _ROWS_PER_BATCH = 10_000
+_ROWS_TO_HOLD = 50_000
 
 
 def decode_rows(
@@ -32,3 +33,13 @@ def decode_rows(
             yield pa.RecordBatch.from_arrays(columns, schema=layout)
 
     return df.select(*kept, *inputs).mapInArrow(decode_batches, output)
+
+
+def whole_or_nothing(read: Callable[[], Iterator]) -> Iterable:
+    """The rows of ``read()``, with any error raised before the first of them is handed out.
+
+    A long file is read twice, to check and then to stream it, so that its rows are never all in memory.
+    """
+    rows = read()
+    held = list(islice(rows, _ROWS_TO_HOLD))
+    return read() if sum(1 for _ in rows) else held

@@ -115,6 +115,11 @@ def empty_files(spark: SparkSession, folder: str) -> DataFrame:
     return local_rows(spark, [(path, f"{root}/{path}", 0, b"") for path in visible], _FILES)
 
 
+def list_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """All files under ``folder``, empty ones included, without their content."""
+    return scan_folder(spark, folder).unionByName(empty_files(spark, folder)).drop("file_bytes")
+
+
 def reading_tasks(listing: DataFrame) -> int:
     """How many tasks should share the reading of the listed files; 0 if there are none.
 

@@ -1,15 +1,17 @@
 """Headed tables from files that may each be CSV or a workbook, and whose headers drift."""
 
+import codecs
 import csv
 import io
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import chain, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.columns import quoted
-from caseloom.sources.decoding import decode_rows
+from caseloom.sources.decoding import decode_rows, whole_or_nothing
 from caseloom.sources.folders import read_bytes
 from caseloom.sources.xlsx import BROKEN, MAGIC, Workbook
 
@@ -17,11 +19,11 @@ HEADER_ROW = 1
 
 
 def _csv_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
-    text = content.decode("utf-8-sig")
-    if not text:
+    if content in (b"", codecs.BOM_UTF8):
         raise ValueError("the file is empty")
     csv.field_size_limit(2**31 - 1)
-    for row_no, fields in enumerate(csv.reader(io.StringIO(text, newline=""), strict=True), start=1):
+    text = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="")
+    for row_no, fields in enumerate(csv.reader(text, strict=True), start=1):
         if cells := {column_no: field for column_no, field in enumerate(fields, start=1) if field}:
             yield row_no, cells
 
@@ -30,21 +32,21 @@ def _bound_rows(file: bytes | str, choices: list[Sequence[str]]) -> Iterator[tup
     """The file's header row, then its data rows; damage anywhere in the file leaves only the former."""
     content = read_bytes(file) if isinstance(file, str) else file
     file_format = "workbook" if content.startswith(MAGIC) else "csv"
-    unbound = [None] * len(choices)
-    headers, positions, rows = unbound, unbound, []
     try:
-        for row_no, cells in Workbook(content).rows(1) if file_format == "workbook" else _csv_rows(content):
-            if row_no == HEADER_ROW:
-                present = {text.lower(): column_no for column_no, text in sorted(cells.items(), reverse=True)}
-                headers = [next((name for name in names if name in present), None) for names in choices]
-                positions = [present.get(header) for header in headers]
-            else:
-                rows.append((row_no, *map(cells.get, positions)))
+        read = partial(Workbook(content).rows, 1) if file_format == "workbook" else partial(_csv_rows, content)
+        rows = iter(whole_or_nothing(read))
     except (*BROKEN, csv.Error) as error:
-        yield file_format, f"{type(error).__name__}: {error}", None, HEADER_ROW, *unbound
+        yield file_format, f"{type(error).__name__}: {error}", None, HEADER_ROW, *[None] * len(choices)
         return
-    for row in [(HEADER_ROW, *headers), *rows]:
-        yield file_format, None, None not in headers, *row
+
+    first = dict(islice(rows, 1))
+    header = first.pop(HEADER_ROW, {})
+    present = {text.lower(): column_no for column_no, text in sorted(header.items(), reverse=True)}
+    chosen = [next((name for name in names if name in present), None) for names in choices]
+    positions, complete = [present.get(name) for name in chosen], None not in chosen
+    yield file_format, None, complete, HEADER_ROW, *chosen
+    for row_no, cells in chain(first.items(), rows):
+        yield file_format, None, complete, row_no, *map(cells.get, positions)
 
 
 def scan_tables(files: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:

@@ -105,8 +105,11 @@ class Store:
         """The folders that hold the table's files, oldest first."""
         return [f"{self.root}/{table}/{_COMMIT}={name}" for name in self._state["tables"][table]["commits"]]
 
-    def read(self, table: str, empty: StructType | str | None = None) -> DataFrame:
-        """A table's current rows. Before its first commit it has no rows and the columns ``empty``."""
+    def read(self, table: str, empty: StructType | str | None = None, only: DataFrame | None = None) -> DataFrame:
+        """A table's current rows. Before its first commit it has no rows and the columns ``empty``.
+
+        ``only`` holds the key values to read. They are applied first, so a small batch shuffles no long history.
+        """
         if table not in self:
             if empty is None:
                 raise KeyError(f"{self.root} has no table {table!r}")
@@ -120,6 +123,10 @@ class Store:
             **_options(entry["format"]),
         )
         keys = entry["keys"]
+        if only is not None:
+            if keys and not set(only.columns) <= set(keys):
+                raise ValueError(f"{table} is merged by {keys} and can be narrowed only by those columns")
+            rows = skew_join(rows, only.distinct(), only.columns, "left_semi")
         if keys and len(entry["commits"]) > 1:
             if entry["order_by"]:
                 rows = latest_per_key(rows, keys, entry["order_by"])
@@ -134,13 +141,13 @@ class Store:
         """The ``rows`` whose ``keys`` the table does not hold yet."""
         if table not in self:
             return rows
-        return skew_join(rows, self.read(table).select(*keys), keys, "left_anti")
+        return skew_join(rows, self.read(table, only=rows.select(*keys)).select(*keys), keys, "left_anti")
 
-    def after(self, table: str, change: Change) -> DataFrame:
-        """The rows that a table will have once ``change`` is committed."""
-        if isinstance(change, Replace) or table not in self:
+    def after(self, table: str, change: Append | Merge, only: DataFrame | None = None) -> DataFrame:
+        """The rows that a table will have once ``change`` is committed; ``only`` narrows the stored ones."""
+        if table not in self:
             return change.rows
-        stored = self.read(table)
+        stored = self.read(table, only=only)
         if isinstance(change, Append):
             return union_by_name([stored, change.rows])
         if change.order_by:

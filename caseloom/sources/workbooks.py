@@ -1,30 +1,31 @@
 """Many workbooks as one table. ``files`` has their ``file_bytes``; its other columns tag each output row."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.columns import collect_in_order
-from caseloom.sources.decoding import decode_rows
+from caseloom.sources.decoding import decode_rows, whole_or_nothing
 from caseloom.sources.xlsx import BROKEN, MAGIC, Workbook, column_number
 
 _ROWS = "error STRING, sheet_no INT, sheet_name STRING, row_no INT, cells MAP<INT, STRING>"
 
 
 def _sheet_rows(content: bytes, sheet: str | int | None) -> Iterator[tuple]:
+    book = Workbook(content)
+    for sheet_no, name in enumerate(book.sheet_names, start=1):
+        if sheet in (None, sheet_no, name):
+            for row_no, cells in book.rows(sheet_no):
+                yield None, sheet_no, name, row_no, list(cells.items())
+
+
+def _rows_or_error(content: bytes, sheet: str | int | None) -> Iterable[tuple]:
     try:
-        book = Workbook(content)
-        rows = [
-            (None, sheet_no, name, row_no, list(cells.items()))
-            for sheet_no, name in enumerate(book.sheet_names, start=1)
-            if sheet in (None, sheet_no, name)
-            for row_no, cells in book.rows(sheet_no)
-        ]
+        return whole_or_nothing(partial(_sheet_rows, content, sheet))
     except BROKEN as error:
-        rows = [(f"{type(error).__name__}: {error}", None, None, None, None)]
-    yield from rows
+        return [(f"{type(error).__name__}: {error}", None, None, None, None)]
 
 
 def scan_workbooks(files: DataFrame, sheet: str | int | None = None) -> DataFrame:
@@ -33,7 +34,7 @@ def scan_workbooks(files: DataFrame, sheet: str | int | None = None) -> DataFram
     A broken workbook gives a single row with its ``error`` instead. Files of other formats give nothing.
     """
     workbooks = files.where(F.startswith("file_bytes", F.lit(MAGIC)))
-    return decode_rows(workbooks, ["file_bytes"], partial(_sheet_rows, sheet=sheet), _ROWS)
+    return decode_rows(workbooks, ["file_bytes"], partial(_rows_or_error, sheet=sheet), _ROWS)
 
 
 def broken_workbooks(scan: DataFrame) -> DataFrame:

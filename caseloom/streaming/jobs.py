@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from caseloom.operators.shape import union_by_name
 from caseloom.plans.accounts.intake import Intake
-from caseloom.plans.accounts.registry import decide
+from caseloom.plans.accounts.registry import decide, emails_of
 from caseloom.plans.accounts.requests import DAY_SHIFT_MINUTES, account_forms, with_upload_verdicts
 from caseloom.plans.extracts.files import FOLD_ORDER, Extracts, Feed, Selection
 from caseloom.plans.extracts.snapshot import fold
@@ -20,7 +20,7 @@ from caseloom.plans.outreach.lifecycle import track_lifecycle
 from caseloom.plans.schools.report import CUTOFF, case_counts, reportable, with_report_date, with_state_code
 from caseloom.plans.sms.responses import ingest
 from caseloom.plans.training.rosters import file_sign_ups
-from caseloom.session import materialize
+from caseloom.session import checkpoint, materialize
 from caseloom.sources.folders import empty_files, watch_folder
 from caseloom.sources.store import Append, Merge, Store
 from caseloom.streaming.batches import start_job
@@ -81,16 +81,16 @@ def count_account_days(
 
     def count(batch: DataFrame, store: Store) -> None:
         checked = materialize(with_upload_verdicts(account_forms(batch), lookup_lists))
-        decided = materialize(decide(checked, store.read("emails", "email STRING")))
+        decided = materialize(decide(checked, store.read("emails", "email STRING", only=emails_of(checked))))
         added = decided.withColumn("day", day).select(
             "business_date",
             F.col("day.start").alias("window_start"),
             F.col("day.end").alias("window_end"),
             *[amount.cast("long").alias(name) for name, amount in amounts.items()],
         )
-        so_far = store.read("daily_counters", COUNTERS_SCHEMA).join(added.select(*keys).distinct(), keys, "left_semi")
+        so_far = store.read("daily_counters", COUNTERS_SCHEMA, only=decided.select("business_date"))
         totals = union_by_name([added, so_far]).groupBy(*keys).agg(*[F.sum(name).alias(name) for name in amounts])
-        emails = decided.where("accepted").select(F.explode("users.email").alias("email"))
+        emails = emails_of(decided.where("accepted"))
         store.commit({"daily_counters": Merge(totals, ["business_date"]), "emails": Append(emails)})
 
     return start_job(submissions, count, output_dir, every)
@@ -118,6 +118,6 @@ def count_school_cases(
     counts = case_counts(reportable(with_state_code(with_report_date(cases, cutoff), lookup_lists)), keys)
 
     def upsert(changed: DataFrame, store: Store) -> None:
-        store.commit({"school_counts": Merge(materialize(changed), keys)})
+        store.commit({"school_counts": Merge(checkpoint(changed), keys)})
 
     return start_job(counts, upsert, output_dir, every, output_mode="update")

@@ -4,7 +4,7 @@ The rows arrive in ``batches`` deliveries. The job is started after each and sto
 delivery but the first resumes from the checkpoint.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +18,9 @@ from caseloom.plans.sms.responses import RESPONSES_SCHEMA
 from caseloom.plans.training.rosters import SLOTS_SCHEMA
 from caseloom.session import bulk_listing, work_folder
 from caseloom.sources.archive import original_names, restore_files
-from caseloom.sources.folders import watch_folder
+from caseloom.sources.folders import child_names, watch_folder
 from caseloom.sources.store import Append, Store
-from caseloom.sources.tables import SCHEMAS, load
+from caseloom.sources.tables import load
 from caseloom.streaming import jobs
 from caseloom.streaming.batches import deliveries
 
@@ -40,50 +40,70 @@ def _by_day(moment: str) -> Column:
     return F.unix_date(F.to_date(moment))
 
 
+def _new_output(spark: SparkSession, output_dir: str | None) -> str:
+    if output_dir and child_names(spark, output_dir):
+        raise FileExistsError(f"{output_dir} is in use, and a replay into it would count its rows again")
+    return output_dir or work_folder(spark, "output")
+
+
 def _replay(
-    spark: SparkSession, data_dir: str, table: str, arrival: Column, batches: int, start: Callable[..., StreamingQuery]
+    arriving: Sequence[DataFrame], start: Callable[..., StreamingQuery], data_dir: str, output_dir: str | None
 ) -> Store:
-    inbox, output_dir = work_folder(spark, table), work_folder(spark, "output")
+    spark = arriving[0].sparkSession
+    inbox, output_dir = work_folder(spark, "inbox"), _new_output(spark, output_dir)
     lookup_lists = load(spark, data_dir, "lookup_lists")
-    for rows in deliveries(load(spark, data_dir, table), arrival, batches):
+    for rows in arriving:
         rows.write.parquet(inbox, mode="append")
-        start(spark.readStream.schema(SCHEMAS[table]).parquet(inbox), lookup_lists, output_dir).awaitTermination()
+        start(spark.readStream.schema(rows.schema).parquet(inbox), lookup_lists, output_dir).awaitTermination()
     return Store(spark, output_dir)
 
 
-def stream_account_registry(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_account_registry(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
+) -> DataFrame:
     """The user registry, built as the forms arrive in order."""
-    store = _replay(spark, data_dir, "form_submissions", F.col("seq"), batches, jobs.register_accounts)
-    return store.read("registry", REGISTRY_SCHEMA)
+    arriving = deliveries(load(spark, data_dir, "form_submissions"), F.col("seq"), batches)
+    return _replay(arriving, jobs.register_accounts, data_dir, output_dir).read("registry", REGISTRY_SCHEMA)
 
 
-def stream_daily_counters(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_daily_counters(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
+) -> DataFrame:
     """Running totals of account forms and added users, in daily windows that start at 19:00."""
-    store = _replay(spark, data_dir, "form_submissions", F.col("seq"), batches, jobs.count_account_days)
-    return store.read("daily_counters", jobs.COUNTERS_SCHEMA)
+    arriving = deliveries(load(spark, data_dir, "form_submissions"), F.col("seq"), batches)
+    return _replay(arriving, jobs.count_account_days, data_dir, output_dir).read("daily_counters", jobs.COUNTERS_SCHEMA)
 
 
-def stream_event_lifecycle(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_event_lifecycle(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
+) -> DataFrame:
     """Each outreach event's state, kept as its forms arrive in any order."""
-    store = _replay(spark, data_dir, "form_submissions", F.hash("seq"), batches, jobs.track_events)
-    return store.read("responses", STATE_SCHEMA)
+    arriving = deliveries(load(spark, data_dir, "form_submissions"), F.hash("seq"), batches)
+    return _replay(arriving, jobs.track_events, data_dir, output_dir).read("responses", STATE_SCHEMA)
 
 
-def stream_slot_rosters(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_slot_rosters(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
+) -> DataFrame:
     """Each training slot's address list and links, refreshed as sign-ups arrive."""
-    store = _replay(spark, data_dir, "form_submissions", _by_day("submitted_at"), batches, jobs.roster_sign_ups)
-    return store.read("slots", SLOTS_SCHEMA)
+    arriving = deliveries(load(spark, data_dir, "form_submissions"), _by_day("submitted_at"), batches)
+    return _replay(arriving, jobs.roster_sign_ups, data_dir, output_dir).read("slots", SLOTS_SCHEMA)
 
 
-def stream_school_counts(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_school_counts(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
+) -> DataFrame:
     """Each school's cases per report day, with past days corrected as late cases are entered."""
-    store = _replay(spark, data_dir, "school_cases", _by_day("entered_at"), batches, jobs.count_school_cases)
+    arriving = deliveries(load(spark, data_dir, "school_cases"), _by_day("entered_at"), batches)
+    store = _replay(arriving, jobs.count_school_cases, data_dir, output_dir)
     return store.read("school_counts", jobs.SCHOOL_COUNTS_SCHEMA)
 
 
-def stream_sms_ingest(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_sms_ingest(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
+) -> DataFrame:
     """The responses table, loaded as the files arrive in the inbox."""
-    inbox, output_dir = work_folder(spark, "inbox"), work_folder(spark, "output")
+    inbox, output_dir = work_folder(spark, "inbox"), _new_output(spark, output_dir)
     person_matches = load(spark, data_dir, "person_matches")
     for files in deliveries(load(spark, data_dir, "sms_files"), _by_day("arrived_at"), batches):
         restore_files(files, inbox)
@@ -92,9 +112,11 @@ def stream_sms_ingest(spark: SparkSession, data_dir: str, *, batches: int = BATC
     return Store(spark, output_dir).read("responses", RESPONSES_SCHEMA)
 
 
-def stream_extract_upsert(spark: SparkSession, data_dir: str, *, batches: int = BATCHES) -> DataFrame:
+def stream_extract_upsert(
+    spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
+) -> DataFrame:
     """The snapshot of results, kept as the daily files arrive in any order."""
-    inbox, output_dir = work_folder(spark, "extracts"), work_folder(spark, "output")
+    inbox, output_dir = work_folder(spark, "extracts"), _new_output(spark, output_dir)
     left_out = []
     for lines in deliveries(load(spark, data_dir, "extract_lines"), F.hash("file_path"), batches):
         left_out.append(restore_extracts(lines, inbox, Selection.to_fold(RESULTS)))

@@ -176,11 +176,13 @@ def test_later_runs_load_only_new_and_repaired_files(spark, tmp_path, output_dir
         queries.sms_response_ingest(spark, data_dir, inbox_dir=str(inbox), output_dir=output_dir)
         return Store(spark, output_dir)
 
-    store = run(long="Sent,3/5,c,y,\n" * 20_001, no_rows="Duplicate,3/5,c,y,", empty="")
+    store = run(long="Sent,3/5,c,y,\n" * 60_001, no_rows="Duplicate,3/5,c,y,", empty="")
     assert_rows(
         store.read("set_aside"), [("Aftercare SMS 3-5-2021.empty", "unreadable", "ValueError: the file is empty")]
     )
+    status = queries.sms_inbox_status(spark, str(inbox), output_dir)
+    assert_rows(status.select("status", "load_order"), [("loaded", None), ("loaded", None), ("new", 1)])
     store = run(no_rows="Sent,3/5,c,changed,", empty="Sent,3/5,c,n,")
     assert_rows(store.read("last_run").select("q_1a"), [("2",)])
     assert store.read("set_aside").isEmpty()
-    assert_rows(run().read("responses").groupBy("q_1a").count(), [("1", 20_001), ("2", 1)])
+    assert_rows(run().read("responses").groupBy("q_1a").count(), [("1", 60_001), ("2", 1)])

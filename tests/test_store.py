@@ -1,7 +1,9 @@
+from urllib.parse import urlparse
+
 import pytest
 from pyspark.sql import functions as F
 
-from caseloom.session import materialize, shared_folder, work_folder
+from caseloom.session import checkpoint, materialize, shared_folder, work_folder
 from caseloom.sources.store import Append, Merge, Replace, Store
 from caseloom.sources.tables import local_rows
 from tests.support import assert_rows
@@ -63,5 +65,6 @@ def test_a_table_that_was_never_written(spark, output_dir):
 def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir", "") in shared_folder(spark)
     assert work_folder(spark, "x").startswith(shared_folder(spark))
-    kept = materialize(spark.range(3))._jdf.queryExecution().logical().rdd()
+    assert all(urlparse(shared_folder(spark)).path in file for file in materialize(spark.range(3)).inputFiles())
+    kept = checkpoint(spark.range(3))._jdf.queryExecution().logical().rdd()
     assert kept.getCheckpointFile().get().startswith(shared_folder(spark))

@@ -14,6 +14,7 @@ from caseloom.sources.store import Store
 from caseloom.sources.tables import SCHEMAS
 from caseloom.streaming import jobs
 from caseloom.streaming.batches import deliveries
+from caseloom.streaming.queries import stream_school_counts
 from tests.support import NOON, assert_rows, form, lists, table
 
 
@@ -102,3 +103,9 @@ def test_deliveries_hold_every_row_once_and_in_order(spark):
     parts = [sorted(row.id for row in part.collect()) for part in deliveries(rows, F.col("arrival"), 4)]
     assert sum(parts, []) == list(range(-50, 50))
     assert all(20 <= len(part) <= 30 for part in parts)
+
+
+def test_a_replay_refuses_an_output_folder_that_is_in_use(spark, awkward_dir, output_dir):
+    stream_school_counts(spark, awkward_dir, batches=1, output_dir=output_dir)
+    with pytest.raises(FileExistsError, match="in use"):
+        stream_school_counts(spark, awkward_dir, output_dir=output_dir)

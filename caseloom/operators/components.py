@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.operators.joins import skew_join
+from caseloom.operators.joins import salted_join
 from caseloom.session import checkpoint
 
 
@@ -54,6 +54,6 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
         if _is_settled(links):
             return links.withColumnRenamed("parent", "component")
         upward = links.toDF("parent", "grandparent").groupBy("parent").agg(F.min("grandparent").alias("grandparent"))
-        links = skew_join(links, upward, ["parent"], "left").select(
+        links = salted_join(links, upward, ["parent"], ["node"], "left").select(
             "node", F.coalesce("grandparent", "parent").alias("parent")
         )

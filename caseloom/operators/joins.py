@@ -14,6 +14,8 @@ from caseloom.functions.text import is_blank
 from caseloom.operators.keyed import first_per_key
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+HOT_SHARE = 0.02
+_SALTS_PER_PARTITION = 8
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
@@ -40,6 +42,27 @@ def skew_join(facts: DataFrame, per_key: DataFrame, on: Sequence[str], how: str
     return joined.selectExpr(*map(quoted, layout))
 
 
+def salted_join(
+    facts: DataFrame, per_key: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As ``skew_join``, but the hottest keys are split whether or not adaptive execution steps in.
+
+    One pass over the keys of ``facts`` finds those above ``HOT_SHARE`` of the rows. Their rows get a salt from
+    the ``spread_by`` columns, and their partners in ``per_key`` are repeated for every salt. That pass is cheap
+    for a stored table; for facts that are costly to compute, use ``skew_join``.
+    """
+    key_hash = f"hash({', '.join(map(quoted, on))})"
+    (hot,) = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()
+    if not hot:
+        return skew_join(facts, per_key, on, how)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
+    salts = F.when(is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1)
+    left = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return skew_join(left, right, [*on, "_salt"], how).drop("_salt")
+
+
 def list_entries(lookup_lists: DataFrame, *list_names: str) -> DataFrame:
     """The ``(seq, entry_key, entry_value)`` rows of some hand-kept lists."""
     return lookup_lists.where(F.col("list_name").isin(*list_names)).select("seq", "entry_key", "entry_value")

@@ -49,12 +49,12 @@ def label_subsets(df: DataFrame, subsets: Mapping[str, Column], name: str = "sub
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits, before costly work on each row.
+    """Give every core a share of a table that has fewer files than there are cores, before costly work on each row.
 
-    A large input already has enough splits and is not shuffled.
+    A large table has enough files and is not shuffled.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if len(df.inputFiles()) < cores else df
 
 
 def computed_once(df: DataFrame, **columns: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.operators.joins import skew_join
+from caseloom.operators.joins import salted_join, skew_join
 from caseloom.operators.shape import union_by_name
 from caseloom.session import concurrently, materialize
 
@@ -131,7 +131,7 @@ def near_duplicates(df: DataFrame, id_column: str, text: str, max_distance: int,
     """
     rows = df.select(id_column, *on, text).dropna()
     shared_blocks = rows.groupBy(*on).count().where(F.col("count") > 1).drop("count")
-    rows = materialize(skew_join(rows, shared_blocks, on, "left_semi"))
+    rows = materialize(salted_join(rows, shared_blocks, on, [id_column], "left_semi"))
     texts = materialize(rows.groupBy(*on, text).agg(F.ceil(F.count("*") / _ROWS_PER_TILE).alias("tiles")))
     tiled = skew_join(rows, texts, [*on, text]).withColumn("tile", F.pmod(F.xxhash64(id_column), F.col("tiles")))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.columns import or_zero
 from caseloom.functions.text import serial_id
-from caseloom.operators.joins import skew_join, with_lookup
+from caseloom.operators.joins import salted_join, skew_join, with_lookup
 from caseloom.operators.keyed import first_per_key
 from caseloom.operators.ordered import number_rows, with_running
 from caseloom.plans.accounts.requests import BULK, OTHER, SELF, USER_FIELDS, full_name, requested_users
@@ -108,7 +108,7 @@ def originals(decided: DataFrame, registry: DataFrame, all_forms: DataFrame) ->
     )
     accounts = first_per_key(registry.select("email", "seq", "row_no", *shown), ["email"], ["seq", "row_no"])
     accounts = accounts.withColumnsRenamed({name: f"original_{name}" for name in shown})
-    return skew_join(_refused(decided), accounts.join(requesters, "seq").drop("seq", "row_no"), ["email"])
+    return salted_join(_refused(decided), accounts.join(requesters, "seq").drop("seq", "row_no"), ["email"], ["seq"])
 
 
 def match_counts(decided: DataFrame) -> DataFrame:

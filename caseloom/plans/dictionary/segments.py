@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.recode import first_that_applies
 from caseloom.functions.text import blank_to_null, split_key_value, trim_white_space
-from caseloom.operators.joins import skew_join, with_lookup
+from caseloom.operators.joins import salted_join, with_lookup
 from caseloom.operators.ordered import with_running
 
 SEGMENT = ["doc_id", "segment"]
@@ -68,7 +68,7 @@ def property_lines(located: DataFrame, segments: DataFrame, lookup_lists: DataFr
     lines = located.where(is_property_line()).select(
         "doc_id", "pos", "segment", name.alias("raw_property"), value.alias("property_value")
     )
-    in_text = skew_join(lines, segments.where(_is("text")).select(*SEGMENT), SEGMENT, "left_semi")
+    in_text = salted_join(lines, segments.where(_is("text")).select(*SEGMENT), SEGMENT, ["pos"], "left_semi")
     corrected = F.coalesce("correction", "raw_property").alias("property")
     return with_lookup(in_text, lookup_lists, "property_corrections", "raw_property", "correction").select(
         "doc_id", "pos", "segment", "raw_property", corrected, "property_value"

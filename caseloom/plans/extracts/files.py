@@ -8,7 +8,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.columns import or_empty_list, or_zero, text_list
+from caseloom.functions.columns import any_of, or_empty_list, or_zero, text_list
 from caseloom.functions.csv_records import csv_fields, is_csv_record
 from caseloom.functions.dates import iso_date
 from caseloom.functions.recode import code_map, first_that_applies
@@ -68,6 +68,9 @@ class Selection:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """The rows whose ``file_path`` is selected, with its ``root`` and ``file_date`` (null for a stray)."""
+        if not self.strays:
+            # A rough test first, because a scan can apply this one.
+            df = df.where(any_of(F.col("file_path").contains(f"{feed.root}_") for feed in self.feeds))
         root = F.regexp_extract("file_path", _DATED_NAME, 1)
         day = F.when(root.isin([feed.root for feed in self.feeds]), iso_date(F.substring("file_path", -14, 10)))
         dated = computed_once(df, file_date=day).withColumn("root", F.when(F.col("file_date").isNotNull(), root))

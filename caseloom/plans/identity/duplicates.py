@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from caseloom.functions.dates import iso_date
 from caseloom.functions.text import blank_to_null, comparable, compose
 from caseloom.operators.components import connected_components
-from caseloom.operators.joins import skew_join
+from caseloom.operators.joins import salted_join
 from caseloom.operators.similarity import near_duplicates
+from caseloom.session import materialize
 
 
 def compared_name() -> Column:
@@ -30,14 +31,17 @@ def identity_clusters(contacts: DataFrame, person_matches: DataFrame) -> DataFra
     parts = [blank_to_null(comparable(name)) for name in ("first_name", "last_name", "birth_date")]
     by_name = contacts.where(F.concat(*parts).isNotNull()).select("contact_id", F.array(*parts).alias("trait"))
     matches = person_matches.dropna(subset=["source_id", "person_id"]).select(
-        F.col("source_id").alias("contact_id"), F.array("person_id").alias("trait")
+        F.col("source_id").alias("contact_id"), F.array("person_id").alias("trait"), "seq"
     )
-    traits = by_name.union(matches.join(ids, "contact_id", "left_semi"))
+    known_matches = salted_join(matches, ids, ["contact_id"], ["seq"], "left_semi")
+    traits = materialize(by_name.union(known_matches.drop("seq").distinct()))
     # Linking the contacts that share a trait to the smallest of them connects them without forming pairs.
     hubs = traits.groupBy("trait").agg(F.min("contact_id").alias("hub"), F.count("*").alias("holders"))
-    edges = skew_join(traits, hubs.where(F.col("holders") > 1), ["trait"])
+    edges = salted_join(traits, hubs.where(F.col("holders") > 1), ["trait"], ["contact_id"])
 
     linked = connected_components(edges, "contact_id", "hub").toDF("contact_id", "cluster_id")
     sizes = linked.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    members = ids.join(linked, "contact_id", "left").withColumn("cluster_id", F.coalesce("cluster_id", "contact_id"))
-    return skew_join(members, sizes, ["cluster_id"], "left").fillna({"cluster_size": 1})
+    members = salted_join(linked, sizes, ["cluster_id"], ["contact_id"])
+    clustered = members.unionByName(sizes.withColumn("contact_id", F.col("cluster_id")))
+    alone = {"cluster_id": F.coalesce("cluster_id", "contact_id"), "cluster_size": F.coalesce("cluster_size", F.lit(1))}
+    return ids.join(clustered, "contact_id", "left").withColumns(alone)

@@ -10,10 +10,10 @@ from caseloom.functions.dates import wall_clock
 from caseloom.functions.recode import code_map
 from caseloom.functions.text import blank_to_null, comparable
 from caseloom.operators.classifier import Classifier, binary_quality
-from caseloom.operators.joins import skew_join
-from caseloom.plans.demographics.cohort import exposures
+from caseloom.operators.joins import salted_join
+from caseloom.plans.demographics.cohort import exposures, with_contact
 from caseloom.plans.demographics.contacts import age_group, backfill_boroughs
-from caseloom.session import checkpoint
+from caseloom.session import checkpoint, materialize
 from caseloom.sources.store import Replace, Store
 
 UPTAKE_FEATURES = ("age_group", "gender", "language", "borough", "race")
@@ -37,7 +37,7 @@ def uptake_examples(people: DataFrame, results: DataFrame, races: DataFrame, loo
         code_map("at_home_testing", {"Yes": 1, "No": 0}).alias("label"),
     )
     traits = _traits(backfill_boroughs(people, lookup_lists)).join(race, "contact_id", "left")
-    return skew_join(answers, traits, ["contact_id"], "left")
+    return with_contact(answers, traits, "left")
 
 
 def call_examples(people: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def call_examples(people: DataFrame, interactions: DataFrame) -> DataFrame:
         comparable("channel").alias("channel"),
     ).distinct()
     timed = attempts.withColumns({"hour": F.hour("at"), "weekday": F.weekday("at")})
-    return skew_join(timed, _traits(people), ["contact_id"], "left")
+    return salted_join(materialize(timed), _traits(people), ["contact_id"], ["interaction_id"], "left")
 
 
 def learn_and_score(

@@ -17,6 +17,7 @@ from caseloom.operators.keyed import latest_per_key
 from caseloom.operators.shape import computed_once
 from caseloom.sources.forms import of_form
 
+# The zone of the times on the form, and the status that withdraws an event.
 ZONE = "America/New_York"
 CANCELED = "Canceled"
 # The form's questions: those that take several values, then those that take one.

@@ -10,7 +10,7 @@ from caseloom.functions.text import or_empty, squeeze_white_space
 from caseloom.operators.intervals import overlap_counts
 from caseloom.operators.joins import count_by, list_entries, list_keys, skew_join
 from caseloom.operators.outbox import Template, with_message
-from caseloom.plans.demographics.cohort import exposures
+from caseloom.plans.demographics.cohort import exposures, with_contact
 from caseloom.plans.demographics.contacts import ZIP_LISTS, preferred_zip
 from caseloom.plans.outreach.forms import ZONE, with_schedule
 from caseloom.session import materialize
@@ -66,7 +66,7 @@ def coverage_by_zip(current: DataFrame, contacts: DataFrame, results: DataFrame,
     """Events beside exposures for each listed ZIP and month that has either."""
     event_month = month_start(upcoming_date("month_day", "submitted_at"))
     events = current.select("zip", event_month.alias("month"), F.lit(True).alias("is_event"))
-    exposed = skew_join(exposures(results), contacts.select("contact_id", preferred_zip().alias("zip")), ["contact_id"])
+    exposed = with_contact(exposures(results), contacts.select("contact_id", preferred_zip().alias("zip")))
     both = events.union(exposed.select("zip", month_start("intake_completed"), F.lit(False))).dropna()
     counts = count_by(both, ["zip", "month"], {"event_count": F.col("is_event"), "exposure_count": ~F.col("is_event")})
     listed = counts.join(list_keys(lookup_lists, *ZIP_LISTS, name="zip"), "zip", "left_semi")

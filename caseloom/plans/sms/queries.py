@@ -36,7 +36,7 @@ def sms_response_ingest(
     """
     folder = inbox_dir or work_folder(spark, "inbox")
     if not inbox_dir:
-        restore_files(load(spark, data_dir, "sms_files"), folder)
+        restore_files(_archived_files(spark, data_dir), folder)
     listing = list_folder(spark, folder)
     store = Store.at(spark, output_dir)
     responses.ingest(listing if inbox_dir else original_names(listing), load(spark, data_dir, "person_matches"), store)

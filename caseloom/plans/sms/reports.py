@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.dates import month_start
 from caseloom.functions.display import BLANK, percent
 from caseloom.functions.text import label_missing
-from caseloom.operators.joins import skew_join
+from caseloom.operators.joins import count_by
 from caseloom.plans.sms.responses import NO, NOT_GIVEN, YES
 
 
@@ -27,19 +27,22 @@ def replies_by_language(responses: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per month and preferred language, the kinds of reply and the share that is a clear yes or no."""
     languages = contacts.select(F.col("contact_id").alias("source_id"), "preferred_language")
     code = F.col("q_1a")
+    kinds = {
+        "yes_count": code == YES,
+        "no_count": code == NO,
+        "silent_count": code == NOT_GIVEN,
+        "other_count": ~code.isin(YES, NO, NOT_GIVEN),
+    }
+    # Counting per sender first leaves one row a month for even the busiest id to be joined.
+    monthly = responses.withColumn("month", month_start("filename_date"))
+    senders = count_by(monthly, ["month", "source_id", "person_id"], {"message_count": F.lit(True), **kinds})
     return (
-        skew_join(responses, languages, ["source_id"], "left")
-        .groupBy(
-            month_start("filename_date").alias("month"),
-            label_missing("preferred_language", BLANK).alias("preferred_language"),
-        )
+        senders.join(languages, "source_id", "left")
+        .groupBy("month", label_missing("preferred_language", BLANK).alias("preferred_language"))
         .agg(
-            F.count("*").alias("message_count"),
+            F.sum("message_count").alias("message_count"),
             F.count_distinct("person_id").alias("person_count"),
-            F.count_if(code == YES).alias("yes_count"),
-            F.count_if(code == NO).alias("no_count"),
-            F.count_if(code == NOT_GIVEN).alias("silent_count"),
-            F.count_if(~code.isin(YES, NO, NOT_GIVEN)).alias("other_count"),
+            *[F.sum(kind).alias(kind) for kind in kinds],
         )
         .withColumn("clear_pct", percent(F.col("yes_count") + F.col("no_count"), "message_count"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.columns import ColumnOrName
 from caseloom.functions.recode import all_that_apply, code_map, first_that_applies
 from caseloom.functions.text import label_missing
-from caseloom.operators.joins import skew_join
+from caseloom.operators.joins import salted_join
 from caseloom.plans.identity.crosswalk import current_matches
 from caseloom.plans.sms.inbox import HEADERS, response_files
 from caseloom.session import materialize
@@ -34,14 +34,14 @@ def judge_rows(files: DataFrame, person_matches: DataFrame) -> DataFrame:
 
     Header rows, and the rows of a file that lacks a column, have no fate.
     """
-    scan = scan_tables(files.where(F.col("filename_date").isNotNull()), HEADERS)
+    scan = materialize(scan_tables(files.where(F.col("filename_date").isNotNull()), HEADERS))
     fates = [
         ((F.col("row_no") == HEADER_ROW) | ~F.col("complete"), None),
         (F.col("result").isNull() | (F.col("result") == "Duplicate"), "dropped_result"),
         (F.col("contact_date").isNull(), "dropped_date"),
         (F.col("person_id").isNull(), "dropped_unmatched"),
     ]
-    matched = skew_join(scan, current_matches(person_matches), ["source_id"], "left")
+    matched = salted_join(scan, current_matches(person_matches), ["source_id"], ["file_name", "row_no"], "left")
     return matched.withColumn("fate", first_that_applies(fates, "loaded_rows"))
 
 

@@ -25,6 +25,7 @@ FOLLOW_UP = Template(
     "Thank you for joining us on {day_label}. Everything we went through is here:\n\n"
     "Recording: {video}\nSlides: {slides}\nCall script: {script}\nCommon questions: {faq}\nRoles: {roles}",
 )
+# The lookup list of each meeting detail, and the settings that a follow-up links to.
 MEETING_DETAILS = {"url": "slot_url", "phone": "slot_phone", "meeting_id": "slot_meeting_id"}
 RESOURCES = ("video", "slides", "script", "faq", "roles")
 FOLLOW_UPS_SCHEMA = """

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from caseloom.operators.joins import broadcast_if_small, skew_join
+from caseloom.operators.joins import broadcast_if_small, salted_join, skew_join
 from caseloom.operators.keyed import latest_per_key
 from caseloom.operators.ordered import number_rows
 from caseloom.plans.demographics.queries import demographic_report_outline, monthly_exposed_cohort
@@ -43,6 +43,18 @@ def test_a_hot_key_is_split_in_a_join_with_an_aggregate(skewed, setting):
     assert "skew=true" in physical_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_a_hot_key_without_adaptive_execution(spark, skewed, setting, how):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    setting("spark.sql.adaptive.enabled", "false")
+    partners = spark.range(ROWS).select((F.col("id") / 2).cast("long").alias("key"), F.col("id").alias("partner"))
+    joined = salted_join(skewed, partners, ["key"], ["id"], how)
+    plain = skewed.join(partners, "key", how).select(joined.columns)
+    assert joined.exceptAll(plain).union(plain.exceptAll(joined)).isEmpty()
+    loads = [task["count"] for task in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) * 0.25
+
+
 def test_versions_are_reduced_before_the_shuffle(skewed):
     assert "partial_max_by" in physical_plan(latest_per_key(skewed, ["key"], ["id"]))
 

@@ -54,12 +54,16 @@ def feed_of(table: str, key: str | None = None) -> Feed:
 
 @dataclass(frozen=True)
 class Selection:
-    """Which files to read: those of ``feeds`` dated ``start`` through ``end``, and with ``strays`` all others too."""
+    """Which files to read: those of ``feeds`` dated ``start`` through ``end``, and with ``strays`` all others too.
+
+    Files whose ``file_path`` is in the table ``skip`` are left out.
+    """
 
     feeds: Sequence[Feed] = FEEDS
     start: dt.date | None = None
     end: dt.date | None = None
     strays: bool = False
+    skip: DataFrame | None = None
 
     @classmethod
     def to_fold(cls, *feeds: Feed, start: dt.date = FLOOR, end: dt.date | None = None) -> "Selection":
@@ -71,6 +75,8 @@ class Selection:
         if not self.strays:
             # A rough test first, because a scan can apply this one.
             df = df.where(any_of(F.col("file_path").contains(f"{feed.root}_") for feed in self.feeds))
+        if self.skip is not None:
+            df = skew_join(df, self.skip.select("file_path"), ["file_path"], "left_anti")
         root = F.regexp_extract("file_path", _DATED_NAME, 1)
         day = F.when(root.isin([feed.root for feed in self.feeds]), iso_date(F.substring("file_path", -14, 10)))
         dated = computed_once(df, file_date=day).withColumn("root", F.when(F.col("file_date").isNotNull(), root))

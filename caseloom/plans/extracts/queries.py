@@ -5,6 +5,7 @@ Each reads the CSV files under ``extract_dir`` if that is given, and otherwise t
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from caseloom.operators.completeness import field_completeness
 from caseloom.operators.ordered import head_and_tail
 from caseloom.operators.shape import conform_columns, union_by_name
-from caseloom.plans.extracts import deliveries, history, quality, snapshot
+from caseloom.plans.extracts import deliveries, history, incremental, quality, snapshot
 from caseloom.plans.extracts.files import (
     CONTACTS,
     FEEDS,
@@ -221,9 +222,10 @@ def extract_incremental_merge(
     A new store first commits the files through ``base_date``, so that a failure in the later deltas keeps the base.
     """
     store = Store.at(spark, output_dir)
-    for end in [None] if "applied_dates" in store else [base_date, None]:
-        snapshot.merge_days(open_extracts(spark, data_dir, extract_dir, Selection.to_fold(*FEEDS, end=end)), store)
-    return snapshot.merge_history(store)
+    for end in [base_date, None] if store.is_new else [None]:
+        selection = Selection.to_fold(*FEEDS, end=end)
+        incremental.merge_new_files(partial(open_extracts, spark, data_dir, extract_dir), selection, store)
+    return incremental.merge_history(store)
 
 
 def extract_version_history(

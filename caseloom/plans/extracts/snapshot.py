@@ -1,31 +1,26 @@
-"""Folding extracts into the current row of each record, all at once or day by day into a stored table."""
+"""Folding extracts into the current row of each record."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.columns import quoted, unique_names
 from caseloom.functions.dates import leading_date
-from caseloom.operators.joins import count_by, overlay_counts
 from caseloom.operators.keyed import latest_per_key
-from caseloom.operators.shape import union_by_name
 from caseloom.plans.extracts.files import FOLD_ORDER, MODIFIED, Extracts
-from caseloom.session import concurrently, materialize
-from caseloom.sources.store import Append, Merge, Replace, Store
+from caseloom.sources.store import RESERVED_COLUMNS, Replace, Store
 
 # What a snapshot row says about itself, beside the delivered fields.
 BOOKKEEPING = ("record_id", *FOLD_ORDER, "modified_date")
-_DAY = ["root", "file_date"]
-_APPLIED_SCHEMA = "root STRING, file_date DATE, inserted BIGINT, updated BIGINT, unchanged BIGINT"
 
 
 def snapshot_columns(fields: Sequence[str]) -> dict[str, str]:
     """The snapshot column of each field: its own name, unless that is empty or taken."""
-    return unique_names(fields, taken=BOOKKEEPING)
+    return unique_names(fields, taken=[*BOOKKEEPING, *RESERVED_COLUMNS])
 
 
-def _field_columns(fields: Sequence[str], in_values: Sequence[str]) -> list[str]:
+def field_columns(fields: Sequence[str], in_values: Sequence[str]) -> list[str]:
     """Expressions that spread ``values``, which holds the fields ``in_values``, into the columns of ``fields``."""
     return [f"`values`[{in_values.index(name)}] AS {quoted(to)}" for name, to in snapshot_columns(fields).items()]
 
@@ -34,7 +29,7 @@ def delivered_rows(extracts: Extracts, fields: Sequence[str], missing_tokens: Se
     """Every accepted line, unfolded, with a text column per field; ``missing_tokens`` read as null."""
     values = F.transform("values", lambda text: F.when(~text.isin(*missing_tokens), text))
     lines = extracts.accepted(fields).withColumn("values", values)
-    return lines.selectExpr(*FOLD_ORDER, *_field_columns(fields, list(fields)))
+    return lines.selectExpr(*FOLD_ORDER, *field_columns(fields, list(fields)))
 
 
 def fold(extracts: Extracts, fields: Sequence[str]) -> DataFrame:
@@ -45,7 +40,7 @@ def fold(extracts: Extracts, fields: Sequence[str]) -> DataFrame:
     read = list(dict.fromkeys([MODIFIED, *fields]))
     winners = latest_per_key(extracts.accepted(read).drop("root"), ["record_id"], FOLD_ORDER)
     dated = winners.withColumn("modified_date", leading_date(F.get("values", 0)))
-    return dated.selectExpr(*BOOKKEEPING, *_field_columns(fields, read))
+    return dated.selectExpr(*BOOKKEEPING, *field_columns(fields, read))
 
 
 def delivered_fields(extracts: Extracts, first: Sequence[str] = ()) -> list[str]:
@@ -62,73 +57,3 @@ def publish_snapshot(
     snapshot = fold(extracts, delivered_fields(extracts, first))
     store.commit({"snapshot": Replace(snapshot), "quarantine": Replace(rejected)})
     return store.read("snapshot")
-
-
-def _stored_values(store: Store, root: str, names: Sequence[str]) -> DataFrame:
-    """A stored snapshot with its fields as one array in the order of ``names``."""
-    columns = snapshot_columns(store.note("fields")[root])
-    values = [quoted(columns[name]) if name in columns else F.lit(None) for name in names]
-    return store.read(root).select(
-        F.lit(root).alias("root"),
-        "record_id",
-        "file_date",
-        F.array(*values).cast("array<string>").alias("values"),
-        F.lit(True).alias("is_stored"),
-    )
-
-
-def _daily_effects(deltas: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
-    """Per root and date, how many delta records insert, update or leave unchanged the version before them."""
-    # A record has at most one version per day here, so its window is as short as the calendar.
-    by_date = Window.partitionBy("root", "record_id").orderBy("file_date")
-    later = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    versions = union_by_name([deltas.withColumn("is_stored", F.lit(False)), *stored]).withColumns(
-        {
-            "before": F.lag("values").over(by_date),
-            "stored_on": F.max(F.when(F.col("is_stored"), F.col("file_date"))).over(later),
-        }
-    )
-    applies = ~(F.col("stored_on") > F.col("file_date")).eqNullSafe(True)
-    inserts = applies & F.col("before").isNull()
-    updates = applies & ~inserts & (F.col("before") != F.col("values"))
-    effects = {"inserted": inserts, "updated": updates, "unchanged": ~inserts & ~updates}
-    return count_by(versions.where(~F.col("is_stored")), _DAY, effects)
-
-
-def merge_days(extracts: Extracts, store: Store) -> None:
-    """Upsert the dates that ``store`` has not applied yet into its snapshot table of each root.
-
-    The tables gain columns as they appear, and ``applied_dates`` records what each date did. A date that comes
-    late never overwrites a newer version. Snapshots and dates are committed together.
-    """
-    known = store.note("fields", {})
-    fields = known | {
-        root: list(dict.fromkeys([*known.get(root, []), *names])) for root, names in extracts.column_names().items()
-    }
-    roots = [feed.root for feed in extracts.feeds]
-    names = list(dict.fromkeys(name for root in roots for name in fields[root]))
-
-    applied = store.read("applied_dates", _APPLIED_SCHEMA)
-    lines = extracts.accepted(names).join(applied, _DAY, "left_anti")
-    days, deltas = concurrently(
-        store.spark,
-        lambda: materialize(extracts.paths.select(*_DAY).distinct().join(applied, _DAY, "left_anti")),
-        lambda: materialize(latest_per_key(lines, [*_DAY, "record_id"], FOLD_ORDER)),
-    )
-    if days.isEmpty():
-        return
-
-    def upsert(root: str) -> Merge:
-        newest = latest_per_key(deltas.where(F.col("root") == root), ["record_id"], FOLD_ORDER)
-        rows = newest.selectExpr("record_id", *FOLD_ORDER, *_field_columns(fields[root], names))
-        return Merge(rows, ["record_id"], FOLD_ORDER)
-
-    effects = _daily_effects(deltas, [_stored_values(store, root, names) for root in roots if root in store])
-    changes = {root: upsert(root) for root in roots} | {"applied_dates": Append(overlay_counts(days, effects, _DAY))}
-    store.commit(changes, {"fields": fields})
-
-
-def merge_history(store: Store) -> DataFrame:
-    """What each applied date did, and how many records its root had afterwards."""
-    applied = store.read("applied_dates", _APPLIED_SCHEMA)
-    return applied.withColumn("snapshot_rows", F.sum("inserted").over(Window.partitionBy("root").orderBy("file_date")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.columns import or_zero
 from caseloom.functions.recode import code_map, first_that_applies
-from caseloom.operators.joins import skew_join
+from caseloom.operators.joins import salted_join
 from caseloom.operators.keyed import latest_per_key
 from caseloom.operators.ordered import with_running
 from caseloom.plans.outreach.events import calendar_events, partner_rows, with_calendar
@@ -29,10 +29,13 @@ def arriving_forms(submissions: DataFrame, lookup_lists: DataFrame, store: Store
     """
     new = store.unseen(of_form(submissions, "outreach"), "applied_forms", ["seq"])
     forms = with_calendar(event_forms(new), lookup_lists)
-    stored = store.read("responses", STATE_SCHEMA, only=new.select("response_id"))
-    state = stored.select("response_id", F.struct("*").alias("stored"))
-    is_stale = (F.col("seq") < F.col("stored.last_seq")).eqNullSafe(True)
-    return skew_join(forms, state, ["response_id"], "left").withColumn("is_stale", is_stale)
+    if "responses" in store:
+        stored = store.read("responses", only=new.select("response_id"))
+        state = stored.select("response_id", F.struct("*").alias("stored"))
+        forms = salted_join(forms, state, ["response_id"], ["seq"], "left")
+    else:
+        forms = forms.withColumn("stored", F.lit(None).cast(f"STRUCT<{STATE_SCHEMA}>"))
+    return forms.withColumn("is_stale", (F.col("seq") < F.col("stored.last_seq")).eqNullSafe(True))
 
 
 def _change(target: str, calendar: Column, calendar_before: Column) -> Column:

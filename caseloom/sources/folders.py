@@ -33,12 +33,10 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly in a folder; none if it does not exist."""
-    file_system, location = _hadoop(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _hadoop(spark, path)
+    return file_system.exists(location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

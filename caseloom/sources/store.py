@@ -23,7 +23,7 @@ from caseloom.operators.joins import skew_join
 from caseloom.operators.keyed import latest_per_key
 from caseloom.operators.shape import union_by_name
 from caseloom.session import concurrently, work_folder
-from caseloom.sources.folders import child_names, publish_text, read_text
+from caseloom.sources.folders import exists, publish_text, read_text
 from caseloom.sources.tables import no_rows
 
 # Standard CSV that keeps text exactly: doubled quotes, quoted line breaks and no trimming.
@@ -37,7 +37,7 @@ CSV_OPTIONS = {
 # A merged table is rewritten whole once it has this many folders, which keeps reading it cheap.
 MAX_MERGE_FOLDERS = 16
 _SMALL_TABLE_ROWS = 100_000
-_COMMIT, _REMOVED = "commit", "_removed"
+_COMMIT, _REMOVED = RESERVED_COLUMNS = ("commit", "_removed")
 
 
 @dataclass(frozen=True)
@@ -85,9 +85,8 @@ class Store:
         self.root = root.rstrip("/")
         self._stamp = dict(stamp or {})
         self._state = {"version": 0, "tables": {}, "notes": {}}
-        published = [name for name in child_names(spark, f"{self.root}/_commits") if name.endswith(".json")]
-        if published:
-            self._state = json.loads(read_text(spark, f"{self.root}/_commits/{max(published)}"))
+        if version := self._last_version():
+            self._state = json.loads(read_text(spark, self._commit_file(version)))
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None) -> "Store":
@@ -97,6 +96,11 @@ class Store:
     def __contains__(self, table: str) -> bool:
         return table in self._state["tables"]
 
+    @property
+    def is_new(self) -> bool:
+        """True until the first commit."""
+        return self._state["version"] == 0
+
     def note(self, name: str, default: Any = None) -> Any:
         """A small value that was committed together with the tables."""
         return self._state["notes"].get(name, default)
@@ -167,7 +171,7 @@ class Store:
             "tables": self._state["tables"] | dict(zip(changes, concurrently(self.spark, *writes))),
             "notes": self._state["notes"] | self._stamp | dict(notes or {}),
         }
-        publish_text(self.spark, f"{self.root}/_commits/{version:08d}.json", json.dumps(state))
+        publish_text(self.spark, self._commit_file(version), json.dumps(state))
         self._state = state
 
     def append_new(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -175,6 +179,19 @@ class Store:
         self.commit({table: Append(self.unseen(rows, table, keys))})
         return self.read(table)
 
+    def _commit_file(self, version: int) -> str:
+        return f"{self.root}/_commits/{version:08d}.json"
+
+    def _last_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last however many there are."""
+        version, step = 0, 1
+        while step:
+            if exists(self.spark, self._commit_file(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
     def _write(self, table: str, change: Change, commit: str) -> dict[str, Any]:
         """Write one table's folder and return what the commit must record about the table."""
         rows, keys, order_by = change.rows, [], []

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caseloom.sources.folders import exists
 from caseloom.sources.store import Store
 
 
@@ -23,6 +24,10 @@ def start_job(
     ``output_dir``, so starting it again resumes it. Spark repeats a batch if it stopped before recording it; the
     batch number is therefore part of the commit, and a batch that the store already has is not applied again.
     """
+    checkpoint_dir = f"{output_dir}/_checkpoint"
+    has_batches = Store(stream.sparkSession, output_dir).note("batch_no") is not None
+    if has_batches and not exists(stream.sparkSession, checkpoint_dir):
+        raise FileNotFoundError(f"{checkpoint_dir} is gone, so new batches could not be told from applied ones")
 
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, output_dir, stamp={"batch_no": batch_no})
@@ -34,7 +39,7 @@ def start_job(
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start(checkpointLocation=f"{output_dir}/_checkpoint")
+    return writer.start(checkpointLocation=checkpoint_dir)
 
 
 def deliveries(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:

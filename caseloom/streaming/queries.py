@@ -18,7 +18,7 @@ from caseloom.plans.sms.responses import RESPONSES_SCHEMA
 from caseloom.plans.training.rosters import SLOTS_SCHEMA
 from caseloom.session import bulk_listing, work_folder
 from caseloom.sources.archive import original_names, restore_files
-from caseloom.sources.folders import child_names, watch_folder
+from caseloom.sources.folders import watch_folder
 from caseloom.sources.store import Append, Store
 from caseloom.sources.tables import load
 from caseloom.streaming import jobs
@@ -41,7 +41,7 @@ def _by_day(moment: str) -> Column:
 
 
 def _new_output(spark: SparkSession, output_dir: str | None) -> str:
-    if output_dir and child_names(spark, output_dir):
+    if output_dir and not Store(spark, output_dir).is_new:
         raise FileExistsError(f"{output_dir} is in use, and a replay into it would count its rows again")
     return output_dir or work_folder(spark, "output")
 

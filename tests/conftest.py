@@ -9,8 +9,11 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone whose clocks change, so that anything that depends on the session's zone shows.
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/Los_Angeles"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        # A zone whose clocks change, so that anything that depends on the session's zone shows.
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -1,11 +1,12 @@
 import datetime as dt
+from functools import partial
 
 import pytest
 
 from caseloom.plans.extracts import history, queries, sql
 from caseloom.plans.extracts.files import CONTACTS, Extracts, Selection
+from caseloom.plans.extracts.incremental import merge_history, merge_new_files
 from caseloom.plans.extracts.quality import check_fields
-from caseloom.plans.extracts.snapshot import merge_days, merge_history
 from caseloom.sources.folders import scan_folder
 from caseloom.sources.store import Store
 from tests.support import assert_matches_sql, assert_rows, extract, table
@@ -15,10 +16,6 @@ DELTA = ["note,contact_id,phone,modified_at", "x,b,,2021-09-02", ",d,4,2021-09-0
 START = dt.date(2021, 8, 24)
 
 
-def _contacts_extracts(spark, *files):
-    return Extracts.from_lines(table(spark, "extract_lines", sum(files, [])), Selection.to_fold(CONTACTS))
-
-
 def test_field_check_on_a_folder_of_files(spark, tmp_path):
     (tmp_path / "contacts_2021-08-24.csv").write_text("\n".join(BASE))
     (tmp_path / "contacts_2021-09-02.csv").write_text("\r\n".join(DELTA), encoding="utf-8-sig")
@@ -62,23 +59,25 @@ def test_snapshot_stores_every_column_and_quarantines_every_rejected_line(spark,
     assert all(row["reason"] for row in assert_matches_sql(store.read("quarantine"), awkward_dir, rejected, ["reason"]))
 
 
-def test_merging_adds_columns_skips_applied_dates_and_keeps_newer_versions(spark, output_dir):
-    files = [extract("contacts_2021-08-24.csv", *BASE), extract("contacts_2021-09-02.csv", *DELTA)]
-    late = extract("contacts_2021-08-30.csv", "contact_id,phone", "b,stale", "c,5")
-    for delivered in (files[:1], files, files, [*files, late]):
-        merge_days(_contacts_extracts(spark, *delivered), Store(spark, output_dir))
+def test_merging_adds_columns_skips_applied_files_and_keeps_newer_versions(spark, output_dir):
+    base, delta = extract("contacts_2021-08-24.csv", *BASE), extract("contacts_2021-09-02.csv", *DELTA)
+    late_day = extract("contacts_2021-08-30.csv", "contact_id,phone,commit", "b,stale", "c,5,yes")
+    late_site = extract("other/contacts_2021-09-02.csv", "contact_id,phone", "e,6")
+    for lines in (base, base + delta, base + delta, base + delta + late_day + late_site):
+        open_files = partial(Extracts.from_lines, table(spark, "extract_lines", lines))
+        merge_new_files(open_files, Selection.to_fold(CONTACTS), Store(spark, output_dir))
 
     store = Store(spark, output_dir)
-    current = [("a", "1", None), ("b", None, "x"), ("c", "5", None), ("d", "4", None)]
+    current = [("a", "1", None), ("b", None, "x"), ("c", "5", None), ("d", "4", None), ("e", "6", None)]
     assert_rows(store.read("contacts").select("contact_id", "phone", "note"), current)
-    effects = [(START, 3, 0, 0, 3), (dt.date(2021, 8, 30), 0, 1, 1, 3), (dt.date(2021, 9, 2), 1, 1, 0, 4)]
+    assert_rows(store.read("contacts").select("commit_2").dropna(), [("yes",)])
+    effects = [(START, 3, 0, 0, 3), (dt.date(2021, 8, 30), 0, 1, 1, 3), (dt.date(2021, 9, 2), 2, 1, 0, 5)]
     assert_rows(merge_history(store).drop("root"), effects)
 
 
 def test_history_gives_the_snapshot_of_any_day(spark):
-    extracts = _contacts_extracts(
-        spark, extract("contacts_2021-08-24.csv", *BASE), extract("contacts_2021-09-02.csv", *DELTA)
-    )
+    lines = extract("contacts_2021-08-24.csv", *BASE) + extract("contacts_2021-09-02.csv", *DELTA)
+    extracts = Extracts.from_lines(table(spark, "extract_lines", lines), Selection.to_fold(CONTACTS))
     versions = history.versions(extracts, ["phone"])
     for day, phones in [(1, ["1", "2", "3"]), (2, ["1", None, "3", "4"])]:
         assert_rows(

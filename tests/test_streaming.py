@@ -13,7 +13,7 @@ from caseloom.sources.forms import parse_submissions
 from caseloom.sources.store import Store
 from caseloom.sources.tables import SCHEMAS
 from caseloom.streaming import jobs
-from caseloom.streaming.batches import deliveries
+from caseloom.streaming.batches import deliveries, start_job
 from caseloom.streaming.queries import stream_school_counts
 from tests.support import NOON, assert_rows, form, lists, table
 
@@ -109,3 +109,9 @@ def test_a_replay_refuses_an_output_folder_that_is_in_use(spark, awkward_dir, ou
     stream_school_counts(spark, awkward_dir, batches=1, output_dir=output_dir)
     with pytest.raises(FileExistsError, match="in use"):
         stream_school_counts(spark, awkward_dir, output_dir=output_dir)
+
+
+def test_a_job_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, output_dir):
+    Store(spark, output_dir, stamp={"batch_no": 4}).commit({})
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        start_job(spark.readStream.text(str(tmp_path)), lambda batch, store: None, output_dir)

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.columns import ColumnOrName, as_column
 
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 # An address is accepted if it has the shape name@host.domain without white space.
 EMAIL_PATTERN = r"(?U)\A[^\s@]+@[^\s@]+\.[^\s@]+\z"
 
@@ -53,7 +58,7 @@ def digits_of(text: ColumnOrName) -> Column:
 
 def trim_white_space(text: ColumnOrName) -> Column:
     """Remove white space of every kind from both ends."""
-    return F.regexp_replace(text, r"(?U)\A\s++|(?<!\s)\s++\z", "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def squeeze_white_space(text: ColumnOrName) -> Column:
@@ -88,8 +93,8 @@ def percent_decode(text: ColumnOrName) -> Column:
     text = as_column(text)
     guarded = F.replace(text, F.lit("+"), F.lit("%2B"))
     # Spark decodes bad UTF-8 to U+FFFD, so any U+FFFD that the text did not ask for marks a failure.
-    probe = F.try_url_decode(F.regexp_replace(guarded, "(?i)%EF%BF%BD|�", "?"))
-    decodable = ~text.rlike("%(?![0-9A-Fa-f]{2})") & ~probe.contains("�")
+    probe = F.try_url_decode(F.regexp_replace(guarded, "(?i)%EF%BF%BD|\ufffd", "?"))
+    decodable = ~text.rlike("%(?![0-9A-Fa-f]{2})") & ~probe.contains("\ufffd")
     return F.when(decodable, F.try_url_decode(guarded)).otherwise(text)
 
 

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caseloom.functions.columns import or_empty_list, unique_names
 from caseloom.functions.display import NO_DATA
 
 TOTAL = "Total"
+MAX_PRINTED_COLUMNS = 1000
 
 
 @dataclass(frozen=True)
@@ -128,3 +130,15 @@ def outline(
         F.array_append("headers", TOTAL).alias("headers"),
         F.array_append(F.transform("headers", text_under), F.col("total")).alias("cells"),
     )
+
+
+def with_header_columns(lines: DataFrame) -> DataFrame:
+    """An outline of one set of headers, with a column for each header in place of the two arrays."""
+    (headers,) = lines.agg(or_empty_list(F.first("headers"))).first()
+    if len(headers) > MAX_PRINTED_COLUMNS:
+        raise ValueError(f"a table of {len(headers)} columns is too wide to print; use the outline's arrays")
+    labels = lines.drop("headers", "cells").columns
+    names = []
+    for header in headers:
+        names += unique_names([header], taken=[*labels, *names]).values()
+    return lines.select(*labels, *[F.get("cells", index).alias(name) for index, name in enumerate(names)])

@@ -52,10 +52,13 @@ def monthly_demographic_report(
     return report.publish_report(rows, load(spark, data_dir, "lookup_lists"), as_of, Store.at(spark, output_dir))
 
 
-def demographic_report_outline(spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF) -> DataFrame:
-    """The monthly report's tables as ordered rows, ready to print."""
+def demographic_report_outline(
+    spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """The monthly report's tables as ordered rows, ready to print. With ``output_dir``, each is written as CSV."""
     rows = monthly_exposed_cohort(spark, data_dir, as_of=as_of)
-    return report.report_outline(report.report_cells(rows, load(spark, data_dir, "lookup_lists")))
+    lines = report.report_outline(report.report_cells(rows, load(spark, data_dir, "lookup_lists")))
+    return report.publish_outline(lines, as_of, Store(spark, output_dir)) if output_dir else lines
 
 
 def monthly_testing_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.display import BLANK, percent, percent_label
 from caseloom.functions.recode import code_map
 from caseloom.functions.text import label_missing
-from caseloom.operators.crosstab import TOTAL, breakdowns, outline
+from caseloom.operators.crosstab import TOTAL, breakdowns, outline, with_header_columns
 from caseloom.plans.demographics.cohort import borough_funnel
 from caseloom.plans.demographics.contacts import age_group, placed_in_boroughs
 from caseloom.session import checkpoint
@@ -51,9 +51,25 @@ def report_outline(cells: DataFrame) -> DataFrame:
     )
 
 
+def _month_reported(as_of: dt.date) -> str:
+    return f"{as_of.replace(day=1) - dt.timedelta(days=1):%Y-%m}"
+
+
+def publish_outline(lines: DataFrame, as_of: dt.date, store: Store) -> DataFrame:
+    """Write each table of the outline as a CSV in reading order, with a column per borough."""
+    lines = checkpoint(lines)
+    printed = with_header_columns(lines)
+    tables = {}
+    for dimension, source in DIMENSIONS.items():
+        rows = printed.where(F.col("dimension") == dimension).orderBy("row_no").drop("dimension", "level")
+        tables[f"{_month_reported(as_of)}/printed_{source or 'overall'}"] = Replace(rows, file_format="csv")
+    store.commit(tables)
+    return lines
+
+
 def publish_report(cohort: DataFrame, lookup_lists: DataFrame, as_of: dt.date, store: Store) -> DataFrame:
     """Write the cross-tabs and the count of missing boroughs as CSV, under the month reported on."""
-    month = f"{as_of.replace(day=1) - dt.timedelta(days=1):%Y-%m}"
+    month = _month_reported(as_of)
     cohort = checkpoint(cohort.drop("person_key", "ethnicity", "intake_completed"))
     cells = checkpoint(report_cells(cohort, lookup_lists))
     store.commit(

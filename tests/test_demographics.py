@@ -1,5 +1,6 @@
 import datetime as dt
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from caseloom.operators.rules import Rule
 from caseloom.plans.demographics import queries, sql
 from caseloom.plans.demographics.contacts import AGE_BREAKS, AGE_GROUPS
 from caseloom.sources.store import Store
-from tests.support import assert_matches_sql, assert_same, dicts, records, sql_dicts
+from tests.support import NOON, assert_matches_sql, assert_same, dicts, records, sql_dicts, write_tables
 
 
 def test_each_month_is_published_under_its_own_name(spark, sample_dir, output_dir):
@@ -22,6 +23,31 @@ def test_each_month_is_published_under_its_own_name(spark, sample_dir, output_di
     assert april.agg(F.max("n")).first()[0] == funnel.total_rows - funnel.still_missing
 
 
+def test_printed_tables_have_a_column_per_borough(spark, tmp_path, output_dir):
+    answers = [("North", "Yes"), ("North", "Yes"), ("North", "No"), ("North", ""), ("South", "Yes")]
+    shared = {"modified_at": NOON, "intake_completed": NOON, "last_name": "", "birth_date": ""}
+    rows = [
+        shared | {"contact_id": name, "first_name": name, "permanent_borough": borough, "at_home_testing": answer}
+        for name, (borough, answer) in zip("abcde", answers)
+    ]
+    data_dir = write_tables(
+        tmp_path / "data",
+        contacts=rows,
+        contact_results=[row | {"result_id": row["contact_id"], "record_type": "Exposed"} for row in rows],
+        interactions=[row | {"record_type": "Contact Intake"} for row in rows * 3],
+    )
+    queries.demographic_report_outline(spark, data_dir, as_of=dt.date(2021, 5, 1), output_dir=output_dir)
+    (folder,) = Store(spark, output_dir).folders("2021-04/printed_overall")
+    (file,) = Path(folder).glob("*.csv")
+    assert file.read_text().splitlines() == [
+        "row_no,answer_label,category_label,North,South,Total",
+        '1,(blank),"",25.0%,-,20.0%',
+        '2,No,"",25.0%,-,20.0%',
+        '3,Yes,"",50.0%,100.0%,60.0%',
+        '4,Total,"",100.0%,100.0%,100.0%',
+    ]
+
+
 def test_rule_checks_write_every_failure(spark, data_dir, output_dir):
     summary = queries.contact_rule_checks(spark, data_dir, output_dir=output_dir)
     rows = assert_matches_sql(summary, data_dir, sql.CONTACT_RULE_COUNTS, free=["message"])

@@ -1,17 +1,19 @@
-"""Exact edit-distance joins that never compare all pairs.
+"""Exact edit-distance joins in which each text meets a bounded number of others, however large its group.
 
 Cut a text into ``k + 1`` segments. Any text within ``k`` edits contains one of them unchanged, at nearly the
 same place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011), so an equi-join on segments finds every match.
-Where too many texts share a segment, such as a common first name, they are not compared yet: the segment is
-taken out and what remains is cut again, until each text meets only a few others.
+Texts are compared only within a bucket that is small. A crowded bucket is split by segments; where too many texts
+also share a segment, such as a common first name, it is taken out and what remains is cut again.
 """
 
 from collections.abc import Sequence
 from functools import partial
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caseloom.functions.columns import quoted
 from caseloom.operators.joins import salted_join, skew_join
 from caseloom.operators.shape import union_by_name
 from caseloom.session import concurrently, materialize
@@ -58,10 +60,9 @@ def _take_segments(texts: DataFrame, placements: Sequence[tuple[int, int, int]],
 
 
 def _letter_set(text: str) -> Column:
-    """The characters of a text as bits of one number. An edit flips two bits at most."""
-    one = F.lit(1).cast("long")
-    bits = F.transform(F.split(text, ""), lambda letter: F.call_function("shiftleft", one, F.ascii(letter) % 64))
-    return F.aggregate(bits, F.lit(0).cast("long"), lambda seen, bit: seen.bitwiseOR(bit))
+    """Which of the letters a to z a text holds, as bits of one number. An edit flips two bits at most."""
+    bits = [f"if(contains({quoted(text)}, '{letter}'), {2**bit}, 0)" for bit, letter in enumerate(ascii_lowercase)]
+    return F.expr(" | ".join(bits))
 
 
 def _uncut(texts: DataFrame, text: str, on: Sequence[str], side: str) -> DataFrame:
@@ -75,24 +76,28 @@ def _uncut(texts: DataFrame, text: str, on: Sequence[str], side: str) -> DataFra
     )
 
 
+def _outside(texts: DataFrame, buckets: DataFrame) -> DataFrame:
+    return skew_join(texts, buckets, ["_bucket"], "left_anti")
+
+
 def _candidates(
     probes: DataFrame, index: DataFrame, on: Sequence[str], placements: Sequence[tuple[int, int, int]], max_bucket: int
 ) -> DataFrame:
     """Pairs that include every match. A probe meets at most ``max_bucket`` texts that may fail to match it."""
     segments = 1 + max(segment for _, segment, _ in placements)
+    own_segments = [(0, segment, 0) for segment in range(segments)]
     found = []
     while True:
-        probes = _take_segments(probes, placements, segments)
-        index = _take_segments(index, [(0, segment, 0) for segment in range(segments)], segments)
         # With fewer characters left than segments, a further cut could not tell texts apart.
         divisible = index.where(F.length("_rest") >= segments)
         crowded = materialize(divisible.groupBy("_bucket").count().where(F.col("count") > max_bucket).drop("count"))
         if crowded.isEmpty():
             found.append(probes.join(index, ["_bucket", *on]))
             return union_by_name(pairs.drop("_bucket", "_rest", "_extra") for pairs in found)
-        found.append(probes.join(skew_join(index, crowded, ["_bucket"], "left_anti"), ["_bucket", *on]))
+        found.append(_outside(probes, crowded).join(_outside(index, crowded), ["_bucket", *on]))
         remaining = [skew_join(side, crowded, ["_bucket"], "left_semi").distinct() for side in (probes, index)]
         probes, index = concurrently(index.sparkSession, *[partial(materialize, side) for side in remaining])
+        probes, index = _take_segments(probes, placements, segments), _take_segments(index, own_segments, segments)
 
 
 def similar_texts(
@@ -112,7 +117,8 @@ def similar_texts(
     wanted = F.bit_count(F.col("left_letters").bitwiseXOR(F.col("right_letters"))) <= 2 * max_distance
     if right is None:
         right, placements = left, [placement for placement in placements if placement[0] >= 0]
-        wanted &= (F.col("left_text") <= F.col("right_text")) | (F.length("left_text") > F.length("right_text"))
+        longer_by = F.length("left_text") - F.length("right_text")
+        wanted &= (longer_by > 0) | ((longer_by == 0) & (F.col("left_text") <= F.col("right_text")))
     probes, index = _uncut(left, text, on, "left"), _uncut(right, text, on, "right")
     distance = F.when(wanted, F.levenshtein("left_text", "right_text", max_distance))
     measured = _candidates(probes, index, on, placements, max_bucket).withColumn("distance", distance)

@@ -60,9 +60,7 @@ def _with_similar_names(people: DataFrame) -> DataFrame:
     """Each contact once with its own name as ``other_name``, and once with each similar one that shares an anchor."""
     anchors = F.array(*[_agreement_key([detail], F.lit("")) for detail in ANCHORS])
     anchored = people.withColumn("anchor", F.explode(anchors)).dropna(subset=["anchor", "name"])
-    names = anchored.select("anchor", "name").distinct()
-    shared = names.groupBy("anchor").count().where(F.col("count") > 1).drop("count")
-    names = materialize(skew_join(names, shared, ["anchor"], "left_semi"))
+    names = materialize(anchored.select("anchor", "name").distinct())
     both_ways = F.array(F.array("left_text", "right_text"), F.array("right_text", "left_text"))
     similar = (
         similar_texts(names, None, "name", MAX_NAME_DISTANCE, ["anchor"])

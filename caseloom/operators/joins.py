@@ -14,7 +14,9 @@ from caseloom.functions.text import is_blank
 from caseloom.operators.keyed import first_per_key
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+# At most 1 / HOT_SHARE keys get at most MAX_SALTS salts, which bounds the copies that salting makes.
 HOT_SHARE = 0.02
+MAX_SALTS = 1024
 _SALTS_PER_PARTITION = 8
 
 
@@ -57,7 +59,7 @@ def salted_join(
         return skew_join(facts, per_key, on, how)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})")
-    salts = F.when(is_hot, partitions * _SALTS_PER_PARTITION).otherwise(1)
+    salts = F.when(is_hot, min(partitions * _SALTS_PER_PARTITION, MAX_SALTS)).otherwise(1)
     left = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return skew_join(left, right, [*on, "_salt"], how).drop("_salt")

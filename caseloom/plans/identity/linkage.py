@@ -1,7 +1,7 @@
 """Proposing registry persons for unmatched contacts, from what the crosswalk shows about matched ones.
 
 Two matched contacts are the same person if the crosswalk says so. That teaches a model how much agreement in
-name, birth date, phone and ZIP is worth, and the model then judges each unmatched contact's candidates.
+name, birth date, phone and ZIP is worth, and the model then scores each unmatched contact's candidates.
 """
 
 import datetime as dt

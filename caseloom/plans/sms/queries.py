@@ -20,7 +20,7 @@ def _archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _archived_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     files = inbox.response_files(_archived_files(spark, data_dir))
-    return responses.judge_rows(files, load(spark, data_dir, "person_matches"))
+    return responses.classify_rows(files, load(spark, data_dir, "person_matches"))
 
 
 def _archived_responses(spark: SparkSession, data_dir: str) -> DataFrame:

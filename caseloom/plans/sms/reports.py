@@ -48,9 +48,9 @@ def replies_by_language(responses: DataFrame, contacts: DataFrame) -> DataFrame:
     )
 
 
-def unmatched_senders(judged: DataFrame, contacts: DataFrame) -> DataFrame:
+def unmatched_senders(classified: DataFrame, contacts: DataFrame) -> DataFrame:
     """Per source id that has no registry person: the replies lost, the last day of one, and if it is a contact."""
-    lost = judged.where(F.col("fate") == "dropped_unmatched").groupBy("source_id")
+    lost = classified.where(F.col("fate") == "dropped_unmatched").groupBy("source_id")
     counted = lost.agg(F.count("*").alias("lost_rows"), F.max("filename_date").alias("last_date"))
     known = contacts.select(F.col("contact_id").alias("source_id"), F.lit(True).alias("is_contact"))
     return counted.join(known, "source_id", "left").fillna({"is_contact": False})

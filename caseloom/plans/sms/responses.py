@@ -29,7 +29,7 @@ def reply_code(reply: ColumnOrName) -> Column:
     return code_map(cleaned, REPLY_CODES, F.coalesce(cleaned, F.lit(NOT_GIVEN)))
 
 
-def judge_rows(files: DataFrame, person_matches: DataFrame) -> DataFrame:
+def classify_rows(files: DataFrame, person_matches: DataFrame) -> DataFrame:
     """The rows of the well-dated files of ``response_files``, each with its ``fate``.
 
     Header rows, and the rows of a file that lacks a column, have no fate.
@@ -45,20 +45,20 @@ def judge_rows(files: DataFrame, person_matches: DataFrame) -> DataFrame:
     return matched.withColumn("fate", first_that_applies(fates, "loaded_rows"))
 
 
-def loaded_responses(judged: DataFrame) -> DataFrame:
+def loaded_responses(classified: DataFrame) -> DataFrame:
     """The rows to load, coded for the registry. They keep their ``source_id`` and ``row_no``."""
     return (
-        judged.where(F.col("fate") == "loaded_rows")
+        classified.where(F.col("fate") == "loaded_rows")
         .withColumns({"q_1a": reply_code("response"), "invalid_response": label_missing("invalid_response", NOT_GIVEN)})
         .select(*RESPONSE_COLUMNS, "source_id", "row_no")
     )
 
 
-def load_audit(files: DataFrame, judged: DataFrame) -> DataFrame:
+def load_audit(files: DataFrame, classified: DataFrame) -> DataFrame:
     """Per response file: its ``status``, the ``reason`` if it is not loaded, and what became of its rows."""
     lacks = {names[0]: F.col(column).isNull() for column, names in HEADERS.items()}
     unbound = F.array_join(all_that_apply(lacks), ", ")
-    per_file = judged.groupBy("file_name").agg(
+    per_file = classified.groupBy("file_name").agg(
         F.max("error").alias("error"),
         F.max(F.when((F.col("row_no") == HEADER_ROW) & ~F.col("complete"), unbound)).alias("unbound"),
         F.count("fate").alias("data_rows"),
@@ -90,9 +90,9 @@ def ingest(listing: DataFrame, person_matches: DataFrame, store: Store) -> None:
     tasks = reading_tasks(new)
     if not tasks:
         return
-    judged = materialize(judge_rows(new.drop("size_bytes").repartition(tasks), person_matches))
-    audit = materialize(load_audit(new, judged))
-    responses = loaded_responses(judged).select(*RESPONSE_COLUMNS)
+    classified = materialize(classify_rows(new.drop("size_bytes").repartition(tasks), person_matches))
+    audit = materialize(load_audit(new, classified))
+    responses = loaded_responses(classified).select(*RESPONSE_COLUMNS)
     is_loaded = F.col("status") == "loaded"
     set_aside = audit.where(~is_loaded).select("file_name", "status", "reason")
     store.commit(

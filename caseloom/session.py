@@ -4,18 +4,21 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Results depend on none of these settings.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+    _LISTING_TASKS: "64",
     # These two let the batches of a stream reuse each other's generated code.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -24,6 +27,7 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_created_steps: ContextVar[list[str]] = ContextVar("created_steps")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -33,15 +37,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def bulk_listing(spark: SparkSession) -> Iterator[None]:
-    """Within the block, look files up with one task per core. Spark's default is one task per file of a batch."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, str(spark.sparkContext.defaultParallelism))
+def temporary_setting(spark: SparkSession, name: str, value: int | str) -> Iterator[None]:
+    """Change a session setting for the length of a ``with`` block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        spark.conf.set(name, before)
+
+
+def bulk_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, look files up with one task per core. Spark's default is one task per file of a batch."""
+    return temporary_setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,13 +58,14 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session without that setting falls back to a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="caseloom-")
-        context.setCheckpointDir(folder)
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    if named:
+        if current is None or urlparse(named).path.rstrip("/") + "/" not in current:
+            context.setCheckpointDir(named)
+    elif current is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="caseloom-"))
     return context.getCheckpointDir()
 
 
@@ -65,6 +74,20 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def short_lived_steps(spark: SparkSession) -> Iterator[None]:
+    """When the block has succeeded, remove the tables that ``materialize`` itself created within it."""
+    created: list[str] = []
+    token = _created_steps.set(created)
+    try:
+        yield
+    finally:
+        _created_steps.reset(token)
+    for folder in created:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it survives the loss of any executor.
 
@@ -72,6 +95,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     folder = work_folder(df.sparkSession, "step")
     df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder)
+    _created_steps.get([]).append(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
@@ -84,5 +108,5 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -26,6 +26,6 @@ def parse_events(lines: DataFrame, schema: str, required: Sequence[str] = ()) ->
     parsed = computed_once(lines.where(F.trim("value") != ""), event=event)
     lacking = [F.when(F.col("event")[name].isNull(), f"no {name}") for name in required]
     unparsed = F.col("event").isNull() | F.col("event._unparsed").isNotNull()
-    judged = parsed.withColumn("reason", F.coalesce(F.when(unparsed, "does not parse"), *lacking))
-    events = judged.where(F.col("reason").isNull()).select("event.*").drop("_unparsed")
-    return events, judged.where(F.col("reason").isNotNull()).select(F.col("value").alias("event_text"), "reason")
+    classified = parsed.withColumn("reason", F.coalesce(F.when(unparsed, "does not parse"), *lacking))
+    events = classified.where(F.col("reason").isNull()).select("event.*").drop("_unparsed")
+    return events, classified.where(F.col("reason").isNotNull()).select(F.col("value").alias("event_text"), "reason")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from caseloom.session import short_lived_steps
 from caseloom.sources.folders import exists
 from caseloom.sources.store import Store
 
@@ -32,7 +33,8 @@ def start_job(
     def apply_once(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, output_dir, stamp={"batch_no": batch_no})
         if batch_no > store.note("batch_no", -1):
-            apply_batch(batch, store)
+            with short_lived_steps(batch.sparkSession):
+                apply_batch(batch, store)
         else:
             # Spark saves a stream's own state only for batches that were read to the end.
             batch.write.format("noop").mode("append").save()

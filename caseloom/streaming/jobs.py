@@ -20,7 +20,7 @@ from caseloom.plans.outreach.lifecycle import track_lifecycle
 from caseloom.plans.schools.report import CUTOFF, case_counts, reportable, with_report_date, with_state_code
 from caseloom.plans.sms.responses import ingest
 from caseloom.plans.training.rosters import file_sign_ups
-from caseloom.session import checkpoint, materialize
+from caseloom.session import checkpoint, materialize, temporary_setting
 from caseloom.sources.folders import empty_files, watch_folder
 from caseloom.sources.store import Append, Merge, Store
 from caseloom.streaming.batches import start_job
@@ -29,6 +29,8 @@ COUNTERS_SCHEMA = """
     business_date DATE, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, received_count BIGINT,
     submission_count BIGINT, user_count BIGINT"""
 SCHOOL_COUNTS_SCHEMA = "report_date DATE, state_code STRING, student_cases BIGINT, employee_cases BIGINT"
+# Schools times days stays small however many cases there are.
+SCHOOL_STATE_PARTITIONS = 8
 
 
 def watch_sms_inbox(
@@ -120,4 +122,6 @@ def count_school_cases(
     def upsert(changed: DataFrame, store: Store) -> None:
         store.commit({"school_counts": Merge(checkpoint(changed), keys)})
 
-    return start_job(counts, upsert, output_dir, every, output_mode="update")
+    # A job keeps the partitions that it first starts with, and saves each one's state after every batch.
+    with temporary_setting(cases.sparkSession, "spark.sql.shuffle.partitions", SCHOOL_STATE_PARTITIONS):
+        return start_job(counts, upsert, output_dir, every, output_mode="update")

@@ -3,7 +3,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from caseloom.session import checkpoint, materialize, shared_folder, work_folder
+from caseloom.session import checkpoint, concurrently, materialize, shared_folder, short_lived_steps, work_folder
+from caseloom.sources.folders import exists
 from caseloom.sources.store import Append, Merge, Replace, Store
 from caseloom.sources.tables import local_rows
 from tests.support import assert_rows
@@ -68,3 +69,12 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(urlparse(shared_folder(spark)).path in file for file in materialize(spark.range(3)).inputFiles())
     kept = checkpoint(spark.range(3))._jdf.queryExecution().logical().rdd()
     assert kept.getCheckpointFile().get().startswith(shared_folder(spark))
+
+
+def test_only_the_steps_made_within_a_block_are_removed(spark):
+    earlier = materialize(spark.range(3))
+    with short_lived_steps(spark):
+        (files,) = concurrently(spark, lambda: materialize(earlier).inputFiles())
+        assert files and all(exists(spark, file) for file in files)
+    assert not any(exists(spark, file) for file in files)
+    assert earlier.count() == 3

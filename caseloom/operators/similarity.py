@@ -2,8 +2,8 @@
 
 Cut a text into ``k + 1`` segments. Any text within ``k`` edits contains one of them unchanged, at nearly the
 same place (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011), so an equi-join on segments finds every match.
-Texts are compared only within a bucket that is small. A crowded bucket is split by segments; where too many texts
-also share a segment, such as a common first name, it is taken out and what remains is cut again.
+Where too many texts share a segment, such as a common first name, they are not compared yet: the segment is
+taken out and what remains is cut again, until every bucket is small.
 """
 
 from collections.abc import Sequence
@@ -88,6 +88,7 @@ def _candidates(
     own_segments = [(0, segment, 0) for segment in range(segments)]
     found = []
     while True:
+        probes, index = _take_segments(probes, placements, segments), _take_segments(index, own_segments, segments)
         # With fewer characters left than segments, a further cut could not tell texts apart.
         divisible = index.where(F.length("_rest") >= segments)
         crowded = materialize(divisible.groupBy("_bucket").count().where(F.col("count") > max_bucket).drop("count"))
@@ -97,7 +98,6 @@ def _candidates(
         found.append(_outside(probes, crowded).join(_outside(index, crowded), ["_bucket", *on]))
         remaining = [skew_join(side, crowded, ["_bucket"], "left_semi").distinct() for side in (probes, index)]
         probes, index = concurrently(index.sparkSession, *[partial(materialize, side) for side in remaining])
-        probes, index = _take_segments(probes, placements, segments), _take_segments(index, own_segments, segments)
 
 
 def similar_texts(

@@ -15,7 +15,7 @@ from caseloom.functions.dates import iso_date, wall_clock
 from caseloom.functions.recode import all_that_apply, code_map
 from caseloom.functions.text import blank_to_null, digits_of
 from caseloom.operators.classifier import Classifier
-from caseloom.operators.joins import count_by, skew_join
+from caseloom.operators.joins import count_by, salted_join, skew_join
 from caseloom.operators.keyed import latest_per_key
 from caseloom.operators.similarity import similar_texts
 from caseloom.plans.identity.crosswalk import current_matches
@@ -61,6 +61,8 @@ def _with_similar_names(people: DataFrame) -> DataFrame:
     anchors = F.array(*[_agreement_key([detail], F.lit("")) for detail in ANCHORS])
     anchored = people.withColumn("anchor", F.explode(anchors)).dropna(subset=["anchor", "name"])
     names = materialize(anchored.select("anchor", "name").distinct())
+    shared = names.groupBy("anchor").count().where(F.col("count") > 1).drop("count")
+    names = materialize(salted_join(names, shared, ["anchor"], ["name"], "left_semi"))
     both_ways = F.array(F.array("left_text", "right_text"), F.array("right_text", "left_text"))
     similar = (
         similar_texts(names, None, "name", MAX_NAME_DISTANCE, ["anchor"])

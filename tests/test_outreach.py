@@ -26,13 +26,11 @@ def _assert_one_id_per_response(rows):
 
 
 def test_events_and_their_payloads(spark, data_dir):
-    _assert_one_id_per_response(
-        assert_matches_sql(queries.outreach_events(spark, data_dir), data_dir, sql.CURRENT_EVENTS, ["event_id"])
-    )
+    current = queries.outreach_events(spark, data_dir)
+    _assert_one_id_per_response(assert_matches_sql(current, data_dir, sql.CURRENT_EVENTS, ["event_id"]))
     events = {event["response_id"]: event for event in sql_dicts(data_dir, sql.CURRENT_EVENTS)}
-    for row in assert_matches_sql(
-        queries.outreach_calendar_payloads(spark, data_dir), data_dir, sql.CALENDAR_TEXTS, ["payload"]
-    ):
+    payloads = queries.outreach_calendar_payloads(spark, data_dir)
+    for row in assert_matches_sql(payloads, data_dir, sql.CALENDAR_TEXTS, ["payload"]):
         event = events[row.pop("response_id")]
         assert json.loads(row.pop("payload")) == row | {
             "start": {"dateTime": event["start_utc"]},

@@ -15,42 +15,60 @@ from pyspark.sql import functions as F
 from caseloom.operators.joins import salted_join
 from caseloom.session import checkpoint
 
+LINKS_HELD = 250_000
 
-def _contract_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node to the smallest node that this partition's links connect it with."""
-    batches = list(batches)
-    if not batches:
-        return
-    links = pa.Table.from_batches(batches)
-    nodes = pa.chunked_array([*links["node"].chunks, *links["parent"].chunks]).unique().sort()
-    left, right = (pc.index_in(column, nodes).to_numpy() for column in links.columns)
-    smallest = np.arange(len(nodes))
-    while not np.array_equal(smallest[left], smallest[right]):
-        ends = smallest[left], smallest[right]
-        np.minimum.at(smallest, np.maximum(*ends), np.minimum(*ends))
+
+def smallest_connected(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node from 0 to ``n_nodes - 1``, the smallest node that the links ``left``-``right`` connect it with."""
+    smallest = np.arange(n_nodes)
+    while not np.array_equal(left := smallest[left], right := smallest[right]):
+        np.minimum.at(smallest, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(smallest, smallest[smallest]):
             smallest = smallest[smallest]
+    return smallest
+
+
+def _contract(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Link each node to the smallest node that these links connect it with."""
+    links = pa.Table.from_batches(batches)
+    nodes = pa.chunked_array([*links["node"].chunks, *links["parent"].chunks]).unique().sort()
+    smallest = smallest_connected(*(pc.index_in(column, nodes).to_numpy() for column in links.columns), len(nodes))
     linked = np.flatnonzero(smallest != np.arange(len(nodes)))
-    yield pa.RecordBatch.from_arrays([nodes.take(linked), nodes.take(smallest[linked])], schema=links.schema)
+    return pa.RecordBatch.from_arrays([nodes.take(linked), nodes.take(smallest[linked])], schema=links.schema)
+
+
+def _contract_runs(links: DataFrame, links_held: int) -> DataFrame:
+    """Contract each run of about ``links_held`` links by itself, so that a task's memory does not follow its input."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= links_held:
+                yield _contract(held)
+                held = []
+        if held:
+            yield _contract(held)
+
+    return links.mapInArrow(contract, links.schema.toNullable())
 
 
 def _is_settled(links: DataFrame) -> bool:
-    """True once every node has one parent and no parent has one."""
-    claims = links.union(links.select("parent", "parent"))
-    disputed = claims.groupBy("node").agg((F.min("parent") != F.max("parent")).alias("disputed"))
+    """True once every node has one link and no parent has any."""
+    roles = links.select("node", F.lit(True).alias("is_child")).union(links.select("parent", F.lit(False)))
+    disputed = roles.groupBy("node").agg((F.bool_or("is_child") & (F.count("*") > 1)).alias("disputed"))
     return disputed.where("disputed").isEmpty()
 
 
-def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
+def connected_components(edges: DataFrame, source: str, target: str, links_held: int = LINKS_HELD) -> DataFrame:
     """``(node, component)``, where ``component`` is the smallest connected node. That node itself has no row."""
     links = edges.where(F.col(source) != F.col(target)).select(
         F.greatest(source, target).alias("node"), F.least(source, target).alias("parent")
     )
-    schema = links.schema.toNullable()
     while True:
-        # Contracting before the shuffle leaves a node one link per partition, however many it had.
-        combined = links.mapInArrow(_contract_partition, schema)
-        links = checkpoint(combined.repartition("node").mapInArrow(_contract_partition, schema))
+        # Contracting before the shuffle leaves a node one link per run, however many it had.
+        by_node = _contract_runs(links, links_held).repartition("node").sortWithinPartitions("node")
+        links = checkpoint(_contract_runs(by_node, links_held))
         if _is_settled(links):
             return links.withColumnRenamed("parent", "component")
         upward = links.toDF("parent", "grandparent").groupBy("parent").agg(F.min("grandparent").alias("grandparent"))

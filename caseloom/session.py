@@ -13,6 +13,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Results depend on none of these settings.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -99,6 +100,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def in_steps(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the result of ``build``, and remove the tables that it materialized on the way.
+
+    Each step's shuffle files go as soon as it ends, so the disk has to hold the largest step and not their sum.
+    """
+    caller = copy_context()
+    with short_lived_steps(spark), temporary_setting(spark, _SHUFFLE_CLEANUP, "true"):
+        return caller.run(materialize, build())
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """As ``materialize``, but cheaper for rows that are only read back whole, as in the passes of an iteration."""
     shared_folder(df.sparkSession)

@@ -6,6 +6,7 @@ are the targets of a logistic regression on hashed words, word shapes and repeti
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ MAX_TRAINING_TEXTS = 12_000
 N_FEATURES = 2**17
 # Features are rates per word. These imagined further words draw the score of a very short text towards the prior.
 _SMOOTHING_WORDS = 2
-_SHARDS, _STEPS, _RIDGE = 4, 200, 1e-5
+_TEXTS_PER_SHARD, _STEPS, _RIDGE = 3000, 200, 1e-5
 
 
 @dataclass(frozen=True)
@@ -89,8 +90,8 @@ def _examples(texts: DataFrame, labellers: Mapping[str, Labeller], labels: Label
     return texts.mapInArrow(describe, "draw BIGINT, target DOUBLE, features ARRAY<INT>, rates ARRAY<FLOAT>")
 
 
-def _train(examples: DataFrame, intercept: float) -> np.ndarray:
-    """Logistic regression by accelerated gradient descent on each of a few shards, whose weights are averaged."""
+def _train(examples: DataFrame, n_shards: int, intercept: float) -> np.ndarray:
+    """Logistic regression by accelerated gradient descent on shards of bounded size, whose weights are averaged."""
 
     def train_shard(shard: pa.Table) -> pa.Table:
         _, targets, features, rates = (column.combine_chunks() for column in shard.sort_by("draw").columns)
@@ -106,7 +107,7 @@ def _train(examples: DataFrame, intercept: float) -> np.ndarray:
             ahead = weights + taken / (taken + 3) * (weights - previous)
         return pa.table({"weights": [weights.tobytes()], "n": [len(sizes)]})
 
-    shards = examples.groupBy(F.pmod("draw", F.lit(_SHARDS))).applyInArrow(train_shard, "weights BINARY, n BIGINT")
+    shards = examples.groupBy(F.pmod("draw", F.lit(n_shards))).applyInArrow(train_shard, "weights BINARY, n BIGINT")
     fitted = sorted(shards.collect())
     total = sum((np.frombuffer(weights) * n for weights, n in fitted), np.zeros(N_FEATURES))
     return total / max(sum(n for _, n in fitted), 1)
@@ -125,9 +126,11 @@ def fit_quality_model(
     votes, counts = _count_votes(texts, labellers)
     labels = fit_label_model(votes, counts)
     drawn = texts.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 2))
-    sample = drawn.where(F.col("draw") < int(2**62 * min(max_training_texts / max(counts.sum(), 1), 1)))
-    examples = _examples(sample, labellers, labels).dropDuplicates(["draw"])
-    return QualityModel(labels, _train(examples, logit(labels.good_share)))
+    n_texts = max(int(counts.sum()), 1)
+    n_drawn = min(max_training_texts, n_texts)
+    examples = _examples(drawn.where(F.col("draw") < 2**62 * n_drawn // n_texts), labellers, labels)
+    weights = _train(examples.dropDuplicates(["draw"]), ceil(n_drawn / _TEXTS_PER_SHARD), logit(labels.good_share))
+    return QualityModel(labels, weights)
 
 
 def _with_scores(docs: DataFrame, carried: list[str], model: QualityModel) -> DataFrame:

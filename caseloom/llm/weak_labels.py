@@ -49,9 +49,9 @@ class TextTraits:
 
     @cached_property
     def is_echo(self) -> np.ndarray:
-        """True for all but one of the words at which the same three words begin within a text."""
+        """Whether the three words from each word on occur earlier in its text."""
         triples = self.words.grams(3) + self.words.rows.view(np.uint64)
-        order, is_echo = np.argsort(triples), np.empty(len(triples), bool)
+        order, is_echo = np.argsort(triples, kind="stable"), np.empty(len(triples), bool)
         is_echo[order] = ~run_starts(triples[order])
         return is_echo
 

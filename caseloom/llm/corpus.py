@@ -43,6 +43,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(document_key().alias("document"), whole_text())
 
 
+def findings(per_document: DataFrame) -> DataFrame:
+    """Mark a narrow table that is to be joined with texts, so that it is hashed and the texts need not be sorted.
+
+    It grows with the corpus, so it is shuffled at every size and never broadcast.
+    """
+    return per_document.hint("shuffle_hash")
+
+
 def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
     name = unique_names(["document"], docs.columns)["document"]
     return docs.withColumn(name, document_key()), name
@@ -51,7 +59,7 @@ def _with_key(docs: DataFrame) -> tuple[DataFrame, str]:
 def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``document`` in ``chosen``."""
     keyed, key = _with_key(docs)
-    kept = keyed.dropDuplicates([key]).join(chosen.select(F.col("document").alias(key)), key, "left_semi")
+    kept = keyed.dropDuplicates([key]).join(findings(chosen.select(F.col("document").alias(key))), key, "left_semi")
     return kept.select(*map(quoted, docs.columns))
 
 

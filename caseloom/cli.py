@@ -21,15 +21,16 @@ _PARSERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat, dt
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All entry points that need only a session and a data folder, by name."""
+    """All entry points that make a table from only a session and a data folder, by name."""
     packages = [package.name for package in pkgutil.iter_modules(plans.__path__, "caseloom.plans.") if package.ispkg]
     found = {}
     for package in [*packages, "caseloom.streaming"]:
         module = import_module(f"{package}.queries")
         for name, function in vars(module).items():
             if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
-                parameters = inspect.signature(function).parameters.values()
-                if [each.name for each in parameters if each.default is each.empty] == ["spark", "data_dir"]:
+                signature = inspect.signature(function)
+                required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+                if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame:
                     found[name] = function
     return found
 

@@ -1,5 +1,6 @@
 """One CSV record per row: commas, double quotes and doubled inner quotes. A backslash is plain text.
 
+So is a quote inside a field that does not start with one, as in ``5" disk``; files read whole follow the same rules.
 ``from_csv`` needs the columns in advance and accepts broken quoting. Drifting extracts need neither.
 """
 
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from caseloom.functions.columns import ColumnOrName, as_column
 
 # Possessive quantifiers keep the match linear and off the stack, however long a field is.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
@@ -28,6 +30,11 @@ def is_csv_record(text: ColumnOrName) -> Column:
     return _is_plain(text) | text.rlike(_RECORD)
 
 
+def ends_in_quotes(text: ColumnOrName) -> Column:
+    """True if the text is well-formed as far as it goes, but ends inside a quoted field."""
+    return as_column(text).rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
 def csv_fields(text: ColumnOrName) -> Column:
     """The record's fields as an array of text; null if it is not one well-formed record."""
     text = as_column(text)

@@ -63,20 +63,34 @@ def field_completeness(
     )
 
 
-def side_by_side(profiles: Mapping[str, DataFrame], periods: Mapping[str, str]) -> DataFrame:
-    """Widen profiles of one list of fields to a row per ``field_position``, with ``<prefix>_<side>`` counts.
+def map_completeness(
+    df: DataFrame, fields: str, modified: str, start: dt.date, missing_tokens: Sequence[str] = ()
+) -> DataFrame:
+    """``(field, period, populated)`` for text fields that are the entries of the map column ``fields``.
+
+    Counts of 0 have no row. The null field counts all rows of a period.
+    """
+    populated = F.map_keys(F.map_filter(fields, lambda _, text: is_populated(text, missing_tokens)))
+    field = F.explode(F.array_append(populated, F.lit(None).cast("string"))).alias("field")
+    recent = modified_since(df, modified, start).withColumn("month", month_start(modified))
+    monthly = recent.select("month", field).groupBy("field", "month").count()
+    periods = monthly.withColumn("period", F.explode(F.array(month_key("month"), F.lit(OVERALL))))
+    return periods.groupBy("field", "period").agg(F.sum("count").alias("populated"))
+
+
+def side_by_side(counts: DataFrame, sides: Sequence[str], periods: Mapping[str, str]) -> DataFrame:
+    """Widen ``(side, field, period, populated)`` to a row per field, with ``<prefix>_<side>`` counts.
 
     ``periods`` maps column prefixes to periods. With two sides, ``<prefix>_variance`` is the first minus the
     second.
     """
-    long = union_by_name(profile.withColumn("side", F.lit(side)) for side, profile in profiles.items())
     columns = []
     for prefix, period in periods.items():
-        counts = [
+        totals = [
             or_zero(F.sum(F.when((F.col("period") == period) & (F.col("side") == side), F.col("populated"))))
-            for side in profiles
+            for side in sides
         ]
-        columns += [count.alias(f"{prefix}_{side}") for side, count in zip(profiles, counts)]
-        if len(counts) == 2:
-            columns.append((counts[0] - counts[1]).alias(f"{prefix}_variance"))
-    return long.groupBy("field_position").agg(*columns)
+        columns += [total.alias(f"{prefix}_{side}") for side, total in zip(sides, totals)]
+        if len(totals) == 2:
+            columns.append((totals[0] - totals[1]).alias(f"{prefix}_variance"))
+    return counts.groupBy("field").agg(*columns)

@@ -14,7 +14,6 @@ from caseloom.functions.columns import or_empty_list, unique_names
 from caseloom.functions.display import NO_DATA
 
 TOTAL = "Total"
-MAX_PRINTED_COLUMNS = 1000
 
 
 @dataclass(frozen=True)
@@ -135,8 +134,6 @@ def outline(
 def with_header_columns(lines: DataFrame) -> DataFrame:
     """An outline of one set of headers, with a column for each header in place of the two arrays."""
     (headers,) = lines.agg(or_empty_list(F.first("headers"))).first()
-    if len(headers) > MAX_PRINTED_COLUMNS:
-        raise ValueError(f"a table of {len(headers)} columns is too wide to print; use the outline's arrays")
     labels = lines.drop("headers", "cells").columns
     names = []
     for header in headers:

@@ -54,7 +54,9 @@ def salted_join(
     for a stored table; for facts that are costly to compute, use ``skew_join``.
     """
     key_hash = f"hash({', '.join(map(quoted, on))})"
-    (hot,) = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_SHARE).first()
+    most = round(1 / HOT_SHARE)
+    rows, commonest = facts.selectExpr("count(*)", f"approx_top_k({key_hash}, {most}, {most * 20})").first()
+    hot = [key for key, count in commonest if count > max(HOT_SHARE * rows, 1)]
     if not hot:
         return skew_join(facts, per_key, on, how)
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -12,6 +12,7 @@ from caseloom.functions.text import is_populated, parent_folder
 from caseloom.operators.intervals import missing_days
 from caseloom.operators.joins import overlay_counts
 from caseloom.plans.extracts.files import NO_KEY, NOT_CSV, TOO_MANY_FIELDS, Extracts
+from caseloom.session import materialize
 
 
 def file_manifest(extracts: Extracts) -> DataFrame:
@@ -59,16 +60,14 @@ def delivery_gaps(extracts: Extracts, first: dt.date, last: dt.date) -> DataFram
 
 def completeness_drops(extracts: Extracts, baseline_days: int = 7) -> DataFrame:
     """Per root, field and day, its populated lines; ``dropped`` if their share is under half of the baseline's."""
-    fields = list(dict.fromkeys(name for names in extracts.column_names().values() for name in names))
-    counts = [F.count_if(is_populated(F.get("values", index))) for index in range(len(fields))]
-    days = (
-        extracts.accepted(fields)
-        .groupBy("root", "file_date")
-        .agg(F.count("*").alias("line_count"), F.array(*counts).cast("array<long>").alias("counts"))
-    )
-    by_field = F.explode(F.map_from_arrays(text_list(fields), "counts")).alias("field", "populated")
-    own_fields = extracts.headers.select("root", F.explode("header").alias("field")).distinct()
-    daily = days.select("root", "file_date", "line_count", by_field).join(own_fields, ["root", "field"])
+    populated = F.map_keys(F.map_filter("fields", lambda _, text: is_populated(text)))
+    # Every line also counts under the null field.
+    field = F.explode(F.array_append(populated, F.lit(None).cast("string"))).alias("field")
+    cell = ["root", "field", "file_date"]
+    counts = materialize(extracts.by_name().select("root", "file_date", field).groupBy(*cell).count())
+    days = counts.where("field IS NULL").select("root", "file_date", F.col("count").alias("line_count"))
+    cells = extracts.delivered_names().join(days, "root").join(counts, cell, "left")
+    daily = cells.select(*cell, "line_count", or_zero("count").alias("populated"))
 
     before = Window.partitionBy("root", "field").orderBy(F.unix_date("file_date")).rangeBetween(-baseline_days, -1)
     compared = daily.withColumns(

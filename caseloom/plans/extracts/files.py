@@ -1,7 +1,7 @@
 """Extract files, ``<root>_<yyyy-MM-dd>.csv``: choosing them by name and reading each by its own header."""
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -15,9 +15,9 @@ from caseloom.functions.recode import code_map, first_that_applies
 from caseloom.functions.text import blank_to_null
 from caseloom.operators.joins import broadcast_if_small, skew_join
 from caseloom.operators.shape import computed_once
-from caseloom.session import checkpoint
+from caseloom.session import checkpoint, materialize
 from caseloom.sources.archive import restore_lines
-from caseloom.sources.csv_files import all_records, first_records
+from caseloom.sources.csv_files import all_records
 
 
 @dataclass(frozen=True)
@@ -28,6 +28,10 @@ class Feed:
     table: str
     key: str
 
+    def with_key(self, fields: Sequence[str] | None) -> list[str] | None:
+        """A choice of fields, which always includes the key and the modification time. None stands for all."""
+        return None if fields is None else list(dict.fromkeys([self.key, MODIFIED, *fields]))
+
 
 INTERACTIONS = Feed("interactions", "interactions", "interaction_id")
 RESULTS = Feed("results", "contact_results", "result_id")
@@ -39,8 +43,8 @@ FLOOR = dt.date(2021, 2, 17)
 # Of two lines for one record, the later in this order counts.
 FOLD_ORDER = ("file_date", "file_path", "line_no")
 MODIFIED = "modified_at"
-MAX_COLUMNS = 2000
 NOT_CSV, TOO_MANY_FIELDS, NO_KEY = "not valid CSV", "more fields than the header", "no key"
+_BYTE_ORDER_MARK = "\ufeff"
 _DATED_NAME = r"(?:\A|/)([^/]+)_(\d{4}-\d\d-\d\d)\.csv\z"
 
 
@@ -90,43 +94,36 @@ class Selection:
 
 @dataclass(frozen=True)
 class Extracts:
-    """The selected files, as their ``paths``, their ``first_lines`` and their ``data_lines``."""
+    """The selected files: their ``paths``, and how to read their lines once a job needs them."""
 
     feeds: Sequence[Feed]
     paths: DataFrame
-    first_lines: DataFrame
-    data_lines: DataFrame
+    read: Callable[[], DataFrame]
 
     @classmethod
     def from_lines(cls, lines: DataFrame, selection: Selection) -> "Extracts":
         """From an archive table of ``(file_path, line_no, line_text)``."""
-        selected = selection.apply(lines)
-        return cls(
-            selection.feeds,
-            selection.apply(lines.select("file_path").distinct()),
-            selected.where(F.col("line_no") == 1),
-            selected.where(F.col("line_no") > 1),
-        )
+        paths = selection.apply(lines.select("file_path").distinct())
+        return cls(selection.feeds, paths, lambda: selection.apply(lines))
 
     @classmethod
     def from_files(cls, listing: DataFrame, selection: Selection) -> "Extracts":
-        """From the listing of a folder. Files that are not selected are never opened."""
+        """From the listing of a folder. Files that are not selected are never opened, and the others once."""
         first_line = F.col("first_line") if "first_line" in listing.columns else F.lit(1)
-        files = listing.select("file_path", "location", "size_bytes", first_line.alias("first_line"))
-        files = checkpoint(selection.apply(files))
-        lines = all_records(files).withColumn("line_no", F.col("line_no") + F.col("first_line") - 1)
-        return cls(
-            selection.feeds,
-            files.select("file_path", "file_date", "root").distinct(),
-            first_records(files.where(F.col("first_line") == 1)).drop("first_line"),
-            lines.where(F.col("line_no") > 1).drop("first_line"),
-        )
+        files = materialize(selection.apply(listing.select("file_path", "location", first_line.alias("first_line"))))
+
+        def read() -> DataFrame:
+            lines = all_records(files).withColumn("line_no", F.col("line_no") + F.col("first_line") - 1)
+            return materialize(lines.drop("first_line"))
+
+        return cls(selection.feeds, files.select("file_path", "file_date", "root").distinct(), read)
 
     @cached_property
     def headers(self) -> DataFrame:
         """The ``header`` of each file that has a first line; empty if that line is not valid."""
-        header = or_empty_list(csv_fields("line_text"))
-        return checkpoint(self.first_lines.select("file_path", "root", "file_date", header.alias("header")))
+        header = or_empty_list(csv_fields(F.ltrim("line_text", F.lit(_BYTE_ORDER_MARK))))
+        first_lines = self._all_lines.where(F.col("line_no") == 1)
+        return checkpoint(first_lines.select("file_path", "root", "file_date", header.alias("header")))
 
     @property
     def files(self) -> DataFrame:
@@ -134,9 +131,10 @@ class Extracts:
         joined = self.paths.join(self.headers.select("file_path", "header"), "file_path", "left")
         return joined.withColumn("header", or_empty_list("header"))
 
-    def lines(self, fields: Sequence[str] = ()) -> DataFrame:
+    def lines(self, fields: Sequence[str] | None = ()) -> DataFrame:
         """Each data line with its ``record_id``, the ``reason`` if it is rejected, and its ``values`` of ``fields``.
 
+        ``names`` repeats the fields; with None, they are all those of the line's own file.
         A value is null if it is empty, cut off or has no column in its file. Of a repeated name the first counts.
         """
 
@@ -147,13 +145,16 @@ class Extracts:
             return blank_to_null(F.get("texts", index))
 
         # Names are looked up once per file, which leaves only indexing to each line.
+        names = F.array_distinct("header") if fields is None else text_list(fields)
         layouts = self._joinable_headers.select(
             "file_path",
+            names.alias("names"),
             F.array_size("header").alias("width"),
             index_of(code_map("root", {feed.root: feed.key for feed in self.feeds})).alias("key_index"),
-            F.transform(text_list(fields), index_of).alias("indexes"),
+            F.transform(names, index_of).alias("indexes"),
         )
-        split = computed_once(skew_join(self.data_lines, layouts, ["file_path"], "left"), texts=csv_fields("line_text"))
+        data_lines = self._all_lines.where(F.col("line_no") > 1)
+        split = computed_once(skew_join(data_lines, layouts, ["file_path"], "left"), texts=csv_fields("line_text"))
         record_id = text_at(F.col("key_index"))
         reasons = [
             (F.col("texts").isNull(), NOT_CSV),
@@ -161,9 +162,10 @@ class Extracts:
             (record_id.isNull(), NO_KEY),
         ]
         return split.select(
-            *self.data_lines.columns,
+            *data_lines.columns,
             record_id.alias("record_id"),
             first_that_applies(reasons).alias("reason"),
+            "names",
             F.transform("indexes", text_at).alias("values"),
         )
 
@@ -171,18 +173,29 @@ class Extracts:
         """The well-formed lines that have a key, with their ``values`` of ``fields``."""
         return self.lines(fields).where(F.col("reason").isNull()).select("root", "record_id", *FOLD_ORDER, "values")
 
+    def by_name(self, fields: Sequence[str] | None = None) -> DataFrame:
+        """The accepted lines with their non-null ``fields`` as a map, so that no line is wider than its own file."""
+        lines = self.lines(fields and list(dict.fromkeys(fields))).where(F.col("reason").isNull())
+        given = F.map_filter(F.map_from_arrays("names", "values"), lambda _, text: text.isNotNull())
+        return lines.select("root", "record_id", *FOLD_ORDER, given.alias("fields"))
+
     def rejected(self) -> DataFrame:
         """The other lines, with where they stand and why they were rejected."""
         return self.lines().where(F.col("reason").isNotNull()).select("file_path", "line_no", "reason", "line_text")
 
+    def delivered_names(self) -> DataFrame:
+        """Per root, every ``field`` in any header, and where it is ``first_seen``."""
+        names = self.headers.select("root", "file_date", "file_path", F.posexplode("header").alias("pos", "field"))
+        return names.groupBy("root", "field").agg(F.min(F.struct("file_date", "file_path", "pos")).alias("first_seen"))
+
     def column_names(self) -> dict[str, list[str]]:
-        """Per root, every name in any header, in the order of their first delivery."""
-        names = self.headers.select("root", "file_date", "file_path", F.posexplode("header").alias("pos", "name"))
-        first_seen = names.groupBy("root", "name").agg(F.min(F.struct("file_date", "file_path", "pos")).alias("seen"))
-        found = first_seen.orderBy("seen").take(MAX_COLUMNS + 1)
-        if len(found) > MAX_COLUMNS:
-            raise ValueError(f"the headers name more than {MAX_COLUMNS} columns; choose the fields to read")
-        return {feed.root: [row["name"] for row in found if row["root"] == feed.root] for feed in self.feeds}
+        """The ``delivered_names`` of each root in order, for the schema of a table that has a column for each."""
+        found = sorted(self.delivered_names().collect(), key=lambda row: row["first_seen"])
+        return {feed.root: [row["field"] for row in found if row["root"] == feed.root] for feed in self.feeds}
+
+    @cached_property
+    def _all_lines(self) -> DataFrame:
+        return self.read()
 
     @cached_property
     def _joinable_headers(self) -> DataFrame:
@@ -192,7 +205,7 @@ class Extracts:
 def restore_extracts(lines: DataFrame, folder: str, selection: Selection) -> DataFrame:
     """Write the selected files of an archive table to ``folder``, and return the lines that a file cannot hold.
 
-    Those are empty lines and lines with broken quoting, which would swallow their neighbours. Each leaves a
+    Those are empty lines and lines with broken quoting, which could pair up with their neighbours. Each leaves a
     blank line, so the others keep their numbers. They come back in the shape of ``Extracts.rejected``.
     """
     lines = selection.apply(lines).withColumn("is_record", is_csv_record("line_text"))

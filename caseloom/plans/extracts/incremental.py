@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caseloom.functions.columns import quoted
+from caseloom.functions.columns import quoted, text_list
 from caseloom.operators.joins import count_by, overlay_counts
 from caseloom.operators.keyed import latest_per_key
 from caseloom.operators.shape import union_by_name
@@ -20,15 +20,15 @@ _EFFECTS = ("inserted", "updated", "unchanged")
 _APPLIED_SCHEMA = "root STRING, file_date DATE, inserted BIGINT, updated BIGINT, unchanged BIGINT"
 
 
-def _stored_versions(store: Store, root: str, deltas: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The stored rows of the records that ``deltas`` touch, with their fields as ``values`` in order of ``names``."""
+def _stored_versions(store: Store, root: str, deltas: DataFrame) -> DataFrame:
+    """The stored rows of the records that ``deltas`` touch, with their non-null ``fields`` as a map."""
     columns = snapshot_columns(store.note("fields")[root])
-    values = [quoted(columns[name]) if name in columns else F.lit(None) for name in names]
+    fields = F.map_from_arrays(text_list(columns), F.array(*map(quoted, columns.values())).cast("array<string>"))
     return store.read(root, only=deltas.where(F.col("root") == root).select("record_id")).select(
         F.lit(root).alias("root"),
         "record_id",
         *FOLD_ORDER,
-        F.array(*values).cast("array<string>").alias("values"),
+        F.map_filter(fields, lambda _, text: text.isNotNull()).alias("fields"),
         F.lit(True).alias("is_stored"),
     )
 
@@ -38,7 +38,8 @@ def _daily_effects(deltas: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
     # A record has at most one delta per day, so its window is as short as the calendar.
     in_order = Window.partitionBy("root", "record_id").orderBy(*FOLD_ORDER)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    versions = union_by_name([deltas.withColumn("is_stored", F.lit(False)), *stored]).withColumns(
+    versions = union_by_name([deltas.withColumn("is_stored", F.lit(False)), *stored])
+    versions = versions.withColumn("values", F.sort_array(F.map_entries("fields"))).withColumns(
         {
             "before": F.lag("values").over(in_order),
             "is_overtaken": F.bool_or("is_stored").over(whole) & ~F.bool_or("is_stored").over(in_order),
@@ -63,15 +64,14 @@ def merge_new_files(open_files: Callable[[Selection], Extracts], selection: Sele
     known = store.note("fields", {})
     delivered = extracts.column_names()
     fields = known | {root: list(dict.fromkeys([*known.get(root, []), *names])) for root, names in delivered.items()}
-    names = list(dict.fromkeys(name for root in delivered for name in fields[root]))
-    deltas = materialize(latest_per_key(extracts.accepted(names), [*_DAY, "record_id"], FOLD_ORDER))
+    deltas = materialize(latest_per_key(extracts.by_name(), [*_DAY, "record_id"], FOLD_ORDER))
 
     def upsert(root: str) -> Merge:
         newest = latest_per_key(deltas.where(F.col("root") == root), ["record_id"], FOLD_ORDER)
-        rows = newest.selectExpr("record_id", *FOLD_ORDER, *field_columns(fields[root], names))
+        rows = newest.select("record_id", *FOLD_ORDER, *field_columns(fields[root]))
         return Merge(rows, ["record_id"], FOLD_ORDER)
 
-    stored = [_stored_versions(store, root, deltas, names) for root in delivered if root in store]
+    stored = [_stored_versions(store, root, deltas) for root in delivered if root in store]
     days = overlay_counts(files.select(*_DAY).distinct(), _daily_effects(deltas, stored), _DAY)
     progress = {"applied_files": Append(files), "applied_dates": Append(days)}
     store.commit({root: upsert(root) for root in delivered} | progress, {"fields": fields})

@@ -1,29 +1,29 @@
 """Comparing a feed's extracts with the database table that they export."""
 
 import datetime as dt
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.columns import exact_column, text_list
+from caseloom.functions.columns import exact_column, or_zero
 from caseloom.functions.recode import all_that_apply, first_that_applies
 from caseloom.functions.text import is_populated
-from caseloom.operators.completeness import OVERALL, field_completeness, side_by_side
-from caseloom.plans.extracts.files import MODIFIED, Extracts, Feed
-from caseloom.plans.extracts.snapshot import delivered_fields, fold, snapshot_columns
-
+from caseloom.operators.completeness import OVERALL, field_completeness, map_completeness, side_by_side
+from caseloom.operators.shape import union_by_name
+from caseloom.plans.extracts.files import MODIFIED, Extracts, Feed, Selection
+from caseloom.plans.extracts.snapshot import as_columns, delivered_fields, fold, fold_by_name, snapshot_columns
+from caseloom.session import checkpoint, concurrently
+from caseloom.sources.store import Replace, Store
+from caseloom.sources.tables import local_rows
+
+_EXTRACT, _DATABASE = _SIDES = ("extract", "sql")
 _MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
 
-class FieldCheck(NamedTuple):
-    """The folded ``snapshot`` (None if the extracts were not checked) and the ``summary`` of populated counts."""
-
-    snapshot: DataFrame | None
-    summary: DataFrame
-
-
 def _period_prefixes(months: Sequence[str]) -> dict[str, str]:
     """Column prefixes for ``yyyy-MM`` months: their names, with the year where two would be alike."""
     days = [dt.date.fromisoformat(f"{month}-01") for month in dict.fromkeys(months)]
@@ -32,39 +32,120 @@ def _period_prefixes(months: Sequence[str]) -> dict[str, str]:
     return {"overall": OVERALL} | prefixes
 
 
-def check_fields(
-    feed: Feed,
-    extracts: Extracts | None,
-    table: DataFrame | None,
-    modified_start: dt.date,
-    months: Sequence[str],
-    fields: Sequence[str] | None = None,
-    missing_tokens: Sequence[str] = (),
-) -> FieldCheck:
-    """Count each field's populated values on the sides that are given, overall and in each of ``months``.
+@dataclass(frozen=True)
+class FieldCheck:
+    """How often each field is populated in a feed's folded ``extracts``, in its database ``table``, or in both.
 
     Only rows modified from ``modified_start`` on count. The key and the modification time are always checked.
     Without ``fields``, all columns are: those of the extracts if these are given, else those of the table.
     """
-    if extracts is None and table is None:
-        raise ValueError("nothing to check: give the extracts, the database table or both")
-    if fields is not None:
-        fields = list(dict.fromkeys([feed.key, MODIFIED, *fields]))
-    else:
-        fields = table.columns if extracts is None else delivered_fields(extracts)
-
-    snapshot, profiles = None, {}
-    if extracts is not None:
-        snapshot = fold(extracts, fields)
-        columns = list(snapshot_columns(fields).values())
-        profiles["extract"] = field_completeness(snapshot, columns, "modified_date", modified_start, missing_tokens)
-    if table is not None:
-        profiles["sql"] = field_completeness(table, fields, MODIFIED, modified_start, missing_tokens)
-
-    name = F.get(text_list(fields), F.col("field_position") - 1)
-    wide = side_by_side(profiles, _period_prefixes(months)).orderBy("field_position")
-    summary = wide.select(F.lit(feed.table).alias("table_name"), name.alias("field"), "*").drop("field_position")
-    return FieldCheck(snapshot, summary)
+
+    feed: Feed
+    extracts: Extracts | None
+    table: DataFrame | None
+    modified_start: dt.date
+    months: Sequence[str] = ()
+    fields: Sequence[str] | None = None
+    missing_tokens: Sequence[str] = ()
+
+    def __post_init__(self):
+        if self.extracts is None and self.table is None:
+            raise ValueError("nothing to check: give the extracts, the database table or both")
+
+    @cached_property
+    def snapshot(self) -> DataFrame | None:
+        """The folded extracts, with a column for each checked field; None if the extracts are not checked."""
+        if self.extracts is None:
+            return None
+        return as_columns(self._folded, self._chosen or delivered_fields(self.extracts))
+
+    @cached_property
+    def summary(self) -> DataFrame:
+        """One row per field, with each side's counts overall and in each of ``months``."""
+        wide = side_by_side(self._counts, list(self._profiles), _period_prefixes(self.months))
+        listed = self._checked.join(wide, "field", "left").fillna(0).orderBy("first_seen")
+        return listed.select(F.lit(self.feed.table).alias("table_name"), *wide.columns)
+
+    @cached_property
+    def by_period(self) -> DataFrame:
+        """One row per named field and period: overall, and each month in which either side has rows."""
+        # The list of periods is as long as the calendar at most.
+        periods = self._counts.agg(F.array_union(F.collect_set("period"), F.array(F.lit(OVERALL)))).scalar()
+        named = self._checked.where("field != ''").withColumn("periods", periods)
+        cells = named.select("field", F.explode("periods").alias("period"))
+        extract, table = (or_zero(F.sum(F.when(F.col("side") == side, F.col("populated")))) for side in _SIDES)
+        counted = cells.join(self._counts, ["field", "period"], "left")
+        return counted.groupBy(F.lit(self.feed.table).alias("table_name"), "field", "period").agg(
+            extract.alias("extract_populated"), table.alias("table_populated"), (extract - table).alias("variance")
+        )
+
+    @property
+    def _chosen(self) -> list[str] | None:
+        return self.feed.with_key(self.fields)
+
+    @property
+    def _folded(self) -> DataFrame:
+        return fold_by_name(self.extracts, self._chosen)
+
+    @property
+    def _checked(self) -> DataFrame:
+        if self.fields is None and self.extracts is not None:
+            return self.extracts.delivered_names()
+        fields = list(enumerate(self._chosen or self.table.columns))
+        return local_rows(self._counts.sparkSession, fields, "first_seen INT, field STRING")
+
+    @cached_property
+    def _profiles(self) -> dict[str, DataFrame]:
+        profiles, rules = {}, (self.modified_start, self.missing_tokens)
+        if self.extracts is not None:
+            profiles[_EXTRACT] = map_completeness(self._folded, "fields", "modified_date", *rules)
+        if self.table is not None:
+            profiles[_DATABASE] = field_completeness(self.table, self._chosen or self.table.columns, MODIFIED, *rules)
+        return profiles
+
+    @cached_property
+    def _counts(self) -> DataFrame:
+        sides = (profile.withColumn("side", F.lit(side)) for side, profile in self._profiles.items())
+        return checkpoint(union_by_name(sides).select("side", "field", "period", "populated"))
+
+
+@dataclass(frozen=True)
+class CatalogCheck:
+    """A ``feed`` to check against the catalog table ``source``, by default its own table, in ``fields`` or in all."""
+
+    feed: Feed
+    fields: Sequence[str] | None = None
+    source: str | None = None
+
+
+class CatalogReport(NamedTuple):
+    """The stored snapshot of each checked table, by name, and the ``summary`` of populated counts."""
+
+    snapshots: dict[str, DataFrame]
+    summary: DataFrame
+
+
+def check_catalog_tables(
+    checks: Sequence[CatalogCheck],
+    open_files: Callable[[Selection], Extracts],
+    file_start: dt.date,
+    modified_start: dt.date,
+    store: Store,
+) -> CatalogReport:
+    """Fold each table's extracts into ``snapshots/<table>``, and write their ``field_summary`` by period as CSV."""
+
+    def check(each: CatalogCheck) -> tuple[DataFrame, DataFrame]:
+        extracts = open_files(Selection.to_fold(each.feed, start=file_start))
+        table = store.spark.table(each.source or each.feed.table)
+        checked = FieldCheck(each.feed, extracts, table, modified_start, fields=each.fields)
+        return checked.snapshot, checked.by_period
+
+    snapshots, summaries = zip(*concurrently(store.spark, *[partial(check, each) for each in checks]))
+    summary = checkpoint(union_by_name(summaries))
+    names = {each.feed.table: f"snapshots/{each.feed.table}" for each in checks}
+    changes = dict(zip(names.values(), map(Replace, snapshots), strict=True))
+    store.commit(changes | {"field_summary": Replace(summary, file_format="csv")})
+    return CatalogReport({table: store.read(name) for table, name in names.items()}, summary)
 
 
 def reconcile_records(

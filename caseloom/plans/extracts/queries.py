@@ -4,7 +4,9 @@ Each reads the CSV files under ``extract_dir`` if that is given, and otherwise t
 """
 
 import datetime as dt
+import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from caseloom.plans.extracts import deliveries, history, incremental, quality, s
 from caseloom.plans.extracts.files import (
     CONTACTS,
     FEEDS,
+    FLOOR,
     FOLD_ORDER,
     INTERACTIONS,
     MODIFIED,
@@ -26,11 +29,11 @@ from caseloom.plans.extracts.files import (
     feed_of,
     restore_extracts,
 )
-from caseloom.session import checkpoint, work_folder
+from caseloom.session import checkpoint, removes_its_steps, work_folder
 from caseloom.sources.archive import original_names
 from caseloom.sources.folders import scan_folder
 from caseloom.sources.store import Replace, Store
-from caseloom.sources.tables import discover, load
+from caseloom.sources.tables import as_view, discover, load
 
 # The extracts of this day are a base: they also hold older records.
 BASE_DATE = dt.date(2021, 8, 24)
@@ -52,6 +55,11 @@ INTERACTION_FIELDS = (
 CHECKED_CONTACT_FIELDS = ("contact_id", "modified_at", "birth_date", "phone", "permanent_zip", "ethnicity_text")
 TRACKED_RESULT_FIELDS = ("contact_id", "record_type", "intake_completed", "at_home_testing")
 COMPARED_INTERACTION_FIELDS = ("agent_id", "channel", "contact_id", "outcome", "record_type", "symptoms")
+CATALOG_CHECKS = (
+    quality.CatalogCheck(CONTACTS, ("birth_date", "phone", "ethnicity_text")),
+    quality.CatalogCheck(RESULTS),
+    quality.CatalogCheck(INTERACTIONS, ("outcome", "referral", "vaccine_status")),
+)
 
 
 def open_extracts(spark: SparkSession, data_dir: str, extract_dir: str | None, selection: Selection) -> Extracts:
@@ -61,12 +69,6 @@ def open_extracts(spark: SparkSession, data_dir: str, extract_dir: str | None, s
     return Extracts.from_lines(load(spark, data_dir, "extract_lines"), selection)
 
 
-def _published_as_csv(summary: DataFrame, table: str, output_dir: str | None) -> DataFrame:
-    summary = checkpoint(summary)
-    Store.at(summary.sparkSession, output_dir).commit({table: Replace(summary, file_format="csv")})
-    return summary
-
-
 def csv_string_scan(
     spark: SparkSession,
     data_dir: str,
@@ -84,28 +86,36 @@ def csv_string_scan(
     return snapshot.delivered_rows(extracts, fields, missing_tokens)
 
 
+@removes_its_steps
 def extract_snapshot(
     spark: SparkSession,
     data_dir: str,
     *,
+    table: str = INTERACTIONS.table,
+    key: str | None = None,
+    fields: Sequence[str] | None = None,
     start: dt.date = BASE_DATE,
     extract_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Fold the interactions files from ``start`` on into one current row per interaction, and store the result.
+    """Fold a table's files from ``start`` on into one current row per record, and store the result.
 
-    Without ``extract_dir``, the archived files are first restored to a folder.
+    Without ``fields``, every delivered column is stored. Without ``extract_dir``, the archived files are first
+    restored to a folder.
     """
-    selection, left_out = Selection.to_fold(INTERACTIONS, start=start), None
+    feed = feed_of(table, key)
+    selection, left_out = Selection.to_fold(feed, start=start), None
     if extract_dir:
         listing = scan_folder(spark, extract_dir)
     else:
         folder = work_folder(spark, "extracts")
         left_out = restore_extracts(load(spark, data_dir, "extract_lines"), folder, selection)
-        listing = original_names(scan_folder(spark, folder))
-    extracts = Extracts.from_files(listing, selection)
-    stored = snapshot.publish_snapshot(extracts, Store.at(spark, output_dir), INTERACTION_FIELDS, left_out)
-    return conform_columns(stored, [*INTERACTION_FIELDS, "modified_date", "file_date"])
+        listing = original_names(scan_folder(spark, folder), folder)
+    extracts, fields = Extracts.from_files(listing, selection), feed.with_key(fields)
+    shown = fields or (INTERACTION_FIELDS if feed == INTERACTIONS else ())
+    stored = snapshot.publish_snapshot(extracts, Store.at(spark, output_dir), fields, shown, left_out)
+    columns = snapshot.snapshot_columns(shown).values() or stored.drop(*snapshot.BOOKKEEPING).columns
+    return conform_columns(stored, [*columns, "modified_date", "file_date"])
 
 
 def snapshot_preview(
@@ -117,7 +127,7 @@ def snapshot_preview(
     return ends.select("side", "row_no", INTERACTIONS.key, MODIFIED, "file_path", "line_no")
 
 
-def field_qc_report(
+def field_check(
     spark: SparkSession,
     data_dir: str,
     *,
@@ -131,17 +141,52 @@ def field_qc_report(
     check_database: bool = True,
     extract_dir: str | None = None,
     output_dir: str | None = None,
-) -> DataFrame:
-    """Compare how often each field is populated in a table's extracts and in the table, and write that as CSV.
-
-    ``quality.check_fields`` also returns the snapshot behind the counts.
-    """
+) -> quality.FieldCheck:
+    """Check a table's fields, write the summary as CSV, and return the check with its ``snapshot`` and ``summary``."""
     feed = feed_of(table, key)
     selection = Selection.to_fold(feed, start=file_start)
     extracts = open_extracts(spark, data_dir, extract_dir, selection) if check_extracts else None
     stored = discover(spark, data_dir, table) if check_database else None
-    check = quality.check_fields(feed, extracts, stored, modified_start, months, fields)
-    return _published_as_csv(check.summary, f"{table}_field_summary", output_dir)
+    check = quality.FieldCheck(feed, extracts, stored, modified_start, months, fields)
+    Store.at(spark, output_dir).commit({f"{table}_field_summary": Replace(check.summary, file_format="csv")})
+    return check
+
+
+def field_qc_report(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """Compare how often each field is populated in a table's extracts and in the table, and write that as CSV.
+
+    The options are those of ``field_check``, which also hands back the snapshot behind the counts.
+    """
+    return field_check(spark, data_dir, **options).summary
+
+
+field_qc_report.__signature__ = inspect.signature(field_check).replace(return_annotation=DataFrame)
+
+
+def catalog_table_checks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    checks: Sequence[quality.CatalogCheck] = CATALOG_CHECKS,
+    database: str | None = None,
+    file_start: dt.date = FLOOR,
+    modified_start: dt.date = FLOOR,
+    extract_dir: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store a snapshot of each catalog table's extracts, and compare it with the table by field and month.
+
+    The tables are those of the catalog's ``database``, or else temporary views of the data folder's.
+    ``quality.check_catalog_tables`` also hands back the snapshots.
+    """
+
+    def in_catalog(check: quality.CatalogCheck) -> quality.CatalogCheck:
+        name = check.feed.table
+        return replace(check, source=f"{database}.{name}" if database else as_view(spark, data_dir, name))
+
+    checks = [check if check.source else in_catalog(check) for check in checks]
+    open_files, store = partial(open_extracts, spark, data_dir, extract_dir), Store.at(spark, output_dir)
+    return quality.check_catalog_tables(checks, open_files, file_start, modified_start, store).summary
 
 
 def extract_field_completeness(
@@ -176,7 +221,9 @@ def database_field_completeness(
         counts = field_completeness(table, table.columns, MODIFIED, modified_start)
         return counts.select(F.lit(name).alias("table_name"), "*")
 
-    return _published_as_csv(union_by_name(map(profile, tables)), "field_completeness", output_dir)
+    summary = checkpoint(union_by_name(map(profile, tables)))
+    Store.at(spark, output_dir).commit({"field_completeness": Replace(summary, file_format="csv")})
+    return summary
 
 
 def extract_file_manifest(spark: SparkSession, data_dir: str, *, extract_dir: str | None = None) -> DataFrame:
@@ -209,6 +256,7 @@ def extract_completeness_drops(
     return deliveries.completeness_drops(open_extracts(spark, data_dir, extract_dir, Selection(start=start)))
 
 
+@removes_its_steps
 def extract_incremental_merge(
     spark: SparkSession,
     data_dir: str,

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.columns import quoted, unique_names
+from caseloom.functions.columns import unique_names
 from caseloom.functions.dates import leading_date
 from caseloom.operators.keyed import latest_per_key
 from caseloom.plans.extracts.files import FOLD_ORDER, MODIFIED, Extracts
@@ -20,27 +20,35 @@ def snapshot_columns(fields: Sequence[str]) -> dict[str, str]:
     return unique_names(fields, taken=[*BOOKKEEPING, *RESERVED_COLUMNS])
 
 
-def field_columns(fields: Sequence[str], in_values: Sequence[str]) -> list[str]:
-    """Expressions that spread ``values``, which holds the fields ``in_values``, into the columns of ``fields``."""
-    return [f"`values`[{in_values.index(name)}] AS {quoted(to)}" for name, to in snapshot_columns(fields).items()]
+def field_columns(fields: Sequence[str]) -> list[Column]:
+    """The columns of ``fields``, taken from the map of that name."""
+    return [F.col("fields")[name].alias(column) for name, column in snapshot_columns(fields).items()]
 
 
 def delivered_rows(extracts: Extracts, fields: Sequence[str], missing_tokens: Sequence[str] = ()) -> DataFrame:
     """Every accepted line, unfolded, with a text column per field; ``missing_tokens`` read as null."""
-    values = F.transform("values", lambda text: F.when(~text.isin(*missing_tokens), text))
-    lines = extracts.accepted(fields).withColumn("values", values)
-    return lines.selectExpr(*FOLD_ORDER, *field_columns(fields, list(fields)))
+    given = F.map_filter("fields", lambda _, text: ~text.isin(*missing_tokens))
+    return extracts.by_name(fields).withColumn("fields", given).select(*FOLD_ORDER, *field_columns(fields))
 
 
-def fold(extracts: Extracts, fields: Sequence[str]) -> DataFrame:
-    """One feed's snapshot, with a text column per field.
+def fold_by_name(extracts: Extracts, fields: Sequence[str] | None = None) -> DataFrame:
+    """One feed's snapshot, with the chosen ``fields``, or else all, in a map.
 
     A record's last delivered line wins whole, even with an older modification time or more nulls.
     """
-    read = list(dict.fromkeys([MODIFIED, *fields]))
-    winners = latest_per_key(extracts.accepted(read).drop("root"), ["record_id"], FOLD_ORDER)
-    dated = winners.withColumn("modified_date", leading_date(F.get("values", 0)))
-    return dated.selectExpr(*BOOKKEEPING, *field_columns(fields, read))
+    lines = extracts.by_name(None if fields is None else [MODIFIED, *fields]).drop("root")
+    winners = latest_per_key(lines, ["record_id"], FOLD_ORDER)
+    return winners.withColumn("modified_date", leading_date(F.col("fields")[MODIFIED]))
+
+
+def as_columns(folded: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """A snapshot with a text column for each of ``fields`` in place of its map."""
+    return folded.select(*BOOKKEEPING, *field_columns(fields))
+
+
+def fold(extracts: Extracts, fields: Sequence[str]) -> DataFrame:
+    """One feed's snapshot, with a text column per field."""
+    return as_columns(fold_by_name(extracts, fields), fields)
 
 
 def delivered_fields(extracts: Extracts, first: Sequence[str] = ()) -> list[str]:
@@ -50,10 +58,14 @@ def delivered_fields(extracts: Extracts, first: Sequence[str] = ()) -> list[str]
 
 
 def publish_snapshot(
-    extracts: Extracts, store: Store, first: Sequence[str] = (), also_rejected: DataFrame | None = None
+    extracts: Extracts,
+    store: Store,
+    fields: Sequence[str] | None = None,
+    first: Sequence[str] = (),
+    also_rejected: DataFrame | None = None,
 ) -> DataFrame:
-    """Write one feed's ``snapshot``, with every delivered column, and the ``quarantine`` of its rejected lines."""
+    """Write one feed's ``snapshot``, with ``fields`` or else every delivered column, and its ``quarantine``."""
     rejected = extracts.rejected() if also_rejected is None else extracts.rejected().unionByName(also_rejected)
-    snapshot = fold(extracts, delivered_fields(extracts, first))
+    snapshot = as_columns(fold_by_name(extracts, fields), fields or delivered_fields(extracts, first))
     store.commit({"snapshot": Replace(snapshot), "quarantine": Replace(rejected)})
     return store.read("snapshot")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from caseloom.plans.extracts.queries import INTERACTION_FIELDS
 from caseloom.plans.sql import real_date
 
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n][^,\r\n]*|)'
 _NAME = r"'(?:^|/)(interactions|results|contacts)_(\d{4}-\d\d-\d\d)\.csv$'"
 _LAST_FIRST = "file_date DESC, file_path DESC, line_no DESC"
 
@@ -48,7 +48,7 @@ split_lines AS (
             regexp_extract_all(',' || line_text, ',({_CSV_FIELD})', 1),
             lambda raw: if(starts_with(raw, '"'), replace(raw[2:-2], '""', '"'), raw)
         ) END AS fields
-    FROM extract_lines
+    FROM (SELECT * REPLACE (if(line_no = 1, ltrim(line_text, chr(65279)), line_text) AS line_text) FROM extract_lines)
 ), files AS (
     SELECT file_path, try_cast(regexp_extract(file_path, {_NAME}, 2) AS DATE) AS file_date,
         if(file_date IS NULL, NULL, regexp_extract(file_path, {_NAME}, 1)) AS root,
@@ -252,3 +252,32 @@ FROM (
     WHERE modified_date >= DATE '2021-08-24' OR kept.modified_at >= DATE '2021-08-24'
 ) WHERE status <> 'different' OR len(differing_fields) > 0
 """
+
+
+def _table_check(table: str, root: str, fields: Sequence[str] = ()) -> str:
+    start = "2021-02-17"
+    chosen = [f"{root[:-1]}_id", "modified_at", *fields]
+    delivered = f"SELECT DISTINCT unnest(header) AS field FROM files WHERE root = '{root}' AND file_date >= '{start}'"
+    return f"""(
+        WITH checked AS ({f"SELECT unnest({chosen}) AS field" if fields else delivered}), cells AS (
+            SELECT 'extract' AS side, modified_date AS day, field, {field("field")} AS given
+            FROM {folded(root, start)}, checked WHERE modified_date >= '{start}'
+            UNION ALL SELECT 'table', day, field, given FROM {_table_values(table, start)}
+        ), counts AS (
+            SELECT field, period, count(*) FILTER (side = 'extract' AND trim(given, ' ') != '') AS in_extract,
+                count(*) FILTER (side = 'table' AND trim(given, ' ') != '') AS in_table
+            FROM (SELECT *, unnest([strftime(day, '%Y-%m'), 'Overall']) AS period FROM cells) GROUP BY ALL
+        )
+        SELECT '{table}' AS table_name, field, period, coalesce(in_extract, 0) AS extract_populated,
+            coalesce(in_table, 0) AS table_populated, extract_populated - table_populated AS variance
+        FROM checked CROSS JOIN (SELECT period FROM counts UNION SELECT 'Overall')
+        LEFT JOIN counts USING (field, period) WHERE field != ''
+    )"""
+
+
+CATALOG_TABLE_CHECKS = f"""
+WITH {PARSED_EXTRACTS}
+FROM {_table_check("contacts", "contacts", ["birth_date", "phone", "ethnicity_text"])}
+UNION ALL FROM {_table_check("contact_results", "results")}
+UNION ALL FROM {_table_check("interactions", "interactions", ["outcome", "referral", "vaccine_status"])}
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.operators.shape import spread
 from caseloom.plans.sms import inbox, reports, responses
-from caseloom.session import materialize, work_folder
+from caseloom.session import materialize, removes_its_steps, work_folder
 from caseloom.sources import workbooks
 from caseloom.sources.archive import original_names, restore_files
 from caseloom.sources.folders import list_folder
@@ -27,6 +27,7 @@ def _archived_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.loaded_responses(_archived_rows(spark, data_dir))
 
 
+@removes_its_steps
 def sms_response_ingest(
     spark: SparkSession, data_dir: str, *, inbox_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -37,9 +38,9 @@ def sms_response_ingest(
     folder = inbox_dir or work_folder(spark, "inbox")
     if not inbox_dir:
         restore_files(_archived_files(spark, data_dir), folder)
-    listing = list_folder(spark, folder)
+    listing = list_folder(spark, folder) if inbox_dir else original_names(list_folder(spark, folder), folder)
     store = Store.at(spark, output_dir)
-    responses.ingest(listing if inbox_dir else original_names(listing), load(spark, data_dir, "person_matches"), store)
+    responses.ingest(listing, load(spark, data_dir, "person_matches"), store)
     return store.read("responses", responses.RESPONSES_SCHEMA)
 
 
@@ -65,6 +66,11 @@ def sms_unmatched_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.unmatched_senders(_archived_rows(spark, data_dir), load(spark, data_dir, "contacts"))
 
 
+def sms_resent_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses that were loaded twice because they came again in a file of another name."""
+    return reports.resent_responses(_archived_responses(spark, data_dir))
+
+
 def sms_latest_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's latest clear yes or no."""
     return reports.latest_answers(_archived_responses(spark, data_dir))

@@ -1,13 +1,17 @@
 """What people replied."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import month_start
 from caseloom.functions.display import BLANK, percent
 from caseloom.functions.text import label_missing
-from caseloom.operators.joins import count_by
+from caseloom.operators.joins import count_by, skew_join
 from caseloom.plans.sms.responses import NO, NOT_GIVEN, YES
+from caseloom.session import materialize
+
+# Rows that agree in these are the same response.
+_RESPONSE = ("person_id", "contact_date", "q_1a", "invalid_response")
 
 
 def latest_answers(responses: DataFrame) -> DataFrame:
@@ -54,3 +58,25 @@ def unmatched_senders(classified: DataFrame, contacts: DataFrame) -> DataFrame:
     counted = lost.agg(F.count("*").alias("lost_rows"), F.max("filename_date").alias("last_date"))
     known = contacts.select(F.col("contact_id").alias("source_id"), F.lit(True).alias("is_contact"))
     return counted.join(known, "source_id", "left").fillna({"is_contact": False})
+
+
+def resent_responses(responses: DataFrame) -> DataFrame:
+    """Per file and earlier ``original_file``, how many of its rows that one was the first to hold.
+
+    Files are in the order of their names' dates, then of their names. Repeats within the original are not resent.
+    """
+    file = F.struct("filename_date", "file_name").alias("file")
+    held = materialize(responses.groupBy(*_RESPONSE, file).count())
+    originals = held.groupBy(*_RESPONSE).agg(F.min("file").alias("original"))
+    by_origin = skew_join(held, originals, _RESPONSE).groupBy("file", "original").agg(F.sum("count").alias("n"))
+    # A file has one row here for each file that it repeats, however many rows they share.
+    in_file, is_resent = Window.partitionBy("file"), F.col("file") != F.col("original")
+    totals = {"file_rows": F.sum("n").over(in_file), "wholly_resent": F.bool_and(is_resent).over(in_file)}
+    return by_origin.withColumns(totals).where(is_resent).select(
+        "file.file_name",
+        F.col("original.file_name").alias("original_file"),
+        "file.filename_date",
+        F.col("original.filename_date").alias("original_date"),
+        F.col("n").alias("resent_rows"),
+        *totals,
+    )

@@ -13,6 +13,7 @@ from caseloom.session import materialize
 from caseloom.sources.folders import reading_tasks
 from caseloom.sources.mixed_files import HEADER_ROW, scan_tables
 from caseloom.sources.store import Append, Merge, Replace, Store
+from caseloom.sources.tables import no_rows
 
 # The registry's codes for the replies to the question, and for no reply.
 YES, NO, NOT_GIVEN = "1", "2", "NA"
@@ -89,6 +90,7 @@ def ingest(listing: DataFrame, person_matches: DataFrame, store: Store) -> None:
     new = materialize(store.unseen(files, "ledger", ["file_name"]))
     tasks = reading_tasks(new)
     if not tasks:
+        store.commit({"last_run": Replace(no_rows(store.spark, RESPONSES_SCHEMA), file_format="csv")})
         return
     classified = materialize(classify_rows(new.drop("size_bytes").repartition(tasks), person_matches))
     audit = materialize(load_audit(new, classified))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import Any
 from urllib.parse import urlparse
 
@@ -24,6 +25,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -89,6 +91,17 @@ def short_lived_steps(spark: SparkSession) -> Iterator[None]:
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def removes_its_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job whose result is a stored table, so that it leaves no intermediate copies of personal data."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with short_lived_steps(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it survives the loss of any executor.
 

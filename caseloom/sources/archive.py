@@ -1,77 +1,71 @@
 """Putting archived deliveries back into a folder, so that the jobs which read folders can process them again.
 
-Files are written by the executors. A name is percent-escaped wherever a file system, or Spark's listing, might
-refuse or hide it; ``original_names`` undoes that.
+Files are written by the executors. Each is stored under a digest of its name, which no file system refuses and no
+listing hides. A table in the same folder holds the names, and ``original_names`` joins them back.
 """
 
-import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.columns import collect_in_order
-from caseloom.functions.text import blank_to_null, percent_decode
+from caseloom.functions.text import base_name
 from caseloom.sources.decoding import decode_rows
 from caseloom.sources.folders import make_folder, qualified, task_file_system
 
 LINES_PER_PIECE = 50_000
+_NAMES = "_archive/names"
 
 
-def _stored_name(file_path: str) -> str:
-    without_empty_parts = re.sub(r"\A/|/(?=/|\Z)", "%2F", quote(file_path, safe="/ ()"))
-    return re.sub(r"(?<![^/])[._]|_\Z", lambda hidden: f"%{ord(hidden[0]):02X}", without_empty_parts)
-
-
-def _write_file(file_path: str, first_line: int, content: bytes, root: str) -> Iterator[tuple]:
+def _write_file(stored_name: str, content: bytes, root: str) -> Iterator[tuple]:
     """Write under a hidden name and then rename, so that a retried task never leaves half a file."""
-    suffix = "" if first_line == 1 and file_path else f"@{first_line}"
-    file_system, path = task_file_system(f"{root}/{_stored_name(file_path)}{suffix}")
-    folder = posixpath.dirname(path)
+    file_system, folder = task_file_system(root)
     draft = f"{folder}/.{uuid.uuid4().hex}"
-    file_system.create_dir(folder)
     with file_system.open_output_stream(draft, compression=None) as stream:
         stream.write(content)
-    file_system.move(draft, path)
-    yield (len(content),)
+    file_system.move(draft, f"{folder}/{stored_name}")
+    yield (stored_name,)
 
 
 def _write_files(pieces: DataFrame, folder: str) -> None:
     make_folder(pieces.sparkSession, folder)
     write = partial(_write_file, root=qualified(pieces.sparkSession, folder))
-    decode_rows(pieces, pieces.columns, write, "size_bytes BIGINT").write.format("noop").mode("append").save()
+    digest = F.sha2(F.concat_ws(":", "first_line", "file_path"), 256)
+    named = pieces.toDF("file_path", "first_line", "content").withColumn("digest", digest)
+    decode_rows(named, ["digest", "content"], write, "stored_name STRING").write.parquet(f"{folder}/{_NAMES}", "append")
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
     """Write each ``(file_name, file_bytes)`` row as a file in ``folder``."""
-    _write_files(files.select("file_name", F.lit(1).alias("first_line"), "file_bytes"), folder)
+    _write_files(files.select("file_name", F.lit(1).cast("long"), "file_bytes"), folder)
 
 
 def restore_lines(lines: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
-    """Write ``(file_path, line_no, line_text)`` rows as text files in ``folder``.
+    """Write ``(file_path, line_no, line_text)`` rows as text files in ``folder``. Absent lines are left blank.
 
-    So that no task holds a long file, it continues in pieces named ``<file>@<first line>``.
+    So that no task holds a long file, it is stored in pieces.
     """
     piece = F.floor((F.col("line_no") - 1) / lines_per_piece)
-    text = F.concat(F.array_join(collect_in_order("line_text", "line_no"), "\n"), F.lit("\n"))
     pieces = (
         lines.where(F.col("line_no") >= 1)
-        .groupBy("file_path", piece.alias("piece"))
-        .agg(F.min("line_no").alias("first_line"), text.cast("binary").alias("content"))
+        .groupBy("file_path", piece)
+        .agg(F.sort_array(F.collect_list(F.struct("line_no", "line_text"))).alias("lines"))
     )
-    _write_files(pieces.drop("piece"), folder)
+    ended = F.zip_with(
+        "lines",
+        F.slice("lines.line_no", 2, lines_per_piece),
+        lambda line, next_no: F.concat(
+            line["line_text"], F.repeat(F.lit("\n"), F.coalesce(next_no - line["line_no"], F.lit(1)).cast("int"))
+        ),
+    )
+    _write_files(pieces.select("file_path", F.get("lines.line_no", 0), F.array_join(ended, "").cast("binary")), folder)
 
 
-def original_names(listing: DataFrame) -> DataFrame:
-    """In a listing of restored files, give each its archived ``file_path`` and the ``first_line`` that it holds."""
-    first_line = blank_to_null(F.regexp_extract("file_path", r"@(\d+)\z", 1)).cast("long")
-    return listing.withColumns(
-        {
-            "file_path": percent_decode(F.substring_index("file_path", "@", 1)),
-            "first_line": F.coalesce(first_line, F.lit(1)),
-        }
-    )
+def original_names(listing: DataFrame, folder: str) -> DataFrame:
+    """In a listing of ``folder``, give each file its archived ``file_path`` and the ``first_line`` that it holds."""
+    layout = "stored_name STRING, file_path STRING, first_line BIGINT"
+    names = listing.sparkSession.read.schema(layout).parquet(f"{folder}/{_NAMES}")
+    stored = listing.withColumn("stored_name", base_name("file_path")).drop("file_path")
+    return stored.join(names, "stored_name").select(*listing.columns, "first_line")

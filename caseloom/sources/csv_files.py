@@ -1,124 +1,111 @@
-"""Reading CSV files of any size as numbered raw records.
+"""Reading CSV files of any size as numbered raw records, with Spark's text source.
 
-Spark's CSV reader matches columns by position across files, does not number records, and reads a file with
-quoted line breaks in one task. Here a large file is read as byte ranges in parallel. Whether a range starts
-inside a quoted field is not known in advance, so a first pass works out where each range ends under both
-assumptions, and chaining those few results gives every range its true start. Small files are read once.
+Spark's CSV reader matches columns by position across files, does not number records, and reads a file with quoted
+line breaks in one task. Here each line gets a letter for what its quotes allow, and a regular expression over the
+letters of a chunk of lines finds the records. All that passes between chunks is whether a record is left open.
 """
 
-import codecs
-import io
-import math
-import re
-from collections.abc import Iterator
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.columns import collect_in_order, or_zero
-from caseloom.sources.decoding import decode_rows
-from caseloom.sources.folders import task_file_system
-
-RANGE_BYTES = 64 * 2**20
-_QUOTED_START = rb'"[^"]*+(?:""[^"]*+)*+'
-_ENDS_IN_QUOTES = re.compile(rb'(?:(?:' + _QUOTED_START + rb'"|(?!"))[^,]*+,)*+' + _QUOTED_START)
-
-
-def _ends_in_quotes(line: bytes, starts_in_quotes: bool) -> bool:
-    if b'"' not in line:
-        return starts_in_quotes
-    return _ENDS_IN_QUOTES.fullmatch(b'"' + line if starts_in_quotes else line) is not None
-
-
-def _lines_from(location: str, start: int) -> Iterator[tuple[int, bytes]]:
-    """The physical lines that begin at or after byte ``start``, each with its offset."""
-    file_system, path = task_file_system(location)
-    with io.BufferedReader(file_system.open_input_file(path), 2**20) as stream:
-        offset = 0
-        if start:
-            stream.seek(start - 1)
-            offset = start - 1 + len(stream.readline())
-        for line in stream:
-            yield offset, line if offset else line.removeprefix(codecs.BOM_UTF8)
-            offset += len(line)
-
-
-def _range_outcomes(location: str, start: int, size: int) -> Iterator[tuple]:
-    """For a start outside and inside quotes: does the range end in quotes, and how many records begin in it?"""
-    in_quotes, begun = [False, True], [0, 0]
-    for offset, line in _lines_from(location, start):
-        if offset >= start + size:
-            break
-        for case in (0, 1):
-            begun[case] += not in_quotes[case]
-            in_quotes[case] = _ends_in_quotes(line, in_quotes[case])
-    yield location, start, in_quotes, begun
-
-
-def _chain_ranges(outcomes: list[dict], size: int) -> Iterator[tuple]:
-    """The true start of each later range of a file, from the outcomes of the ranges before it."""
-    in_quotes, records = False, 0
-    for index, outcome in enumerate(outcomes, start=1):
-        records += outcome["begun"][in_quotes]
-        in_quotes = outcome["in_quotes"][in_quotes]
-        yield index * size, in_quotes, records
-
-
-def _range_records(location: str, start: int, in_quotes: bool, record_no: int, size: int) -> Iterator[tuple]:
-    """The records that begin in the range; the last may end beyond it."""
-    pending: list[bytes] = []
-    for offset, line in _lines_from(location, start):
-        if offset >= start + size and not pending:
-            return
-        record_no += not in_quotes
-        if pending or not in_quotes:
-            pending.append(line)
-        in_quotes = _ends_in_quotes(line, in_quotes)
-        if pending and not in_quotes:
-            if record := b"".join(pending).removesuffix(b"\n").removesuffix(b"\r"):
-                yield record_no, record.decode(errors="replace")
-            pending.clear()
-    if pending:
-        yield record_no, b"".join(pending).decode(errors="replace")
-
-
-def _first_ranges(files: DataFrame) -> DataFrame:
-    zero = F.lit(0).cast("long")
-    return files.drop("size_bytes").withColumns({"start": zero, "in_quotes": F.lit(False), "records": zero})
-
-
-def _read(ranges: DataFrame, size: int) -> DataFrame:
-    inputs = ["location", "start", "in_quotes", "records"]
-    return decode_rows(ranges, inputs, partial(_range_records, size=size), "line_no BIGINT, line_text STRING")
-
-
-def first_records(files: DataFrame) -> DataFrame:
-    """As ``all_records``, but reading only each file's first record."""
-    return _read(_first_ranges(files), size=1)
-
-
-def all_records(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+from caseloom.functions.csv_records import ends_in_quotes, is_csv_record
+from caseloom.functions.text import blank_to_null, percent_decode
+from caseloom.operators.joins import skew_join
+from caseloom.operators.shape import computed_once
+from caseloom.session import materialize
+from caseloom.sources.folders import read_lines
+
+CHUNK_LINES = 1024
+# Read from inside a quoted field, a line stays in it (s), closes a valid record (c) or breaks it (b). A capital
+# marks a line that can also open such a field. A record of several lines opens, stays and closes; any other line
+# stands alone, so a quote that is never properly closed costs only its own line.
+_RECORD = "[SCB][sS]*+[cC]|."
+_CHUNK = ["source", "split", "chunk"]
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _letter(line: Column) -> Column:
+    resumed = F.concat(F.lit('"'), _without_return(line))
+    letter = F.when(ends_in_quotes(resumed), "s").when(is_csv_record(resumed), "c").otherwise("b")
+    return F.when(~line.contains('"'), "s").when(ends_in_quotes(line), F.upper(letter)).otherwise(letter)
+
+
+def _chunks(files: DataFrame, chunk_lines: int) -> DataFrame:
+    """Runs of consecutive ``lines`` of one file, with their ``letters``."""
+    lines = read_lines(files).select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.struct(F.col("value").alias("text"), _letter(F.col("value")).alias("letter")).alias("line"),
+    )
+    chunks = lines.withColumn("chunk", F.expr(f"place DIV {chunk_lines}")).groupBy(*_CHUNK)
+    return chunks.agg(collect_in_order("line", "place").alias("run")).select(
+        *_CHUNK, F.col("run.text").alias("lines"), F.array_join("run.letter", "").alias("letters")
+    )
+
+
+def _records(is_open: Column) -> Column:
+    """A chunk's letters, record by record. An added letter at each end stands for the rest of the file."""
+    before, after = F.when(is_open, "B").otherwise("b"), F.coalesce("next_stop", F.lit("b"))
+    return F.regexp_extract_all(F.concat(before, "letters", after), F.lit(_RECORD), 0)
+
+
+def _seams(chunks: DataFrame) -> DataFrame:
+    """For each chunk: if a record ``is_open`` at its start, how many began before, and the ``next_stop`` after it."""
+    in_file = Window.partitionBy("source").orderBy("split", "chunk")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    later = Window.partitionBy("source").orderBy(F.desc("split"), F.desc("chunk"))
+    first_stop = blank_to_null(F.regexp_extract("letters", "[^sS]", 0))
+    next_stop = F.last(first_stop, ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    if_closed, if_open = (F.length(F.element_at(_records(F.lit(case)), -1)) > 1 for case in (False, True))
+    seams = chunks.drop("lines").withColumn("next_stop", next_stop)
+    seams = computed_once(seams, if_closed=if_closed.cast("int"), if_open=if_open.cast("int"))
+
+    # A chunk either settles whether a record is open at its end, or passes on what it got, perhaps reversed.
+    is_reversed = (F.col("if_closed") > F.col("if_open")).cast("int")
+    seams = seams.withColumn("reversals", or_zero(F.sum(is_reversed).over(earlier)))
+    settled = F.when(F.col("if_closed") == F.col("if_open"), F.col("if_open") + F.col("reversals"))
+    is_open = (or_zero(F.last(settled, ignorenulls=True).over(earlier)) + F.col("reversals")) % 2 == 1
+    stays_open = F.when(F.col("is_open"), F.col("if_open")).otherwise(F.col("if_closed"))
+    begun = F.array_size(_records(F.col("is_open"))) - 2 + stays_open
+    return seams.withColumn("is_open", is_open).select(
+        *_CHUNK, "next_stop", "is_open", or_zero(F.sum(begun).over(earlier)).alias("records_before")
+    )
+
+
+def _parts(chunks: DataFrame) -> DataFrame:
+    """The ``text`` that each chunk has of each record. It ``is_whole`` unless the record crosses a seam."""
+    marks = F.array_join(F.transform("records", lambda record: F.rpad(F.lit("^"), F.length(record), " ")), "")
+    starts = F.array_compact(F.transform(F.split(marks, ""), lambda mark, index: F.when(mark == "^", index + 1)))
+    nothing = F.array(F.lit(None))
+    padded = computed_once(chunks, records=_records(F.col("is_open")), padded=F.concat(nothing, "lines", nothing))
+    parts = F.zip_with(starts, "records", lambda start, record: F.slice("padded", start, F.length(record)))
+    exploded = padded.select(*chunks.drop("lines", "letters").columns, F.posexplode(parts).alias("index", "part"))
+    return exploded.where(F.array_size(F.array_compact("part")) > 0).withColumns(
+        {
+            "line_no": F.col("records_before") + F.col("index"),
+            "text": F.array_join("part", "\n"),
+            "is_whole": ~F.exists("part", F.isnull),
+        }
+    )
+
+
+def all_records(files: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Replace each file's ``location`` and ``size_bytes`` with its records: ``line_no`` from 1 and ``line_text``.
 
-    A blank line takes a number but gives no row.
+    A blank line takes a number but gives no row. Each file is read once.
     """
-    total, largest = files.agg(or_zero(F.sum("size_bytes")), or_zero(F.max("size_bytes"))).first()
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, math.ceil(total / range_bytes))
-    ranges = _first_ranges(files)
-    if largest > range_bytes:
-        starts = F.sequence(F.lit(0), F.col("size_bytes") - range_bytes - 1, F.lit(range_bytes))
-        followed = files.where(F.col("size_bytes") > range_bytes).withColumn("start", F.explode(starts))
-        outcomes = decode_rows(
-            followed.drop("size_bytes").repartition(tasks),
-            ["location", "start"],
-            partial(_range_outcomes, size=range_bytes),
-            "location STRING, start BIGINT, in_quotes ARRAY<BOOLEAN>, begun ARRAY<BIGINT>",
-        )
-        per_file = outcomes.groupBy(*files.drop("size_bytes").columns).agg(
-            collect_in_order(F.struct("in_quotes", "begun"), "start").alias("outcomes")
-        )
-        chain = partial(_chain_ranges, size=range_bytes)
-        later = decode_rows(per_file, ["outcomes"], chain, "start BIGINT, in_quotes BOOLEAN, records BIGINT")
-        ranges = ranges.unionByName(later)
-    return _read(ranges.repartition(tasks), range_bytes)
+    kept = files.drop("location", "size_bytes").columns
+    chunks = materialize(_chunks(files, chunk_lines))
+    seams = _seams(chunks).withColumn("location", percent_decode("source")).join(files, "location")
+    chunks = skew_join(chunks, materialize(seams), _CHUNK)
+    crossing = _parts(chunks.where("is_open OR lower(next_stop) = 'c'")).where("NOT is_whole")
+    joined = F.array_join(collect_in_order("text", "split", "chunk"), "\n").alias("text")
+    whole = _parts(chunks).where("is_whole").select(*kept, "line_no", "text")
+    records = whole.union(crossing.groupBy(*kept, "line_no").agg(joined))
+    line_text = F.make_valid_utf8(_without_return(F.col("text")))
+    return records.where(~F.col("text").isin("", "\r")).select(*kept, "line_no", line_text.alias("line_text"))

@@ -2,17 +2,24 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from functools import reduce
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.session import bulk_listing, materialize
+from caseloom.sources.decoding import decode_rows
 from caseloom.sources.tables import local_rows
 
 _BYTES_PER_TASK = 64 * 2**20
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_FILES = "file_path STRING, location STRING, size_bytes BIGINT, file_bytes BINARY"
+_ENTRY = "path STRING, length BIGINT, content BINARY"
+# The names that Spark's own listings pass over.
+_HIDDEN = r"\A[._]|\._COPYING_\Z"
 
 
 def _hadoop(spark: SparkSession, path: str):
@@ -39,6 +46,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder another path on the same file system."""
+    file_system, location = _hadoop(spark, path)
+    if not file_system.rename(location, _hadoop(spark, to)[1]):
+        raise OSError(f"{path} could not be moved to {to}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     file_system, location = _hadoop(spark, path)
@@ -103,19 +117,32 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _describe(spark.readStream.load(root, "binaryFile", _BINARY_FILE, **options), root)
 
 
-def empty_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The zero-byte files under ``folder``, which Spark's own listing leaves out, in the same shape."""
-    root = qualified(spark, folder)
-    file_system, base = task_file_system(root)
-    listing = file_system.get_file_info(arrow_fs.FileSelector(base, recursive=True))
-    paths = [entry.path[len(base) + 1 :] for entry in listing if entry.is_file and entry.size == 0]
-    visible = [path for path in paths if not re.search(r"(^|/)[._]", path)]
-    return local_rows(spark, [(path, f"{root}/{path}", 0, b"") for path in visible], _FILES)
+def read_lines(listing: DataFrame) -> DataFrame:
+    """The listed files through Spark's text source, which takes their locations as a list. Lines end at line feeds."""
+    paths = [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location) for (location,) in listing.select("location").collect()]
+    with bulk_listing(listing.sparkSession):
+        return listing.sparkSession.read.text(paths, lineSep="\n")
+
+
+def _entries(directory: str) -> Iterator[tuple]:
+    file_system, path = task_file_system(directory)
+    for entry in file_system.get_file_info(arrow_fs.FileSelector(path)):
+        if not re.search(_HIDDEN, entry.base_name):
+            yield f"{directory}/{entry.base_name}", entry.size if entry.is_file else None, None
 
 
 def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under ``folder``, empty ones included, without their content."""
-    return scan_folder(spark, folder).unionByName(empty_files(spark, folder)).drop("file_bytes")
+    """All files under ``folder`` without their content, with the empty ones that Spark's own listing leaves out.
+
+    The executors list the directories, one level at a time.
+    """
+    root, levels = qualified(spark, folder), []
+    directories = local_rows(spark, [(root,)], "directory STRING")
+    while not levels or not directories.isEmpty():
+        spread = directories.repartition(spark.sparkContext.defaultParallelism) if levels else directories
+        levels.append(materialize(decode_rows(spread, ["directory"], _entries, _ENTRY)))
+        directories = levels[-1].where("length IS NULL").select(F.col("path").alias("directory"))
+    return _describe(reduce(DataFrame.union, levels).where("length IS NOT NULL"), root).drop("file_bytes")
 
 
 def reading_tasks(listing: DataFrame) -> int:
@@ -126,3 +153,14 @@ def reading_tasks(listing: DataFrame) -> int:
     count, size = listing.agg(F.count("*"), F.sum("size_bytes")).first()
     cores = listing.sparkSession.sparkContext.defaultParallelism
     return min(count, max(cores, (size or 0) // _BYTES_PER_TASK))
+
+
+def with_content(listing: DataFrame) -> DataFrame:
+    """The ``file_path`` and ``file_bytes`` of each listed file."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            yield pa.record_batch({"file_path": [file["file_path"]], "file_bytes": [read_bytes(file["location"])]})
+
+    shared_out = listing.select("file_path", "location").repartition(max(reading_tasks(listing), 1))
+    return shared_out.mapInArrow(read, "file_path STRING, file_bytes BINARY")

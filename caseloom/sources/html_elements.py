@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from html.parser import HTMLParser
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,16 +16,17 @@ from caseloom.sources.folders import scan_folder
 
 _PARAGRAPH_TAGS = {"p", "h1", "h2", "h3", "h4", "h5", "h6"}
 _HIDDEN_TAGS = {"script", "style"}
+_FONT_POINTS = r"(?i)(?:\A|;)\s*font-size\s*:\s*([-+.\de]+)pt"
 # HTML elements that never have an end tag.
 _VOID_TAGS = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 
 
 class _Page(HTMLParser):
-    """Collects ``(tag, text pieces, table rows)`` for each element, forgiving unclosed tags."""
+    """Collects ``(tag, text pieces, table rows, style)`` for each element, forgiving unclosed tags."""
 
-    def __init__(self):
+    def __init__(self, loose_text: bool):
         super().__init__()
-        self.elements = []
+        self.elements, self._loose_text = [], loose_text
         self._open_tags, self._open_counts = [], Counter()
         self._paragraph_depth = None
         self._table_depth = 0
@@ -39,8 +41,9 @@ class _Page(HTMLParser):
         elif self._table_depth:
             self._start_in_table(tag)
         else:
-            if tag in _PARAGRAPH_TAGS or tag in ("hr", "table"):
-                self._start_element(tag)
+            is_loose = tag == "span" and self._loose_text and self._paragraph_depth is None
+            if is_loose or tag in _PARAGRAPH_TAGS or tag in ("hr", "table"):
+                self._start_element(tag, dict(attrs).get("style") if is_loose else None)
             if tag not in _VOID_TAGS and tag != "table":
                 self._open_tags.append(tag)
                 self._open_counts[tag] += 1
@@ -64,13 +67,13 @@ class _Page(HTMLParser):
     def parse_marked_section(self, i, report=1):
         return self.parse_bogus_comment(i, report)
 
-    def _start_element(self, tag):
+    def _start_element(self, tag, style):
         while self._paragraph_depth is not None:
             self._close_innermost()
-        if tag in _PARAGRAPH_TAGS:
+        if tag not in ("hr", "table"):
             self._paragraph_depth, self._text = len(self._open_tags), []
         self._table_depth = int(tag == "table")
-        self.elements.append((tag, self._text, [] if tag == "table" else None))
+        self.elements.append((tag, self._text, [] if tag == "table" else None, style))
 
     def _start_in_table(self, tag):
         self._table_depth += tag == "table"
@@ -90,38 +93,46 @@ class _Page(HTMLParser):
         return tag
 
 
-def _page_elements(html: str) -> Iterator[tuple]:
-    page = _Page()
+def _page_elements(html: str, loose_text: bool) -> Iterator[tuple]:
+    page = _Page(loose_text)
     page.feed(html)
     # What is left unread is text, unless the page was cut off inside a tag or comment.
     if not re.match("<[A-Za-z/!?]", page.rawdata):
         page.close()
-    for pos, (tag, text, rows) in enumerate(page.elements):
+    for pos, (tag, text, rows, style) in enumerate(page.elements):
         cells = None if rows is None else [["".join(cell) for cell in row] for row in rows]
-        yield pos, tag, None if text is None else "".join(text), cells
+        yield pos, tag, None if text is None else "".join(text), cells, style
 
 
 def _as_displayed(text: Column) -> Column:
     return F.trim(F.regexp_replace(text, r"(?U)\s{2,}|[\s&&[^ ]]", " "))
 
 
-def html_elements(documents: DataFrame, id_column: str, html_column: str) -> DataFrame:
-    """Each document's elements: ``pos`` from 0, ``kind``, ``heading_level``, ``element_text`` and ``cells``."""
+def html_elements(documents: DataFrame, id_column: str, html_column: str, loose_text: bool = False) -> DataFrame:
+    """Each document's elements: ``pos`` from 0, ``kind``, ``heading_level``, ``element_text`` and ``cells``.
+
+    With ``loose_text``, a span outside any paragraph is an element of kind ``text``, with its style's ``font_size``.
+    """
     pages = documents.select(id_column, html_column).dropna(subset=[html_column])
-    schema = "pos INT, tag STRING, text STRING, cells ARRAY<ARRAY<STRING>>"
-    return decode_rows(pages, [html_column], _page_elements, schema).select(
+    schema = "pos INT, tag STRING, text STRING, cells ARRAY<ARRAY<STRING>>, style STRING"
+    elements = decode_rows(pages, [html_column], partial(_page_elements, loose_text=loose_text), schema).select(
         id_column,
         "pos",
-        code_map("tag", {"hr": "rule", "table": "table"}, "paragraph").alias("kind"),
+        code_map("tag", {"hr": "rule", "table": "table", "span": "text"}, "paragraph").alias("kind"),
         number_in("tag", r"h(\d)", 1).alias("heading_level"),
         _as_displayed(F.col("text")).alias("element_text"),
         F.transform("cells", lambda row: F.transform(row, _as_displayed)).alias("cells"),
+        F.regexp_extract("style", _FONT_POINTS, 1).try_cast("double").alias("font_size"),
     )
+    return elements if loose_text else elements.drop("font_size")
+
+
+def document_elements(documents: DataFrame) -> DataFrame:
+    """A corpus of ``(doc_id, html)`` in the shape of ``doc_elements``."""
+    return html_elements(documents, "doc_id", "html", loose_text=True).withColumn("pos", F.col("pos").cast("long"))
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder of HTML files in the shape of ``doc_elements``. A file's ``doc_id`` follows from its path."""
+    """A folder of HTML files as ``(doc_id, html)``. A file's ``doc_id`` follows from its path."""
     html = F.make_valid_utf8(F.col("file_bytes").cast("string"))
-    documents = scan_folder(spark, folder).select(F.xxhash64("file_path").alias("doc_id"), html.alias("html"))
-    elements = html_elements(documents, "doc_id", "html")
-    return elements.withColumns({"pos": F.col("pos").cast("long"), "font_size": F.lit(None).cast("double")})
+    return scan_folder(spark, folder).select(F.xxhash64("file_path").alias("doc_id"), html.alias("html"))

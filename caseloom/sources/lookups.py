@@ -1,8 +1,11 @@
 """Hand-kept lists that live in CSV files or workbooks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caseloom.session import materialize
 from caseloom.sources.folders import scan_folder
 from caseloom.sources.mixed_files import HEADER_ROW, header_rows, scan_tables
 
@@ -13,5 +16,20 @@ def read_lookup_list(spark: SparkSession, path: str, list_name: str, key_header:
     scan = scan_tables(scan_folder(spark, path).select("file_bytes"), columns)
     if [header.complete for header in header_rows(scan).take(2)] != [True]:
         raise ValueError(f"{path} is not one readable file with the columns {key_header!r} and {value_header!r}")
+    return list_rows(scan, list_name)
+
+
+def list_rows(scan: DataFrame, list_name: str) -> DataFrame:
+    """A scan of one file's ``entry_key`` and ``entry_value`` as rows of ``lookup_lists``."""
     entries = scan.where(F.col("row_no") > HEADER_ROW)
-    return entries.select(F.col("row_no").alias("seq"), F.lit(list_name).alias("list_name"), *columns)
+    return entries.select(F.col("row_no").alias("seq"), F.lit(list_name).alias("list_name"), "entry_key", "entry_value")
+
+
+def with_list_from_file(
+    lookup_lists: DataFrame, list_name: str, path: str | None, headers: Sequence[str]
+) -> DataFrame:
+    """The lists, with one of them read from the two ``headers`` of the file at ``path``, if that is given."""
+    if not path:
+        return lookup_lists
+    others = lookup_lists.where(F.col("list_name") != list_name)
+    return others.unionByName(materialize(read_lookup_list(lookup_lists.sparkSession, path, list_name, *headers)))

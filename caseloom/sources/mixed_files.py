@@ -28,7 +28,7 @@ def _csv_rows(content: bytes) -> Iterator[tuple[int, dict[int, str]]]:
             yield row_no, cells
 
 
-def _bound_rows(file: bytes | str, choices: list[Sequence[str]]) -> Iterator[tuple]:
+def _bound_rows(file: bytes | str, choices: list[Sequence[str]], any_case: bool) -> Iterator[tuple]:
     """The file's header row, then its data rows; damage anywhere in the file leaves only the former."""
     content = read_bytes(file) if isinstance(file, str) else file
     file_format = "workbook" if content.startswith(MAGIC) else "csv"
@@ -41,7 +41,7 @@ def _bound_rows(file: bytes | str, choices: list[Sequence[str]]) -> Iterator[tup
 
     first = dict(islice(rows, 1))
     header = first.pop(HEADER_ROW, {})
-    present = {text.lower(): column_no for column_no, text in sorted(header.items(), reverse=True)}
+    present = {text.lower() if any_case else text: at for at, text in sorted(header.items(), reverse=True)}
     chosen = [next((name for name in names if name in present), None) for names in choices]
     positions, complete = [present.get(name) for name in chosen], None not in chosen
     yield file_format, None, complete, HEADER_ROW, *chosen
@@ -49,18 +49,18 @@ def _bound_rows(file: bytes | str, choices: list[Sequence[str]]) -> Iterator[tup
         yield file_format, None, complete, row_no, *map(cells.get, positions)
 
 
-def scan_tables(files: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+def scan_tables(files: DataFrame, columns: Mapping[str, Sequence[str]], any_case: bool = True) -> DataFrame:
     """Replace each file's ``file_bytes``, or else its ``location``, with the rows of its table.
 
     ``file_format`` is told by content. ``columns`` lists, for each wanted column, the lower-case headers that may
     supply it; in each file the first that is present does, whatever its cells hold, and ``complete`` says that
     all were found. Every file gives a row with ``row_no`` 1 that holds the chosen headers, or the ``error`` that
-    made it unreadable. Its rows with any text follow.
+    made it unreadable. Its rows with any text follow. Without ``any_case``, headers compare exactly.
     """
     source = "file_bytes" if "file_bytes" in files.columns else "location"
     wanted = "".join(f", {quoted(name)} STRING" for name in columns)
     schema = f"file_format STRING, error STRING, complete BOOLEAN, row_no BIGINT{wanted}"
-    return decode_rows(files, [source], partial(_bound_rows, choices=list(columns.values())), schema)
+    return decode_rows(files, [source], partial(_bound_rows, choices=list(columns.values()), any_case=any_case), schema)
 
 
 def header_rows(scan: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ One job at a time writes to a store.
 import json
 import uuid
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -22,7 +23,7 @@ from pyspark.sql.types import StructType
 from caseloom.operators.joins import skew_join
 from caseloom.operators.keyed import latest_per_key
 from caseloom.operators.shape import union_by_name
-from caseloom.session import concurrently, work_folder
+from caseloom.session import concurrently, temporary_setting, work_folder
 from caseloom.sources.folders import exists, publish_text, read_text
 from caseloom.sources.tables import no_rows
 
@@ -36,7 +37,7 @@ CSV_OPTIONS = {
 }
 # A merged table is rewritten whole once it has this many folders, which keeps reading it cheap.
 MAX_MERGE_FOLDERS = 16
-_SMALL_TABLE_ROWS = 100_000
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _COMMIT, _REMOVED = RESERVED_COLUMNS = ("commit", "_removed")
 
 
@@ -106,7 +107,7 @@ class Store:
         return self._state["notes"].get(name, default)
 
     def folders(self, table: str) -> list[str]:
-        """The folders that hold the table's files, oldest first."""
+        """The folders that hold the table's files, oldest first. Those of a merged table hold superseded rows too."""
         return [f"{self.root}/{table}/{_COMMIT}={name}" for name in self._state["tables"][table]["commits"]]
 
     def read(self, table: str, empty: StructType | str | None = None, only: DataFrame | None = None) -> DataFrame:
@@ -166,9 +167,13 @@ class Store:
         version = self._state["version"] + 1
         name = f"{version:08d}-{uuid.uuid4().hex[:8]}"
         writes = [partial(self._write, table, change, name) for table, change in changes.items()]
+        # Creating files is the main cost of a small partitioned table, so even few bytes are worth many tasks.
+        is_partitioned = any(change.partition_by for change in changes.values())
+        with temporary_setting(self.spark, _SMALLEST_TASK, "1k") if is_partitioned else nullcontext():
+            written = concurrently(self.spark, *writes)
         state = {
             "version": version,
-            "tables": self._state["tables"] | dict(zip(changes, concurrently(self.spark, *writes))),
+            "tables": self._state["tables"] | dict(zip(changes, written)),
             "notes": self._state["notes"] | self._stamp | dict(notes or {}),
         }
         publish_text(self.spark, self._commit_file(version), json.dumps(state))
@@ -204,7 +209,9 @@ class Store:
                 markers = change.also_remove.select(*keys).distinct().withColumn(_REMOVED, F.lit(True))
                 rows = union_by_name([rows, markers])
 
-        _arranged(rows, change.partition_by).write.partitionBy(*change.partition_by).save(
+        # Rebalancing gives each partition few files, and lets no task write a large partition alone.
+        arranged = rows.hint("rebalance", *change.partition_by) if change.partition_by else rows
+        arranged.write.partitionBy(*change.partition_by).save(
             f"{self.root}/{table}/{_COMMIT}={commit}", change.file_format, **_options(change.file_format)
         )
 
@@ -221,13 +228,3 @@ class Store:
 
 def _options(file_format: str) -> dict[str, str]:
     return CSV_OPTIONS if file_format == "csv" else {}
-
-
-def _arranged(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
-    """Distribute rows so that each partition gets few files and no task writes a large partition alone."""
-    if not partition_by:
-        return rows
-    if rows.count() > _SMALL_TABLE_ROWS:
-        return rows.hint("rebalance", *partition_by)
-    # Creating files is then the main cost, and rebalancing by size would leave all of it to one task.
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *partition_by)

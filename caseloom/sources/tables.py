@@ -1,5 +1,6 @@
 """The programme's source tables: one Parquet file or folder each, ``<data_dir>/<name>.parquet``."""
 
+import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -36,6 +37,7 @@ SCHEMAS = {
         students_on_site INT, staff_total INT, staff_on_site INT, students_tested INT, staff_tested INT,
         student_cases INT, student_tests_pending INT, employee_cases INT, staff_tests_pending INT,
         remarks STRING""",
+    "school_files": "file_id BIGINT, file_path STRING, file_bytes BINARY",
     "form_submissions": """
         seq BIGINT, form_name STRING, submitted_at TIMESTAMP_NTZ, response_id STRING, respondent_email STRING,
         edit_url STRING, answers ARRAY<STRUCT<title: STRING, vals: ARRAY<STRING>>>,
@@ -58,6 +60,13 @@ def discover(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def as_view(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Put a table into the session's catalog, under a name that hides no other table, and return that name."""
+    view = f"{name}_{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex[:12]}"
+    discover(spark, data_dir, name).createOrReplaceTempView(view)
+    return view
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table, which the optimizer removes from the joins and unions that use it."""
     row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,14 +1,13 @@
 """Applying each micro-batch to a store exactly once, and feeding stored rows to a stream."""
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from caseloom.session import short_lived_steps
-from caseloom.sources.folders import exists
+from caseloom.session import short_lived_steps, work_folder
+from caseloom.sources.folders import exists, make_folder, move
 from caseloom.sources.store import Store
 
 
@@ -44,10 +43,29 @@ def start_job(
     return writer.start(checkpointLocation=checkpoint_dir)
 
 
-def deliveries(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
-    """All ``rows`` in up to ``count`` parts of similar size, in ascending order of the number ``arrival``."""
+def _delivery_no(rows: DataFrame, arrival: Column, count: int) -> tuple[Column, range]:
     position = F.coalesce(arrival.cast("double"), F.lit(0.0))
     shares = [part / count for part in range(1, count)]
-    cuts = rows.select(position.alias("position")).approxQuantile("position", shares, 0.01) if shares else []
-    bounds = [float("-inf"), *sorted(set(cuts)), float("inf")]
-    return [rows.where((position > low) & (position <= high)) for low, high in pairwise(bounds)]
+    cuts = set(rows.select(position.alias("position")).approxQuantile("position", shares, 0.01) if shares else [])
+    return sum(((position > cut).cast("int") for cut in cuts), F.lit(0)), range(len(cuts) + 1)
+
+
+def deliveries(rows: DataFrame, arrival: Column, count: int) -> list[DataFrame]:
+    """All ``rows`` in up to ``count`` parts of similar size, in ascending order of the number ``arrival``."""
+    delivery_no, numbers = _delivery_no(rows, arrival, count)
+    return [rows.where(delivery_no == number) for number in numbers]
+
+
+def arriving_streams(rows: DataFrame, arrival: Column, count: int) -> Iterator[DataFrame]:
+    """A stream of ``rows``, handed out again after each of their ``deliveries`` has been added to it.
+
+    All deliveries are written in one pass, and then moved one by one into the folder that the stream watches.
+    """
+    spark, (delivery_no, numbers) = rows.sparkSession, _delivery_no(rows, arrival, count)
+    waiting, inbox = work_folder(spark, "deliveries"), work_folder(spark, "inbox")
+    rows.withColumn("delivery", delivery_no).write.parquet(waiting, partitionBy="delivery")
+    make_folder(spark, inbox)
+    for number in numbers:
+        if exists(spark, f"{waiting}/delivery={number}"):
+            move(spark, f"{waiting}/delivery={number}", f"{inbox}/{number}")
+            yield spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)

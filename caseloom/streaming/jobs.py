@@ -21,7 +21,7 @@ from caseloom.plans.schools.report import CUTOFF, case_counts, reportable, with_
 from caseloom.plans.sms.responses import ingest
 from caseloom.plans.training.rosters import file_sign_ups
 from caseloom.session import checkpoint, materialize, temporary_setting
-from caseloom.sources.folders import empty_files, watch_folder
+from caseloom.sources.folders import list_folder, watch_folder
 from caseloom.sources.store import Append, Merge, Store
 from caseloom.streaming.batches import start_job
 
@@ -44,19 +44,25 @@ def watch_sms_inbox(
     spark = person_matches.sparkSession
 
     def load_files(arrived: DataFrame, store: Store) -> None:
-        listing = arrived.unionByName(empty_files(spark, inbox_dir).drop("file_bytes"))
+        # A watched folder never reports empty files, which have to be set aside too.
+        listing = arrived.unionByName(list_folder(spark, inbox_dir).where("size_bytes = 0"))
         ingest(naming(listing), person_matches, store)
 
     return start_job(watch_folder(spark, inbox_dir).drop("file_bytes"), load_files, output_dir, every)
 
 
 def upsert_extracts(
-    files: DataFrame, feed: Feed, fields: Sequence[str], output_dir: str, every: str | None = None
+    files: DataFrame,
+    feed: Feed,
+    fields: Sequence[str],
+    output_dir: str,
+    every: str | None = None,
+    naming: Callable[[DataFrame], DataFrame] = lambda listing: listing,
 ) -> StreamingQuery:
     """Keep a feed's ``snapshot`` current from a watched folder. A file that comes late never wins over a newer one."""
 
     def upsert(arrived: DataFrame, store: Store) -> None:
-        extracts = Extracts.from_files(arrived, Selection.to_fold(feed))
+        extracts = Extracts.from_files(naming(arrived), Selection.to_fold(feed))
         winners = Merge(fold(extracts, fields), ["record_id"], FOLD_ORDER)
         store.commit({"snapshot": winners, "quarantine": Append(extracts.rejected())})
 
@@ -113,7 +119,12 @@ def track_events(
 
 
 def count_school_cases(
-    cases: DataFrame, lookup_lists: DataFrame, output_dir: str, every: str | None = None, cutoff: dt.time = CUTOFF
+    cases: DataFrame,
+    lookup_lists: DataFrame,
+    output_dir: str,
+    every: str | None = None,
+    cutoff: dt.time = CUTOFF,
+    state_partitions: int = SCHOOL_STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Keep ``school_counts`` per report date current. The state is one row per school and day."""
     keys = ["report_date", "state_code"]
@@ -123,5 +134,5 @@ def count_school_cases(
         store.commit({"school_counts": Merge(checkpoint(changed), keys)})
 
     # A job keeps the partitions that it first starts with, and saves each one's state after every batch.
-    with temporary_setting(cases.sparkSession, "spark.sql.shuffle.partitions", SCHOOL_STATE_PARTITIONS):
+    with temporary_setting(cases.sparkSession, "spark.sql.shuffle.partitions", state_partitions):
         return start_job(counts, upsert, output_dir, every, output_mode="update")

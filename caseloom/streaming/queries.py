@@ -4,7 +4,8 @@ The rows arrive in ``batches`` deliveries. The job is started after each and sto
 delivery but the first resumes from the checkpoint.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from caseloom.sources.folders import watch_folder
 from caseloom.sources.store import Append, Store
 from caseloom.sources.tables import load
 from caseloom.streaming import jobs
-from caseloom.streaming.batches import deliveries
+from caseloom.streaming.batches import arriving_streams, deliveries
 
 BATCHES = 3
 RESULT_FIELDS = (
@@ -47,14 +48,15 @@ def _new_output(spark: SparkSession, output_dir: str | None) -> str:
 
 
 def _replay(
-    arriving: Sequence[DataFrame], start: Callable[..., StreamingQuery], data_dir: str, output_dir: str | None
+    spark: SparkSession,
+    arriving: Iterator[DataFrame],
+    start: Callable[..., StreamingQuery],
+    data_dir: str,
+    output_dir: str | None,
 ) -> Store:
-    spark = arriving[0].sparkSession
-    inbox, output_dir = work_folder(spark, "inbox"), _new_output(spark, output_dir)
-    lookup_lists = load(spark, data_dir, "lookup_lists")
-    for rows in arriving:
-        rows.write.parquet(inbox, mode="append")
-        start(spark.readStream.schema(rows.schema).parquet(inbox), lookup_lists, output_dir).awaitTermination()
+    lookup_lists, output_dir = load(spark, data_dir, "lookup_lists"), _new_output(spark, output_dir)
+    for stream in arriving:
+        start(stream, lookup_lists, output_dir).awaitTermination()
     return Store(spark, output_dir)
 
 
@@ -62,40 +64,41 @@ def stream_account_registry(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """The user registry, built as the forms arrive in order."""
-    arriving = deliveries(load(spark, data_dir, "form_submissions"), F.col("seq"), batches)
-    return _replay(arriving, jobs.register_accounts, data_dir, output_dir).read("registry", REGISTRY_SCHEMA)
+    arriving = arriving_streams(load(spark, data_dir, "form_submissions"), F.col("seq"), batches)
+    return _replay(spark, arriving, jobs.register_accounts, data_dir, output_dir).read("registry", REGISTRY_SCHEMA)
 
 
 def stream_daily_counters(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Running totals of account forms and added users, in daily windows that start at 19:00."""
-    arriving = deliveries(load(spark, data_dir, "form_submissions"), F.col("seq"), batches)
-    return _replay(arriving, jobs.count_account_days, data_dir, output_dir).read("daily_counters", jobs.COUNTERS_SCHEMA)
+    arriving = arriving_streams(load(spark, data_dir, "form_submissions"), F.col("seq"), batches)
+    store = _replay(spark, arriving, jobs.count_account_days, data_dir, output_dir)
+    return store.read("daily_counters", jobs.COUNTERS_SCHEMA)
 
 
 def stream_event_lifecycle(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Each outreach event's state, kept as its forms arrive in any order."""
-    arriving = deliveries(load(spark, data_dir, "form_submissions"), F.hash("seq"), batches)
-    return _replay(arriving, jobs.track_events, data_dir, output_dir).read("responses", STATE_SCHEMA)
+    arriving = arriving_streams(load(spark, data_dir, "form_submissions"), F.hash("seq"), batches)
+    return _replay(spark, arriving, jobs.track_events, data_dir, output_dir).read("responses", STATE_SCHEMA)
 
 
 def stream_slot_rosters(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Each training slot's address list and links, refreshed as sign-ups arrive."""
-    arriving = deliveries(load(spark, data_dir, "form_submissions"), _by_day("submitted_at"), batches)
-    return _replay(arriving, jobs.roster_sign_ups, data_dir, output_dir).read("slots", SLOTS_SCHEMA)
+    arriving = arriving_streams(load(spark, data_dir, "form_submissions"), _by_day("submitted_at"), batches)
+    return _replay(spark, arriving, jobs.roster_sign_ups, data_dir, output_dir).read("slots", SLOTS_SCHEMA)
 
 
 def stream_school_counts(
     spark: SparkSession, data_dir: str, *, batches: int = BATCHES, output_dir: str | None = None
 ) -> DataFrame:
     """Each school's cases per report day, with past days corrected as late cases are entered."""
-    arriving = deliveries(load(spark, data_dir, "school_cases"), _by_day("entered_at"), batches)
-    store = _replay(arriving, jobs.count_school_cases, data_dir, output_dir)
+    arriving = arriving_streams(load(spark, data_dir, "school_cases"), _by_day("entered_at"), batches)
+    store = _replay(spark, arriving, jobs.count_school_cases, data_dir, output_dir)
     return store.read("school_counts", jobs.SCHOOL_COUNTS_SCHEMA)
 
 
@@ -104,11 +107,11 @@ def stream_sms_ingest(
 ) -> DataFrame:
     """The responses table, loaded as the files arrive in the inbox."""
     inbox, output_dir = work_folder(spark, "inbox"), _new_output(spark, output_dir)
-    person_matches = load(spark, data_dir, "person_matches")
+    person_matches, naming = load(spark, data_dir, "person_matches"), partial(original_names, folder=inbox)
     for files in deliveries(load(spark, data_dir, "sms_files"), _by_day("arrived_at"), batches):
         restore_files(files, inbox)
         with bulk_listing(spark):
-            jobs.watch_sms_inbox(inbox, person_matches, output_dir, naming=original_names).awaitTermination()
+            jobs.watch_sms_inbox(inbox, person_matches, output_dir, naming=naming).awaitTermination()
     return Store(spark, output_dir).read("responses", RESPONSES_SCHEMA)
 
 
@@ -117,12 +120,12 @@ def stream_extract_upsert(
 ) -> DataFrame:
     """The snapshot of results, kept as the daily files arrive in any order."""
     inbox, output_dir = work_folder(spark, "extracts"), _new_output(spark, output_dir)
-    left_out = []
+    left_out, naming = [], partial(original_names, folder=inbox)
     for lines in deliveries(load(spark, data_dir, "extract_lines"), F.hash("file_path"), batches):
         left_out.append(restore_extracts(lines, inbox, Selection.to_fold(RESULTS)))
-        files = original_names(watch_folder(spark, inbox))
+        files = watch_folder(spark, inbox)
         with bulk_listing(spark):
-            jobs.upsert_extracts(files, RESULTS, RESULT_FIELDS, output_dir).awaitTermination()
+            jobs.upsert_extracts(files, RESULTS, RESULT_FIELDS, output_dir, naming=naming).awaitTermination()
     store = Store(spark, output_dir)
     store.commit({"quarantine": Append(union_by_name(left_out))})
     empty = ", ".join(f"{name} STRING" for name in RESULT_FIELDS) + ", file_date DATE"

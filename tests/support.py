@@ -53,8 +53,8 @@ def dicts(df):
 
 def sql_dicts(data_dir, sql):
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.sql(sql)
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 

@@ -4,12 +4,13 @@ from functools import partial
 import pytest
 
 from caseloom.plans.extracts import history, queries, sql
-from caseloom.plans.extracts.files import CONTACTS, Extracts, Selection
+from caseloom.plans.extracts.files import CONTACTS, INTERACTIONS, Extracts, Selection
 from caseloom.plans.extracts.incremental import merge_history, merge_new_files
-from caseloom.plans.extracts.quality import check_fields
-from caseloom.sources.folders import scan_folder
+from caseloom.plans.extracts.quality import CatalogCheck, FieldCheck, check_catalog_tables
+from caseloom.sources.folders import scan_folder, watch_folder
 from caseloom.sources.store import Store
-from tests.support import assert_matches_sql, assert_rows, extract, table
+from caseloom.streaming.jobs import upsert_extracts
+from tests.support import assert_matches_sql, assert_rows, extract, table, write_tables
 
 BASE = ["contact_id,modified_at,phone", "a,2021-08-24,1", "b,2021-08-24,2", "c,2021-08-01,3"]
 DELTA = ["note,contact_id,phone,modified_at", "x,b,,2021-09-02", ",d,4,2021-09-01"]
@@ -26,13 +27,13 @@ def test_field_check_on_a_folder_of_files(spark, tmp_path):
         spark, "contacts", [{"contact_id": key, "phone": "1", "modified_at": dt.datetime(2021, 8, 24)} for key in "ab"]
     )
 
-    snapshot, summary = check_fields(CONTACTS, extracts, stored, START, ["2021-08", "2021-09"])
+    check = FieldCheck(CONTACTS, extracts, stored, START, ["2021-08", "2021-09"])
     assert_rows(
-        snapshot.select("contact_id", "phone", "note"),
+        check.snapshot.select("contact_id", "phone", "note"),
         [("a", "1", None), ("b", None, "x"), ("c", "3", None), ("d", "4", None)],
     )
     assert_rows(
-        summary.select("field", "overall_extract", "overall_variance", "aug_variance", "sep_variance"),
+        check.summary.select("field", "overall_extract", "overall_variance", "aug_variance", "sep_variance"),
         [("contact_id", 3, 1, -1, 2), ("modified_at", 3, 1, -1, 2), ("phone", 2, 0, -1, 1), ("note", 1, 1, 0, 1)],
     )
 
@@ -83,3 +84,58 @@ def test_history_gives_the_snapshot_of_any_day(spark):
         assert_rows(
             history.as_of_day(versions, dt.date(2021, 9, day)).select("record_id", "phone"), zip("abcd", phones)
         )
+
+
+def test_an_unclosed_quote_costs_one_line_from_table_folder_and_stream_alike(spark, tmp_path):
+    name, folder = "interactions_2021-08-25.csv", tmp_path / "extracts"
+    lines = ["\ufeffinteraction_id,modified_at,notes", 'a,2021-08-25,5" disk', 'b,2021-08-25,"cut off']
+    lines += [f"{number},2021-08-25,fine" for number in range(1000)]
+    data_dir = write_tables(tmp_path / "data", extract_lines=extract(name, *lines))
+    folder.mkdir()
+    (folder / name).write_text("\n".join(lines))
+    queries.extract_snapshot(spark, data_dir, output_dir=f"{tmp_path}/table")
+    queries.extract_snapshot(spark, data_dir, extract_dir=str(folder), output_dir=f"{tmp_path}/folder")
+    upsert_extracts(watch_folder(spark, str(folder)), INTERACTIONS, ["notes"], f"{tmp_path}/stream").awaitTermination()
+    for way in ("table", "folder", "stream"):
+        store = Store(spark, f"{tmp_path}/{way}")
+        assert_rows(store.read("snapshot").groupBy("notes").count(), [("fine", 1000), ('5" disk', 1)])
+        assert_rows(store.read("quarantine"), [(name, 3, "not valid CSV", lines[2])])
+    assert_rows(queries.snapshot_preview(spark, data_dir, n=1).select("interaction_id"), [("a",), ("999",)])
+
+
+def test_any_number_of_header_names(spark, tmp_path, output_dir):
+    header = ",".join(["interaction_id", "modified_at", *(f"c{number}" for number in range(1999))])
+    lines = extract("interactions_2021-08-24.csv", header, "a,2021-08-24" + "," * 1999 + "last")
+    for site in range(200):
+        lines += extract(f"headerless {site}/interactions_2021-08-24.csv", f"id {site},text {site}", "more,text")
+    data_dir = write_tables(tmp_path / "data", extract_lines=lines)
+
+    assert queries.extract_snapshot(spark, data_dir, output_dir=output_dir).count() == 1
+    assert_rows(Store(spark, output_dir).read("snapshot").select("c1998", "text 199"), [("last", None)])
+    assert_rows(queries.field_qc_report(spark, data_dir).groupBy("overall_extract").count(), [(0, 2398), (1, 3)])
+    assert_rows(queries.extract_completeness_drops(spark, data_dir).groupBy("populated").count(), [(0, 2398), (1, 3)])
+    assert_rows(queries.extract_incremental_merge(spark, data_dir), [("interactions", START, 1, 0, 0, 1)])
+
+
+def test_snapshot_and_field_check_of_any_table(spark, tmp_path):
+    lines = extract("visits_2021-08-24.csv", "visit,modified_at,room,other", "v,2021-08-24,1,x", "v,2021-08-25,2,y")
+    data_dir, chosen = write_tables(tmp_path, extract_lines=lines), {"table": "visits", "key": "visit"}
+    dates = dt.date(2021, 8, 25), START
+    assert_rows(queries.extract_snapshot(spark, data_dir, **chosen), [("v", "2021-08-25", "2", "y", *dates)])
+    rooms = queries.extract_snapshot(spark, data_dir, **chosen, fields=["room"])
+    assert_rows(rooms, [("v", "2021-08-25", "2", *dates)])
+    check = queries.field_check(spark, data_dir, **chosen, fields=["room"], months=[], check_database=False)
+    assert_rows(check.snapshot.select("visit", "room"), [("v", "2")])
+    assert_rows(check.summary, [("visits", field, 1) for field in ("visit", "modified_at", "room")])
+
+
+def test_catalog_tables_are_read_by_name_and_their_snapshots_handed_back(spark, output_dir):
+    stored = [{"contact_id": "a", "phone": " ", "modified_at": dt.datetime(2021, 10, 1)}]
+    table(spark, "contacts", stored).createOrReplaceTempView("people_to_check")
+    lines = table(spark, "extract_lines", extract("contacts_2021-08-24.csv", *BASE))
+    checks, store = [CatalogCheck(CONTACTS, ["phone"], "people_to_check")], Store(spark, output_dir)
+    snapshots, summary = check_catalog_tables(checks, partial(Extracts.from_lines, lines), START, START, store)
+    assert_rows(snapshots["contacts"].select("contact_id", "phone"), [("a", "1"), ("b", "2"), ("c", "3")])
+    for counts in (summary, store.read("field_summary")):
+        phones = counts.where("field = 'phone'").drop("table_name", "field")
+        assert_rows(phones, [("2021-08", 2, 0, 2), ("2021-10", 0, 0, 0), ("Overall", 2, 0, 2)])

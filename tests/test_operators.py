@@ -140,11 +140,13 @@ def test_many_copies_give_each_pair_once(spark):
     assert tuple(counts.first()) == (700 * 699 // 2, 700 * 699 // 2, 650 * 50)
 
 
-def test_components_follow_long_chains_across_partitions(spark, setting):
+@pytest.mark.parametrize("links_held", [40, 10_000])
+def test_components_follow_long_chains_across_partitions(spark, setting, links_held):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "20")
     setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
     chain = Random(2).sample(range(1500), 1500)
     edges = [*zip(chain, chain[1:]), *((2999, leaf) for leaf in range(2000, 2999)), (5000, 5000), (6000, None)]
-    found = connected_components(local_rows(spark, edges, "a INT, b INT").repartition(8), "a", "b")
+    found = connected_components(local_rows(spark, edges, "a INT, b INT").repartition(8), "a", "b", links_held)
     assert_rows(found, [(node, 0) for node in range(1, 1500)] + [(node, 2000) for node in range(2001, 3000)])
 
 

@@ -186,3 +186,29 @@ def test_later_runs_load_only_new_and_repaired_files(spark, tmp_path, output_dir
     assert_rows(store.read("last_run").select("q_1a"), [("2",)])
     assert store.read("set_aside").isEmpty()
     assert_rows(run().read("responses").groupBy("q_1a").count(), [("1", 60_001), ("2", 1)])
+    assert Store(spark, output_dir).read("last_run").isEmpty()
+
+
+def _inbox(folder, files):
+    header = "Call Result,Called Time,Sales Force ID,Response,Invalid Response"
+    contents = {name: "\n".join([header, *(f"Sent,3/5,c,{reply}," for reply in files[name])]) for name in files}
+    return write_tables(
+        folder,
+        sms_files=[{"file_name": name, "file_bytes": text.encode()} for name, text in contents.items()],
+        person_matches=[{"seq": 1, "source_id": "c", "person_id": "p"}],
+    )
+
+
+@pytest.mark.parametrize("query", [queries.sms_response_ingest, stream_sms_ingest])
+def test_long_names_in_any_script_load_or_are_ignored_by_their_prefix(spark, tmp_path, query):
+    name = f"Aftercare SMS 3-5-2021.{'語' * 70}.csv"
+    assert_rows(query(spark, _inbox(tmp_path, {name: "y", "語" * 30: "n"})).select("file_name", "q_1a"), [(name, "1")])
+
+
+def test_resent_responses_are_traced_to_the_first_file_by_date(spark, tmp_path):
+    first, second, third = (f"Aftercare SMS {day}.csv" for day in ("9-30-2021", "10-1-2021", "10-2-2021"))
+    data_dir = _inbox(tmp_path, {first: ["y", "y"], second: ["Yes", "n"], third: ["y", "no", "N"]})
+    assert_rows(
+        queries.sms_resent_responses(spark, data_dir).drop("filename_date", "original_date"),
+        [(second, first, 1, 2, False), (third, first, 1, 3, True), (third, second, 2, 3, True)],
+    )

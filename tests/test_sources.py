@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from caseloom.functions.csv_records import csv_fields
 from caseloom.sources import archive, workbooks
-from caseloom.sources.csv_files import all_records, first_records
+from caseloom.sources.csv_files import all_records
 from caseloom.sources.database import Database
 from caseloom.sources.event_log import append_events
-from caseloom.sources.folders import empty_files, scan_folder
+from caseloom.sources.folders import list_folder, scan_folder, with_content
 from caseloom.sources.forms import parse_submissions
 from caseloom.sources.html_elements import html_elements
 from caseloom.sources.tables import load, local_rows
@@ -24,10 +24,11 @@ def _listing(spark, folder):
     return scan_folder(spark, str(folder)).drop("file_bytes")
 
 
-@pytest.mark.parametrize("range_bytes", [7, 101, 2**20])
-def test_records_do_not_depend_on_where_a_file_is_split(spark, tmp_path, range_bytes):
-    rng, expected = Random(range_bytes), []
-    for name, line_end, encoding in [("a.csv", "\n", "utf-8"), ("b.csv", "\r\n", "utf-8-sig")]:
+@pytest.mark.parametrize(("chunk_lines", "split_bytes"), [(1, 2**20), (3, 101), (1024, 2**20)])
+def test_records_do_not_depend_on_where_a_file_is_split(spark, tmp_path, setting, chunk_lines, split_bytes):
+    setting("spark.sql.files.maxPartitionBytes", split_bytes)
+    rng, expected = Random(chunk_lines), []
+    for name, line_end, encoding in [("a [1] 5%.csv", "\n", "utf-8"), ("b+é.csv", "\r\n", "utf-8-sig")]:
         rows = [["".join(rng.choices('é",\n\n x', k=rng.randrange(8))) for _ in range(3)] for _ in range(60)]
         text = io.StringIO()
         csv.writer(text, lineterminator=line_end).writerows(rows)
@@ -35,33 +36,56 @@ def test_records_do_not_depend_on_where_a_file_is_split(spark, tmp_path, range_b
         expected += [(name, number, row) for number, row in enumerate(rows, start=1)]
 
     parsed = ["file_path", "line_no", csv_fields("line_text").alias("fields")]
-    assert_rows(all_records(_listing(spark, tmp_path), range_bytes).select(*parsed), expected)
-    assert_rows(first_records(_listing(spark, tmp_path)).select(*parsed), [row for row in expected if row[1] == 1])
+    assert_rows(all_records(_listing(spark, tmp_path), chunk_lines).select(*parsed), expected)
 
 
 def test_a_stray_quote_harms_only_its_own_line(spark, tmp_path):
-    (tmp_path / "a.csv").write_text('1,5" disk\n\n2,"x"y\n3,"never\nclosed')
+    (tmp_path / "a.csv").write_text('1,5" disk\n\n2,"x"y\n3,"never\n4,fine\n5,"two\nlines"\n6,"cut\n7')
+    expected = ['1,5" disk', None, '2,"x"y', '3,"never', "4,fine", '5,"two\nlines"', '6,"cut', "7"]
     lines = all_records(_listing(spark, tmp_path)).drop("file_path")
-    assert_rows(lines, [(1, '1,5" disk'), (3, '2,"x"y'), (4, '3,"never\nclosed')])
+    assert_rows(lines, [line for line in enumerate(expected, start=1) if line[1]])
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 2, 7])
+def test_broken_quoting_is_read_as_one_record_after_another_would_be(spark, tmp_path, chunk_lines):
+    rng, expected, start = Random(chunk_lines), [], 0
+    lines = ["".join(rng.choices(['"', '"', ",", "x", '","'], k=rng.randint(1, 4))) for _ in range(500)]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    while start < len(lines):
+        reader = csv.reader((line + "\n" for line in lines[start:]), strict=True)
+        try:
+            expected.append(next(reader))
+            start += reader.line_num
+        except csv.Error:
+            expected.append(None)
+            start += 1
+    found = all_records(_listing(spark, tmp_path), chunk_lines)
+    assert_rows(found.select("line_no", csv_fields("line_text")), enumerate(expected, start=1))
 
 
 def test_restored_files_keep_any_name_and_stay_in_their_folder(spark, tmp_path):
-    names = ["a b.csv", "_x/.y", "../up", "/abs", "a//b/", "50%41+@7:*é", "x.gz", "x._COPYING_", ""]
+    names = ["a b.csv", "_x/.y", "../up", "/abs", "a//b/", "50%41+@7:*é", "x.gz", "x._COPYING_", "", "語" * 5000]
     files = [(name, name.encode() + b"!") for name in names] + [("nothing", b"")]
     folder = str(tmp_path / "in box")
     archive.restore_files(local_rows(spark, files, "file_name STRING, file_bytes BINARY"), folder)
-    listing = archive.original_names(scan_folder(spark, folder).union(empty_files(spark, folder)))
-    assert_rows(listing.select("file_path", "file_bytes"), files)
+    assert_rows(with_content(archive.original_names(list_folder(spark, folder), folder)), files)
     assert [path.name for path in tmp_path.iterdir()] == ["in box"]
 
 
-def test_a_long_file_is_restored_in_pieces(spark, tmp_path):
-    lines = [("site/a.csv", number, f'"line\n{number}"') for number in range(1, 26)]
+def test_a_listing_has_nested_and_empty_files_but_no_hidden_ones(spark, tmp_path):
+    for name, text in {"a": "", "x/y z/b": "12", "x/.draft": "1", "_log/c": "1", "d._COPYING_": "1"}.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    assert_rows(list_folder(spark, str(tmp_path)).drop("location"), [("a", 0), ("x/y z/b", 2)])
+
+
+def test_a_long_file_is_restored_in_pieces_that_keep_its_line_numbers(spark, tmp_path):
+    lines = [("site/a.csv", number, f'"line\n{number}"') for number in range(1, 26) if number not in (3, 4, 11)]
     archive.restore_lines(
         local_rows(spark, lines, "file_path STRING, line_no BIGINT, line_text STRING"), str(tmp_path), 10
     )
-    pieces = archive.original_names(_listing(spark, tmp_path))
-    assert_rows(pieces.select("first_line"), [(1,), (11,), (21,)])
+    pieces = archive.original_names(_listing(spark, tmp_path), str(tmp_path))
+    assert_rows(pieces.select("first_line"), [(1,), (12,), (21,)])
     assert_rows(all_records(pieces).select("file_path", F.expr("first_line + line_no - 1"), "line_text"), lines)
 
 

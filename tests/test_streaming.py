@@ -62,6 +62,57 @@ def test_a_replayed_batch_of_forms_counts_once(
     assert_rows(Store(spark, output_dir).read(name).select(columns), expected)
 
 
+@pytest.mark.parametrize(
+    ("job", "form_name", "name", "columns", "expected"),
+    [
+        (jobs.roster_sign_ups, "training", "slots", ["signup_count", "emails"], [(2, "1; 2")]),
+        (jobs.track_events, "outreach", "change_feed", ["seq", "action"], [(1, "insert"), (2, "update")] * 2),
+    ],
+)
+def test_a_replayed_sign_up_or_event_counts_once(
+    spark, tmp_path, output_dir, stop_after_commit, job, form_name, name, columns, expected
+):
+    log = str(tmp_path / "log")
+
+    def start_after(seq):
+        sent = form(seq, form_name, {"Email": str(seq)}, response_id="r")
+        append_events(table(spark, "form_submissions", [sent]), log)
+        return job(parse_submissions(spark.readStream.text(log))[0], table(spark, "lookup_lists", []), output_dir)
+
+    stop_after_commit(lambda: start_after(1))
+    start_after(2).awaitTermination()
+    assert_rows(Store(spark, output_dir).read(name).select(columns), expected)
+
+
+def test_a_replayed_response_file_loads_once(spark, tmp_path, output_dir, stop_after_commit):
+    matches = table(spark, "person_matches", [{"seq": 1, "source_id": "c", "person_id": "p"}])
+    (inbox := tmp_path / "inbox").mkdir()
+    (inbox / "Aftercare SMS 3-5-2021.empty").touch()
+
+    def start_after(reply):
+        text = f"Call Result,Called Time,Sales Force ID,Response,Invalid Response\nSent,3/5,c,{reply},"
+        (inbox / f"Aftercare SMS 3-5-2021.{reply}").write_text(text)
+        return jobs.watch_sms_inbox(str(inbox), matches, output_dir)
+
+    stop_after_commit(lambda: start_after("y"))
+    start_after("n").awaitTermination()
+    assert_rows(Store(spark, output_dir).read("responses").select("q_1a"), [("1",), ("2",)])
+    assert_rows(Store(spark, output_dir).read("set_aside").select("status"), [("unreadable",)])
+
+
+def test_a_replayed_extract_is_quarantined_once(spark, tmp_path, output_dir, stop_after_commit):
+    (inbox := tmp_path / "inbox").mkdir()
+
+    def start_after(day):
+        (inbox / f"results_2021-09-0{day}.csv").write_text(f"result_id,note\na,{day}\n,keyless {day}")
+        return jobs.upsert_extracts(watch_folder(spark, str(inbox)), RESULTS, ["note"], output_dir)
+
+    stop_after_commit(lambda: start_after(1))
+    start_after(2).awaitTermination()
+    assert_rows(Store(spark, output_dir).read("snapshot").select("note"), [("2",)])
+    assert_rows(Store(spark, output_dir).read("quarantine").select("line_text"), [(",keyless 1",), (",keyless 2",)])
+
+
 def test_school_counts_survive_a_replay_and_take_late_cases(spark, tmp_path, output_dir, stop_after_commit):
     inbox, lookup_lists = str(tmp_path / "cases"), table(spark, "lookup_lists", lists(school_codes=[("A", "01")]))
 

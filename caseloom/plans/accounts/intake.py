@@ -15,6 +15,7 @@ from caseloom.sources.store import Append, Merge, Store
 
 # What later runs need to know of a processed form.
 _REMEMBERED = ("seq", "submitted_at", "business_date", "respondent", "accepted", "user_count")
+_FORM = ["seq", "business_date"]
 _DAILY_FILE = (*USER_FIELDS, "org_id")
 
 
@@ -43,18 +44,18 @@ class Intake:
     @cached_property
     def decided(self) -> DataFrame:
         """The new forms, with whether they are accepted."""
-        return materialize(registry.decide(self.checked, self.registered))
+        return self.checked.join(self._decisions, _FORM)
 
     @cached_property
     def issued(self) -> DataFrame:
         """The decided forms with their ids."""
         days_so_far = self.store.read("day_index") if "day_index" in self.store else None
-        return materialize(registry.issue_ids(self.decided, days_so_far))
+        return self.checked.join(materialize(registry.issue_ids(self._decisions, days_so_far)), _FORM)
 
     @cached_property
     def users(self) -> DataFrame:
         """The rows that the run adds to the registry."""
-        return registry.new_users(self.issued, self.lookup_lists)
+        return materialize(registry.new_users(self.issued, self.lookup_lists))
 
     @cached_property
     def originals(self) -> DataFrame:
@@ -72,7 +73,7 @@ class Intake:
         if self.checked.isEmpty():
             return
         outbox = materialize(self.outbox)
-        on_touched_days = self.store.after("forms", self._remembered, only=self.decided.select("business_date"))
+        on_touched_days = self.store.after("forms", self._remembered, only=self.checked.select("business_date"))
         self.store.commit(
             {
                 "forms": self._remembered,
@@ -84,6 +85,12 @@ class Intake:
             }
         )
 
+    @cached_property
+    def _decisions(self) -> DataFrame:
+        """Forms can be large, so only ``checked`` stores them. What is decided about them is stored beside it."""
+        decided = registry.decide(self.checked, self.registered)
+        return materialize(decided.select(*_FORM, "email", "accepted", "user_count"))
+
     @property
     def _remembered(self) -> Append:
         return Append(self.decided.select(*_REMEMBERED))

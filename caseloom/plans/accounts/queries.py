@@ -9,7 +9,7 @@ from caseloom.operators.outbox import Template
 from caseloom.plans.accounts import registry, requests
 from caseloom.plans.accounts.intake import Intake
 from caseloom.plans.accounts.replies import REPLY_TO, TEMPLATES, log_rows
-from caseloom.session import work_folder
+from caseloom.session import removes_its_steps, work_folder
 from caseloom.sources.event_log import append_events
 from caseloom.sources.folders import scan_folder
 from caseloom.sources.forms import answer_rows, parse_submissions
@@ -62,6 +62,7 @@ def organization_name_suggestions(spark: SparkSession, data_dir: str, *, max_dis
     return requests.suggest_organizations(account_requests(spark, data_dir), lookup_lists, max_distance)
 
 
+@removes_its_steps
 def account_intake(
     spark: SparkSession,
     data_dir: str,
@@ -94,12 +95,14 @@ def account_day_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.day_index(_intake(spark, data_dir).decided)
 
 
+@removes_its_steps
 def account_processing_log(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Log each request once: who sent it, its batch and its upload's verdicts. The stored rows hold the reply too."""
     intake = _intake(spark, data_dir, output_dir)
     return intake.store.append_new("processing_log", log_rows(intake.issued, intake.outbox), ["seq"]).drop("message")
 
 
+@removes_its_steps
 def account_reply_outbox(
     spark: SparkSession,
     data_dir: str,

@@ -11,6 +11,7 @@ from caseloom.operators.crosstab import Measure, crosstab, outline
 from caseloom.operators.rules import Rule
 from caseloom.plans.demographics import audits, cohort, report
 from caseloom.plans.demographics.contacts import recode_contacts
+from caseloom.sources.lookups import with_list_from_file
 from caseloom.sources.store import Store
 from caseloom.sources.tables import load
 
@@ -45,11 +46,21 @@ def borough_missingness_funnel(spark: SparkSession, data_dir: str, *, as_of: dt.
 
 
 def monthly_demographic_report(
-    spark: SparkSession, data_dir: str, *, as_of: dt.date = AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: dt.date = AS_OF,
+    zip_list: str | None = None,
+    zip_headers: Sequence[str] = ("zip", "borough"),
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Publish last month's testing answers as a percent of each borough, overall and by four demographics."""
+    """Publish last month's testing answers as a percent of each borough, overall and by four demographics.
+
+    The columns ``zip_headers`` of the file ``zip_list`` take the place of the stored list that fills in boroughs.
+    """
     rows = monthly_exposed_cohort(spark, data_dir, as_of=as_of)
-    return report.publish_report(rows, load(spark, data_dir, "lookup_lists"), as_of, Store.at(spark, output_dir))
+    lookup_lists = with_list_from_file(load(spark, data_dir, "lookup_lists"), "zip_backfill", zip_list, zip_headers)
+    return report.publish_report(rows, lookup_lists, as_of, Store.at(spark, output_dir))
 
 
 def demographic_report_outline(

@@ -10,8 +10,8 @@ from caseloom.plans.dictionary.records import Extraction, property_catalog, publ
 from caseloom.plans.dictionary.segments import locate, summarize_segments
 from caseloom.plans.extracts.files import Selection
 from caseloom.plans.extracts.queries import open_extracts
-from caseloom.session import materialize
-from caseloom.sources.html_elements import html_elements, read_documents
+from caseloom.session import materialize, removes_its_steps
+from caseloom.sources.html_elements import document_elements, html_elements, read_documents
 from caseloom.sources.store import Replace, Store
 from caseloom.sources.tables import load
 
@@ -19,7 +19,10 @@ from caseloom.sources.tables import load
 def _extraction(
     spark: SparkSession, data_dir: str, html_dir: str | None = None, resume: Mapping[int, int] | None = None
 ) -> Extraction:
-    elements = materialize(read_documents(spark, html_dir)) if html_dir else load(spark, data_dir, "doc_elements")
+    if html_dir:
+        elements = materialize(document_elements(read_documents(spark, html_dir)))
+    else:
+        elements = load(spark, data_dir, "doc_elements")
     return Extraction.of(elements, load(spark, data_dir, "lookup_lists"), resume)
 
 
@@ -43,6 +46,7 @@ def dictionary_property_catalog(spark: SparkSession, data_dir: str) -> DataFrame
     return property_catalog(_extraction(spark, data_dir).properties)
 
 
+@removes_its_steps
 def data_dictionary(
     spark: SparkSession,
     data_dir: str,
@@ -59,17 +63,13 @@ def data_dictionary(
     return publish_dictionary(_extraction(spark, data_dir, html_dir, resume), Store.at(spark, output_dir))
 
 
+@removes_its_steps
 def dictionary_wide_export(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    html_dir: str | None = None,
-    max_columns: int = uses.MAX_DISCOVERED_COLUMNS,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, html_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Store the dictionary as one wide table that gains a column for each newly discovered property."""
     extraction, store = _extraction(spark, data_dir, html_dir), Store.at(spark, output_dir)
-    wide = uses.widen(extraction.records(), property_catalog(extraction.properties), max_columns)
+    wide = uses.widen(extraction.records(), property_catalog(extraction.properties))
     store.commit({"wide_dictionary": Replace(wide)})
     return store.read("wide_dictionary")
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.columns import or_empty_list
@@ -12,7 +12,8 @@ from caseloom.operators.joins import skew_join
 from caseloom.operators.ordered import with_running
 from caseloom.operators.shape import union_by_name
 from caseloom.plans.dictionary.segments import SEGMENT, locate, property_lines, summarize_segments, table_body
-from caseloom.session import materialize
+from caseloom.session import materialize, short_lived_steps
+from caseloom.sources.html_elements import document_elements
 from caseloom.sources.store import Merge, Replace, Store
 from caseloom.sources.tables import local_rows
 
@@ -30,6 +31,10 @@ TABLE_CELLS = ("object_name", "field_name", "api_name", "field_type")
 NO_API_NAME = "."
 
 
+def _is_resumed(resume: Mapping[int, int]) -> Column:
+    return F.col("doc_id").isin(list(resume)) & (F.col("segment") >= code_map("doc_id", resume))
+
+
 @dataclass(frozen=True)
 class Extraction:
     """The ``located`` elements of some documents, their ``segments`` and their ``properties``."""
@@ -37,6 +42,7 @@ class Extraction:
     located: DataFrame
     segments: DataFrame
     properties: DataFrame
+    resume: Mapping[int, int] | None
 
     @classmethod
     def of(cls, elements: DataFrame, lookup_lists: DataFrame, resume: Mapping[int, int] | None = None) -> "Extraction":
@@ -48,10 +54,10 @@ class Extraction:
             located = locate(elements)
         else:
             located = locate(elements.where(F.col("doc_id").isin(list(resume))))
-            located = located.where(F.col("segment") >= code_map("doc_id", resume))
+            located = located.where(_is_resumed(resume))
         located = materialize(located)
         segments = materialize(summarize_segments(located))
-        return cls(located, segments, property_lines(located, segments, lookup_lists))
+        return cls(located, segments, materialize(property_lines(located, segments, lookup_lists)), resume)
 
     def records(self) -> DataFrame:
         """A record for each text segment and each table row; properties without a column go into ``extra``."""
@@ -105,13 +111,22 @@ def property_catalog(properties: DataFrame) -> DataFrame:
 
 
 def publish_dictionary(extraction: Extraction, store: Store) -> DataFrame:
-    """Let the extracted segments replace their stored records, renew the catalog, and return the dictionary."""
-    uses = Merge(extraction.properties.select(*SEGMENT, "pos", "property"), SEGMENT, also_remove=extraction.segments)
-    store.commit(
-        {
-            "dictionary": Merge(extraction.records(), SEGMENT, also_remove=extraction.segments),
-            "property_uses": uses,
-            "property_catalog": Replace(property_catalog(store.after("property_uses", uses))),
-        }
-    )
+    """Store the extracted records, renew the catalog, and return the dictionary.
+
+    A full extraction replaces everything. A resumed one replaces all that was stored from its start segments on, even
+    segments that the document no longer has.
+    """
+    records, uses = extraction.records(), extraction.properties.select(*SEGMENT, "pos", "property")
+    changes = {"dictionary": Replace(records), "property_uses": Replace(uses)}
+    if extraction.resume is not None and "dictionary" in store:
+        outdated = store.read("dictionary").where(_is_resumed(extraction.resume))
+        changes = {name: Merge(change.rows, SEGMENT, also_remove=outdated) for name, change in changes.items()}
+        uses = store.after("property_uses", changes["property_uses"])
+    store.commit(changes | {"property_catalog": Replace(property_catalog(uses))})
     return store.read("dictionary")
+
+
+def dictionary_from_html(documents: DataFrame, lookup_lists: DataFrame, store: Store) -> DataFrame:
+    """Store and return the dictionary of a corpus of ``(doc_id, html)``, in which large loose text is a heading."""
+    with short_lived_steps(store.spark):
+        return publish_dictionary(Extraction.of(materialize(document_elements(documents)), lookup_lists), store)

@@ -9,25 +9,17 @@ from caseloom.functions.text import blank_to_null
 from caseloom.plans.dictionary.records import BASE_PROPERTIES, NO_API_NAME
 from caseloom.plans.extracts.files import CONTACTS, INTERACTIONS, RESULTS, Extracts
 
-MAX_DISCOVERED_COLUMNS = 500
 # The extract root of each object that the dictionary describes.
 OBJECT_ROOTS = {"Interaction": INTERACTIONS.root, "Result": RESULTS.root, "Contact": CONTACTS.root}
 
 
-def widen(records: DataFrame, catalog: DataFrame, max_columns: int = MAX_DISCOVERED_COLUMNS) -> DataFrame:
-    """The records with a column for each discovered property, in catalog order.
-
-    A table cannot be endlessly wide, so properties beyond ``max_columns`` stay in ``extra``. None is lost.
-    """
-    base = len(BASE_PROPERTIES)
-    discovered = catalog.where(F.col("column_no").between(base + 1, base + max_columns)).select("column_no", "property")
-    columns = unique_names([name for _, name in sorted(discovered.collect())], taken=records.columns)
-    by_name = F.map_from_entries("extra")
-    return records.select(
-        *records.drop("extra").columns,
-        *[F.try_element_at(by_name, F.lit(name)).alias(column) for name, column in columns.items()],
-        F.filter("extra", lambda entry: ~entry["property"].isin(list(columns))).alias("extra"),
-    )
+def widen(records: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The records with a column for each discovered property, in catalog order, in place of ``extra``."""
+    discovered = catalog.where(F.col("column_no") > len(BASE_PROPERTIES)).select("column_no", "property")
+    fixed = records.drop("extra").columns
+    columns = unique_names([name for _, name in sorted(discovered.collect())], taken=fixed)
+    by_name = records.withColumn("extra", F.map_from_entries("extra"))
+    return by_name.select(*fixed, *[F.col("extra")[name].alias(column) for name, column in columns.items()])
 
 
 def extract_coverage(records: DataFrame, extracts: Extracts) -> DataFrame:

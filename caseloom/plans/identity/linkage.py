@@ -27,7 +27,7 @@ MAX_NAME_DISTANCE = 2
 DETAILS = ("birth_date", "phone", "zip")
 # A candidate has the same name, or a similar name and one of these details, or any name and all details.
 ANCHORS = ("birth_date", "phone")
-FEATURES = ("name_agreement", *(f"{detail}_agreement" for detail in DETAILS))
+FEATURES = ("name_agreement", *(f"{detail}_agreement" for detail in DETAILS), "share_in_quarters")
 
 
 def profiles(contacts: DataFrame, person_matches: DataFrame) -> DataFrame:
@@ -49,11 +49,14 @@ def _agreement_key(details: Sequence[str], name: Column) -> Column:
     return F.when(F.concat(name, *details).isNotNull(), F.xxhash64(F.lit(",".join(details)), name, *details))
 
 
-def _agreement_keys(name: str) -> Column:
+def _keys_of(name: str) -> Column:
     """One key for each way in which a candidate called ``name`` can agree with the contact."""
     subsets = [details for size in range(len(DETAILS) + 1) for details in combinations(DETAILS, size)]
-    keys = [_agreement_key(details, F.col(name)) for details in subsets]
-    return F.explode(F.array(*keys, _agreement_key(DETAILS, F.lit("")))).alias("key")
+    return F.array(*[_agreement_key(details, F.col(name)) for details in subsets], _agreement_key(DETAILS, F.lit("")))
+
+
+def _agreement_keys(name: str) -> Column:
+    return F.explode(_keys_of(name)).alias("key")
 
 
 def _with_similar_names(people: DataFrame) -> DataFrame:
@@ -84,27 +87,52 @@ def _with_agreement(pairs: DataFrame) -> DataFrame:
     return measured.withColumns(dict(zip(FEATURES, agreement)))
 
 
+def _support(people: DataFrame) -> DataFrame:
+    """Per key, the ``total`` of matched contacts that have it, and its ``leaders``: the two persons with most of them.
+
+    Leaving one contact out can only let the second overtake the first. For the same reason each comes with two of its
+    contacts, the ``newest`` and the ``oldest``.
+    """
+    contact = F.struct("modified_at", "name", *DETAILS, "contact_id", "person_id").alias("contact")
+    offered = people.dropna(subset=["person_id"]).select("person_id", contact, _agreement_keys("name")).dropna()
+    per_person = offered.groupBy("key", "person_id").agg(
+        F.count("*").alias("support"), F.max("contact").alias("newest"), F.min("contact").alias("oldest")
+    )
+    person = F.struct("support", "person_id", "newest", "oldest").alias("person")
+    persons = materialize(per_person.select("key", person))
+    firsts = persons.groupBy("key").agg(F.sum("person.support").alias("total"), F.max("person").alias("first"))
+    second = F.max(F.when(F.col("person.person_id") != F.col("first.person_id"), F.col("person")))
+    ranked = skew_join(persons, firsts, ["key"]).groupBy("key")
+    return ranked.agg(F.max("total").alias("total"), F.array_compact(F.array(F.max("first"), second)).alias("leaders"))
+
+
 def candidate_pairs(people: DataFrame) -> DataFrame:
-    """Each contact (``own``) with the matched contacts (``other``) that it may be a copy of, and their agreement.
+    """Each contact (``own``) with the persons that it may be, each shown by a contact (``other``), and the evidence.
 
-    Matched contacts that share a key all offer that key's evidence, so two of them stand for the rest; two, so
-    that each can be compared with one other than itself. A candidate that agrees in more is never hidden by that,
-    because it has a stricter key too. Copies therefore never multiply pairs.
+    In each way in which contacts can agree, all matched contacts but the own one vote for their persons. The winner is
+    a candidate, with its ``share`` of those votes. Copies therefore add weight and never multiply pairs.
     """
     people = materialize(people)
-    offered = people.dropna(subset=["person_id"]).select("contact_id", _agreement_keys("name")).dropna()
-    stand_ins = offered.groupBy("key").agg(F.array(F.min("contact_id"), F.max("contact_id")).alias("others"))
-    sought = _with_similar_names(people).select("contact_id", _agreement_keys("other_name"))
-    ids = (
-        skew_join(sought, stand_ins, ["key"])
-        .select(F.col("contact_id").alias("own_id"), F.explode("others").alias("other_id"))
-        .where(F.col("own_id") != F.col("other_id"))
-        .distinct()
-    )
-    for side in ("own", "other"):
-        whole = people.select(F.col("contact_id").alias(f"{side}_id"), F.struct("*").alias(side))
-        ids = skew_join(ids, whole, [f"{side}_id"])
-    return _with_agreement(ids.select("own", "other"))
+    own = F.struct(*people.columns).alias("own")
+    votes_here = (F.array_contains("own_keys", F.col("key")) & F.col("person_id").isNotNull()).eqNullSafe(True)
+    named = _with_similar_names(people).withColumn("own_keys", _keys_of("name"))
+    keyed = named.select("*", _agreement_keys("other_name"))
+    sought = keyed.select(own, "key", votes_here.cast("int").alias("own_vote"))
+
+    def without_own(person: Column) -> Column:
+        is_own_person = person["person_id"].eqNullSafe(F.col("own.person_id")).cast("int")
+        is_newest = person["newest"]["contact_id"] == F.col("own.contact_id")
+        return F.struct(
+            (person["support"] - is_own_person * F.col("own_vote")).alias("support"),
+            person["person_id"],
+            F.when(is_newest, person["oldest"]).otherwise(person["newest"]).alias("other"),
+        )
+
+    voted = skew_join(sought, _support(people), ["key"])
+    winners = voted.withColumn("winner", F.array_max(F.transform("leaders", without_own))).where("winner.support > 0")
+    share = F.col("winner.support") / (F.col("total") - F.col("own_vote"))
+    pairs = winners.groupBy("own", F.col("winner.other").alias("other")).agg(F.max(share).alias("share"))
+    return _with_agreement(pairs).withColumn("share_in_quarters", F.floor(F.col("share") * 4))
 
 
 def propose_persons(
@@ -126,12 +154,14 @@ def propose_persons(
         "other.person_id",
         F.col("other.contact_id").alias("matched_contact_id"),
         F.col("probabilities")[1].alias("match_probability"),
+        F.col("share").alias("support_share"),
         "name_distance",
         all_that_apply({name: F.col(f"{name}_agreement") == "same" for name in DETAILS}).alias("agreeing_details"),
         same_person.alias("is_right"),
         is_test.alias("is_test"),
     )
-    best = latest_per_key(scored, ["contact_id"], ["match_probability", "matched_contact_id"])
+    preference = ["match_probability", "support_share", "person_id", "matched_contact_id"]
+    best = latest_per_key(scored, ["contact_id"], preference)
     best = best.withColumn("proposed", F.col("match_probability") >= threshold)
     proposed, is_right = F.col("proposed"), F.col("is_right")
     outcomes = {"with_candidate": F.lit(True), "proposed": proposed, "right": proposed & is_right}

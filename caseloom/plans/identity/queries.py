@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.plans.identity import crosswalk, duplicates, linkage
+from caseloom.session import removes_its_steps
 from caseloom.sources.store import Store
 from caseloom.sources.tables import load
 
@@ -24,6 +25,7 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.identity_clusters(load(spark, data_dir, "contacts"), load(spark, data_dir, "person_matches"))
 
 
+@removes_its_steps
 def probabilistic_person_linkage(
     spark: SparkSession,
     data_dir: str,

@@ -10,10 +10,10 @@ from caseloom.functions.dates import wall_clock
 from caseloom.functions.recode import code_map
 from caseloom.functions.text import blank_to_null, comparable
 from caseloom.operators.classifier import Classifier, binary_quality
-from caseloom.operators.joins import salted_join
+from caseloom.operators.joins import skew_join
 from caseloom.plans.demographics.cohort import exposures, with_contact
 from caseloom.plans.demographics.contacts import age_group, backfill_boroughs
-from caseloom.session import checkpoint, materialize
+from caseloom.session import materialize
 from caseloom.sources.store import Replace, Store
 
 UPTAKE_FEATURES = ("age_group", "gender", "language", "borough", "race")
@@ -51,7 +51,7 @@ def call_examples(people: DataFrame, interactions: DataFrame) -> DataFrame:
         comparable("channel").alias("channel"),
     ).distinct()
     timed = attempts.withColumns({"hour": F.hour("at"), "weekday": F.weekday("at")})
-    return salted_join(materialize(timed), _traits(people), ["contact_id"], ["interaction_id"], "left")
+    return skew_join(timed, _traits(people), ["contact_id"], "left")
 
 
 def learn_and_score(
@@ -61,9 +61,10 @@ def learn_and_score(
 
     The store gets the ``scores``, their ``quality`` where they are labelled, and the model's path as a note.
     """
+    examples = materialize(examples.select(key, "at", "label", *features))
     is_past = F.col("at") < wall_clock(score_from)
     path = Classifier.fit(examples.where(is_past), features).save(f"{store.root}/models")
     scored = Classifier.load(path, features).score(examples.where(~is_past))
-    scores = checkpoint(scored.select(key, "label", F.col("probabilities")[1].alias(probability)))
+    scores = scored.select(key, "label", F.col("probabilities")[1].alias(probability))
     store.commit({"scores": Replace(scores), "quality": Replace(binary_quality(scores, probability))}, {"model": path})
-    return scores
+    return store.read("scores")

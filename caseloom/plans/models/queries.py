@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caseloom.plans.demographics.queries import contact_demographics
 from caseloom.plans.models import boroughs, outcomes
+from caseloom.session import removes_its_steps
 from caseloom.sources.store import Store
 from caseloom.sources.tables import load
 
 SPLIT = dt.date(2021, 8, 1)
 
 
+@removes_its_steps
 def testing_uptake_model(
     spark: SparkSession, data_dir: str, *, split: dt.date = SPLIT, output_dir: str | None = None
 ) -> DataFrame:
@@ -22,6 +24,7 @@ def testing_uptake_model(
     return outcomes.learn_and_score(examples, "result_id", outcomes.UPTAKE_FEATURES, split, "p_yes", store)
 
 
+@removes_its_steps
 def call_completion_model(
     spark: SparkSession, data_dir: str, *, split: dt.date = SPLIT, output_dir: str | None = None
 ) -> DataFrame:

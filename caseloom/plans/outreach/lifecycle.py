@@ -18,6 +18,9 @@ CITYWIDE_CALENDAR = "cal-citywide"
 STATE_SCHEMA = """
     response_id STRING, event_id STRING, last_seq BIGINT, submission_count BIGINT, is_live BOOLEAN, title STRING,
     calendar STRING, edit_url STRING"""
+FEED_SCHEMA = """
+    seq BIGINT, target STRING, response_id STRING, event_id STRING, is_new BOOLEAN, action STRING, calendar STRING,
+    previous_calendar STRING"""
 # The part of a response's state that its latest form decides.
 _FROM_LATEST = ("is_live", "title", "calendar", "edit_url")
 

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caseloom.operators.outbox import Template
 from caseloom.plans.outreach import events, forms, lifecycle, planning
 from caseloom.plans.outreach.forms import LIST_QUESTIONS, TEXT_QUESTIONS, ZONE
+from caseloom.session import removes_its_steps
 from caseloom.sources.store import Store
 from caseloom.sources.tables import load
 
@@ -32,6 +33,7 @@ def outreach_schedule(spark: SparkSession, data_dir: str, *, zone: str = ZONE) -
     return scheduled.select("seq", "response_id", "event_date", "duration_minutes", "start_utc", "end_utc")
 
 
+@removes_its_steps
 def outreach_events(
     spark: SparkSession, data_dir: str, *, zone: str = ZONE, output_dir: str | None = None
 ) -> DataFrame:
@@ -41,11 +43,12 @@ def outreach_events(
     return store.read("events", events.EVENTS_SCHEMA).drop("address", "description")
 
 
+@removes_its_steps
 def outreach_change_feed(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Record each form's insert, update, move or delete on the borough and citywide calendars, once."""
     store = Store.at(spark, output_dir)
-    feed = lifecycle.change_feed(lifecycle.arriving_forms(*_tables(spark, data_dir), store))
-    return store.append_new("change_feed", feed, ["seq"])
+    lifecycle.track_lifecycle(*_tables(spark, data_dir), store)
+    return store.read("change_feed", lifecycle.FEED_SCHEMA)
 
 
 def outreach_guest_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,7 @@ def outreach_uninvited_staff(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.uninvited_staff(_current_forms(spark, data_dir), load(spark, data_dir, "lookup_lists"))
 
 
+@removes_its_steps
 def outreach_event_partners(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Merge the forms into the stored table of current events by community partner."""
     return lifecycle.merge_partners(load(spark, data_dir, "form_submissions"), Store.at(spark, output_dir))

@@ -1,12 +1,18 @@
 """Entry points of the school cases workflow."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseloom.plans.schools import monitoring, report
+from caseloom.operators.shape import spread
+from caseloom.plans.schools import monitoring, report, workbook_folder
 from caseloom.plans.schools.inputs import cases_from_workbooks, roster_from_workbook
 from caseloom.plans.schools.report import CASE_COLUMNS, CUTOFF
+from caseloom.session import materialize, removes_its_steps, work_folder
+from caseloom.sources.archive import original_names, restore_files
+from caseloom.sources.folders import list_folder, scan_folder
+from caseloom.sources.lookups import with_list_from_file
 from caseloom.sources.store import Store
 from caseloom.sources.tables import load
 
@@ -23,6 +29,7 @@ def _tables(
     )
 
 
+@removes_its_steps
 def daily_school_report(
     spark: SparkSession,
     data_dir: str,
@@ -31,17 +38,58 @@ def daily_school_report(
     cutoff: dt.time = CUTOFF,
     case_workbooks: str | None = None,
     roster_workbook: str | None = None,
+    code_list: str | None = None,
+    code_headers: Sequence[str] = ("school_code", "state_code"),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Fill the state's roster with the day's student and employee cases, and store it with its audit subsets.
 
-    ``case_workbooks`` (a file or folder) and ``roster_workbook`` take the place of the two tables.
+    ``case_workbooks`` (a file or folder) and ``roster_workbook`` take the place of the two tables, and the
+    columns ``code_headers`` of the file ``code_list`` that of the stored school codes.
     """
     cases, roster, lookup_lists = _tables(spark, data_dir, case_workbooks, roster_workbook)
+    lookup_lists = with_list_from_file(lookup_lists, "school_codes", code_list, code_headers)
     day_cases = report.cases_of_day(cases, lookup_lists, as_of, cutoff)
     return report.publish_day(roster, day_cases, as_of, Store.at(spark, output_dir))
 
 
+def _archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load(spark, data_dir, "school_files").select("file_path", "file_bytes"))
+
+
+@removes_its_steps
+def school_report_from_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    folder: str | None = None,
+    as_of: dt.date = AS_OF,
+    cutoff: dt.time = CUTOFF,
+    code_list: str = workbook_folder.CODE_LIST,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fill the state's whole template with the day's counts, straight from the offices' workbooks under ``folder``.
+
+    ``code_list`` is the path of the CSV file of school codes within it. Without ``folder``, the archived files are
+    first restored to one.
+    """
+    if folder:
+        listing = list_folder(spark, folder)
+    else:
+        folder = work_folder(spark, "school-files")
+        restore_files(_archived_files(spark, data_dir).toDF("file_name", "file_bytes"), folder)
+        listing = materialize(original_names(list_folder(spark, folder), folder))
+    return workbook_folder.publish_from_folder(listing, as_of, Store.at(spark, output_dir), cutoff, code_list)
+
+
+def school_case_revisions(
+    spark: SparkSession, data_dir: str, *, folder: str | None = None, cutoff: dt.time = CUTOFF
+) -> DataFrame:
+    """Cases that an office added, corrected or deleted between two lists, and whether filed reports are affected."""
+    files = scan_folder(spark, folder).select("file_path", "file_bytes") if folder else _archived_files(spark, data_dir)
+    return workbook_folder.case_revisions(files, cutoff)
+
+
 def school_case_audit_subsets(
     spark: SparkSession,
     data_dir: str,
@@ -57,6 +105,7 @@ def school_case_audit_subsets(
     return subsets.select("subset", "case_id", "reported_at", "person_type", "school_code", "state_code")
 
 
+@removes_its_steps
 def school_report_backfill(
     spark: SparkSession, data_dir: str, *, cutoff: dt.time = CUTOFF, output_dir: str | None = None
 ) -> DataFrame:

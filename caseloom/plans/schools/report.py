@@ -10,7 +10,7 @@ from caseloom.functions.dates import in_cutoff_window, next_cutoff_day
 from caseloom.operators.joins import count_by, overlay_counts, with_lookup
 from caseloom.operators.shape import keep_rows, label_subsets
 from caseloom.session import materialize
-from caseloom.sources.store import Merge, Replace, Store
+from caseloom.sources.store import Replace, Store
 
 # A report day closes at this time.
 CUTOFF = dt.time(15, 45)
@@ -68,36 +68,38 @@ def audit_table(as_of: dt.date) -> str:
     return f"audit/{as_of.isoformat()}"
 
 
-def _audit_change(day_cases: DataFrame, as_of: dt.date) -> dict[str, Replace]:
+def audit_change(day_cases: DataFrame, as_of: dt.date) -> dict[str, Replace]:
+    """What to commit to store a day's audit subsets."""
     return {audit_table(as_of): Replace(audit_subsets(day_cases), ["subset"])}
 
 
-def _reports_change(reports: DataFrame) -> dict[str, Merge]:
-    return {"reports": Merge(reports, ["report_date"], partition_by=["report_date"])}
+def report_table(as_of: dt.date) -> str:
+    """The name of the stored report of a date."""
+    return f"reports/{as_of.isoformat()}"
 
 
 def publish_audit(day_cases: DataFrame, as_of: dt.date, store: Store) -> DataFrame:
     """Store each audit subset apart, with all case columns, and return them."""
-    store.commit(_audit_change(day_cases, as_of))
+    store.commit(audit_change(day_cases, as_of))
     return store.read(audit_table(as_of))
 
 
 def publish_day(roster: DataFrame, day_cases: DataFrame, as_of: dt.date, store: Store) -> DataFrame:
     """Store a day's report and its audit subsets. A rerun replaces that date and no other."""
     day_cases = materialize(day_cases)
-    store.commit(_reports_change(fill_roster(roster, day_cases, as_of)) | _audit_change(day_cases, as_of))
-    return store.read("reports").where(F.col("report_date") == as_of).select(*roster.columns)
+    store.commit({report_table(as_of): Replace(fill_roster(roster, day_cases, as_of))} | audit_change(day_cases, as_of))
+    return store.read(report_table(as_of))
 
 
 def publish_all_days(
     roster: DataFrame, cases: DataFrame, lookup_lists: DataFrame, store: Store, cutoff: dt.time = CUTOFF
 ) -> DataFrame:
-    """Store the report of every day that has cases, from one pass over them."""
+    """Store ``past_reports``, with a folder for the report of every day that has cases, from one pass over them."""
     coded = with_state_code(with_report_date(cases, cutoff), lookup_lists)
     counts = materialize(case_counts(coded, ["report_date", "state_code"]))
     # The list of report days is as long as the calendar at most.
     days = counts.agg(F.collect_set("report_date")).scalar()
     templates = roster.withColumn("days", days).withColumn("report_date", F.explode("days")).drop("days")
     reports = overlay_counts(templates, counts, ["report_date", "state_code"])
-    store.commit(_reports_change(reports))
-    return reports
+    store.commit({"past_reports": Replace(reports, ["report_date"])})
+    return store.read("past_reports")

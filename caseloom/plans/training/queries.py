@@ -9,7 +9,7 @@ from caseloom.operators.outbox import Template
 from caseloom.plans.accounts.requests import account_forms, with_upload_verdicts
 from caseloom.plans.training import messages, rosters
 from caseloom.plans.training.sign_ups import COORDINATOR, address_lists, in_date_order, lacking_accounts, sign_ups
-from caseloom.session import materialize
+from caseloom.session import materialize, removes_its_steps
 from caseloom.sources.store import Store
 from caseloom.sources.tables import load
 
@@ -18,6 +18,7 @@ def _sign_ups(spark: SparkSession, data_dir: str) -> DataFrame:
     return sign_ups(load(spark, data_dir, "form_submissions"))
 
 
+@removes_its_steps
 def training_rosters(
     spark: SparkSession, data_dir: str, *, template: Template = messages.CONFIRMATION, output_dir: str | None = None
 ) -> DataFrame:
@@ -42,18 +43,25 @@ def training_confirmation_outbox(
     return Store.at(spark, output_dir).append_new("confirmation_outbox", confirmations, ["seq"])
 
 
+@removes_its_steps
 def training_followup_mailing(
     spark: SparkSession,
     data_dir: str,
     *,
     day: dt.date | None = None,
+    through: dt.date | None = None,
     coordinator: str = COORDINATOR,
     template: Template = messages.FOLLOW_UP,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Queue one follow-up to the attendees of each training day, or of ``day`` alone, and return the outbox."""
+    """Queue one follow-up to the attendees of each training day, or of ``day`` alone, and return the outbox.
+
+    A day is mailed only once, so give ``through`` to leave out later days, for which people may still sign up.
+    """
     store = Store.at(spark, output_dir)
     recipients = messages.follow_up_recipients(_sign_ups(spark, data_dir), day, coordinator)
+    if through:
+        recipients = recipients.where(recipients["training_day"] <= through)
     messages.queue_follow_ups(recipients, load(spark, data_dir, "lookup_lists"), store, template)
     return store.read("follow_up_outbox", messages.FOLLOW_UPS_SCHEMA)
 

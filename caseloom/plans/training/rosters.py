@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.functions.columns import or_zero
+from caseloom.functions.columns import collect_in_order, or_zero
 from caseloom.functions.dates import SHORT_TIME, show_time
 from caseloom.functions.text import compose, serial_id
 from caseloom.operators.joins import skew_join, with_lookup
 from caseloom.operators.ordered import number_rows
 from caseloom.operators.outbox import Template
 from caseloom.plans.training.messages import CONFIRMATION, confirmations
-from caseloom.plans.training.sign_ups import address_lists, sign_ups, slot_clock
-from caseloom.session import materialize
+from caseloom.plans.training.sign_ups import SEPARATOR, sign_ups, slot_clock, with_links
+from caseloom.session import concurrently, materialize
 from caseloom.sources.forms import of_form
 from caseloom.sources.store import Append, Merge, Store
 
@@ -20,11 +20,20 @@ LOG_SCHEMA = """
     first_name STRING, last_name STRING, full_name STRING, email STRING, org STRING"""
 SLOTS_SCHEMA = """
     slot_label STRING, slot_start TIMESTAMP_NTZ, signup_count BIGINT, emails STRING, compose_link STRING, url STRING"""
+# A slot's address list is stored in sorted pieces, one for each range of this many seq values.
+PIECE_SEQS = 2**18
+_PIECE = ["slot_label", "piece"]
 
 
 def log_entries(signed_up: DataFrame, slots_so_far: DataFrame | None = None) -> DataFrame:
     """Sign-ups with their gap-free ``uid`` and ``roster_position``, which continue from ``slots_so_far``."""
-    numbered = number_rows(number_rows(signed_up, "roster_position", ["seq"], ["slot_label"]), "number", ["seq"])
+    narrow = signed_up.select("seq", "slot_label")
+    positions, numbered = concurrently(
+        signed_up.sparkSession,
+        lambda: number_rows(narrow, "roster_position", ["seq"], ["slot_label"]).drop("slot_label"),
+        lambda: number_rows(signed_up, "number", ["seq"]),
+    )
+    numbered = numbered.join(positions, "seq")
     if slots_so_far is not None:
         numbered = skew_join(numbered, slots_so_far.select("slot_label", "signup_count"), ["slot_label"], "left")
         numbered = numbered.withColumns(
@@ -54,6 +63,21 @@ def _slot_folder() -> Column:
     return F.concat_ws("_", readable, F.hex(F.xxhash64("slot_label")))
 
 
+def _touched_pieces(new: DataFrame, store: Store) -> DataFrame:
+    """The pieces of address lists that ``new`` sign-ups fall into, with their old and new ``entries`` in order."""
+    added = new.select("slot_label", F.expr(f"seq DIV {PIECE_SEQS}").alias("piece"), "seq", "email")
+    if "address_pieces" in store:
+        stored = store.read("address_pieces", only=added.select(*_PIECE))
+        added = added.union(stored.select(*_PIECE, F.inline("entries")))
+    return added.groupBy(*_PIECE).agg(F.sort_array(F.collect_list(F.struct("seq", "email"))).alias("entries"))
+
+
+def _address_lists(pieces: DataFrame) -> DataFrame:
+    emails = F.array_join(collect_in_order(F.array_join("entries.email", SEPARATOR), "piece"), SEPARATOR)
+    signup_count = F.sum(F.array_size("entries"))
+    return with_links(pieces.groupBy("slot_label").agg(signup_count.alias("signup_count"), emails.alias("emails")))
+
+
 def file_sign_ups(
     submissions: DataFrame, lookup_lists: DataFrame, store: Store, template: Template = CONFIRMATION
 ) -> None:
@@ -62,12 +86,14 @@ def file_sign_ups(
     if new.isEmpty():
         return
     entries = materialize(log_entries(new, store.read("slots") if "slots" in store else None))
-    on_touched_slots = store.after("sign_up_log", Append(entries), only=entries.select("slot_label"))
-    slots = with_lookup(address_lists(on_touched_slots), lookup_lists, "slot_url", slot_clock(), "url")
+    pieces = Merge(_touched_pieces(new, store), _PIECE)
+    addresses = _address_lists(store.after("address_pieces", pieces, only=new.select("slot_label")))
+    slots = with_lookup(addresses, lookup_lists, "slot_url", slot_clock(), "url")
     store.commit(
         {
             "sign_up_log": Append(entries),
             "rosters": Append(entries.drop("seq", "uid").withColumn("slot", _slot_folder()), ["slot"], "csv"),
+            "address_pieces": pieces,
             "slots": Merge(slots, ["slot_label"]),
             "confirmation_outbox": Append(confirmations(new, lookup_lists, template)),
         }

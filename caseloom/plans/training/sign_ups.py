@@ -15,6 +15,7 @@ from caseloom.plans.accounts.registry import can_register
 from caseloom.sources.forms import of_form
 
 COORDINATOR = "coordinator@training.example"
+SEPARATOR = "; "
 # The sign-up form's questions.
 QUESTIONS = {
     "slot_label": "Scheduled Trainings",
@@ -53,12 +54,13 @@ def sign_ups(submissions: DataFrame) -> DataFrame:
 
 def address_lists(signed_up: DataFrame, coordinator: str = COORDINATOR) -> DataFrame:
     """Per slot, its emails in the order of signing up, and a link that starts a message to them."""
-    slots = join_in_order(signed_up, ["slot_label"], "email", ["seq"], "; ").select(
-        "slot_label",
-        slot_start("slot_label").alias("slot_start"),
-        F.col("item_count").alias("signup_count"),
-        F.col("joined").alias("emails"),
-    )
+    joined = join_in_order(signed_up, ["slot_label"], "email", ["seq"], SEPARATOR)
+    return with_links(joined.toDF("slot_label", "signup_count", "emails"), coordinator)
+
+
+def with_links(slots: DataFrame, coordinator: str = COORDINATOR) -> DataFrame:
+    """Give each ``(slot_label, signup_count, emails)`` its ``slot_start`` and its ``compose_link``."""
+    slots = slots.select("slot_label", slot_start("slot_label").alias("slot_start"), "signup_count", "emails")
     subject = F.concat(F.lit("Training on "), slot_text())
     return slots.withColumn("compose_link", mailto_link(coordinator, "emails", subject))
 

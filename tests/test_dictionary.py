@@ -21,16 +21,38 @@ def test_a_resumed_document_ends_up_as_if_read_at_once(spark, awkward_dir, tmp_p
     assert_matches_sql(Store(spark, output_dir).read("property_catalog"), awkward_dir, sql.DICTIONARY_PROPERTY_CATALOG)
 
 
-@pytest.mark.parametrize("max_columns", [2, 500])
-def test_the_wide_table_loses_no_property(spark, data_dir, max_columns):
+def _document(*segments, doc_id=1):
+    texts = [text for lines in segments for text in [None, *lines]]
+    return [
+        {"doc_id": doc_id, "pos": pos, "kind": "paragraph" if text else "rule", "element_text": text}
+        for pos, text in enumerate(texts)
+    ]
+
+
+@pytest.mark.parametrize("resume", [None, {1: 2}])
+def test_a_shortened_document_leaves_no_old_record(spark, tmp_path, output_dir, resume):
+    a, b, c, other = ["API Name: a"], ["API Name: b", "Gone: 1"], ["API Name: c"], _document(["API Name: z"], doc_id=2)
+    for run, (segments, options) in enumerate([((a, b, c), {}), ((a, c), {"resume": resume})]):
+        data_dir = write_tables(tmp_path / str(run), doc_elements=_document(*segments) + other)
+        stored = queries.data_dictionary(spark, data_dir, output_dir=output_dir, **options)
+    assert_rows(stored.select("api_name"), [("a",), ("c",), ("z",)])
+    used = Store(spark, output_dir).read("property_catalog").where("line_count > 0")
+    assert_rows(used.select("property", "line_count"), [("API Name", 3)])
+
+
+def test_the_wide_table_loses_no_property(spark, data_dir):
     catalog = sql_dicts(data_dir, f"FROM ({sql.DICTIONARY_PROPERTY_CATALOG}) WHERE column_no > 6 ORDER BY column_no")
-    columns = [row["property"] for row in catalog][:max_columns]
     expected = []
     for record in sql_dicts(data_dir, sql.DATA_DICTIONARY):
-        extra = {entry["property"]: entry for entry in record.pop("extra")}
-        values = [extra.pop(name, {}).get("property_value") for name in columns]
-        expected.append((*record.values(), *values, list(extra.values())))
-    assert_rows(queries.dictionary_wide_export(spark, data_dir, max_columns=max_columns), expected)
+        extra = {entry["property"]: entry["property_value"] for entry in record.pop("extra")}
+        expected.append((*record.values(), *[extra.get(row["property"]) for row in catalog]))
+    assert_rows(queries.dictionary_wide_export(spark, data_dir), expected)
+
+
+def test_every_one_of_many_properties_gets_a_column(spark, tmp_path):
+    properties = {f"P{number}": str(number) for number in range(600)}
+    data_dir = write_tables(tmp_path, doc_elements=_document(map(": ".join, properties.items())))
+    assert properties.items() <= queries.dictionary_wide_export(spark, data_dir).first().asDict().items()
 
 
 def test_sample_pages_equal_a_plain_search_for_paragraphs(spark, sample_dir):
@@ -49,13 +71,14 @@ def test_a_dictionary_straight_from_html(spark, awkward_dir, tmp_path):
     (tmp_path / "fields.html").write_text(
         """<h1>Intake</h1><hr><p>Feild Name: Age<p>Notes: at 10:30<p>*skip: me<h1>Calls</h1><hr><p></p>
         <hr><p>Notes: ignored<table><tr><th>Object<tr><td>Call<td>Result<td>result_c<td>Text</table>
-        <hr><p>API Name: x<p>Values: 1<p>Values: 2"""
+        <span style="color:red; font-size:12.5pt">Large</span>
+        <hr><p>API Name: <span>x</span><p>Values: 1</p><span style="font-size:12pt">Values: 2</span>"""
     )
     assert_rows(
         queries.data_dictionary(spark, awkward_dir, html_dir=str(tmp_path)).drop("doc_id", "row_no"),
         [
             (1, "Intake", ".", "Age", None, None, "at 10:30", []),
             (3, "Calls", "result_c", "Result", "Text", "Call", "", []),
-            (4, "Calls", "x", None, None, None, None, [{"property": "Values", "property_value": "2"}]),
+            (4, "Large", "x", None, None, None, None, [{"property": "Values", "property_value": "2"}]),
         ],
     )

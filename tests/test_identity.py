@@ -5,6 +5,8 @@ from collections import defaultdict
 from itertools import combinations
 from random import Random
 
+import pytest
+
 from caseloom.plans.identity import queries
 from caseloom.plans.identity.linkage import candidate_pairs, profiles
 from caseloom.plans.sql import real_date
@@ -74,3 +76,13 @@ def test_copies_of_a_placeholder_do_not_multiply_candidates(spark):
     contacts = table(spark, "contacts", [placeholder | {"contact_id": str(n), "phone": str(n)} for n in range(1000)])
     matches = table(spark, "person_matches", [{"seq": n, "source_id": str(n), "person_id": str(n)} for n in range(900)])
     assert 1000 <= candidate_pairs(profiles(contacts, matches)).count() <= 2000
+
+
+@pytest.mark.parametrize("persons", ["XPPPPPPPPY", "PPPPYXPPPP"])
+def test_the_person_of_most_identical_contacts_is_proposed_whatever_their_ids(spark, tmp_path, persons):
+    alike = {"first_name": "Al", "last_name": "Ike", "birth_date": "1980-01-01", "phone": "1", "modified_at": NOON}
+    contacts = [alike | {"contact_id": f"c{number:02d}"} for number in range(11)]
+    matches = [{"seq": n, "source_id": f"c{n:02d}", "person_id": person} for n, person in enumerate(persons)]
+    data_dir = write_tables(tmp_path, contacts=contacts, person_matches=matches)
+    found = queries.probabilistic_person_linkage(spark, data_dir)
+    assert_rows(found.select("contact_id", "person_id", "support_share", "proposed"), [("c10", "P", 0.8, True)])

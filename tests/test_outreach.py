@@ -4,7 +4,7 @@ from caseloom.plans.outreach import lifecycle, queries, sql
 from caseloom.sources.store import Store
 from caseloom.streaming.queries import stream_event_lifecycle
 from caseloom.streaming.sql import RESPONSE_STATES
-from tests.support import assert_matches_sql, assert_rows, form, lists, sql_dicts, table
+from tests.support import assert_matches_sql, assert_rows, form, lists, sql_dicts, table, write_tables
 
 
 def _edit(seq, borough, partners, status="Confirmed"):
@@ -79,3 +79,10 @@ def test_partner_rows_are_replaced_and_old_batches_change_nothing(spark, output_
     for index, partners in [(0, "pq"), (1, "r"), (0, "r"), (3, ""), (2, "")]:
         merged = lifecycle.merge_partners(table(spark, "form_submissions", [EDITS[index]]), Store(spark, output_dir))
         assert_rows(merged.select("partner"), zip(partners))
+
+
+def test_a_cancellation_in_a_later_run_deletes_the_event(spark, tmp_path, output_dir):
+    for edit in (EDITS[0], EDITS[3]):
+        data_dir = write_tables(tmp_path / str(edit["seq"]), form_submissions=[edit])
+        feed = queries.outreach_change_feed(spark, data_dir, output_dir=output_dir).where("target = 'citywide'")
+    assert_rows(feed.select("seq", "is_new", "action"), [(1, True, "insert"), (4, False, "delete")])

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 
 from caseloom.plans.schools import queries
-from caseloom.plans.schools.report import audit_table
+from caseloom.plans.schools.report import audit_table, report_table
 from caseloom.sources.lookups import read_lookup_list
 from caseloom.sources.store import Store
 from tests.support import assert_rows, lists, sheet_xml, workbook, write_tables
@@ -25,13 +25,14 @@ def _tables(folder, *cases):
 
 def test_a_rerun_replaces_only_its_own_date(spark, tmp_path, output_dir):
     first = _tables(tmp_path / "first", (19, "Student", "A"), (22, "Employee", "A"))
-    queries.school_report_backfill(spark, first, output_dir=output_dir)
-    queries.daily_school_report(spark, first, as_of=MONDAY, output_dir=output_dir)
+    for day in (MONDAY, TUESDAY):
+        queries.daily_school_report(spark, first, as_of=day, output_dir=output_dir)
     corrected = _tables(tmp_path / "corrected", (19, "Visitor", "A"), (21, "Student", "unmapped"))
     queries.daily_school_report(spark, corrected, as_of=MONDAY, output_dir=output_dir)
 
     store = Store(spark, output_dir)
-    counts = store.read("reports").select("report_date", "student_cases", "employee_cases")
+    folders = [folder for day in (MONDAY, TUESDAY) for folder in store.folders(report_table(day))]
+    counts = spark.read.parquet(*folders).select("report_date", "student_cases", "employee_cases")
     assert_rows(counts, [(MONDAY, 0, 0), (TUESDAY, 0, 1)])
     audit = store.read(audit_table(MONDAY)).select("subset", "person_type", "remarks")
     assert_rows(audit, [("with_NA", "Visitor", None), ("no_NA", "Visitor", None), ("with_NA", "Student", None)])
@@ -50,11 +51,79 @@ def test_a_report_straight_from_workbooks_and_a_csv_of_codes(spark, tmp_path):
     template = sheet_xml([["Title"], ["Code", "School"], ["007", "First"], ["7", "Second"]])
     (tmp_path / "roster.xlsx").write_bytes(workbook({"Overview": "", "State template": template}))
     (tmp_path / "codes.csv").write_text("State,City\n007,A\n7,A\n")
-    codes = read_lookup_list(spark, str(tmp_path / "codes.csv"), "school_codes", "City", "State")
-    codes.write.parquet(str(tmp_path / "lookup_lists.parquet"))
+    write_tables(tmp_path, lookup_lists=lists(school_codes=[("A", "7")]))
 
     inputs = {"case_workbooks": str(tmp_path / "cases.xlsx"), "roster_workbook": str(tmp_path / "roster.xlsx")}
+    inputs |= {"code_list": str(tmp_path / "codes.csv"), "code_headers": ["City", "State"]}
     report = queries.daily_school_report(spark, str(tmp_path), as_of=MONDAY, **inputs)
     assert_rows(report.select("row_no", "school_name", "student_cases"), [(3, "First", 2), (4, "Second", 0)])
     with pytest.raises(ValueError, match="not one readable file"):
         read_lookup_list(spark, str(tmp_path / "codes.csv"), "school_codes", "City", "Absent")
+
+
+def _case_workbook(*cases, person_type_at=7):
+    def row(case_id, time, person_type, code):
+        cells = {0: "Person Type", 3: case_id, 5: time, person_type_at: person_type, 10: code}
+        return [cells.get(index) for index in range(15)]
+
+    return workbook({"List": sheet_xml([row("Id", "When", "Person Type", "Code"), *(row(*case) for case in cases)])})
+
+
+def _school_files(folder, files):
+    return write_tables(folder, school_files=[{"file_path": path, "file_bytes": files[path]} for path in files])
+
+
+def test_the_whole_template_is_filled_from_the_days_workbooks(spark, tmp_path, output_dir):
+    friday, monday = "2020-12-18 15:45:0", "2020-12-21 15:45:0"
+    times = [friday + "0", friday + "1", monday + "0", monday + "1", "2020-12-21T09:00:00", None]
+    template = sheet_xml([["Title"], ["Name", "State Code"], ["First", "01"], [], ["Again", "01"], ["Uncoded"]])
+    template += '<row r="9"><c r="P9"><v>5</v></c><c r="AZ9"><v>52</v></c></row><row><c r="BA10"><v>1</v></c></row>'
+    files = {
+        "a/Cases_12_21_2020.xlsx": _case_workbook(*[("1", time, "Student", "A") for time in times]),
+        "Cases_12_21_2020.xlsx": _case_workbook(("1", monday + "0", "Employee", "A"), person_type_at=14),
+        "a/Cases_12_18_2020.xlsx": _case_workbook(("1", monday + "0", "Student", "A")),
+        "b/Cases_12_21_2020.xlsx": b"",
+        "surveys/Survey Testing Report_20201220.xlsx": workbook({"Notes": "", "State template": template}),
+        "School_Codes.csv": b"State_Code,state_code,school_code\n02,01,A\n02,02,A\n",
+    }
+    report = queries.school_report_from_workbooks(spark, _school_files(tmp_path / "all", files), output_dir=output_dir)
+    assert_rows(
+        report.selectExpr("* EXCEPT (cells)", "size(cells)", "array_join(cells, '|')"),
+        [
+            (3, "01", MONDAY, 2, 1, 52, "First|01|2020-12-21|2|1"),
+            (5, "01", MONDAY, 2, 1, 52, "Again|01|2020-12-21|2|1"),
+            (6, None, MONDAY, 0, 0, 52, "Uncoded|2020-12-21|0|0"),
+            (9, None, MONDAY, 0, 0, 52, "2020-12-21|0|0|52"),
+        ],
+    )
+    store = Store(spark, output_dir)
+    assert store.read(report_table(MONDAY)).where("row_no = 2").first().cells[:2] == ["Name", "State Code"]
+    assert_rows(store.read(f"problems/{MONDAY}"), [("b/Cases_12_21_2020.xlsx", "not a workbook")])
+    assert store.read(audit_table(MONDAY)).count() == 9
+
+    del files["School_Codes.csv"], files["b/Cases_12_21_2020.xlsx"]
+    data_dir = _school_files(tmp_path / "fewer", files)
+    assert queries.school_report_from_workbooks(spark, data_dir, output_dir=output_dir).isEmpty()
+    assert_rows(Store(spark, output_dir).read(f"problems/{MONDAY}"), [("School_Codes.csv", "missing or unusable")])
+
+
+def test_revisions_pass_over_unreadable_lists_but_not_empty_ones(spark, tmp_path):
+    filed, later, thursday = "2020-12-17 15:45:00", "2020-12-17 15:45:01", dt.date(2020, 12, 17)
+    before = [("same", filed, None, None), ("moved", filed, "Student", "A"), (None, filed, "Student", "A")]
+    after = [("same", later, "x", "x"), before[0], ("moved", later, "Student", "B"), ("new", "soon", None, None)]
+    files = {
+        "a/Cases_12_17_2020.xlsx": _case_workbook(*before),
+        "a/Cases_12_18_2020.xlsx": _case_workbook()[:90],
+        "a/Cases_12_21_2020.xlsx": _case_workbook(*after, person_type_at=8),
+        "a/Cases_12_22_2020 (1).xlsx": _case_workbook(),
+        "Cases_12_17_2020.xlsx": _case_workbook(("gone", later, "Student", "A")),
+        "Cases_12_22_2020.xlsx": _case_workbook(),
+    }
+    assert_rows(
+        queries.school_case_revisions(spark, _school_files(tmp_path, files)),
+        [
+            ("a", MONDAY, "moved", thursday, "changed", filed, later, "A", "B", "Student", "Student", True),
+            ("a", MONDAY, "new", thursday, "added", None, "soon", None, None, None, None, False),
+            ("", TUESDAY, "gone", thursday, "removed", later, None, "A", None, "Student", None, False),
+        ],
+    )

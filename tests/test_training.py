@@ -2,9 +2,12 @@
 
 import datetime as dt
 from pathlib import Path
+from urllib.parse import urlparse
 
 from caseloom.operators.outbox import Template
 from caseloom.plans.training import queries, sql
+from caseloom.plans.training.rosters import PIECE_SEQS
+from caseloom.session import shared_folder
 from caseloom.sources.store import Store
 from tests.support import assert_matches_sql, assert_rows, form, write_tables
 
@@ -58,3 +61,27 @@ def test_follow_ups(spark, data_dir):
     outbox = queries.training_followup_mailing(spark, data_dir)
     for row in assert_matches_sql(outbox, data_dir, sql.FOLLOW_UP_RECIPIENTS, ["subject", "body"]):
         assert all(link in row["body"] for link in row["links"])
+
+
+def test_a_batch_rewrites_only_the_pieces_that_it_touches(spark, tmp_path, output_dir):
+    for run, seqs in enumerate([[3 * PIECE_SEQS, 9, -4], [5, PIECE_SEQS]]):
+        forms = [form(seq, "training", {"Scheduled Trainings": MORNING, "Email": str(seq)}) for seq in seqs]
+        data_dir = write_tables(tmp_path / str(run), form_submissions=forms)
+        queries.training_rosters(spark, data_dir, output_dir=output_dir)
+    store = Store(spark, output_dir)
+    assert_rows(spark.read.parquet(store.folders("address_pieces")[-1]).select("piece"), [(0,), (1,)])
+    assert_rows(store.read("slots").select("emails"), [(f"-4; 5; 9; {PIECE_SEQS}; {3 * PIECE_SEQS}",)])
+
+
+def test_a_day_still_to_come_can_wait_for_later_sign_ups(spark, tmp_path, output_dir):
+    for seen, day in [(1, 21), (4, 22)]:
+        data_dir, through = write_tables(tmp_path / str(day), form_submissions=SIGN_UPS[:seen]), dt.date(2021, 3, day)
+        outbox = queries.training_followup_mailing(spark, data_dir, through=through, output_dir=output_dir)
+    assert_rows(outbox.select("recipient_count"), [(3,)])
+
+
+def test_a_run_leaves_no_intermediate_table_behind(spark, tmp_path):
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.glob("step-*"))
+    assert queries.training_rosters(spark, write_tables(tmp_path, form_submissions=SIGN_UPS)).count() == 4
+    assert set(shared.glob("step-*")) == before

@@ -17,24 +17,29 @@ from pyspark.sql import DataFrame
 from caseloom import plans
 from caseloom.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
 _PARSERS = {str: str, int: int, float: float, dt.date: dt.date.fromisoformat, dt.time: dt.time.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """All entry points that make a table from only a session and a data folder, by name."""
-    packages = [package.name for package in pkgutil.iter_modules(plans.__path__, "caseloom.plans.") if package.ispkg]
+def jobs_of(module: types.ModuleType) -> Jobs:
+    """A module's entry points that make a table from only a session and a data folder, by name."""
     found = {}
-    for package in [*packages, "caseloom.streaming"]:
-        module = import_module(f"{package}.queries")
-        for name, function in vars(module).items():
-            if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
-                signature = inspect.signature(function)
-                required = [each.name for each in signature.parameters.values() if each.default is each.empty]
-                if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame:
-                    found[name] = function
+    for name, function in vars(module).items():
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_"):
+            signature = inspect.signature(function)
+            required = [each.name for each in signature.parameters.values() if each.default is each.empty]
+            if required == ["spark", "data_dir"] and signature.return_annotation is DataFrame:
+                found[name] = function
     return found
 
 
+def jobs() -> Jobs:
+    """The jobs of all workflows."""
+    packages = [package.name for package in pkgutil.iter_modules(plans.__path__, "caseloom.plans.") if package.ispkg]
+    modules = [import_module(f"{package}.queries") for package in [*packages, "caseloom.streaming"]]
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
+
+
 def _option_settings(annotation: object) -> dict | None:
     """How argparse should read a parameter of this type; None if only Python code can give it."""
     if isinstance(annotation, types.UnionType):
@@ -46,10 +51,10 @@ def _option_settings(annotation: object) -> dict | None:
     return {"type": _PARSERS[annotation]} if annotation in _PARSERS else None
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(available: Jobs) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="caseloom", description="Run one of the programme's jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in available.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -62,9 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> None:
+    """Run the job that the arguments name, among those ``available`` or else those of all workflows."""
+    options = vars(_parser(available or jobs()).parse_args(arguments))
     job, destination = options.pop("job"), options.pop("result")
     result = job(build_session(), **options)
     if destination:

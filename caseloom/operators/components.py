@@ -50,7 +50,8 @@ def _contract_runs(links: DataFrame, links_held: int) -> DataFrame:
         if held:
             yield _contract(held)
 
-    return links.mapInArrow(contract, links.schema.toNullable())
+    # The sort brings a node's links together, and gives a repeated task the same runs.
+    return links.sortWithinPartitions("node", "parent").mapInArrow(contract, links.schema.toNullable())
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -67,8 +68,7 @@ def connected_components(edges: DataFrame, source: str, target: str, links_held:
     )
     while True:
         # Contracting before the shuffle leaves a node one link per run, however many it had.
-        by_node = _contract_runs(links, links_held).repartition("node").sortWithinPartitions("node")
-        links = checkpoint(_contract_runs(by_node, links_held))
+        links = checkpoint(_contract_runs(_contract_runs(links, links_held).repartition("node"), links_held))
         if _is_settled(links):
             return links.withColumnRenamed("parent", "component")
         upward = links.toDF("parent", "grandparent").groupBy("parent").agg(F.min("grandparent").alias("grandparent"))

@@ -31,8 +31,8 @@ def _contents(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
 
 def _combine(rows: DataFrame, salts: int) -> DataFrame:
     """``(digest, content, keeper, group_size)`` for each distinct content."""
-    # The map side of this aggregation is the local stage: a task sends one row for each content and salt.
-    salt_winners = rows.groupBy("digest", F.pmod(F.hash("document"), F.lit(salts)).alias("salt"), "content").agg(
+    # The map side of this aggregation is the local stage: a task has one salt, so it sends each content once.
+    salt_winners = rows.withColumn("salt", F.spark_partition_id() % salts).groupBy("digest", "salt", "content").agg(
         F.min("document").alias("keeper"), F.count("*").alias("group_size")
     )
     return salt_winners.groupBy("digest", "content").agg(

@@ -8,9 +8,11 @@ lines and the licence's title, and it spells equivalent words one way.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseloom.llm.corpus import keyed_texts, whole_text
+from caseloom.functions.columns import or_empty_list
+from caseloom.llm.corpus import findings, keyed_texts, whole_text
 from caseloom.llm.license_texts import known_wordings
 from caseloom.operators.joins import broadcast_if_small, skew_join
+from caseloom.operators.shape import computed_once
 from caseloom.session import materialize
 from caseloom.sources.tables import local_rows
 
@@ -86,14 +88,14 @@ def scan_licenses(docs: DataFrame, wordings: DataFrame | None = None) -> DataFra
         keyed_texts(docs)
         .select("document", _letters_by_line(F.col("text")).alias("lines"))
         .select("document", F.posexplode(F.array_prepend(parts, _as_one_text(lines))).alias("part", "letters"))
-        .select("document", (F.col("part") == 0).alias("is_whole"), _digest(F.col("letters")).alias("digest"))
     )
-    # Each row's whole text stays even without a match, so the rows need not be read again to list the clean ones.
-    matches = skew_join(texts, known, ["digest"], "left").where("is_whole OR licenses IS NOT NULL")
-    found = matches.groupBy("document").agg(
+    texts = computed_once(texts, is_whole=F.col("part") == 0, digest=_digest(F.col("letters"))).drop("letters")
+    found = skew_join(texts, known, ["digest"]).groupBy("document").agg(
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("licenses")))).alias("licenses"),
-        F.bool_or(F.col("is_whole") & F.isnotnull("licenses")).alias("is_license_text"),
-        F.count_if("is_whole").alias("n_rows"),
+        F.bool_or("is_whole").alias("is_whole"),
+    )
+    return keyed_texts(docs).select("document").join(findings(materialize(found)), "document", "left").select(
+        "document.doc_id",
+        or_empty_list("licenses").alias("licenses"),
+        F.col("is_whole").eqNullSafe(True).alias("is_license_text"),
     )
-    repeated = found.withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return repeated.select("document.doc_id", "licenses", "is_license_text")

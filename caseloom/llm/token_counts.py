@@ -56,10 +56,9 @@ def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
                 for start in range(0, max(len(text) - overlap, 1), size)
             ]
             rows, *columns = map(pa.array, zip(*chunks))
-            about = batch.select(["document", "n_rows", "n_bytes"]).take(rows)
-            yield pa.record_batch([*about.columns, *columns], [*about.column_names, "start", "is_last", "text"])
+            yield pa.record_batch([batch["document"].take(rows), *columns], ["document", "start", "is_last", "text"])
 
-    schema = f"{DOCUMENT_FIELD}, n_rows BIGINT, n_bytes BIGINT, start BIGINT, is_last BOOLEAN, text STRING"
+    schema = f"{DOCUMENT_FIELD}, start BIGINT, is_last BOOLEAN, text STRING"
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return texts.mapInArrow(cut, schema).repartition(tasks, "document", "start")
 
@@ -79,14 +78,11 @@ def _encode_chunks(chunks: DataFrame, shared: SharedTokenizer, size: int, overla
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             counts, boundaries = zip(*map(encode, *batch.select(["start", "is_last", "text"]).to_pydict().values()))
-            counted = batch.select(["document", "n_rows", "n_bytes"]).append_column("n_tokens", pa.array(counts))
+            counted = batch.select(["document"]).append_column("n_tokens", pa.array(counts))
             yield counted.append_column("boundaries", pa.array(boundaries, pa.list_(_BOUNDARY)))
 
-    return chunks.mapInArrow(
-        encode_batches,
-        f"""{DOCUMENT_FIELD}, n_rows BIGINT, n_bytes BIGINT, n_tokens BIGINT,
-        boundaries ARRAY<STRUCT<seam: BIGINT, at: BIGINT, side: BIGINT, surplus: BIGINT>>""",
-    )
+    boundary = "STRUCT<seam: BIGINT, at: BIGINT, side: BIGINT, surplus: BIGINT>"
+    return chunks.mapInArrow(encode_batches, f"{DOCUMENT_FIELD}, n_tokens BIGINT, boundaries ARRAY<{boundary}>")
 
 
 def _splice(encoded: DataFrame) -> DataFrame:
@@ -99,17 +95,14 @@ def _splice(encoded: DataFrame) -> DataFrame:
     )
     seams = common.groupBy("document", "seam").agg(F.min_by("surplus", "at").alias("surplus"))
     spliced = seams.groupBy("document").agg(F.count("*").alias("n_seams"), F.sum("surplus").alias("surplus"))
-    totals = encoded.groupBy("document", "n_rows", "n_bytes").agg(
-        F.count("*").alias("n_chunks"), F.sum("n_tokens").alias("n_tokens")
-    )
+    totals = encoded.groupBy("document").agg(F.count("*").alias("n_chunks"), F.sum("n_tokens").alias("n_tokens"))
     is_aligned = F.zeroifnull("n_seams") == F.col("n_chunks") - 1
     n_tokens = F.when(is_aligned, F.col("n_tokens") - F.zeroifnull("surplus")).alias("n_tokens")
-    return totals.join(spliced, "document", "left").select("document", "n_rows", "n_bytes", n_tokens)
+    return totals.join(spliced, "document", "left").select("document", n_tokens)
 
 
 def _count_in_chunks(texts: DataFrame, shared: SharedTokenizer, size: int, overlap: int, margin: int) -> DataFrame:
-    distinct = keyed_texts(texts).groupBy("document").agg(F.count("*").alias("n_rows"), F.first("text").alias("text"))
-    pending, finished = distinct.withColumn("n_bytes", F.octet_length("text").cast("long")), []
+    pending, finished = texts.dropDuplicates(["document"]), []
     while True:
         size = max(size, overlap)
         encoded = materialize(_encode_chunks(_chunks(pending, size, overlap), shared, size, overlap, margin))
@@ -119,8 +112,7 @@ def _count_in_chunks(texts: DataFrame, shared: SharedTokenizer, size: int, overl
         if unaligned.isEmpty():
             break
         pending, overlap = materialize(pending.join(unaligned, "document", "left_semi")), overlap * _WIDENING
-    repeated = reduce(DataFrame.union, finished).withColumn("row", F.explode(F.sequence(F.lit(1), "n_rows")))
-    return repeated.select("document.doc_id", "n_bytes", "n_tokens")
+    return reduce(DataFrame.union, finished)
 
 
 def _count_whole(texts: DataFrame, shared: SharedTokenizer) -> DataFrame:
@@ -151,6 +143,7 @@ def count_tokens(
         return _count_whole(texts, shared)
     margin = _LOOK_AHEAD + max((len(token["content"]) for token in settings["added_tokens"]), default=0)
     is_huge = F.octet_length("text") > chunk_size
-    huge, ordinary = texts.where(is_huge), texts.where(~is_huge)
+    huge, ordinary = keyed_texts(texts.where(is_huge)), texts.where(~is_huge)
     spliced = in_steps(docs.sparkSession, lambda: _count_in_chunks(huge, shared, chunk_size, overlap, margin))
-    return _count_whole(ordinary, shared).union(spliced)
+    measured = huge.select("document", F.octet_length("text").alias("n_bytes")).join(spliced, "document", "left")
+    return _count_whole(ordinary, shared).union(measured.select("document.doc_id", "n_bytes", "n_tokens"))

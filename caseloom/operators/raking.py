@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.columns import text_list
-from caseloom.session import checkpoint
+from caseloom.session import checkpoint, temporary_setting
 
 
 def rake(cells: DataFrame, row: str, column: str, levels: Sequence[str], sweeps: int) -> DataFrame:
@@ -36,10 +36,12 @@ def rake(cells: DataFrame, row: str, column: str, levels: Sequence[str], sweeps:
     level_totals = F.array(*[F.sum(F.col("sampled")[index] * F.col("row_factor")) for index in positions])
 
     factors = [1.0] * len(levels)
-    for _ in range(sweeps):
-        scaled = rows.withColumn("factors", F.lit(factors)).withColumn("row_factor", row_factor)
-        totals = scaled.agg(level_totals).first()[0]
-        factors = [target / total if total else 1.0 for target, total in zip(targets, totals)]
+    # A sweep is one small aggregate, which adaptive execution would only split into two jobs.
+    with temporary_setting(cells.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        for _ in range(sweeps):
+            scaled = rows.withColumn("factors", F.lit(factors)).withColumn("row_factor", row_factor)
+            totals = scaled.agg(level_totals).first()[0]
+            factors = [target / total if total else 1.0 for target, total in zip(targets, totals)]
 
     level = F.col("pos")
     return (

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.functions.columns import or_empty_list
-from caseloom.llm.corpus import findings, keyed_texts, whole_text
+from caseloom.llm.corpus import keyed_texts, whole_text
 from caseloom.llm.license_texts import known_wordings
 from caseloom.operators.joins import broadcast_if_small, skew_join
 from caseloom.operators.shape import computed_once
@@ -94,7 +94,7 @@ def scan_licenses(docs: DataFrame, wordings: DataFrame | None = None) -> DataFra
         F.sort_array(F.array_distinct(F.flatten(F.collect_set("licenses")))).alias("licenses"),
         F.bool_or("is_whole").alias("is_whole"),
     )
-    return keyed_texts(docs).select("document").join(findings(materialize(found)), "document", "left").select(
+    return skew_join(keyed_texts(docs).select("document"), found, ["document"], "left").select(
         "document.doc_id",
         or_empty_list("licenses").alias("licenses"),
         F.col("is_whole").eqNullSafe(True).alias("is_license_text"),

@@ -24,28 +24,33 @@ from caseloom.llm.token_counts import count_tokens
 from caseloom.llm.token_files import read_tokens, write_tokens
 from caseloom.llm.tokenizer import pack, tokenizer_path
 from caseloom.llm.words import BATCH_BYTES
+from caseloom.operators.shape import spread
 from caseloom.session import work_folder
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(load_corpus(spark, data_dir))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every text with byte-level BPE and decode it again."""
     tokenizer_file = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
-    tokens = bpe.encode(load_corpus(spark, data_dir), tokenizer_file, packed=True, round_trip=True)
+    tokens = bpe.encode(_documents(spark, data_dir), tokenizer_file, packed=True, round_trip=True)
     digests = sha256(F.col("token_ids")).alias("ids_sha256"), sha256(F.col("decoded")).alias("decoded_sha256")
     return tokens.select("doc_id", "n_tokens", *digests)
 
 
 def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group texts that differ only in their white space, and name the one of each group that stays."""
-    return exact_copies(load_corpus(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
+    return exact_copies(_documents(spark, data_dir)).withColumnRenamed("digest", "text_sha256")
 
 
 def line_dedup(spark: SparkSession, data_dir: str, *, min_documents: int = 10) -> DataFrame:
     """Remove every line that ``min_documents`` or more documents hold."""
-    docs = load_corpus(spark, data_dir)
+    docs = _documents(spark, data_dir)
     cleaned = apply_bitmaps(docs, line_bitmaps(docs, min_documents=min_documents))
     return cleaned.select("doc_id", "n_lines", "n_dropped", sha256(F.col("kept_text")).alias("kept_sha256"))
 
@@ -54,29 +59,29 @@ def token_counts(
     spark: SparkSession, data_dir: str, *, limit: int = 2048, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Count each document's bytes and tokens, and flag those that exceed a context of ``limit`` tokens."""
-    counts = count_tokens(load_corpus(spark, data_dir), tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
+    counts = count_tokens(_documents(spark, data_dir), tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link documents that share three quarters of their five-word shingles, and group them by those links."""
-    return jaccard_components(load_corpus(spark, data_dir))
+    return jaccard_components(_documents(spark, data_dir))
 
 
 def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn a quality score from heuristic votes on the corpus, and score every document."""
-    docs = load_corpus(spark, data_dir)
+    docs = _documents(spark, data_dir)
     return score_quality(docs, fit_quality_model(docs))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licences whose text or notice each document holds."""
-    return scan_licenses(load_corpus(spark, data_dir))
+    return scan_licenses(_documents(spark, data_dir))
 
 
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every passage of 35 words or more that occurs more than once in the corpus."""
-    cleaned = remove_repeats(load_corpus(spark, data_dir))
+    cleaned = remove_repeats(_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", sha256(F.col("kept_text")).alias("kept_sha256"))
 
 
@@ -97,11 +102,11 @@ def token_export(
 ) -> DataFrame:
     """Write the corpus as token files, and list each document's place, length and checksum as read back from them."""
     folder = output_dir or work_folder(spark, "tokens")
-    write_tokens(load_corpus(spark, data_dir), folder, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), end_id=end_id)
+    write_tokens(_documents(spark, data_dir), folder, tokenizer_path(WORD_TOKENIZER, tokenizer_dir), end_id=end_id)
     layout = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids_crc32 BIGINT"
     return read_tokens(spark, folder).mapInArrow(_with_checksums, layout)
 
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the documents that quote an item of the ``benchmark`` table."""
-    return find_contamination(load_corpus(spark, data_dir), load_corpus(spark, data_dir, "benchmark"))
+    return find_contamination(_documents(spark, data_dir), load_corpus(spark, data_dir, "benchmark"))

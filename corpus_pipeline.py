@@ -15,6 +15,7 @@ from caseloom.llm.jaccard_join import drop_near_copies
 from caseloom.llm.quality import fit_quality_model, keep_good
 from caseloom.llm.queries import BYTE_TOKENIZER
 from caseloom.llm.tokenizer import tokenizer_path
+from caseloom.operators.shape import spread
 from caseloom.session import in_steps, materialize
 
 
@@ -57,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back for the next."""
 
     def apply_stages() -> DataFrame:
-        docs = load_corpus(spark, sf_dir)
+        docs = spread(load_corpus(spark, sf_dir))
         *filters, last = (stage for _, stage in STAGES)
         for stage in filters:
             docs = materialize(stage(spark, docs, sf_dir))

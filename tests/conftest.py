@@ -13,6 +13,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone whose clocks change, so that anything that depends on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        # Tiny jobs never run long enough to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "2g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

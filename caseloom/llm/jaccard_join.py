@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import as_lists, list_lengths, mix, offsets_of, owners, ranges, run_starts, sums
-from caseloom.llm.corpus import keyed_texts, only_documents
+from caseloom.llm.corpus import findings, keyed_texts, only_documents
 from caseloom.llm.words import Words, small_batches
 from caseloom.operators.components import connected_components, smallest_connected
 from caseloom.operators.joins import skew_join
@@ -61,16 +61,22 @@ def _with_sets(texts: DataFrame, shingle_words: int, listed: Fraction = Fraction
     return texts.mapInArrow(describe, f"{texts.drop('text').schema.toNullable().toDDL()}, {added}")
 
 
-def _linkable(sets: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The sets that could still reach the threshold after losing those listed shingles that no other set holds."""
-    holders = (
-        profiles.select("set_hash", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("last_holder"))
-    )
-    unshared = holders.where("set_hash = last_holder").groupBy("set_hash").agg(F.count("*").alias("unshared"))
-    measured = sets.where("size > 0").join(unshared, "set_hash", "left")
-    return measured.where(F.col("size") - F.zeroifnull("unshared") >= _at_least(threshold, "size"))
+def _members(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    """Each ``document`` with its set's matrix ``row``, ``size``, number of ``copies`` and ``first`` document.
+
+    The set ``is_linkable`` unless so many of its shingles are in no other set that it cannot reach the threshold. Half
+    again as many shingles as a linked set may have to itself are enough to show that of an original text.
+    """
+    described = _with_sets(texts, shingle_words, listed=(1 - threshold) * 3 / 2)
+    profiles = materialize(described.withColumn("row", F.monotonically_increasing_id()))
+    counted = F.min("row").alias("row"), F.count("*").alias("copies")
+    sets = profiles.groupBy(*_SET, "size").agg(*counted, F.min("document").alias("first"))
+    # A shingle is in no other set exactly if it has the same first holder and as many holders as the set itself.
+    holders = profiles.select(F.explode("shingles").alias("shingle"), "row").groupBy("shingle").agg(*counted)
+    unshared = holders.groupBy("row", "copies").agg(F.count("*").alias("unshared"))
+    is_linkable = (F.col("size") > 0) & (F.col("size") - F.zeroifnull("unshared") >= _at_least(threshold, "size"))
+    measured = sets.join(unshared, ["row", "copies"], "left").withColumn("is_linkable", is_linkable)
+    return skew_join(profiles.select("document", *_SET), measured, _SET).drop(*_SET, "unshared")
 
 
 def _prefixes(matrix: DataFrame, threshold: Fraction) -> DataFrame:
@@ -78,11 +84,12 @@ def _prefixes(matrix: DataFrame, threshold: Fraction) -> DataFrame:
 
     The first shingle that two linked rows share, in any order common to all rows, is in both their prefixes.
     """
-    entries = matrix.select("row", "size", F.explode("shingles").alias("shingle"))
+    entries = matrix.select(F.explode("shingles").alias("shingle"), "row")
     columns = entries.groupBy("shingle").count().where("count > 1")
-    levels = columns.select("shingle", F.floor(F.log2("count")).cast("byte").alias("level"))
+    levels = materialize(columns.select("shingle", F.floor(F.log2("count")).cast("byte").alias("level")))
     rarest_first = F.sort_array(F.collect_list(F.struct("level", "shingle")))
-    shared = skew_join(entries, levels, ["shingle"]).groupBy("row", "size").agg(rarest_first.alias("shared"))
+    shared = entries.join(levels, "shingle").groupBy("row").agg(rarest_first.alias("shared"))
+    shared = shared.join(matrix.select("row", "size"), "row")
     length = (F.size("shared") - _at_least(threshold, "size") + 1).cast("int")
     return shared.where(length > 0).select("row", "size", F.slice("shared", 1, length).alias("prefix"))
 
@@ -98,7 +105,7 @@ def _in_blocks(prefixes: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _tiles(rows: DataFrame, threshold: Fraction) -> DataFrame:
-    """``(left, right)``: the pairs of blocks whose product may hold a link, each pair once."""
+    """``(left, right)``: the pairs of different blocks whose product may hold a link, each pair once."""
 
     def columns(prefix: Column) -> DataFrame:
         entries = rows.select("block", "size", F.explode(prefix["shingle"]).alias("shingle"))
@@ -109,7 +116,7 @@ def _tiles(rows: DataFrame, threshold: Fraction) -> DataFrame:
     shortened = F.slice("prefix", 1, F.greatest(F.size("prefix") - spare, F.lit(0)).cast("int"))
     smaller = columns(shortened).toDF("shingle", "other", "other_least", "other_most")
     sizes_fit = (F.col("other_least") <= F.col("most")) & (F.col("other_most") >= _at_least(threshold, "least"))
-    met = columns(F.col("prefix")).join(smaller, "shingle").where(sizes_fit)
+    met = columns(F.col("prefix")).join(smaller, "shingle").where(sizes_fit & (F.col("block") != F.col("other")))
     return met.select(F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right")).distinct()
 
 
@@ -171,53 +178,50 @@ def _multiply(matrix: DataFrame, threshold: Fraction, block_rows: int) -> DataFr
             found = [_link_tile(*tile, threshold) for tile in zip(*map(_unpack, batch.columns))]
             yield pa.record_batch(list(np.concatenate(found).T.copy()), ["row", "partner", "n_links"])
 
-    rows = materialize(_in_blocks(materialize(_prefixes(matrix, threshold)), block_rows))
-    members = F.collect_list(F.struct("row", "copies", "shingles"))
-    blocks = matrix.join(rows.select("row", "block"), "row").groupBy("block").agg(members)
+    rows = in_steps(matrix.sparkSession, lambda: _in_blocks(materialize(_prefixes(matrix, threshold)), block_rows))
+    members = F.collect_list(F.struct("row", "copies", "shingles")).alias("members")
+    blocks = materialize(matrix.join(rows.select("row", "block"), "row").groupBy("block").agg(members))
     tiles = _tiles(rows, threshold)
     for side in ("left", "right"):
-        tiles = tiles.join(blocks.toDF(side, f"{side}_block"), side)
-    return tiles.select("left_block", "right_block").mapInArrow(link, "row BIGINT, partner BIGINT, n_links BIGINT")
+        tiles = tiles.join(blocks.repartition("block").toDF(side, f"{side}_block"), side)
+    diagonal = blocks.where("size(members) > 1").select("members", "members")
+    tiles = tiles.select("left_block", "right_block").union(diagonal)
+    return tiles.mapInArrow(link, "row BIGINT, partner BIGINT, n_links BIGINT")
 
 
-def _linked_sets(matrix: DataFrame, links: DataFrame) -> DataFrame:
-    """For each set with links, their number and the first document of its component."""
+def _leaders(firsts: DataFrame, links: DataFrame) -> DataFrame:
+    """For each row with links, their number and the first document of its component."""
     components = connected_components(links, "row", "partner").toDF("row", "component")
     counted = links.groupBy("row").agg(F.sum("n_links").alias("n_links"))
-    linked = matrix.select("row", "document", *_SET).join(counted, "row").join(components, "row", "left")
+    linked = firsts.select("row", "document").join(counted, "row").join(components, "row", "left")
     linked = materialize(linked.withColumn("component", F.coalesce("component", "row")))
     leaders = linked.groupBy("component").agg(F.min("document").alias("leader"))
-    return skew_join(linked, leaders, ["component"]).select(*_SET, "n_links", "leader")
+    return skew_join(linked, leaders, ["component"]).select("row", "n_links", "leader")
 
 
 def _classes(docs: DataFrame, shingle_words: int, threshold: float, block_rows: int) -> DataFrame:
     """``(document, n_shingles, leader, n_links)`` for each row."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise ValueError("threshold must be above 0 and at most 1, and shingle_words must be positive")
-    share, texts = Fraction(threshold).limit_denominator(10**6), keyed_texts(docs)
+    spark, texts, share = docs.sparkSession, keyed_texts(docs), Fraction(threshold).limit_denominator(10**6)
+
+    def find_links(firsts: DataFrame) -> DataFrame:
+        matrix = _with_sets(texts.dropDuplicates(["document"]).join(findings(firsts), "document"), shingle_words)
+        return _multiply(materialize(matrix.drop("document", *_SET)), share, block_rows)
 
     def build() -> DataFrame:
-        # Half again as many shingles as a linked set may have to itself are enough to rule out an original text.
-        profiles = materialize(_with_sets(texts, shingle_words, listed=(1 - share) * 3 / 2))
-        sets = profiles.groupBy(*_SET, "size").agg(F.min("document").alias("document"), F.count("*").alias("copies"))
-        wanted = materialize(_linkable(sets, profiles, share).select("document", "copies"))
-        rows = _with_sets(texts.dropDuplicates(["document"]).join(wanted, "document"), shingle_words)
-        matrix = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
-        linked = _linked_sets(matrix, materialize(_multiply(matrix, share, block_rows)))
-
-        classes = sets.where("size > 0").join(linked, _SET, "left").select(
-            *_SET,
-            F.coalesce("leader", "document").alias("leader"),
-            (F.col("copies") - 1 + F.zeroifnull("n_links")).alias("n_links"),
-        )
-        return skew_join(profiles, classes.where("n_links > 0"), _SET, "left").select(
+        members = in_steps(spark, lambda: _members(texts, shingle_words, share))
+        firsts = members.where("is_linkable AND document = first").select("document", "row", "copies").distinct()
+        linked = _leaders(firsts, in_steps(spark, lambda: find_links(firsts)))
+        has_words = F.col("size") > 0
+        return skew_join(members, linked, ["row"], "left").select(
             "document",
             F.col("size").alias("n_shingles"),
-            F.coalesce("leader", "document").alias("leader"),
-            F.zeroifnull("n_links").alias("n_links"),
+            F.when(has_words, F.coalesce("leader", "first")).otherwise(F.col("document")).alias("leader"),
+            F.when(has_words, F.col("copies") - 1 + F.zeroifnull("n_links")).otherwise(0).alias("n_links"),
         )
 
-    return in_steps(docs.sparkSession, build)
+    return in_steps(spark, build)
 
 
 def jaccard_components(

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.llm.arrays import as_lists, list_lengths, mix, offsets_of, owners, ranges, run_starts, sums
-from caseloom.llm.corpus import DOCUMENT_FIELD, keyed_texts
+from caseloom.llm.corpus import DOCUMENT_FIELD, findings, keyed_texts
 from caseloom.llm.words import Words, small_batches
-from caseloom.operators.joins import skew_join
 from caseloom.session import in_steps, materialize
 
 WINDOW_WORDS = 35
@@ -73,7 +72,9 @@ def _sharing_blocks(texts: DataFrame, window: int, block_words: int) -> DataFram
             yield pa.record_batch(columns)
 
     schema = f"anchor BIGINT, {DOCUMENT_FIELD}, first_no BIGINT, last_no BIGINT, is_shared BOOLEAN"
-    counted = texts.mapInArrow(anchors, schema).withColumn("holders", F.count("*").over(Window.partitionBy("anchor")))
+    # The sort gives a repeated task the same batches, and so the same rows for each partition of the shuffle.
+    found = texts.sortWithinPartitions("document.text_hash", "document").mapInArrow(anchors, schema)
+    counted = found.withColumn("holders", F.count("*").over(Window.partitionBy("anchor")))
     shared = counted.where("is_shared OR holders > 1")
     blocks = shared.select("document", F.explode(F.sequence("first_no", "last_no")).alias("block_no"))
     return blocks.groupBy("document").agg(F.collect_set("block_no").alias("block_nos"))
@@ -179,10 +180,12 @@ def _parse(pairs: DataFrame, window: int) -> DataFrame:
 
 
 def _duplicate_spans(texts: DataFrame, window: int, block_words: int) -> DataFrame:
-    sharing = materialize(_sharing_blocks(texts, window, block_words))
+    sharing = findings(materialize(_sharing_blocks(texts, window, block_words)))
     blocks = materialize(_cut_blocks(texts.dropDuplicates(["document"]).join(sharing, "document"), window, block_words))
-    as_references = blocks.toDF("reference_document", "reference_first_word", "reference_text", "reference")
-    pairs = materialize(_references(blocks, window)).join(as_references, "reference").join(blocks, "block")
+    # Both sides of a pair are read from this one shuffle.
+    by_block = blocks.repartition("block")
+    as_references = by_block.toDF("reference_document", "reference_first_word", "reference_text", "reference")
+    pairs = materialize(_references(blocks, window)).join(as_references, "reference").join(by_block, "block")
     return _parse(pairs, window).groupBy("document").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
 
@@ -219,6 +222,6 @@ def remove_repeats(docs: DataFrame, *, window: int = WINDOW_WORDS, block_words:
         raise ValueError("window and block_words must be positive")
     texts = keyed_texts(docs)
     spans = in_steps(docs.sparkSession, lambda: _duplicate_spans(texts, window, block_words))
-    marked = skew_join(texts, spans, ["document"], "left").select("document.doc_id", "text", "spans")
+    marked = texts.join(findings(spans), "document", "left").select("document.doc_id", "text", "spans")
     counts = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT"
     return marked.mapInArrow(_cut_out, f"{counts}, spans ARRAY<STRUCT<start: BIGINT, stop: BIGINT>>, kept_text STRING")

@@ -2,24 +2,27 @@
 
 import json
 import os
+import string
 from collections.abc import Callable, Iterator
-from itertools import islice
 from pathlib import Path
 from typing import Generic, TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from caseloom.llm.arrays import as_binaries, as_lists, flat_bytes, list_lengths, offsets_of
-from caseloom.llm.words import is_white_space
+from caseloom.llm.arrays import as_binaries, as_lists, flat_bytes, list_lengths, offsets_of, portions
+from caseloom.llm.words import BATCH_BYTES, is_white_space
 
-CACHED_SEGMENTS = 400_000
+CACHED_SEGMENTS = 700_000
 _LONGEST_CACHED = 48
 _SEGMENTS_PER_CALL = 256
 # The first UTF-8 bytes of all Unicode white space beyond ASCII.
 _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
+_MARKS = b".,;:!?)"
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Normalizers and pre-tokenizers that treat a word alike wherever it stands.
 _LOCAL_STEPS = [
     {"type": "NFC"},
@@ -99,45 +102,54 @@ def pack(token_ids: pa.ListArray) -> pa.Array:
 class SegmentCache:
     """Encodes texts segment by segment, and asks ``encode`` only for segments that it has not met lately.
 
-    A text is cut before each ASCII white space that is directly followed by a word. No token of a word-local
-    tokenizer spans such a cut or depends on what lies beyond it.
+    A text is cut before each ASCII white space that is directly followed by a word, and before a punctuation mark
+    that directly follows an ASCII letter. No token of a word-local tokenizer spans such a cut or depends on what lies
+    beyond it.
     """
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], settings: dict):
         self._encode = encode
-        self._packed_ids: dict[str, bytes] = {}
+        self._segments, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        added = [token["content"].encode() for token in settings["added_tokens"]]
         self._opens_word = ~is_white_space(np.arange(256))
-        added = [token["content"].encode()[0] for token in settings["added_tokens"]]
-        self._opens_word[_WIDE_SPACE_BYTES + added] = False
-
-    def _lookup(self, segments: list[str]) -> pa.Array:
-        known = self._packed_ids
-        if len(known) > CACHED_SEGMENTS:
-            # Frequent segments are met early, so the older half is the one worth keeping.
-            known = self._packed_ids = dict(islice(known.items(), CACHED_SEGMENTS // 2))
-        found = list(map(known.get, segments))
-        if missing := [index for index, packed in enumerate(found) if packed is None]:
-            new = [segments[index] for index in missing]
-            for index, segment, packed in zip(missing, new, pack(self._encode(new)).to_pylist()):
-                found[index] = packed
-                if len(segment) <= _LONGEST_CACHED:
-                    known[segment] = packed
-        return pa.array(found, pa.large_binary())
+        self._opens_word[_WIDE_SPACE_BYTES + [token[0] for token in added]] = False
+        self._is_mark = np.isin(np.arange(256), list(set(_MARKS).difference(*added)))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        data, bounds = flat_bytes(texts)
-        spaces = np.flatnonzero(is_white_space(data[:-1]))
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        spaces, marks = np.flatnonzero(is_white_space(data[:-1])), np.flatnonzero(self._is_mark[data])
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[spaces] = self._opens_word[data[spaces + 1]]
         # What follows the last byte of a text belongs to another text.
         is_cut[bounds - 1] = False
+        is_cut[marks] = _IS_LETTER[data[marks - 1]]
         is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut)
-        segments = as_binaries(data, cuts).view(pa.string()).dictionary_encode()
-        distinct = segments.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed, offsets = flat_bytes(self._lookup(distinct).take(segments.indices))
-        return as_lists(packed.view("<i4"), np.diff(offsets[np.searchsorted(cuts, bounds)]) // 4)
+        return np.flatnonzero(is_cut)
+
+    def _lookup(self, segments: pa.Array) -> pa.ListArray:
+        """The ids of distinct segments. These move to the front of the cache, whose end is forgotten."""
+        places = pc.index_in(self._segments, segments).fill_null(-1).to_numpy()
+        used, unused = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+        entries = np.full(len(segments), -1)
+        entries[places[used]] = used
+        known, ids = self._segments, self._ids
+        if len(new := segments.filter(entries < 0)):
+            entries[entries < 0] = len(known) + np.arange(len(new))
+            encoded = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+            known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, encoded])
+        kept = np.concatenate([entries[pc.binary_length(segments).to_numpy() <= _LONGEST_CACHED], unused])
+        self._segments, self._ids = known.take(kept[:CACHED_SEGMENTS]), ids.take(kept[:CACHED_SEGMENTS])
+        return ids.take(entries)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The token ids of each text."""
+        data, bounds = flat_bytes(texts)
+        cuts = self._cuts(data, bounds)
+        encoded = [self._ids[:0]]
+        for part in portions(np.diff(cuts), BATCH_BYTES):
+            segments = as_binaries(data, cuts[part.start : part.stop + 1]).view(pa.string()).dictionary_encode()
+            encoded.append(self._lookup(segments.dictionary).take(segments.indices))
+        ids = pa.concat_arrays(encoded)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
 
 class LibraryEncoder:

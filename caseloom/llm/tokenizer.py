@@ -4,6 +4,7 @@ import json
 import os
 import string
 from collections.abc import Callable, Iterator
+from itertools import chain, pairwise
 from pathlib import Path
 from typing import Generic, TypeVar
 
@@ -80,10 +81,12 @@ def is_word_local(settings: dict) -> bool:
     def among(step: dict, known: list[dict]) -> bool:
         return any(all(step.get(name) == value for name, value in each.items()) for each in known)
 
-    splitters = list(_steps(settings["pre_tokenizer"]))
+    normalizers, splitters = list(_steps(settings["normalizer"])), list(_steps(settings["pre_tokenizer"]))
     return (
         any(among(step, _WORD_SPLITTERS) for step in splitters[:1])
-        and all(among(step, _LOCAL_STEPS) for step in [*_steps(settings["normalizer"]), *splitters[1:]])
+        and all(among(step, _LOCAL_STEPS) for step in [*normalizers, *splitters[1:]])
+        # Squeezing white space reaches across words, unless the splitter then drops it.
+        and (splitters[0]["type"] == "Split" or all(step["type"] != "Replace" for step in normalizers))
         and not settings["model"].get("dropout")
         and not any(
             any(token[option] for option in ("lstrip", "rstrip", "single_word", "normalized"))
@@ -115,6 +118,12 @@ class SegmentCache:
         self._opens_word[_WIDE_SPACE_BYTES + [token[0] for token in added]] = False
         self._is_mark = np.isin(np.arange(256), list(set(_MARKS).difference(*added)))
 
+    def starts_word(self, segments: pa.Array) -> np.ndarray:
+        """Whether each segment begins in a way that would cut it off from any text before it."""
+        data, bounds = flat_bytes(segments)
+        second = data.take(bounds[:-1] + 1, mode="clip")
+        return (np.diff(bounds) > 1) & is_white_space(data[bounds[:-1]]) & self._opens_word[second]
+
     def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         spaces, marks = np.flatnonzero(is_white_space(data[:-1])), np.flatnonzero(self._is_mark[data])
         is_cut = np.zeros(len(data) + 1, bool)
@@ -161,13 +170,15 @@ class LibraryEncoder:
         self._cache = SegmentCache(self._encode_each, settings) if is_word_local(settings) else None
 
     def _encode_each(self, segments: list[str]) -> pa.ListArray:
-        ids, counts = [], []
-        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
-            some = segments[start : start + _SEGMENTS_PER_CALL]
-            encoding = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-        return as_lists(np.concatenate(ids), np.concatenate(counts))
+        """A call costs more than a word, so segments that start a word are encoded behind others, as one text."""
+        texts, ids, places = pa.array(segments, pa.string()), [], []
+        bounds = offsets_of(pc.utf8_length(texts).to_numpy())
+        starts_call = ~self._cache.starts_word(texts) | (np.arange(len(texts)) % _SEGMENTS_PER_CALL == 0)
+        for start, stop in pairwise([*np.flatnonzero(starts_call), len(texts)]):
+            encoding = self.tokenizer.encode("".join(segments[start:stop]), add_special_tokens=False)
+            ids += encoding.ids
+            places.append(bounds[start] + np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[::2])
+        return as_lists(pa.array(ids, pa.int32()), np.diff(np.searchsorted(np.concatenate(places), bounds)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""

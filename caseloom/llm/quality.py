@@ -10,11 +10,9 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from caseloom.functions.columns import quoted
 from caseloom.llm.arrays import as_lists, list_lengths, mix, owners, run_starts, sums
 from caseloom.llm.corpus import whole_text
 from caseloom.llm.weak_labels import (
@@ -27,7 +25,7 @@ from caseloom.llm.weak_labels import (
     logit,
     sigmoid,
 )
-from caseloom.llm.words import small_batches
+from caseloom.llm.words import small_batches, text_portions
 
 MAX_TRAINING_TEXTS = 12_000
 N_FEATURES = 2**17
@@ -133,15 +131,12 @@ def fit_quality_model(
     return QualityModel(labels, weights)
 
 
-def _with_scores(docs: DataFrame, carried: list[str], model: QualityModel) -> DataFrame:
-    """``(row, quality_score)``, where ``row`` holds the ``carried`` columns, safe from any clash of names."""
+def _score(model: QualityModel) -> Column:
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([[], *(model.score(texts[part]) for part in text_portions(texts))]))
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            yield pa.record_batch({"row": batch["row"], "quality_score": model.score(batch["text"])})
-
-    rows = docs.select(F.struct(*map(quoted, carried)).alias("row"), whole_text())
-    return rows.mapInArrow(score, StructType([rows.schema["row"]]).add("quality_score", "double"))
+    return score(whole_text())
 
 
 def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.5) -> DataFrame:
@@ -150,10 +145,10 @@ def score_quality(docs: DataFrame, model: QualityModel, *, threshold: float = 0.
     A null or wordless text scores 0. Every word of a long text counts, and shortness alone is no fault. Rows are
     independent, so null and repeated ids pass through. Other columns are ignored, and an empty table gives no rows.
     """
-    scored = _with_scores(docs, ["doc_id"], model)
-    return scored.select("row.doc_id", "quality_score", (F.col("quality_score") >= threshold).alias("kept"))
+    scored = docs.select("doc_id", _score(model).alias("quality_score"))
+    return scored.withColumn("kept", F.col("quality_score") >= threshold)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, *, threshold: float = 0.5) -> DataFrame:
     """The rows that ``score_quality`` keeps, with all their columns."""
-    return _with_scores(docs, docs.columns, model).where(F.col("quality_score") >= threshold).select("row.*")
+    return docs.where(_score(model) >= threshold)

@@ -117,7 +117,7 @@ class ByteLevelCodec:
         self._added_texts, self._added_ids = pa.array(added, pa.string()), pa.array(added.values(), pa.int32())
         self._added = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self._pieces = re.compile(piece_pattern)
-        self._cache = SegmentCache(self._encode_each, settings)
+        self._cache = SegmentCache(settings)
 
         to_bytes = {ord(letter): byte for byte, letter in spelling.items()}
         spelt = {n: text.translate(to_bytes).encode("latin-1") for text, n in vocabulary.items() if text not in added}
@@ -142,7 +142,7 @@ class ByteLevelCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        return self._cache.encode(texts)
+        return self._cache.encode(texts, self._encode_each)
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

@@ -42,6 +42,7 @@ _WORD_SPLITTERS = [
     },
 ]
 Built = TypeVar("Built")
+EncodeEach = Callable[[list[str]], pa.ListArray]
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -103,15 +104,14 @@ def pack(token_ids: pa.ListArray) -> pa.Array:
 
 
 class SegmentCache:
-    """Encodes texts segment by segment, and asks ``encode`` only for segments that it has not met lately.
+    """Encodes texts segment by segment, and asks ``encode_each`` only for segments that it has not met lately.
 
     A text is cut before each ASCII white space that is directly followed by a word, and before a punctuation mark
     that directly follows an ASCII letter. No token of a word-local tokenizer spans such a cut or depends on what lies
     beyond it.
     """
 
-    def __init__(self, encode: Callable[[list[str]], pa.ListArray], settings: dict):
-        self._encode = encode
+    def __init__(self, settings: dict):
         self._segments, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
         added = [token["content"].encode() for token in settings["added_tokens"]]
         self._opens_word = ~is_white_space(np.arange(256))
@@ -134,7 +134,7 @@ class SegmentCache:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _lookup(self, segments: pa.Array) -> pa.ListArray:
+    def _lookup(self, segments: pa.Array, encode_each: EncodeEach) -> pa.ListArray:
         """The ids of distinct segments. These move to the front of the cache, whose end is forgotten."""
         places = pc.index_in(self._segments, segments).fill_null(-1).to_numpy()
         used, unused = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
@@ -143,20 +143,20 @@ class SegmentCache:
         known, ids = self._segments, self._ids
         if len(new := segments.filter(entries < 0)):
             entries[entries < 0] = len(known) + np.arange(len(new))
-            encoded = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+            encoded = encode_each(new.to_numpy(zero_copy_only=False).tolist())
             known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, encoded])
         kept = np.concatenate([entries[pc.binary_length(segments).to_numpy() <= _LONGEST_CACHED], unused])
         self._segments, self._ids = known.take(kept[:CACHED_SEGMENTS]), ids.take(kept[:CACHED_SEGMENTS])
         return ids.take(entries)
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
+    def encode(self, texts: pa.Array, encode_each: EncodeEach) -> pa.ListArray:
+        """The token ids of each text. The cache keeps no hold on its encoder, so both are freed when a job ends."""
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(data, bounds)
         encoded = [self._ids[:0]]
         for part in portions(np.diff(cuts), BATCH_BYTES):
             segments = as_binaries(data, cuts[part.start : part.stop + 1]).view(pa.string()).dictionary_encode()
-            encoded.append(self._lookup(segments.dictionary).take(segments.indices))
+            encoded.append(self._lookup(segments.dictionary, encode_each).take(segments.indices))
         ids = pa.concat_arrays(encoded)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
@@ -167,7 +167,7 @@ class LibraryEncoder:
     def __init__(self, definition: str):
         settings = json.loads(definition) | {"truncation": None, "padding": None, "post_processor": None}
         self.tokenizer = Tokenizer.from_str(json.dumps(settings))
-        self._cache = SegmentCache(self._encode_each, settings) if is_word_local(settings) else None
+        self._cache = SegmentCache(settings) if is_word_local(settings) else None
 
     def _encode_each(self, segments: list[str]) -> pa.ListArray:
         """A call costs more than a word, so segments that start a word are encoded behind others, as one text."""
@@ -183,6 +183,6 @@ class LibraryEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         if self._cache:
-            return self._cache.encode(texts)
+            return self._cache.encode(texts, self._encode_each)
         ids = [self.tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))

@@ -4,6 +4,7 @@ import json
 import os
 import string
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain, pairwise
 from pathlib import Path
 from typing import Generic, TypeVar
@@ -11,14 +12,16 @@ from typing import Generic, TypeVar
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from caseloom.llm.arrays import as_binaries, as_lists, flat_bytes, list_lengths, offsets_of, portions
+from caseloom.llm.arrays import as_binaries, as_lists, flat_bytes, list_lengths, mix, offsets_of, portions
 from caseloom.llm.words import BATCH_BYTES, is_white_space
 
-CACHED_SEGMENTS = 700_000
-_LONGEST_CACHED = 48
+CACHED_SEGMENTS = 1_500_000
+# A slot of the cache has room for so many bytes and ids. The last of each says how many are in use.
+_SLOT_BYTES, _SLOT_IDS = 24, 12
 _SEGMENTS_PER_CALL = 256
 # The first UTF-8 bytes of all Unicode white space beyond ASCII.
 _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -103,16 +106,29 @@ def pack(token_ids: pa.ListArray) -> pa.Array:
     return as_binaries(data, 4 * offsets_of(list_lengths(token_ids)))
 
 
+def _as_rows(values: np.ndarray, counts: np.ndarray, width: int) -> np.ndarray:
+    """Consecutive runs of ``values`` as zero-padded rows that end in their length, or in ``width`` if they are cut."""
+    rows = sliding_window_view(np.pad(values, (0, width)), width)[offsets_of(counts)[:-1]]
+    counts = np.minimum(counts, width)
+    rows *= np.tri(width + 1, width, -1, values.dtype).take(counts, axis=0)
+    rows[:, -1] = counts
+    return rows
+
+
 class SegmentCache:
     """Encodes texts segment by segment, and asks ``encode_each`` only for segments that it has not met lately.
 
     A text is cut before each ASCII white space that is directly followed by a word, and before a punctuation mark
     that directly follows an ASCII letter. No token of a word-local tokenizer spans such a cut or depends on what lies
     beyond it.
+
+    A segment's hash names its one slot, so a lookup costs the same however full the cache is. The slot holds the
+    segment itself, which makes every hit exact.
     """
 
     def __init__(self, settings: dict):
-        self._segments, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        self._keys = np.zeros((CACHED_SEGMENTS, _SLOT_BYTES // 8), np.uint64)
+        self._ids = np.zeros((CACHED_SEGMENTS, _SLOT_IDS), np.uint16)
         added = [token["content"].encode() for token in settings["added_tokens"]]
         self._opens_word = ~is_white_space(np.arange(256))
         self._opens_word[_WIDE_SPACE_BYTES + [token[0] for token in added]] = False
@@ -134,29 +150,40 @@ class SegmentCache:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _lookup(self, segments: pa.Array, encode_each: EncodeEach) -> pa.ListArray:
-        """The ids of distinct segments. These move to the front of the cache, whose end is forgotten."""
-        places = pc.index_in(self._segments, segments).fill_null(-1).to_numpy()
-        used, unused = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-        entries = np.full(len(segments), -1)
-        entries[places[used]] = used
-        known, ids = self._segments, self._ids
-        if len(new := segments.filter(entries < 0)):
-            entries[entries < 0] = len(known) + np.arange(len(new))
-            encoded = encode_each(new.to_numpy(zero_copy_only=False).tolist())
-            known, ids = pa.concat_arrays([known, new]), pa.concat_arrays([ids, encoded])
-        kept = np.concatenate([entries[pc.binary_length(segments).to_numpy() <= _LONGEST_CACHED], unused])
-        self._segments, self._ids = known.take(kept[:CACHED_SEGMENTS]), ids.take(kept[:CACHED_SEGMENTS])
-        return ids.take(entries)
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, encoded: pa.ListArray) -> None:
+        """Put each segment that fits into its slot, in place of the one that was there."""
+        ids = _as_rows(encoded.flatten().to_numpy(), list_lengths(encoded), _SLOT_IDS)
+        fitting = np.flatnonzero((keys.view(np.uint8)[:, -1] < _SLOT_BYTES) & (ids[:, -1] < _SLOT_IDS))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        if ids.max() > np.iinfo(self._ids.dtype).max:
+            self._ids = self._ids.astype(np.int32)
+        self._keys[slots], self._ids[slots] = keys[fitting[firsts]], ids[fitting[firsts]]
+
+    def _lookup(self, segments: pa.DictionaryArray, encode_each: EncodeEach) -> pa.ListArray:
+        """The ids of each segment."""
+        data, bounds = flat_bytes(segments.dictionary)
+        keys = _as_rows(data, np.diff(bounds), _SLOT_BYTES).view(np.uint64)
+        hashes = reduce(lambda hashed, eight: mix(hashed + eight), keys.T, np.uint64(0))
+        slots = (hashes % np.uint64(len(self._keys))).view(np.int64)
+        is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        rows = self._ids.take(slots[is_known], axis=0)
+        ids = as_lists(rows[np.arange(_SLOT_IDS) < rows[:, -1:]].astype(np.int32), rows[:, -1].astype(np.int64))
+        places = np.cumsum(is_known) - 1
+        if len(new := np.flatnonzero(~is_known)):
+            encoded = encode_each(segments.dictionary.take(new).to_numpy(zero_copy_only=False).tolist())
+            self._remember(slots[new], keys[new], encoded)
+            places[new] = len(ids) + np.arange(len(new))
+            ids = pa.concat_arrays([ids, encoded])
+        return ids.take(places[segments.indices.to_numpy()])
 
     def encode(self, texts: pa.Array, encode_each: EncodeEach) -> pa.ListArray:
         """The token ids of each text. The cache keeps no hold on its encoder, so both are freed when a job ends."""
         data, bounds = flat_bytes(texts)
         cuts = self._cuts(data, bounds)
-        encoded = [self._ids[:0]]
+        encoded = [pa.array([], pa.list_(pa.int32()))]
         for part in portions(np.diff(cuts), BATCH_BYTES):
             segments = as_binaries(data, cuts[part.start : part.stop + 1]).view(pa.string()).dictionary_encode()
-            encoded.append(self._lookup(segments.dictionary, encode_each).take(segments.indices))
+            encoded.append(self._lookup(segments, encode_each))
         ids = pa.concat_arrays(encoded)
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 

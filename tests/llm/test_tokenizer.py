@@ -13,3 +13,19 @@ def test_a_small_cache_and_small_portions_change_no_id(monkeypatch, name):
     encoder = tokenizer.LibraryEncoder(library(name).to_str())
     for texts in ([""], tricky_texts(2000, 20), [".a", "b", ".", "it's.'s a,'re)"], [prose(1, 2000)] * 2, []):
         assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [library_ids(name, text) for text in texts]
+
+
+def test_the_cache_is_exact_at_the_limits_of_a_slot_and_spares_what_fits():
+    def ids_of(segment):
+        return [ord(letter) for letter in segment if letter != "x"]
+
+    def encode_each(segments):
+        asked.extend(segments)
+        return pa.array(map(ids_of, segments), pa.list_(pa.int32()))
+
+    fitting = ["a", "a\x00", "x", "x" * 22 + "a", "x" * 22 + "b", "a" * 11, "😀"]
+    too_large = ["x" * 23 + "a", "x" * 23 + "b", "x" * 23 + "a" * 256, "a" * 12]
+    cache, asked = tokenizer.SegmentCache({"added_tokens": []}), []
+    for text in [*fitting, *too_large] * 2:
+        assert cache.encode(pa.array([text]), encode_each).to_pylist() == [ids_of(text)]
+    assert asked == fitting + too_large * 2

@@ -9,7 +9,7 @@ from caseloom.operators.rules import Rule
 from caseloom.plans.demographics import queries, sql
 from caseloom.plans.demographics.contacts import AGE_BREAKS, AGE_GROUPS
 from caseloom.sources.store import Store
-from tests.support import NOON, assert_matches_sql, assert_same, dicts, records, sql_dicts, write_tables
+from tests.support import NOON, assert_matches_sql, assert_same, dicts, lists, records, sql_dicts, write_tables
 
 
 def test_each_month_is_published_under_its_own_name(spark, sample_dir, output_dir):
@@ -48,6 +48,27 @@ def test_printed_tables_have_a_column_per_borough(spark, tmp_path, output_dir):
     ]
 
 
+def test_a_zip_file_takes_the_place_of_the_stored_backfill_list(spark, tmp_path):
+    shared = {"modified_at": NOON, "intake_completed": NOON, "last_name": "", "birth_date": ""}
+    rows = [
+        shared | {"contact_id": name, "first_name": name, "permanent_zip": zip_code, "at_home_testing": "Yes"}
+        for name, zip_code in zip("abc", ["00123", "00123", "00456"])
+    ]
+    data_dir = write_tables(
+        tmp_path / "data",
+        contacts=rows,
+        contact_results=[row | {"result_id": row["contact_id"], "record_type": "Exposed"} for row in rows],
+        interactions=[row | {"record_type": "Contact Intake"} for row in rows],
+        lookup_lists=lists(zip_backfill=[("00123", "Stored"), ("00456", "Stored")]),
+    )
+    (zip_list := tmp_path / "zips.csv").write_text("Borough,ZIP\nWest,123\nNorth,00123\nSouth,00123\n")
+    options = {"as_of": dt.date(2021, 5, 1), "zip_list": str(zip_list)}
+    cells = queries.monthly_demographic_report(spark, data_dir, **options)
+    assert {(cell["borough"], cell["n"]) for cell in dicts(cells)} == {("North", 2), (None, 2)}
+    with pytest.raises(ValueError, match="postcode"):
+        queries.monthly_demographic_report(spark, data_dir, zip_headers=("postcode", "borough"), **options)
+
+
 def test_rule_checks_write_every_failure(spark, data_dir, output_dir):
     summary = queries.contact_rule_checks(spark, data_dir, output_dir=output_dir)
     rows = assert_matches_sql(summary, data_dir, sql.CONTACT_RULE_COUNTS, free=["message"])

@@ -142,7 +142,7 @@ class ByteLevelCodec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        return self._cache.encode(texts, self._encode_each)
+        return self._cache.encode(texts, lambda new: self._encode_each(new.to_numpy(zero_copy_only=False).tolist()))
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""

@@ -5,13 +5,14 @@ Texts and token lists are reported as digests, so that two runs or two systems c
 
 import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseloom.llm import bpe
-from caseloom.llm.arrays import list_lengths, portions
+from caseloom.llm.arrays import list_lengths, offsets_of
 from caseloom.llm.corpus import load_corpus
 from caseloom.llm.decontamination import find_contamination
 from caseloom.llm.exact_dedup import exact_copies, sha256
@@ -22,8 +23,7 @@ from caseloom.llm.quality import fit_quality_model, score_quality
 from caseloom.llm.substring_dedup import remove_repeats
 from caseloom.llm.token_counts import count_tokens
 from caseloom.llm.token_files import read_tokens, write_tokens
-from caseloom.llm.tokenizer import pack, tokenizer_path
-from caseloom.llm.words import BATCH_BYTES
+from caseloom.llm.tokenizer import tokenizer_path
 from caseloom.operators.shape import spread
 from caseloom.session import work_folder
 
@@ -87,8 +87,9 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = (pack(batch["token_ids"][part]) for part in portions(list_lengths(batch["token_ids"]), BATCH_BYTES))
-        checksums = pa.array([zlib.crc32(ids) for part in parts for ids in part.to_pylist()], pa.int64())
+        ids = memoryview(batch["token_ids"].flatten().to_numpy().astype("<i4", copy=False))
+        bounds = offsets_of(list_lengths(batch["token_ids"])).tolist()
+        checksums = pa.array([zlib.crc32(ids[start:stop]) for start, stop in pairwise(bounds)], pa.int64())
         yield batch.drop_columns("token_ids").append_column("ids_crc32", checksums)
 
 

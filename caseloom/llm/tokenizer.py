@@ -14,18 +14,20 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from caseloom.llm.arrays import as_binaries, as_lists, flat_bytes, list_lengths, mix, offsets_of, portions
 from caseloom.llm.words import BATCH_BYTES, is_white_space
 
-CACHED_SEGMENTS = 1_500_000
+CACHED_SEGMENTS = 3_000_000
 # A slot of the cache has room for so many bytes and ids. The last of each says how many are in use.
 _SLOT_BYTES, _SLOT_IDS = 24, 12
 _SEGMENTS_PER_CALL = 256
 # The first UTF-8 bytes of all Unicode white space beyond ASCII.
 _WIDE_SPACE_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
-_MARKS = b".,;:!?)"
+_MARKS = string.punctuation.encode()
+# A word of Latin, Greek and Cyrillic letters that NFC leaves alone and that each lower-case to one letter.
+_PLAIN_WORD = "^[A-Za-zÀ-ÖØ-öø-įĲ-žΑ-ΡΣ-ώЀ-џ]+$"
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Normalizers and pre-tokenizers that treat a word alike wherever it stands.
 _LOCAL_STEPS = [
@@ -45,7 +47,7 @@ _WORD_SPLITTERS = [
     },
 ]
 Built = TypeVar("Built")
-EncodeEach = Callable[[list[str]], pa.ListArray]
+EncodeEach = Callable[[pa.Array], pa.ListArray]
 
 
 def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
@@ -170,7 +172,7 @@ class SegmentCache:
         ids = as_lists(rows[np.arange(_SLOT_IDS) < rows[:, -1:]].astype(np.int32), rows[:, -1].astype(np.int64))
         places = np.cumsum(is_known) - 1
         if len(new := np.flatnonzero(~is_known)):
-            encoded = encode_each(segments.dictionary.take(new).to_numpy(zero_copy_only=False).tolist())
+            encoded = encode_each(segments.dictionary.take(new))
             self._remember(slots[new], keys[new], encoded)
             places[new] = len(ids) + np.arange(len(new))
             ids = pa.concat_arrays([ids, encoded])
@@ -188,6 +190,45 @@ class SegmentCache:
         return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
 
 
+def _marks_word_ends(settings: dict) -> bool:
+    """Whether a word-local tokenizer drops white space, merges bytes and marks the last token of every word."""
+    model = settings["model"]
+    suffix = model.get("end_of_word_suffix")
+    return (
+        suffix == "</w>"
+        and [step["type"] for step in _steps(settings["pre_tokenizer"])] == ["Split", "ByteLevel"]
+        and not (model.get("continuing_subword_prefix") or model.get("ignore_merges"))
+        and all({byte, byte + suffix} <= model["vocab"].keys() for byte in pre_tokenizers.ByteLevel.alphabet())
+        and not any(token["content"].isalpha() for token in settings["added_tokens"])
+    )
+
+
+class _PlainWordEncoder:
+    """The library's bare model, for each ``_PLAIN_WORD`` under a tokenizer that ``_marks_word_ends``.
+
+    Such a word is one piece, which the normalizers at most lower-case, and its last token shows where it ends. So it
+    needs neither regular expressions nor offsets, which cost more than the merges do.
+    """
+
+    def __init__(self, settings: dict):
+        vocabulary, merges, suffix = (settings["model"][name] for name in ("vocab", "merges", "end_of_word_suffix"))
+        pairs = [tuple(merge.split(" ") if isinstance(merge, str) else merge) for merge in merges]
+        self._bare = Tokenizer(models.BPE(vocabulary, pairs, cache_capacity=0, end_of_word_suffix=suffix))
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        ((space, _),) = as_bytes.pre_tokenize_str(" ")
+        self._bare.pre_tokenizer = pre_tokenizers.Sequence([as_bytes, pre_tokenizers.CharDelimiterSplit(space)])
+        self._lowers = any(step["type"] == "Lowercase" for step in _steps(settings["normalizer"]))
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[token_id for token, token_id in vocabulary.items() if token.endswith(suffix)]] = True
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        """The token ids of each word."""
+        calls = np.diff(np.arange(0, len(words), _SEGMENTS_PER_CALL), append=len(words))
+        texts = pc.binary_join(as_lists(pc.utf8_lower(words) if self._lowers else words, calls), " ").to_pylist()
+        ids = np.fromiter(chain.from_iterable(self._bare.encode_batch_fast([text])[0].ids for text in texts), np.int32)
+        return as_lists(ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1))
+
+
 class LibraryEncoder:
     """A tokenizer of the ``tokenizers`` library that neither truncates, pads nor adds special tokens."""
 
@@ -195,10 +236,20 @@ class LibraryEncoder:
         settings = json.loads(definition) | {"truncation": None, "padding": None, "post_processor": None}
         self.tokenizer = Tokenizer.from_str(json.dumps(settings))
         self._cache = SegmentCache(settings) if is_word_local(settings) else None
-
-    def _encode_each(self, segments: list[str]) -> pa.ListArray:
+        self._plain = _PlainWordEncoder(settings) if self._cache and _marks_word_ends(settings) else None
+
+    def _encode_each(self, segments: pa.Array) -> pa.ListArray:
+        if not self._plain:
+            return self._encode_joined(segments)
+        words = pc.ascii_ltrim_whitespace(segments)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = self._plain.encode(words.filter(is_plain)), self._encode_joined(segments.filter(~is_plain))
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(places)
+
+    def _encode_joined(self, texts: pa.Array) -> pa.ListArray:
         """A call costs more than a word, so segments that start a word are encoded behind others, as one text."""
-        texts, ids, places = pa.array(segments, pa.string()), [], []
+        segments, ids, places = texts.to_numpy(zero_copy_only=False).tolist(), [], [np.empty(0, np.int64)]
         bounds = offsets_of(pc.utf8_length(texts).to_numpy())
         starts_call = ~self._cache.starts_word(texts) | (np.arange(len(texts)) % _SEGMENTS_PER_CALL == 0)
         for start, stop in pairwise([*np.flatnonzero(starts_call), len(texts)]):

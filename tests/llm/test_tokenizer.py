@@ -1,5 +1,8 @@
+import string
+
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
 from caseloom.llm import tokenizer
 from caseloom.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
@@ -20,8 +23,8 @@ def test_the_cache_is_exact_at_the_limits_of_a_slot_and_spares_what_fits():
         return [ord(letter) for letter in segment if letter != "x"]
 
     def encode_each(segments):
-        asked.extend(segments)
-        return pa.array(map(ids_of, segments), pa.list_(pa.int32()))
+        asked.extend(segments.to_pylist())
+        return pa.array(map(ids_of, segments.to_pylist()), pa.list_(pa.int32()))
 
     fitting = ["a", "a\x00", "x", "x" * 22 + "a", "x" * 22 + "b", "a" * 11, "😀"]
     too_large = ["x" * 23 + "a", "x" * 23 + "b", "x" * 23 + "a" * 256, "a" * 12]
@@ -29,3 +32,23 @@ def test_the_cache_is_exact_at_the_limits_of_a_slot_and_spares_what_fits():
     for text in [*fitting, *too_large] * 2:
         assert cache.encode(pa.array([text]), encode_each).to_pylist() == [ids_of(text)]
     assert asked == fitting + too_large * 2
+
+
+@pytest.mark.parametrize("variant", ["as it is", "keeps case", "has a word as a special token"])
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(variant):
+    whole = Tokenizer.from_str(library(WORD_TOKENIZER).to_str())
+    if variant == "keeps case":
+        whole.normalizer = None
+    elif variant == "has a word as a special token":
+        whole.add_special_tokens(["MASK"])
+    encoder = tokenizer.LibraryEncoder(whole.to_str())
+    every_letter = " ".join(f"{letter} A{letter}{letter}" for letter in map(chr, range(0x500)))
+    for text in ["Only PLAIN words\vunMASKed\nI " + "ab" * 300, "1 é!", "J\u030c <|ENDOFTEXT|> Ok\n", every_letter]:
+        assert encoder.encode(pa.array([text])).to_pylist() == [whole.encode(text, add_special_tokens=False).ids]
+
+
+@pytest.mark.parametrize("name", [WORD_TOKENIZER, BYTE_TOKENIZER])
+def test_cutting_between_a_letter_and_punctuation_changes_no_id(name):
+    texts = [f"we{first}{second}ll{first}s{first}\u0338" for first in string.punctuation for second in string.printable]
+    encoded = tokenizer.LibraryEncoder(library(name).to_str()).encode(pa.array(texts))
+    assert encoded.to_pylist() == [library_ids(name, text) for text in texts]

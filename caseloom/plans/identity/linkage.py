@@ -8,14 +8,14 @@ import datetime as dt
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseloom.functions.dates import iso_date, wall_clock
 from caseloom.functions.recode import all_that_apply, code_map
 from caseloom.functions.text import blank_to_null, digits_of
 from caseloom.operators.classifier import Classifier
-from caseloom.operators.joins import count_by, salted_join, skew_join
+from caseloom.operators.joins import count_by, salted_join, shuffled, skew_join
 from caseloom.operators.keyed import latest_per_key
 from caseloom.operators.similarity import similar_texts
 from caseloom.plans.identity.crosswalk import current_matches
@@ -41,7 +41,7 @@ def profiles(contacts: DataFrame, person_matches: DataFrame) -> DataFrame:
         blank_to_null(F.trim("permanent_zip")).alias("zip"),
     )
     persons = current_matches(person_matches).withColumnRenamed("source_id", "contact_id")
-    return cleaned.join(persons, "contact_id", "left")
+    return cleaned.join(shuffled(persons), "contact_id", "left")
 
 
 def _agreement_key(details: Sequence[str], name: Column) -> Column:
@@ -55,17 +55,13 @@ def _keys_of(name: str) -> Column:
     return F.array(*[_agreement_key(details, F.col(name)) for details in subsets], _agreement_key(DETAILS, F.lit("")))
 
 
-def _agreement_keys(name: str) -> Column:
-    return F.explode(_keys_of(name)).alias("key")
-
-
 def _with_similar_names(people: DataFrame) -> DataFrame:
-    """Each contact once with its own name as ``other_name``, and once with each similar one that shares an anchor."""
+    """Each contact once for every ``other_name`` that is similar to its own and shares an anchor with it."""
     anchors = F.array(*[_agreement_key([detail], F.lit("")) for detail in ANCHORS])
     anchored = people.withColumn("anchor", F.explode(anchors)).dropna(subset=["anchor", "name"])
-    names = materialize(anchored.select("anchor", "name").distinct())
+    names = anchored.select("anchor", "name")
     shared = names.groupBy("anchor").count().where(F.col("count") > 1).drop("count")
-    names = materialize(salted_join(names, shared, ["anchor"], ["name"], "left_semi"))
+    names = materialize(salted_join(names, shuffled(shared), ["anchor"], ["name"], "left_semi").distinct())
     both_ways = F.array(F.array("left_text", "right_text"), F.array("right_text", "left_text"))
     similar = (
         similar_texts(names, None, "name", MAX_NAME_DISTANCE, ["anchor"])
@@ -73,8 +69,22 @@ def _with_similar_names(people: DataFrame) -> DataFrame:
         .select("anchor", F.explode(both_ways).alias("pair"))
         .select("anchor", F.get("pair", 0).alias("name"), F.get("pair", 1).alias("other_name"))
     )
-    misspelt = skew_join(anchored, similar, ["anchor", "name"]).drop("anchor")
-    return people.withColumn("other_name", F.col("name")).unionByName(misspelt)
+    return skew_join(anchored, shuffled(similar), ["anchor", "name"]).drop("anchor")
+
+
+def _shared_keys(people: DataFrame) -> DataFrame:
+    """Each ``key`` by which a contact's ``row`` can find or be a candidate, with its ``own_vote`` and the ``total``.
+
+    A matched contact has one vote under each key of its own name. Most keys belong to one contact, and pair nobody.
+    """
+    misspelt = materialize(_with_similar_names(people).select("row", "name", "other_name", *DETAILS).distinct())
+    own_vote = F.col("person_id").isNotNull().cast("int").alias("own_vote")
+    own = people.select("row", F.explode(_keys_of("name")).alias("key"), own_vote)
+    borrowed = misspelt.select("row", F.explode(F.array_except(_keys_of("other_name"), _keys_of("name"))), F.lit(0))
+    keys = own.union(borrowed).where(F.col("key").isNotNull())
+    counts = keys.groupBy("key").agg(F.count("*").alias("holders"), F.sum("own_vote").alias("total"))
+    shared = counts.where((F.col("holders") > 1) & (F.col("total") > 0)).drop("holders")
+    return skew_join(keys, shuffled(shared), ["key"])
 
 
 def _with_agreement(pairs: DataFrame) -> DataFrame:
@@ -87,23 +97,24 @@ def _with_agreement(pairs: DataFrame) -> DataFrame:
     return measured.withColumns(dict(zip(FEATURES, agreement)))
 
 
-def _support(people: DataFrame) -> DataFrame:
-    """Per key, the ``total`` of matched contacts that have it, and its ``leaders``: the two persons with most of them.
+def _support(keys: DataFrame) -> DataFrame:
+    """Per key, its ``leaders``: the two persons with most of its votes.
 
-    Leaving one contact out can only let the second overtake the first. For the same reason each comes with two of its
-    contacts, the ``newest`` and the ``oldest``.
+    Leaving one contact out can only let the second overtake the first. For the same reason each comes with the rows of
+    two of its contacts, the newest and the oldest.
     """
-    contact = F.struct("modified_at", "name", *DETAILS, "contact_id", "person_id").alias("contact")
-    offered = people.dropna(subset=["person_id"]).select("person_id", contact, _agreement_keys("name")).dropna()
-    per_person = offered.groupBy("key", "person_id").agg(
-        F.count("*").alias("support"), F.max("contact").alias("newest"), F.min("contact").alias("oldest")
+    contact = F.struct("modified_at", "name", *DETAILS, "contact_id", "row")
+    votes = keys.where(F.col("own_vote") == 1)
+    persons = votes.groupBy("key", "person_id").agg(
+        F.count("*").alias("support"),
+        F.max(contact)["contact_id"].alias("newest_id"),
+        F.max(contact)["row"].alias("newest_row"),
+        F.min(contact)["row"].alias("oldest_row"),
     )
-    person = F.struct("support", "person_id", "newest", "oldest").alias("person")
-    persons = materialize(per_person.select("key", person))
-    firsts = persons.groupBy("key").agg(F.sum("person.support").alias("total"), F.max("person").alias("first"))
-    second = F.max(F.when(F.col("person.person_id") != F.col("first.person_id"), F.col("person")))
-    ranked = skew_join(persons, firsts, ["key"]).groupBy("key")
-    return ranked.agg(F.max("total").alias("total"), F.array_compact(F.array(F.max("first"), second)).alias("leaders"))
+    # Spark applies a limit on the rank before the shuffle too, so each task sends two rows of a key at most.
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("support"), F.desc("person_id")))
+    leaders = persons.withColumn("rank", rank).where(F.col("rank") <= 2)
+    return leaders.groupBy("key").agg(F.collect_list(F.struct(*persons.drop("key").columns)).alias("leaders"))
 
 
 def candidate_pairs(people: DataFrame) -> DataFrame:
@@ -111,27 +122,31 @@ def candidate_pairs(people: DataFrame) -> DataFrame:
 
     In each way in which contacts can agree, all matched contacts but the own one vote for their persons. The winner is
     a candidate, with its ``share`` of those votes. Copies therefore add weight and never multiply pairs.
+
+    A contact has many keys and few candidates, so a row number stands for its name and details until it is paired.
     """
-    people = materialize(people)
-    own = F.struct(*people.columns).alias("own")
-    votes_here = (F.array_contains("own_keys", F.col("key")) & F.col("person_id").isNotNull()).eqNullSafe(True)
-    named = _with_similar_names(people).withColumn("own_keys", _keys_of("name"))
-    keyed = named.select("*", _agreement_keys("other_name"))
-    sought = keyed.select(own, "key", votes_here.cast("int").alias("own_vote"))
+    numbered = materialize(people.withColumn("row", F.monotonically_increasing_id()))
+    keys = materialize(_shared_keys(numbered).join(shuffled(numbered), "row"))
+    sought = keys.select("key", "row", "contact_id", "person_id", "own_vote", "total")
 
     def without_own(person: Column) -> Column:
-        is_own_person = person["person_id"].eqNullSafe(F.col("own.person_id")).cast("int")
-        is_newest = person["newest"]["contact_id"] == F.col("own.contact_id")
+        is_own_person = person["person_id"].eqNullSafe(F.col("person_id")).cast("int")
+        is_newest = person["newest_id"] == F.col("contact_id")
         return F.struct(
             (person["support"] - is_own_person * F.col("own_vote")).alias("support"),
             person["person_id"],
-            F.when(is_newest, person["oldest"]).otherwise(person["newest"]).alias("other"),
+            F.when(is_newest, person["oldest_row"]).otherwise(person["newest_row"]).alias("other_row"),
         )
 
-    voted = skew_join(sought, _support(people), ["key"])
+    voted = skew_join(sought, shuffled(_support(keys)), ["key"])
     winners = voted.withColumn("winner", F.array_max(F.transform("leaders", without_own))).where("winner.support > 0")
     share = F.col("winner.support") / (F.col("total") - F.col("own_vote"))
-    pairs = winners.groupBy("own", F.col("winner.other").alias("other")).agg(F.max(share).alias("share"))
+    pairs = winners.groupBy(F.col("row").alias("own_row"), "winner.other_row").agg(F.max(share).alias("share"))
+    for side in ("own", "other"):
+        described = numbered.select(F.col("row").alias(f"{side}_row"), F.struct(*people.columns).alias(side))
+        pairs = skew_join(pairs, shuffled(described), [f"{side}_row"])
+    # A contact that was loaded twice has two rows, but its pairs count once.
+    pairs = pairs.groupBy("own", "other").agg(F.max("share").alias("share"))
     return _with_agreement(pairs).withColumn("share_in_quarters", F.floor(F.col("share") * 4))
 
 

@@ -7,9 +7,10 @@ from random import Random
 
 import pytest
 
-from caseloom.plans.identity import queries
+from caseloom.plans.identity import linkage, queries
 from caseloom.plans.identity.linkage import candidate_pairs, profiles
 from caseloom.plans.sql import real_date
+from caseloom.session import materialize
 from caseloom.sources.store import Store
 from tests.support import NOON, assert_rows, dicts, edit_distance, sql_dicts, table, write_tables
 
@@ -78,6 +79,29 @@ def test_copies_of_a_placeholder_do_not_multiply_candidates(spark):
     assert 1000 <= candidate_pairs(profiles(contacts, matches)).count() <= 2000
 
 
+def test_contacts_that_agree_with_nobody_are_stored_once_and_not_per_key(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(linkage, "materialize", lambda df: stored.append(materialize(df)) or stored[-1])
+    people = [
+        {
+            "contact_id": f"c{n}",
+            "first_name": "Al",
+            "last_name": f"One{n}",
+            "birth_date": str(dt.date(1950, 1, 1) + dt.timedelta(n)),
+            "phone": str(n),
+            "permanent_zip": "00001",
+            "modified_at": NOON,
+        }
+        for n in range(500)
+    ]
+    misspelt = people[7] | {"contact_id": "new", "first_name": "All"}
+    contacts = table(spark, "contacts", [*people, misspelt, misspelt])
+    known = table(spark, "person_matches", [{"seq": n, "source_id": f"c{n}", "person_id": str(n)} for n in range(500)])
+    pairs = candidate_pairs(profiles(contacts, known))
+    assert_rows(pairs.select("own.contact_id", "other.person_id", "share", "name_distance"), [("new", "7", 1.0, 1)])
+    assert sum(step.count() for step in stored) < 600
+
+
 @pytest.mark.parametrize("persons", ["XPPPPPPPPY", "PPPPYXPPPP"])
 def test_the_person_of_most_identical_contacts_is_proposed_whatever_their_ids(spark, tmp_path, persons):
     alike = {"first_name": "Al", "last_name": "Ike", "birth_date": "1980-01-01", "phone": "1", "modified_at": NOON}

@@ -129,6 +129,18 @@ def test_similar_texts_equal_comparing_all_pairs(spark, max_distance, max_bucket
     assert_rows(unordered, [(a, b, n) for a, b, n in distances if n <= max_distance and a <= b and b in texts[::2]])
 
 
+def test_similar_texts_are_found_in_small_and_large_groups_alike(spark):
+    rng = Random(4)
+    texts = sorted({"".join(rng.choices("abc", k=rng.randrange(7))) for _ in range(80)})
+    groups = {size: rng.sample(texts, size) for size in (1, 5, 36, 37, len(texts))}
+    rows = local_rows(spark, [(size, text) for size in groups for text in groups[size]], "size INT, text STRING")
+    found = similar_texts(rows, None, "text", 2, ["size"], max_bucket=6)
+    sides = ("left_text", "right_text")
+    distances = [(size, a, b, edit_distance(a, b)) for size in groups for a, b in product(groups[size], repeat=2)]
+    expected = [(size, a, b, n) for size, a, b, n in distances if a <= b and n <= 2]
+    assert_rows(found.select("size", F.least(*sides), F.greatest(*sides), "distance"), expected)
+
+
 def test_many_copies_give_each_pair_once(spark):
     rows = spark.range(700).select(
         "id", F.lit(1).alias("block"), F.when(F.col("id") < 650, "ann").otherwise("an").alias("name")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caseloom.operators.joins import broadcast_if_small, salted_join, skew_join
 from caseloom.operators.keyed import latest_per_key
 from caseloom.operators.ordered import number_rows
+from caseloom.operators.similarity import similar_texts
 from caseloom.plans.demographics.queries import demographic_report_outline, monthly_exposed_cohort
 from caseloom.plans.extracts.queries import extract_stale_overwrites
 from caseloom.plans.identity.queries import near_duplicate_contacts
@@ -65,6 +66,11 @@ def test_only_a_measured_small_side_is_broadcast(spark, skewed, setting):
         assert ("Broadcast" in physical_plan(skewed.join(broadcast_if_small(side, 1000), "id"))) == is_broadcast
 
 
+def test_texts_of_small_groups_are_not_multiplied_before_the_shuffle(spark):
+    texts = spark.range(1000).select((F.col("id") % 5).alias("group"), F.col("id").cast("string").alias("text"))
+    assert "Generate" not in physical_plan(similar_texts(texts, None, "text", 2, ["group"]))
+
+
 def test_the_cohort_reads_only_the_rows_and_columns_that_it_needs(spark, sample_dir, setting):
     setting("spark.sql.maxMetadataStringLength", "1000")
     plan = physical_plan(monthly_exposed_cohort(spark, sample_dir))

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from caseloom.operators.joins import shuffled
 from caseloom.operators.outbox import Template
 from caseloom.plans.accounts import registry, replies
 from caseloom.plans.accounts.requests import USER_FIELDS, account_forms, with_upload_verdicts
@@ -44,13 +45,13 @@ class Intake:
     @cached_property
     def decided(self) -> DataFrame:
         """The new forms, with whether they are accepted."""
-        return self.checked.join(self._decisions, _FORM)
+        return self.checked.join(shuffled(self._decisions), _FORM)
 
     @cached_property
     def issued(self) -> DataFrame:
         """The decided forms with their ids."""
         days_so_far = self.store.read("day_index") if "day_index" in self.store else None
-        return self.checked.join(materialize(registry.issue_ids(self._decisions, days_so_far)), _FORM)
+        return self.checked.join(shuffled(materialize(registry.issue_ids(self._decisions, days_so_far))), _FORM)
 
     @cached_property
     def users(self) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caseloom.functions.dates import SHORT_TIME, SPOKEN_TIME, show_time
 from caseloom.functions.recode import first_that_applies
 from caseloom.functions.text import base_name, or_empty, percent_decode
+from caseloom.operators.joins import shuffled
 from caseloom.operators.outbox import PENDING, Template, with_chosen_message
 from caseloom.plans.accounts.requests import BULK, NONE, UPLOAD_RULES, full_name
 
@@ -54,7 +55,7 @@ def replies(
 ) -> DataFrame:
     """One pending message per form that asks for accounts. ``templates`` has the keys of ``TEMPLATES``."""
     is_bulk, accepted, user = F.col("request_kind") == BULK, F.col("accepted"), F.get("users", 0)
-    requests = decided.where(F.col("request_kind") != NONE).join(originals.drop("email"), "seq", "left")
+    requests = decided.where(F.col("request_kind") != NONE).join(shuffled(originals.drop("email")), "seq", "left")
     described = requests.withColumns(
         {
             "to_address": F.col("respondent.email"),
@@ -84,7 +85,7 @@ def log_rows(issued: DataFrame, sent: DataFrame) -> DataFrame:
         "detail": F.to_json(F.struct(*UPLOAD_RULES.values())),
     }
     is_bulk = F.col("request_kind") == BULK
-    return issued.join(sent.select("seq", "body"), "seq").select(
+    return issued.join(shuffled(sent.select("seq", "body")), "seq").select(
         "seq",
         show_time("submitted_at", SHORT_TIME).alias("submitted"),
         "business_date",

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from caseloom.session import checkpoint, concurrently, materialize, shared_folder, short_lived_steps, work_folder
 from caseloom.sources.folders import exists
-from caseloom.sources.store import Append, Merge, Replace, Store
+from caseloom.sources.store import MAX_BROADCAST_KEYS, Append, Merge, Replace, Store
 from caseloom.sources.tables import local_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -78,3 +78,12 @@ def test_only_the_steps_made_within_a_block_are_removed(spark):
         assert files and all(exists(spark, file) for file in files)
     assert not any(exists(spark, file) for file in files)
     assert earlier.count() == 3
+
+
+def test_a_narrowed_read_broadcasts_few_keys_and_shuffles_many(spark, output_dir):
+    store = Store(spark, output_dir)
+    store.commit({"numbers": Append(spark.range(2 * MAX_BROADCAST_KEYS))})
+    for keys, is_broadcast in [(MAX_BROADCAST_KEYS, True), (MAX_BROADCAST_KEYS + 1, False)]:
+        found = store.read("numbers", only=spark.range(keys))
+        assert_rows(found, [(key,) for key in range(keys)])
+        assert ("Broadcast" in physical_plan(found)) == is_broadcast

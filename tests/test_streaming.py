@@ -1,12 +1,15 @@
 """Stops and replays. That each stream's final table equals the batch result is tested with the workflows."""
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from caseloom.plans.accounts import intake
 from caseloom.plans.extracts.files import RESULTS
+from caseloom.session import materialize
 from caseloom.sources.event_log import append_events
 from caseloom.sources.folders import watch_folder
 from caseloom.sources.forms import parse_submissions
@@ -15,7 +18,7 @@ from caseloom.sources.tables import SCHEMAS
 from caseloom.streaming import jobs
 from caseloom.streaming.batches import deliveries, start_job
 from caseloom.streaming.queries import stream_school_counts
-from tests.support import NOON, assert_rows, form, lists, table
+from tests.support import NOON, assert_rows, form, lists, physical_plan, table
 
 
 @pytest.fixture
@@ -166,3 +169,21 @@ def test_a_job_refuses_to_go_on_without_its_checkpoint(spark, tmp_path, output_d
     Store(spark, output_dir, stamp={"batch_no": 4}).commit({})
     with pytest.raises(FileNotFoundError, match="is gone"):
         start_job(spark.readStream.text(str(tmp_path)), lambda batch, store: None, output_dir)
+
+
+def test_a_batch_of_account_forms_broadcasts_no_table_of_forms_or_emails(spark, tmp_path, output_dir, monkeypatch):
+    plans, commit, log = [], Store.commit, str(tmp_path / "log")
+
+    def watched_commit(store, changes):
+        plans.extend(physical_plan(change.rows) for change in changes.values())
+        commit(store, changes)
+
+    monkeypatch.setattr(Store, "commit", watched_commit)
+    monkeypatch.setattr(intake, "materialize", lambda df: plans.append(physical_plan(df)) or materialize(df))
+    forms = [form(seq, "account", {"User Email Address": email}) for seq, email in enumerate("aab")]
+    append_events(table(spark, "form_submissions", forms), log)
+    submissions, _ = parse_submissions(spark.readStream.text(log))
+    jobs.register_accounts(submissions, table(spark, "lookup_lists", []), output_dir).awaitTermination()
+
+    assert_rows(Store(spark, output_dir).read("registry").select("uid", "email"), [("N-00001", "a"), ("N-00002", "b")])
+    assert set(re.findall(r"(\w+Join) \[[^]]*\b(?:seq|email)#", "\n".join(plans))) == {"SortMergeJoin"}
